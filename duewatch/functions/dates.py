@@ -13,7 +13,6 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?"
 _ZONE = rf"(?:Z|[+-]{_HOUR_MINUTE})"
 _READABLE = rf"\A *+(?={_DAY}(?:{_TIME}{_ZONE}?)? *+\z)"
-_MINUTE = micros(timedelta(minutes=1))
 
 
 def parse_day(text: Column) -> Column:
@@ -25,15 +24,9 @@ def parse_instant(text: Column) -> Column:
     """The instant a text names; no offset means UTC, no time midnight. Null if unreadable."""
     wall_clock = first_match(text, f"{_READABLE}({_DAY}(?:{_TIME})?)")
     in_utc = F.concat(wall_clock, F.when(text.contains(":"), "Z").otherwise(" 00:00:00Z"))
-    return F.timestamp_micros(F.unix_micros(in_utc.try_cast("timestamp")) - _offset_micros(text))
-
-
-def _offset_micros(text: Column) -> Column:
-    """The offset that ends a readable text. Spark's own cast refuses those beyond 18 hours."""
-    sign, hours, minutes = (F.substring(F.rtrim(text), *at) for at in ((-6, 1), (-5, 2), (-2, 2)))
-    size = (hours.try_cast("bigint") * 60 + minutes.try_cast("bigint")) * _MINUTE
-    signed = F.when(sign == "+", size).when(sign == "-", -size).otherwise(0)
-    return F.when(text.contains(":"), signed).otherwise(0)
+    # Applied apart, because the cast to a timestamp refuses offsets beyond 18 hours.
+    offset = first_match(text, r"([+-]\d\d:\d\d)").try_cast("interval hour to minute")
+    return in_utc.try_cast("timestamp") - F.coalesce(offset, F.make_dt_interval())
 
 
 def period_no(instant: Column | str, length: timedelta) -> Column:

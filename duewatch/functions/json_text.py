@@ -1,18 +1,20 @@
 """JSON held as text, where `from_json` alone would lose something.
 
 `from_json` does the parsing and decoding. It has two habits that a ledger cannot accept: it
-ignores whatever follows the first value, and it rewrites what it hands back as a string, so that
+ignores whatever follows the first value, and it respells what it hands back as a string, so that
 12345678901234.565 passes through a double. `is_valid` closes the first gap. For the second,
-values are cut out of the already validated text, exactly as they were written.
+`read` puts such values in quotes beforehand, and `members` cuts them out as they were written.
 """
 
+import re
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from duewatch.functions.text import first_match, non_empty
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SPACE = " \t\r\n"
+_MISMATCH = "_mismatch"
 _FIRST_CHARACTERS = {
     "object": "{",
     "array": "[",
@@ -25,38 +27,24 @@ _FIRST_CHARACTERS = {
 # Values nested deeper than this are still read whole, but come back in Spark's spelling.
 _VERBATIM_DEPTH = 8
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
+_SCALAR = rf"{_STRING}|[\w.+-]+"
+_ESCAPED_LETTER = r"\\u00[4-7]"
 _OPEN, _CLOSE = r'[\[{](?:[^\[\]{}"]+|' + _STRING, r")*+[\]}]"
-_CONTAINER = "|".join([_OPEN] * _VERBATIM_DEPTH) + _CLOSE * _VERBATIM_DEPTH
-_VALUE = rf"(?>{_STRING}|[\w.+-]+|{_CONTAINER})"
-# How containers, doubles and -0 look once `from_json` has turned them into a string.
-_MAYBE_REWRITTEN = r'^(?:[\[{]|0$|-?\d+\.\d+(?:E-?\d+)?$|"-?Infinity)'
-
-
-def parse(text: Column, schema: str, **options: str) -> Column:
-    """`from_json` without its extensions to the standard."""
-    return F.from_json(text, schema, {**_STRICT, **options})
+_VALUE = f"(?>{_SCALAR}|{'|'.join([_OPEN] * _VERBATIM_DEPTH)}{_CLOSE * _VERBATIM_DEPTH})"
 
 
 def is_valid(text: Column) -> Column:
     """Whether the text is exactly one JSON value; false for null."""
     # In `[text,seal]` the parser reaches the seal, in second place, only if nothing trails.
     seal = F.xxhash64(text).cast("string")
-    values = parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
-    return F.slice(values, 2, 2).eqNullSafe(F.array(seal))
+    values = F.from_json(F.format_string("[%s,%s]", text, seal), "array<string>", _STRICT)
+    return text.isNotNull() & F.slice(values, 2, 2).eqNullSafe(F.array(seal))
 
 
 def kind(value: Column) -> Column:
     """The type of a valid JSON value: object, array, string, number, boolean or null."""
-    pairs = " ".join(f"{c}={name}" for name, firsts in _FIRST_CHARACTERS.items() for c in firsts)
-    kinds = F.str_to_map(F.lit(pairs), F.lit(" "), F.lit("="))
-    return F.try_element_at(kinds, F.left(F.ltrim(value, F.lit(_SPACE)), F.lit(1)))
-
-
-def as_text(value: Column) -> Column:
-    """A valid JSON value as text: a string decoded, null as null, anything else as written."""
-    decoded = F.get(parse(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0)
-    written = F.btrim(value, F.lit(_SPACE))
-    return F.when(kind(value).isin("string", "null"), decoded).otherwise(written)
+    pairs = ",".join(f"{c}:{name}" for name, firsts in _FIRST_CHARACTERS.items() for c in firsts)
+    return F.try_element_at(F.str_to_map(F.lit(pairs)), F.regexp_extract(value, r"\S", 0))
 
 
 def quote(text: Column | str) -> Column:
@@ -64,23 +52,38 @@ def quote(text: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def member(obj: Column, name: str) -> Column:
-    """The JSON text of one member of a valid object; null if it is absent."""
-    respelled = F.to_json(parse(obj, f"`{name}` variant")[name])
-    return non_empty(F.coalesce(_cut_member(obj, name), respelled))
+def parse(obj: Column, schema: StructType) -> Column:
+    """A valid JSON object as a struct, or null if any member is not of its declared type."""
+    options = {**_STRICT, "columnNameOfCorruptRecord": _MISMATCH}
+    parsed = F.from_json(obj, StructType(list(schema)).add(_MISMATCH, StringType()), options)
+    fitting = F.transform(
+        F.array(parsed), lambda row: F.when(row[_MISMATCH].isNull(), row.dropFields(_MISMATCH))
+    )
+    return fitting[0]
 
 
-def text_member(obj: Column, parsed: Column, name: str) -> Column:
-    """The string field `name` of `parsed`, with numbers and containers as written in `obj`."""
-    unless_string = first_match(_cut_member(obj, name), r'(?s)\A([^"].*)')
-    return F.coalesce(F.when(parsed[name].rlike(_MAYBE_REWRITTEN), unless_string), parsed[name])
+def read(obj: Column, schema: StructType) -> Column:
+    """A valid JSON object as a struct, with members of any type made to fit the declared one.
 
+    A string field takes any value, as it was written. A boolean field takes only booleans. A
+    struct field given anything but an object takes that value for each of its own fields. An array
+    element that is no object has no members.
 
-def array_member(obj: Column, name: str) -> Column:
-    """The JSON texts of the elements of one array in a valid object."""
-    written = F.regexp_extract_all(_cut_member(obj, name), F.lit(rf"\G\s*[\[,]\s*({_VALUE})"))
-    respelled = parse(obj, f"`{name}` array<variant>")[name]
-    return F.coalesce(written, F.transform(respelled, lambda element: F.to_json(element)))
+    Nearly every text needs just two substitutions before it is parsed. Only those with an
+    unexpected container or an oddly spelled name are taken apart member by member.
+    """
+    texts = [name for name, found in _fields(schema) if isinstance(found, StringType)]
+    structs = {name: found for name, found in _fields(schema) if isinstance(found, StructType)}
+    prepared = obj
+    for name, struct in structs.items():
+        spread = ",".join(f'"{inner}":$1' for inner in struct.names)
+        prepared = F.regexp_replace(prepared, rf'"{name}":\s*({_SCALAR})', f'"{name}":{{{spread}}}')
+    if texts:
+        prepared = F.regexp_replace(prepared, f":{_between(texts, '[-0-9]')}({_SCALAR})", ':"$1"')
+    surprises = _between(texts, r"[\[{]"), _between(structs, r"\["), r"(?<=\s:)"
+    unusual = obj.rlike(_ESCAPED_LETTER) | obj.rlike(f":(?:{'|'.join(surprises)})")
+    quick = F.when(~unusual, parse(prepared, schema))
+    return F.coalesce(quick, F.from_json(_fitted(obj, schema), schema))
 
 
 def members(value: Column) -> Column:
@@ -88,24 +91,67 @@ def members(value: Column) -> Column:
 
     Names are decoded, and values are JSON text.
     """
-    names = F.json_object_keys(value)
     written = F.regexp_extract_all(value, F.lit(rf"\G\s*[{{,]\s*{_STRING}\s*:\s*({_VALUE})"))
-    respelled = F.transform(
-        F.map_values(parse(value, "map<string,variant>")), lambda element: F.to_json(element)
-    )
-    values = F.when(value.rlike(rf"\A\s*{_VALUE}"), written).otherwise(respelled)
-    pairs = F.arrays_zip(names, values).cast("array<struct<name:string,value:string>>")
-    return F.coalesce(pairs, F.array())
 
+    def pair(name: Column, text: Column) -> Column:
+        respelled = F.to_json(F.from_json(value, "map<string,variant>")[name])
+        return F.struct(name.alias("name"), F.coalesce(text, respelled).alias("value"))
+
+    return F.coalesce(F.zip_with(F.json_object_keys(value), written, pair), F.array())
 
-def object_of(pairs: Column) -> Column:
-    """The JSON object with these `(name, value)` pairs; the inverse of `members`."""
-    texts = F.transform(pairs, lambda p: F.concat(quote(p["name"]), F.lit(":"), p["value"]))
-    return F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}"))
 
+def elements(array: Column) -> Column:
+    """The JSON texts of the elements of a valid JSON array."""
+    written = F.regexp_extract_all(array, F.lit(rf"\G\s*[\[,]\s*({_VALUE})"))
+    respelled = F.transform(F.from_json(array, "array<variant>"), lambda value: F.to_json(value))
+    return F.when(array.rlike(rf"\A\s*{_VALUE}"), written).otherwise(respelled)
 
-def _cut_member(obj: Column, name: str) -> Column:
-    """A member's value as written: empty if absent, null if `obj` is too deep or no object."""
-    any_spelling = "".join(rf"(?:\x{{{ord(c):x}}}|\\u(?i:{ord(c):04x}))" for c in name)
-    pair = rf'"{any_spelling}"\s*:\s*({_VALUE})|{_STRING}\s*:\s*{_VALUE}'
-    return first_match(obj, rf"\A\s*\{{(?:[\s,]+|{pair})*+\}}")
+
+def object_of(pairs: Column) -> Column:
+    """The JSON object with these `(name, value)` pairs; the inverse of `members`."""
+    texts = F.transform(pairs, lambda pair: F.concat_ws(":", quote(pair["name"]), pair["value"]))
+    return F.format_string("{%s}", F.array_join(texts, ","))
+
+
+def _between(names: Iterable[str], value_start: str) -> str:
+    """What follows a colon that stands between one of these names and a value that starts so."""
+    return rf'(?=\s*{value_start})(?<="(?:{"|".join(map(re.escape, names))})":)\s*'
+
+
+def _fields(data_type: DataType) -> Iterator[tuple[str, DataType]]:
+    if isinstance(data_type, ArrayType):
+        yield from _fields(data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield field.name, field.dataType
+            yield from _fields(field.dataType)
+
+
+def _fitted(value: Column, data_type: DataType, is_member: bool = False) -> Column:
+    """A JSON value rewritten, by the rules of `read`, into one of that type."""
+    if isinstance(data_type, StringType):
+        return F.when(value.rlike('^["n]'), value).otherwise(quote(value))
+    if isinstance(data_type, BooleanType):
+        return F.when(value.isin("true", "false"), value).otherwise("null")
+    if isinstance(data_type, ArrayType):
+        fitted = F.transform(elements(value), lambda item: _fitted(item, data_type.elementType))
+        return F.format_string("[%s]", F.array_join(fitted, ","))
+
+    def fit(pair: Column) -> Column:
+        if isinstance(data_type, MapType):
+            return pair.withField("value", _fitted(pair["value"], data_type.valueType))
+        by_type = (
+            F.when(
+                pair["name"].isin([field.name for field in data_type if field.dataType == found]),
+                _fitted(pair["value"], found, is_member=True),
+            )
+            for found in dict.fromkeys(field.dataType for field in data_type)
+        )
+        return pair.withField("value", F.coalesce(*by_type, F.lit("null")))
+
+    as_object = object_of(F.transform(members(value), fit))
+    if not (is_member and isinstance(data_type, StructType)):
+        return as_object
+    spread = ",".join(f'"{name}":%1$s' for name in data_type.names)
+    spread_value = F.format_string(f"{{{spread}}}", _fitted(value, StringType()))
+    return F.when(value.startswith("{"), as_object).otherwise(spread_value)

@@ -9,7 +9,11 @@ AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 
 CURRENCY_SIGN = "R$"
-_NUMBER = r"\A([+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?)\z"
+_MANTISSA = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
+# The decimal cast throws on exponents such as -999999999, so longer ones never reach it. Those
+# that leave nothing of a number are read as 0 beforehand.
+_NUMBER = rf"\A({_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})?)\z"
+_NOTHING = rf"\A(?:{_MANTISSA}[eE]-0*+\d{{6,}}|(?=[-+0.]++[eE]){_MANTISSA}[eE][+-]?\d++)\z"
 
 
 def parse_amount(text: Column) -> Column:
@@ -19,11 +23,9 @@ def parse_amount(text: Column) -> Column:
     from zero.
     """
     bare = strip(F.replace(text, F.lit(CURRENCY_SIGN)))
-    plain = F.when(text.contains(","), F.translate(bare, ",.", ".")).otherwise(bare)
-    number = first_match(plain, _NUMBER)
-    # The decimal cast throws on exponents such as 1e-999999999, so a double screens them first.
-    size = F.when(text.contains("e") | text.contains("E"), F.abs(number.try_cast("double")))
-    return F.when(size < 1e-3, "0").when(size > 1e17, None).otherwise(number).try_cast(AMOUNT)
+    ungrouped = F.replace(bare, F.when(text.contains(","), ".").otherwise(""))
+    plain = F.regexp_replace(F.replace(ungrouped, F.lit(","), F.lit(".")), _NOTHING, "0")
+    return first_match(plain, _NUMBER).try_cast(AMOUNT)
 
 
 def or_zero(amount: Column | str) -> Column:

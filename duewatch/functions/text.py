@@ -22,9 +22,9 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def first_match(text: Column, pattern: str) -> Column:
-    """The first group of the pattern's first match; null, not empty, if nothing matches."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+def first_match(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match; null, not empty, if nothing matches."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def clean_name(text: Column | str) -> Column:

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duewatch.functions import json_text
 from duewatch.functions.dates import period_no
@@ -22,23 +23,15 @@ SCAN = [*PULL, "endpoint"]
 PAGE = [*SCAN, "page_no"]
 ITEM = [*PULL, "page_no", "pos"]
 
-# A page is {"itens": [...]}. These are the members of its items that are read as text.
+# A page is {"itens": [...]}. Its items are read as text; amounts and dates are cleaned later.
 ITEMS_MEMBER = "itens"
-RECEIVABLE_FIELDS = (
-    "id",
-    "status",
-    "status_traduzido",
-    "descricao",
-    "total",
-    "valor_total",
-    "pago",
-    "nao_pago",
-    "data_vencimento",
-    "data_criacao",
-    "data_alteracao",
-    "categoria",
+RECEIVABLE_ITEM = (
+    "id string, status string, status_traduzido string, descricao string, total string, "
+    "valor_total string, pago string, nao_pago string, data_vencimento string, "
+    "data_criacao string, data_alteracao string, categoria string, "
+    "cliente struct<id: string, nome: string>"
 )
-PERSON_FIELDS = ("uuid", "nome", "documento")
+PERSON_ITEM = "uuid string, nome string, documento string, ativo boolean"
 
 HTTP_OK = 200
 COMPLETE = "complete"
@@ -47,18 +40,20 @@ _PAGES_PER_BLOCK = 10_000
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
     """Per landed page, its `items` and the `outcome` it gives its scan; null if the scan goes on."""
-    body, envelope = F.col("body"), F.col("envelope")
-    schema = f"{ITEMS_MEMBER} array<string>, _mismatch string"
-    readable = json_text.is_valid(body) & (json_text.kind(body) == "object")
-    items = F.coalesce(F.array_size(envelope[ITEMS_MEMBER]), F.lit(0)).cast("bigint")
+    body, page = F.col("body"), F.col("page")
+    parsed = F.when(json_text.is_valid(body), json_text.parse(body, _page_of("string")))
+    items = F.coalesce(F.array_size(page[ITEMS_MEMBER]), F.lit(0))
     outcome = (
         F.when(F.col("http_status") != HTTP_OK, "http_error")
-        .when(~readable | envelope["_mismatch"].isNotNull(), "bad_body")
+        .when(page.isNull(), "bad_body")
         .when(items == 0, COMPLETE)
     )
-    return pages.withColumn(
-        "envelope", json_text.parse(body, schema, columnNameOfCorruptRecord="_mismatch")
-    ).select(*PAGE, outcome.alias("outcome"), items.alias("items"))
+    judged = pages.withColumn("page", parsed)
+    return judged.select(*PAGE, outcome.alias("outcome"), items.alias("items"))
+
+
+def _page_of(item_type: str) -> StructType:
+    return StructType.fromDDL(f"{ITEMS_MEMBER} array<{item_type}>")
 
 
 def validate_pulls(pages: DataFrame) -> DataFrame:
@@ -140,8 +135,8 @@ def latest_complete_scans(scans: DataFrame) -> DataFrame:
     return by_company.agg(latest).select("latest.*")
 
 
-def landed_items(pages: DataFrame, scans: DataFrame, *endpoints: str) -> DataFrame:
-    """The JSON text of every item of the complete ones among `scans`, as `item`.
+def pages_with_items(pages: DataFrame, scans: DataFrame, *endpoints: str) -> DataFrame:
+    """Of the complete ones among `scans`, each page before the closing one, once.
 
     The scans are spelled out as page numbers. That makes the join key unique, whatever the size
     of a scan, and lets it share one shuffle of the bodies with the removal of repeated pages.
@@ -154,45 +149,41 @@ def landed_items(pages: DataFrame, scans: DataFrame, *endpoints: str) -> DataFra
         .repartition(*SCAN, "block_start")
         .select(*SCAN, F.explode(F.sequence("block_start", block_end)).alias("page_no"))
     )
-    items = json_text.array_member(F.col("body"), ITEMS_MEMBER)
-    return (
-        pages.where(asked)
-        .dropDuplicates(PAGE)
-        .join(wanted, PAGE, "left_semi")
-        .select(*PAGE, F.posexplode(items).alias("pos", "item"))
+    return pages.where(asked).dropDuplicates(PAGE).join(wanted, PAGE, "left_semi")
+
+
+def scan_receivables(pages: DataFrame, scans: DataFrame, extra_fields: bool = False) -> DataFrame:
+    """The raw receivable items; on request with a map of the members that the schema lacks."""
+    bodies = pages_with_items(pages, scans, RECEIVABLES)
+    if not extra_fields:
+        return flatten_customer(_items(bodies, RECEIVABLE_ITEM))
+    known = StructType.fromDDL(RECEIVABLE_ITEM).names
+    both = F.arrays_zip(
+        _read_items(f"struct<{RECEIVABLE_ITEM}>").alias("declared"),
+        _read_items("map<string,string>").alias("given"),
     )
-
-
-def scan_receivables(pages: DataFrame, scans: DataFrame) -> DataFrame:
-    """The raw receivable items. Members unknown to the schema are JSON in `extra_fields`."""
-    item = F.col("item")
-    known = (*RECEIVABLE_FIELDS, "cliente")
-    unknown = F.filter(json_text.members(item), lambda pair: ~pair["name"].isin(*known))
-    return _with_fields(
-        landed_items(pages, scans, RECEIVABLES),
-        RECEIVABLE_FIELDS,
-        json_text.member(item, "cliente").alias("cliente"),
-        json_text.object_of(unknown).alias("extra_fields"),
-    ).transform(flatten_customer)
+    extras = F.map_filter("item.given", lambda name, _: ~name.isin(known)).alias("extra_fields")
+    items = bodies.select(*PAGE, F.posexplode(both).alias("pos", "item"))
+    return flatten_customer(items.select(*ITEM, "item.declared.*", extras))
 
 
 def scan_customers(pages: DataFrame, scans: DataFrame) -> DataFrame:
     """The people items, active or not, cut to the four fields that the snapshot needs."""
-    written = json_text.member(F.col("item"), "ativo")
-    booleans = F.create_map(F.lit("true"), F.lit(True), F.lit("false"), F.lit(False))
-    active = F.try_element_at(booleans, written).alias("ativo")
-    return _with_fields(landed_items(pages, scans, PEOPLE), PERSON_FIELDS, active)
+    return _items(pages_with_items(pages, scans, PEOPLE), PERSON_ITEM)
+
+
+def _items(bodies: DataFrame, fields: str) -> DataFrame:
+    items = F.posexplode(_read_items(f"struct<{fields}>")).alias("pos", "item")
+    return bodies.select(*PAGE, items).select(*ITEM, "item.*")
 
 
-def _with_fields(items: DataFrame, fields: Sequence[str], *more: Column) -> DataFrame:
-    item, schema = F.col("item"), ", ".join(f"{name} string" for name in fields)
-    texts = (json_text.text_member(item, F.col("parsed"), name).alias(name) for name in fields)
-    return items.withColumn("parsed", json_text.parse(item, schema)).select(*ITEM, *texts, *more)
+def _read_items(item_type: str) -> Column:
+    return json_text.read(F.col("body"), _page_of(item_type))[ITEMS_MEMBER]
 
 
 def snapshot_from_pages(pages: DataFrame, scans: DataFrame) -> DataFrame:
     """The snapshot of each pull in `scans`. The source has filtered the items already."""
-    receivables = scan_receivables(pages, scans).drop("page_no", "pos")
+    receivables = scan_receivables(pages, scans, extra_fields=True).drop("page_no", "pos")
     return build_snapshot(receivables, scan_customers(pages, scans), PULL)
 
 
@@ -218,8 +209,11 @@ def page_field_drift(pages: DataFrame, scans: DataFrame) -> DataFrame:
             pair["name"].alias("field"), json_text.kind(pair["value"]).alias("json_type")
         ),
     )
+    arrays = F.filter(json_text.members(F.col("body")), lambda pair: pair["name"] == ITEMS_MEMBER)
     return (
-        landed_items(pages, scans, *ENDPOINTS)
+        pages_with_items(pages, scans, *ENDPOINTS)
+        .withColumn("array", F.element_at(arrays, -1)["value"])
+        .withColumn("item", F.explode_outer(json_text.elements(F.col("array"))))
         .select(*SCAN, F.inline(F.array_distinct(typed)))
         .groupBy("endpoint", "field", "json_type")
         .agg(

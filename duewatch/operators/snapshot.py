@@ -8,12 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from duewatch.functions import json_text
 from duewatch.functions.dates import parse_day, parse_instant
 from duewatch.functions.ids import cast_uuid
 from duewatch.functions.money import AMOUNT, parse_amount
+from duewatch.functions.text import first_match
 from duewatch.operators.joins import skew_join
 from duewatch.rules import CUSTOMER_PROFILE, OverdueRule
 
@@ -35,6 +36,9 @@ SNAPSHOT_NAMES = {
     "ativo": "Ativo",
 }
 CUSTOMER_FIELDS = ("uuid", "nome", "documento", "ativo")
+EMBEDDED_CUSTOMER = StructType().add("id", StringType()).add("nome", StringType())
+# Nearly all embedded customers are spelled just so, and need no JSON parser.
+_USUAL_CUSTOMER = r'\A\{"id": ?"([^"\\\x00-\x1f]*+)", ?"nome": ?"([^"\\\x00-\x1f]*+)"\}\z'
 
 AMOUNT_COLUMNS = ("Total", "Pago", "Nao_Pago")
 DAY_COLUMNS = ("Data_Vencimento",)
@@ -110,22 +114,21 @@ def flatten_customer(receivables: DataFrame) -> DataFrame:
     """
     if "cliente" not in receivables.columns:
         return receivables
-    given, text, parsed = F.col("cliente"), F.col("_customer"), F.col("_parsed")
-    if isinstance(receivables.schema["cliente"].dataType, StringType):
-        valid = F.when(json_text.is_valid(given), given)
+    given, found = F.col("cliente"), receivables.schema["cliente"].dataType
+    holder = StructType().add("cliente", EMBEDDED_CUSTOMER)
+    if found == EMBEDDED_CUSTOMER:
+        parts = given["id"], given["nome"]
+    elif isinstance(found, StringType):
+        wrapped = F.format_string('{"cliente":%s}', given)
+        parsed = F.when(json_text.is_valid(given), json_text.read(wrapped, holder)["cliente"])
+        parts = (
+            F.coalesce(first_match(given, _USUAL_CUSTOMER, 1), parsed["id"]),
+            F.coalesce(first_match(given, _USUAL_CUSTOMER, 2), parsed["nome"]),
+        )
     else:
-        valid = json_text.member(F.to_json(F.struct(given)), "cliente")
-
-    def part(name: str) -> Column:
-        of_object = json_text.text_member(text, parsed, name)
-        return F.when(json_text.kind(text) == "object", of_object).otherwise(json_text.as_text(text))
-
-    return (
-        receivables.withColumn("_customer", valid)
-        .withColumn("_parsed", json_text.parse(text, "id string, nome string"))
-        .withColumns({"cliente_id": part("id"), "cliente_nome": part("nome")})
-        .drop("cliente", "_customer", "_parsed")
-    )
+        parsed = json_text.read(F.to_json(F.struct(given)), holder)["cliente"]
+        parts = parsed["id"], parsed["nome"]
+    return receivables.withColumns(dict(zip(("cliente_id", "cliente_nome"), parts))).drop("cliente")
 
 
 def select_existing(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -43,7 +43,7 @@ def validate_pulls(spark: SparkSession, data_dir: str, output: str | None = None
 
 def scan_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw items of every complete scan of receivables."""
-    return pulls.scan_receivables(*_validated_pages(spark, data_dir)).drop("extra_fields")
+    return pulls.scan_receivables(*_validated_pages(spark, data_dir))
 
 
 def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:

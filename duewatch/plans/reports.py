@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.jobs.collections import publish_dashboard
-from duewatch.operators import debt, estimates
+from duewatch.operators import debt, estimates, margins
 from duewatch.operators.snapshot import is_overdue
 from duewatch.operators.versions import latest_receivables
 from duewatch.plans.inputs import (
@@ -70,3 +70,8 @@ def approx_overdue_percentiles(
 ) -> DataFrame:
     """Estimates of the typical and the extreme amount and age of each company's overdue debts."""
     return estimates.approx_overdue_percentiles(read_debts(spark, data_dir, rule), rule.as_of)
+
+
+def refund_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real profit and margins by category and month, from the manager's refund workbook."""
+    return margins.refund_margins(read_table(spark, data_dir, "refund_workbook"))

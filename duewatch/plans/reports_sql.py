@@ -2,7 +2,7 @@
 
 from duewatch.plans.collections_sql import DEBT_BY_NAME
 from duewatch.plans.ledger_sql import CUSTOMERS, IS_OVERDUE, LATEST_RECEIVABLES, OVERDUE_SNAPSHOT
-from duewatch.plans.sql_terms import AS_OF, FIRST_DUE, total, trimmed
+from duewatch.plans.sql_terms import AS_OF, FIRST_DUE, amount, day, total, trimmed
 
 _SUMS = f"{total('Total')} AS billed, {total('Pago')} AS paid, {total('Nao_Pago')} AS unpaid"
 
@@ -70,3 +70,27 @@ SELECT *, if(billed > 0, overdue_unpaid::DOUBLE / billed::DOUBLE, NULL) AS rate,
        sum(overdue_unpaid) OVER (PARTITION BY company_id ORDER BY due_month) AS running_unpaid
 FROM months
 """
+
+REFUND_MARGINS = f"""
+WITH typed AS (
+    SELECT company_id, nullif({trimmed("categoria")}, '') AS category,
+           date_trunc('month', {day("data")})::DATE AS month, {amount("receita")} AS earned,
+           {amount("restituicao")} AS returned, {amount("custo")} AS spent,
+           month IS NULL OR (earned IS NULL AND {trimmed("receita")} <> '')
+               OR (returned IS NULL AND {trimmed("restituicao")} <> '')
+               OR (spent IS NULL AND {trimmed("custo")} <> '') AS doubtful
+    FROM refund_workbook
+), months AS (
+    SELECT company_id, category, month, count(*) AS lines,
+           count(*) FILTER (doubtful) AS doubtful_lines, {total("earned")} AS revenue,
+           {total("returned")} AS refunded, {total("spent")} AS cost,
+           revenue - refunded - cost AS profit
+    FROM typed GROUP BY company_id, category, month
+)
+SELECT *, if(revenue > 0, profit::DOUBLE / revenue::DOUBLE, NULL) AS margin,
+       if(revenue > 0, refunded::DOUBLE / revenue::DOUBLE, NULL) AS refund_drag,
+       margin >= 0.2 AS meets_target,
+       sum(profit) OVER (PARTITION BY company_id, category, year(month) ORDER BY month)
+           AS profit_to_date
+FROM months
+"""

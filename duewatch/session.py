@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM does not compile longer methods; past this size Spark's per-operator code is faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A streaming job runs the same few hundred generated classes for every delivery.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -38,6 +38,10 @@ SCHEMAS = {
         "sha256 string, landed_at timestamp"
     ),
     "change_events": "company_id bigint, ts timestamp, landed_at timestamp",
+    "refund_workbook": (
+        "company_id bigint, data string, categoria string, receita string, restituicao string, "
+        "custo string"
+    ),
 }
 
 # Exports of these tables may lack optional columns or bring more, so Parquet's own schema counts.
