@@ -89,7 +89,8 @@ def _with_lane(bursts: DataFrame, pacing: Pacing) -> DataFrame:
     whole_day = Window.partitionBy("company_id", "day")
     in_time = whole_day.orderBy("first_ts")
     day_start = F.timestamp_micros(F.col("day") * micros(_DAY))
-    before = F.coalesce(F.lag("last_ts").over(in_time), day_start)
+    # The last slot of the day before may reach past midnight.
+    before = F.coalesce(F.lag("last_ts").over(in_time), shifted(day_start, pacing.debounce))
     after = F.coalesce(F.lead("first_ts").over(in_time), shifted(day_start, _DAY))
     silence, start = micros(pacing.reset_gap), F.col("first_ts")
     first_free = F.min(F.when(micros_between(before, start) > silence, start)).over(whole_day)

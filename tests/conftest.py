@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from duewatch.session import build_session
+from duewatch.session import LOCAL_SETTINGS, build_session
 from tests.helpers import write_tables
 from tests.odd_rows import odd_tables
 
@@ -16,17 +16,8 @@ def spark():
     """A session in a zone far from UTC, so that any reliance on the zone shows."""
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.driver.memory": "4g",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    zone = {"spark.sql.session.timeZone": "Pacific/Chatham"}
+    session = build_session("local[*]", LOCAL_SETTINGS | zone)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -12,9 +12,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from duewatch.sources.tables import SCHEMAS
@@ -85,19 +87,36 @@ def assert_matches_sql(result, data_dir, sql):
     assert bag(result, *columns) == bag(expected)
 
 
+class Crash(BaseException):
+    """Like the death of the process, this cannot be caught as an ordinary failure."""
+
+
 @contextmanager
 def stopped_at_write(folder_name):
-    """Expect the block to die, as in a crash, just before it writes to a folder of that name."""
-    write = DataFrameWriter.parquet
+    """Expect the block to crash just before it writes to a folder of that name."""
+    write, for_each_batch = DataFrameWriter.parquet, DataStreamWriter.foreachBatch
 
-    def interrupted(writer, path, *args, **kwargs):
+    def crashing_write(writer, path, *args, **kwargs):
         if f"/{folder_name}/" in f"{path}/":
-            raise SystemExit("stopped by the test")
+            raise Crash("stopped by the test")
         write(writer, path, *args, **kwargs)
 
-    with mock.patch.object(DataFrameWriter, "parquet", interrupted):
-        with pytest.raises(BaseException, match="stopped by the test"):
-            yield
+    def reporting_crashes(writer, handle):
+        def guarded(rows, batch_id):
+            try:
+                handle(rows, batch_id)
+            except Crash as crash:
+                # Only an ordinary exception reaches the JVM and ends the stream.
+                raise RuntimeError(crash) from crash
+
+        return for_each_batch(writer, guarded)
+
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", crashing_write),
+        mock.patch.object(DataStreamWriter, "foreachBatch", reporting_crashes),
+        pytest.raises((Crash, StreamingQueryException), match="stopped by the test"),
+    ):
+        yield
 
 
 def receivable(id, customer="c1", unpaid="10,00", company=1, **fields):
