@@ -6,13 +6,15 @@ neighbour with the lowest hash. Each pass removes a constant share of the nodes,
 chains are. Once a graph has been counted and found small, one task finishes it with union-find.
 """
 
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import count, groupby
+from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators.joins import skew_join
+from duewatch.operators.row_streams import map_row_streams
 from duewatch.workspace import materialize
 
 EDGES_PER_TASK = 500_000
@@ -64,12 +66,12 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame, graph: str) -> Data
 
 
 def _finish(edges: DataFrame, graph: str) -> DataFrame:
-    ordered = edges.select(graph, "node", "other")
-    return ordered.groupBy(graph).applyInArrow(_union_find, ordered.schema)
+    by_graph = edges.select(graph, "node", "other").repartition(graph).sortWithinPartitions(graph)
+    return map_row_streams(by_graph, _union_find, by_graph.schema)
 
 
-def _union_find(edges: pa.Table) -> pa.Table:
-    """Turn one small graph into edges from each node to the root of its component."""
+def _union_find(edges: Iterable[tuple]) -> Iterator[tuple]:
+    """Turn small graphs, one at a time, into edges from each node to its component's root."""
     parent = {}
 
     def root(node):
@@ -78,8 +80,8 @@ def _union_find(edges: pa.Table) -> pa.Table:
             node = parent[node]
         return node
 
-    for node, other in zip(edges["node"].to_pylist(), edges["other"].to_pylist()):
-        parent[root(node)] = root(other)
-    nodes = list(parent)
-    columns = [pa.repeat(edges[0][0], len(nodes)), nodes, [root(node) for node in nodes]]
-    return pa.table(columns, schema=edges.schema)
+    for graph, own in groupby(edges, key=itemgetter(0)):
+        parent.clear()
+        for _, node, other in own:
+            parent[root(other)] = root(node)
+        yield from ((graph, node, root(node)) for node in parent if parent[node] != node)

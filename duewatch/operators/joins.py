@@ -1,4 +1,4 @@
-"""An equi-join that stays parallel when one key holds much of the left side."""
+"""Joins that hold up under hot keys and under wrong size estimates."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,8 @@ def skew_join(
     route = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     routed_rows, routed_other = (side.withColumn("_route", route) for side in (rows, other))
     return routed_rows.join(routed_other, [*keys, "_route"], how).drop("_route")
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark an exploded join side. Spark sizes it as before the explosion, and might broadcast it."""
+    return rows.hint("merge")

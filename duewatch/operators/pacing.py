@@ -13,23 +13,22 @@ task ever sees all the rows of a busy company:
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 from functools import partial, reduce
-from itertools import chain, groupby, islice, pairwise
+from itertools import chain, groupby, pairwise
 from math import inf
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.dates import micros_between, period_no, shifted, utc_day
-from duewatch.operators.joins import skew_join
+from duewatch.operators.joins import never_broadcast, skew_join
 from duewatch.operators.ordering import with_running_count
+from duewatch.operators.row_streams import map_row_streams
 from duewatch.rules import DEFAULT_PACING, Pacing, micros
 
 SPAN = ("first_ts", "last_ts", "events")
 FIRING_COLUMNS = ("company_id", "fired_at", *SPAN)
 _DAY = timedelta(days=1)
-_FIRINGS_PER_BATCH = 10_000
 
 
 def as_spans(events: DataFrame) -> DataFrame:
@@ -100,37 +99,26 @@ def _with_lane(bursts: DataFrame, pacing: Pacing) -> DataFrame:
 
 def _cooled_down(bursts: DataFrame, pacing: Pacing) -> DataFrame:
     """Apply the cooldown. Each firing depends on the one before, which no window can express."""
-    fold = partial(_fold_batches, micros(pacing.debounce), micros(pacing.cooldown))
-    return (
+    in_order = (
         bursts.repartition("company_id", "lane")
         .sortWithinPartitions("company_id", "first_ts")
         .select("company_id", F.unix_micros("first_ts"), F.unix_micros("last_ts"), "events")
-        .mapInArrow(fold, ", ".join(f"{name} bigint" for name in FIRING_COLUMNS))
-        .withColumns({name: F.timestamp_micros(name) for name in ("fired_at", *SPAN[:2])})
-    )
-
-
-def _fold_batches(
-    debounce: int, cooldown: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Stream a sorted partition through the cooldown rule, holding one batch at a time."""
-    bursts = chain.from_iterable(zip(*(c.to_pylist() for c in b.columns)) for b in batches)
-    fired = chain.from_iterable(
-        _fire(own, debounce, cooldown) for _, own in groupby(bursts, key=itemgetter(0))
     )
-    while rows := list(islice(fired, _FIRINGS_PER_BATCH)):
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], names=FIRING_COLUMNS)
+    fire = partial(_fire, micros(pacing.debounce), micros(pacing.cooldown))
+    fired = map_row_streams(in_order, fire, ", ".join(f"{name} bigint" for name in FIRING_COLUMNS))
+    return fired.withColumns({t: F.timestamp_micros(t) for t in ("fired_at", "first_ts", "last_ts")})
 
 
-def _fire(bursts: Iterable[tuple], debounce: int, cooldown: int) -> Iterator[tuple]:
-    """One company's firings, from its bursts in time order."""
-    ready_at, waiting_since, waiting = -inf, inf, 0
-    for (company, first, last, events), following in pairwise(chain(bursts, [None])):
-        waiting_since, waiting = min(waiting_since, first), waiting + events
-        due = max(last + debounce, ready_at)
-        if following is None or following[1] > due:
-            yield company, due, waiting_since, last, waiting
-            ready_at, waiting_since, waiting = due + cooldown, inf, 0
+def _fire(debounce: int, cooldown: int, bursts: Iterable[tuple]) -> Iterator[tuple]:
+    """Firings from bursts that are sorted by company and time, in constant memory."""
+    for company, own in groupby(bursts, key=itemgetter(0)):
+        ready_at, waiting_since, waiting = -inf, inf, 0
+        for (_, first, last, events), following in pairwise(chain(own, [None])):
+            waiting_since, waiting = min(waiting_since, first), waiting + events
+            due = max(last + debounce, ready_at)
+            if following is None or following[1] > due:
+                yield company, due, waiting_since, last, waiting
+                ready_at, waiting_since, waiting = due + cooldown, inf, 0
 
 
 def refresh_latency(events: DataFrame, fired: DataFrame, pacing: Pacing) -> DataFrame:
@@ -140,7 +128,7 @@ def refresh_latency(events: DataFrame, fired: DataFrame, pacing: Pacing) -> Data
     # Firings are at least `longest_wait` apart, so each signal meets only a few of them.
     served = skew_join(
         events.groupBy("company_id", "ts").count().withColumn("stretch", period_no("ts", stretch)),
-        fired.withColumn("stretch", F.explode(stretches)),
+        never_broadcast(fired.withColumn("stretch", F.explode(stretches))),
         ["company_id", "stretch"],
     ).where(F.col("ts").between(F.col("first_ts"), F.col("last_ts")))
     closes_firing = F.col("ts") == F.col("last_ts")

@@ -5,6 +5,7 @@ A pull is one run, for one company, of two paged scans: its receivables and its
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from duewatch.functions import json_text
 from duewatch.functions.dates import period_no
 from duewatch.functions.money import parse_amount, total
-from duewatch.operators.joins import skew_join
+from duewatch.operators.joins import never_broadcast, skew_join
 from duewatch.operators.ordering import with_previous
 from duewatch.operators.snapshot import build_snapshot, flatten_customer
 
@@ -142,14 +143,15 @@ def pages_with_items(pages: DataFrame, scans: DataFrame, *endpoints: str) -> Dat
     of a scan, and lets it share one shuffle of the bodies with the removal of repeated pages.
     """
     asked, last_page = F.col("endpoint").isin(*endpoints), F.col("stop_page") - 1
-    block_end = F.least(F.col("block_start") + _PAGES_PER_BLOCK - 1, last_page)
+    starts = F.sequence(F.lit(1), last_page, F.lit(_PAGES_PER_BLOCK))
+    block = F.sequence("start", F.least(F.col("start") + _PAGES_PER_BLOCK - 1, last_page))
     wanted = (
         scans.where(asked & (F.col("outcome") == COMPLETE) & (last_page >= 1))
-        .withColumn("block_start", F.explode(F.sequence(F.lit(1), last_page, F.lit(_PAGES_PER_BLOCK))))
-        .repartition(*SCAN, "block_start")
-        .select(*SCAN, F.explode(F.sequence("block_start", block_end)).alias("page_no"))
+        .withColumn("start", F.explode(starts))
+        .repartition(*SCAN, "start")
+        .select(*SCAN, F.explode(block).alias("page_no"))
     )
-    return pages.where(asked).dropDuplicates(PAGE).join(wanted, PAGE, "left_semi")
+    return pages.where(asked).dropDuplicates(PAGE).join(never_broadcast(wanted), PAGE, "left_semi")
 
 
 def scan_receivables(pages: DataFrame, scans: DataFrame, extra_fields: bool = False) -> DataFrame:
@@ -177,7 +179,9 @@ def _items(bodies: DataFrame, fields: str) -> DataFrame:
     return bodies.select(*PAGE, items).select(*ITEM, "item.*")
 
 
+@cache
 def _read_items(item_type: str) -> Column:
+    """Cached, because the expression is large and a stream needs it for every delivery."""
     return json_text.read(F.col("body"), _page_of(item_type))[ITEMS_MEMBER]
 
 

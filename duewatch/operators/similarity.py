@@ -16,7 +16,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.operators.joins import skew_join
+from duewatch.operators.joins import never_broadcast, skew_join
 from duewatch.workspace import materialize
 
 MAX_DISTANCE = 2
@@ -107,6 +107,6 @@ def _paired(probes: DataFrame, targets: DataFrame, scope: Sequence[str]) -> Data
     keys = [*scope, "bucket"]
     return skew_join(
         probes.select(*keys, F.col("text").alias("left_text")),
-        targets.select(*keys, F.col("text").alias("right_text")),
+        never_broadcast(targets.select(*keys, F.col("text").alias("right_text"))),
         keys,
     ).drop("bucket")

@@ -5,10 +5,11 @@ that no step knows pass through unchanged.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from duewatch.functions import json_text
 from duewatch.functions.dates import parse_day, parse_instant
@@ -114,21 +115,24 @@ def flatten_customer(receivables: DataFrame) -> DataFrame:
     """
     if "cliente" not in receivables.columns:
         return receivables
-    given, found = F.col("cliente"), receivables.schema["cliente"].dataType
-    holder = StructType().add("cliente", EMBEDDED_CUSTOMER)
-    if found == EMBEDDED_CUSTOMER:
-        parts = given["id"], given["nome"]
-    elif isinstance(found, StringType):
+    customer_id, name = _customer_parts(receivables.schema["cliente"].dataType)
+    flat = receivables.withColumns({"cliente_id": customer_id, "cliente_nome": name})
+    return flat.drop("cliente")
+
+
+@cache
+def _customer_parts(given_type: DataType) -> tuple[Column, Column]:
+    given, holder = F.col("cliente"), StructType().add("cliente", EMBEDDED_CUSTOMER)
+    if isinstance(given_type, StringType):
         wrapped = F.format_string('{"cliente":%s}', given)
         parsed = F.when(json_text.is_valid(given), json_text.read(wrapped, holder)["cliente"])
-        parts = (
+        return (
             F.coalesce(first_match(given, _USUAL_CUSTOMER, 1), parsed["id"]),
             F.coalesce(first_match(given, _USUAL_CUSTOMER, 2), parsed["nome"]),
         )
-    else:
-        parsed = json_text.read(F.to_json(F.struct(given)), holder)["cliente"]
-        parts = parsed["id"], parsed["nome"]
-    return receivables.withColumns(dict(zip(("cliente_id", "cliente_nome"), parts))).drop("cliente")
+    if given_type != EMBEDDED_CUSTOMER:
+        given = json_text.read(F.to_json(F.struct(given)), holder)["cliente"]
+    return given["id"], given["nome"]
 
 
 def select_existing(rows: DataFrame, names: Sequence[str]) -> DataFrame:

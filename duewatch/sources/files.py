@@ -6,15 +6,16 @@ Spark's `binaryFile` source does not fit: it skips empty files and names that st
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duewatch.operators.fingerprints import FILE, expected_paths
+from duewatch.operators.row_streams import map_row_streams
 
+_LISTING = "company_id bigint, crawl_no int, path string, is_dir boolean, sha256 string"
 _READ_SIZE = 1 << 20
 
 
@@ -28,36 +29,26 @@ def crawl_files(manifest: DataFrame, root: str, crawl_no: int) -> DataFrame:
     """
     tasks = manifest.sparkSession.sparkContext.defaultParallelism
     paths = expected_paths(manifest).select(*FILE).repartition(tasks, *FILE).distinct()
-    schema = "company_id bigint, path string, is_dir boolean, sha256 string"
-    found = paths.mapInArrow(partial(_inspect_all, root), schema).where("is_dir IS NOT NULL")
-    return found.select("company_id", F.lit(crawl_no).alias("crawl_no"), "path", "is_dir", "sha256")
-
-
-def _inspect_all(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fixed, marker, rest = root.partition("{company_id}")
-    top, slash, stem = fixed.rpartition("/") if marker else (fixed, "", "")
-    file_system, base = fs.FileSystem.from_uri(top + slash)
-    for batch in batches:
-        found = []
-        for row in batch.to_pylist():
-            own = f"/{stem}{row['company_id']}{rest}" if marker else ""
-            location = f"{base.rstrip('/')}{own.rstrip('/')}/{row['path'].lstrip('/')}"
-            found.append(_inspect(file_system, location))
-        is_dir = pa.array([entry[0] for entry in found], pa.bool_())
-        digests = pa.array([entry[1] for entry in found], pa.string())
-        yield batch.append_column("is_dir", is_dir).append_column("sha256", digests)
-
-
-def _inspect(file_system: fs.FileSystem, location: str) -> tuple[bool | None, str | None]:
-    """Whether a path is a folder (None if it is not there), and a readable file's digest."""
-    try:
-        kind = file_system.get_file_info(location).type
-        if kind != fs.FileType.File:
-            return (None if kind == fs.FileType.NotFound else kind == fs.FileType.Directory), None
-        digest = hashlib.sha256()
-        with file_system.open_input_stream(location, compression=None) as content:
-            while block := content.read(_READ_SIZE):
-                digest.update(block)
-        return False, digest.hexdigest()
-    except (OSError, pa.ArrowInvalid):
-        return False, None
+    return map_row_streams(paths, partial(_crawl, root, crawl_no), _LISTING)
+
+
+def _crawl(root: str, crawl_no: int, paths: Iterable[tuple]) -> Iterator[tuple]:
+    connect = lru_cache(fs.FileSystem.from_uri)
+    for company, path in paths:
+        file_system, base = connect(root.replace("{company_id}", str(company)))
+        location = f"{base.rstrip('/')}/{path.lstrip('/')}"
+        try:
+            kind = file_system.get_file_info(location).type
+            digest = _digest(file_system, location) if kind == fs.FileType.File else None
+        except (OSError, pa.ArrowInvalid):
+            kind, digest = fs.FileType.Unknown, None
+        if kind != fs.FileType.NotFound:
+            yield company, crawl_no, path, kind == fs.FileType.Directory, digest
+
+
+def _digest(file_system: fs.FileSystem, location: str) -> str:
+    digest = hashlib.sha256()
+    with file_system.open_input_stream(location, compression=None) as content:
+        while block := content.read(_READ_SIZE):
+            digest.update(block)
+    return digest.hexdigest()

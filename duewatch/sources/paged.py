@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import partial, reduce
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from duewatch.operators.pulls import (
     scan_receivables,
     validate_pulls,
 )
+from duewatch.operators.row_streams import map_row_streams
 from duewatch.rules import CUSTOMER_PROFILE, OverdueRule
 from duewatch.workspace import materialize
 
@@ -30,7 +30,7 @@ PAGE_SIZE = 100
 _FIRST_WAVE_PAGES = 16
 _WAVE_GROWTH = 4
 _FETCHED = "company_id bigint, page_no bigint, http_status int, body string, goes_on boolean"
-_FETCHED_TYPES = (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.bool_())
+_PAGES_PER_BATCH = 100
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,8 @@ def fetch_pages(
             .withColumn("last", F.least(F.col("first") + length - 1, F.lit(last)))
             .repartition(connections)
         )
-        waves.append(materialize(stretches.mapInArrow(read, _FETCHED), "pages"))
+        fetched = map_row_streams(stretches, read, _FETCHED, _PAGES_PER_BATCH)
+        waves.append(materialize(fetched, "pages"))
         progress = waves[-1].groupBy("company_id").agg(F.bool_and("goes_on").alias("goes_on"))
         unfinished = progress.where("goes_on")
         first, last = last + 1, last * _WAVE_GROWTH
@@ -131,16 +132,13 @@ def fetch_pages(
 
 
 def _read_stretches(
-    source: PageSource, endpoint: str, params: dict[str, str], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for stretch in (row for batch in batches for row in batch.to_pylist()):
-        company = stretch["company_id"]
-        for page_no in range(stretch["first"], stretch["last"] + 1):
-            status, body = source(PageRequest(company, endpoint, {**params, "pagina": str(page_no)}))
+    source: PageSource, endpoint: str, params: dict[str, str], stretches: Iterable[tuple]
+) -> Iterator[tuple]:
+    for company, first, last in stretches:
+        for page_no in range(first, last + 1):
+            status, body = source(PageRequest(company, endpoint, params | {"pagina": str(page_no)}))
             goes_on = status == HTTP_OK and _has_items(body)
-            values = (company, page_no, status, body, goes_on)
-            columns = [pa.array([value], kind) for value, kind in zip(values, _FETCHED_TYPES)]
-            yield pa.record_batch(columns, [field.split()[0] for field in _FETCHED.split(",")])
+            yield company, page_no, status, body, goes_on
             if not goes_on:
                 break
 

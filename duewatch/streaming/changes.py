@@ -48,37 +48,36 @@ class ChangeTracker:
         touched = delivered.groupBy(*FILE).agg(F.min("ts").alias("since"))
 
         def affected(rows: DataFrame) -> DataFrame:
-            bounded = skew_join(rows, touched, FILE).where(F.col("ts") >= F.col("since"))
-            return bounded.select(*rows.columns)
+            return skew_join(rows, touched, FILE).where(F.col("ts") >= F.col("since"))
 
         stale = affected(self.changes.read(step.earliest, step.number))
         replayed = affected(self.timeline.rows_since(step.earliest, step))
-        baselines = self._baselines(step, touched, stale)
+        baselines = _baselines(self._files.unmerged(step.number).join(touched, FILE), stale)
         fresh = content_changes(replayed.unionByName(baselines, allowMissingColumns=True))
         readable = F.when(F.col("sha256").isNotNull(), F.struct(*READ_ORDER, "sha256"))
         files = delivered.withColumns({"first_seen": F.col("ts"), "last_readable": readable})
         return run_together(
             delivered.sparkSession,
-            lambda: self.changes.revise(step, stale, fresh),
+            lambda: self.changes.revise(step, stale.drop("since"), fresh),
             lambda: self._files.upsert(step.number, _merge_files(files)),
         )[0]
 
-    def _baselines(self, step: Step, touched: DataFrame, stale: DataFrame) -> DataFrame:
-        """For files seen before their replay begins, a read that stands for all that history.
 
-        Its digest is the one that the first replayed change replaced or, without any, the latest.
-        """
-        known = _merge_files(self._files.unmerged(step.number).join(touched, FILE, "left_semi"))
-        undone = stale.groupBy(*FILE).agg(F.min(F.struct(*READ_ORDER, "old_sha256")).alias("undone"))
-        digest = F.when(F.col("undone").isNull(), F.col("last_readable.sha256")).otherwise(
-            F.col("undone.old_sha256")
-        )
-        return (
-            known.join(touched, FILE)
-            .where(F.col("first_seen") < F.col("since"))
-            .join(undone, FILE, "left")
-            .select(*FILE, F.col("first_seen").alias("ts"), digest.alias("sha256"))
-        )
+def _baselines(known: DataFrame, stale: DataFrame) -> DataFrame:
+    """For files seen before their replay begins, a read that stands for all that history.
+
+    Its digest is the one that the first stale change replaced or, without any, the file's latest.
+    """
+    undone = F.when(F.col("ts").isNotNull(), F.struct(*READ_ORDER, "old_sha256"))
+    digest = F.when(F.count(undone) > 0, F.min(undone)["old_sha256"]).otherwise(
+        F.max("last_readable")["sha256"]
+    )
+    return (
+        known.unionByName(stale, allowMissingColumns=True)
+        .groupBy(*FILE, "since")
+        .agg(F.min("first_seen").alias("ts"), digest.alias("sha256"))
+        .where(F.col("ts") < F.col("since"))
+    )
 
 
 def _merge_files(files: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,3 +39,21 @@ def large_sample_dir():
 def odd_dir(spark, tmp_path_factory):
     """Small tables in which nearly every row is odd in some way."""
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7))
+
+
+@pytest.fixture(scope="module")
+def side_by_side():
+    """Run a check for the current case of a parametrised test, starting its other cases too.
+
+    Small Spark jobs leave most cores idle, so long lists of independent cases are worth it.
+    """
+    pool, running = ThreadPoolExecutor(4), {}
+
+    def run(request, check):
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in running:
+                running[item.nodeid] = pool.submit(check, **item.callspec.params)
+        running[request.node.nodeid].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)

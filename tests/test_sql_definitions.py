@@ -19,7 +19,8 @@ from duewatch.plans import (
     watcher,
     watcher_sql,
 )
-from tests.helpers import assert_matches_sql
+from duewatch.sources.tables import SCHEMAS
+from tests.helpers import assert_matches_sql, write_tables
 
 DEFINITIONS = {
     ledger.overdue_snapshot: ledger_sql.OVERDUE_SNAPSHOT,
@@ -101,8 +102,17 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(odd_dir, sample_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+    return {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
+
+
 @pytest.mark.parametrize("entry_point", DEFINITIONS, ids=lambda function: function.__name__)
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_result_equals_its_definition(spark, request, tables, entry_point):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(entry_point(spark, data_dir), data_dir, DEFINITIONS[entry_point])
+@pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
+def test_result_equals_its_definition(spark, folders, side_by_side, request, tables, entry_point):
+    def check(tables, entry_point):
+        result = entry_point(spark, folders[tables])
+        assert_matches_sql(result, folders[tables], DEFINITIONS[entry_point])
+
+    side_by_side(request, check)

@@ -80,18 +80,28 @@ def times(*seconds):
     return bag((at(second),) for second in seconds)
 
 
-@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_odd_rows_in_rough_order_with_some_very_late(spark, odd_dir, tmp_path, job):
-    run, rng = Run(spark, job, tmp_path, odd_dir), random.Random(5)
-    rows = odd_tables(seed=7)[run.table]
-    if run.table != "receivables":
-        rows.sort(key=lambda row: row[5 if run.table == "observations" else 1])
-    deliveries = [[], [], [], []]
+def rough_deliveries(table, count=4):
+    """The odd rows in time order, but for one in seven that lands in any delivery."""
+    rows, rng = odd_tables(seed=7)[table], random.Random(5)
+    if table != "receivables":
+        rows.sort(key=lambda row: row[5 if table == "observations" else 1])
+    deliveries = [[] for _ in range(count)]
     for place, row in enumerate(rows):
-        deliveries[rng.randrange(4) if rng.random() < 0.15 else 4 * place // len(rows)].append(row)
-    for rows in deliveries:
-        result = run(rows, closing=rows is deliveries[-1])
-    assert_matches_sql(result, odd_dir, run.definition)
+        on_time = count * place // len(rows)
+        deliveries[rng.randrange(count) if rng.random() < 0.15 else on_time].append(row)
+    return deliveries
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_stream_ends_in_its_definition(spark, odd_dir, tmp_path, side_by_side, request, job):
+    def check(job):
+        run = Run(spark, job, tmp_path / job.__name__, odd_dir)
+        *earlier, last = rough_deliveries(run.table)
+        for rows in earlier:
+            run(rows)
+        assert_matches_sql(run(last, closing=True), odd_dir, run.definition)
+
+    side_by_side(request, check)
 
 
 def test_a_firing_is_written_once_and_only_when_the_stream_has_passed_it(spark, tmp_path):
