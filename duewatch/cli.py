@@ -37,8 +37,8 @@ def _seconds(text: str) -> timedelta:
 
 # Per parameter of an entry point: its options, and what builds the argument if there are several.
 _OPTIONS = {
-    "data_dir": {"data_dir": dict(required=True, help="folder of the input tables")},
-    "output": {"output": dict(help="folder of the stored tables; a dry run without it")},
+    "data_dir": {"data_dir": dict(help="folder of the input tables")},
+    "output": {"output": dict(help="folder of the stored tables")},
     "files": {"files": dict(help="crawl the real files under this folder")},
     "sheet_no": {"sheet_no": dict(type=int, help="number of the sheet")},
     "first_due": {"first_due": dict(type=date.fromisoformat, default=FIRST_DUE_DAY)},
@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(function).parameters.values():
             for option, settings in _OPTIONS.get(parameter.name, {}).items():
                 needed = option == parameter.name and parameter.default is parameter.empty
-                command.add_argument(f"--{option.replace('_', '-')}", **{"required": needed, **settings})
+                flag = f"--{option.replace('_', '-')}"
+                command.add_argument(flag, **{"required": needed, **settings})
         command.add_argument("--save", help="write the returned table to this Parquet folder")
     return parser

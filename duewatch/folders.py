@@ -42,17 +42,25 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def temporary_child(self, label: str) -> "Folder":
-        """Make a uniquely named folder in here that lasts until the application ends."""
-        child = self / f"{label}-{uuid4().hex}"
-        file_system, path = child._resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return child
-
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
+
+
+class TemporaryFolder(Folder):
+    """A uniquely named folder that this application made, and so the only kind it may remove."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, (parent / f"{label}-{uuid4().hex}").path)
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        """Remove it now rather than when the application ends."""
+        file_system, path = self._resolve()
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)

@@ -7,7 +7,7 @@ ignores whatever follows the first value, and it respells what it hands back as
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,8 +37,8 @@ def is_valid(text: Column) -> Column:
     """Whether the text is exactly one JSON value; false for null."""
     # In `[text,seal]` the parser reaches the seal, in second place, only if nothing trails.
     seal = F.xxhash64(text).cast("string")
-    values = F.from_json(F.format_string("[%s,%s]", text, seal), "array<string>", _STRICT)
-    return text.isNotNull() & F.slice(values, 2, 2).eqNullSafe(F.array(seal))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.slice(F.from_json(sealed, "array<string>", _STRICT), 2, 2).eqNullSafe(F.array(seal))
 
 
 def kind(value: Column) -> Column:
@@ -56,6 +56,7 @@ def parse(obj: Column, schema: StructType) -> Column:
     """A valid JSON object as a struct, or null if any member is not of its declared type."""
     options = {**_STRICT, "columnNameOfCorruptRecord": _MISMATCH}
     parsed = F.from_json(obj, StructType(list(schema)).add(_MISMATCH, StringType()), options)
+    # The one-element array gives the result a name, so that the text is parsed only once.
     fitting = F.transform(
         F.array(parsed), lambda row: F.when(row[_MISMATCH].isNull(), row.dropFields(_MISMATCH))
     )
@@ -74,15 +75,8 @@ def read(obj: Column, schema: StructType) -> Column:
     """
     texts = [name for name, found in _fields(schema) if isinstance(found, StringType)]
     structs = {name: found for name, found in _fields(schema) if isinstance(found, StructType)}
-    prepared = obj
-    for name, struct in structs.items():
-        spread = ",".join(f'"{inner}":$1' for inner in struct.names)
-        prepared = F.regexp_replace(prepared, rf'"{name}":\s*({_SCALAR})', f'"{name}":{{{spread}}}')
-    if texts:
-        prepared = F.regexp_replace(prepared, f":{_between(texts, '[-0-9]')}({_SCALAR})", ':"$1"')
-    surprises = _between(texts, r"[\[{]"), _between(structs, r"\["), r"(?<=\s:)"
-    unusual = obj.rlike(_ESCAPED_LETTER) | obj.rlike(f":(?:{'|'.join(surprises)})")
-    quick = F.when(~unusual, parse(prepared, schema))
+    prepared = _quote_numbers(_spread_scalars(obj, structs), texts)
+    quick = F.when(~_is_unusual(obj, texts, structs), parse(prepared, schema))
     return F.coalesce(quick, F.from_json(_fitted(obj, schema), schema))
 
 
@@ -113,12 +107,8 @@ def object_of(pairs: Column) -> Column:
     return F.format_string("{%s}", F.array_join(texts, ","))
 
 
-def _between(names: Iterable[str], value_start: str) -> str:
-    """What follows a colon that stands between one of these names and a value that starts so."""
-    return rf'(?=\s*{value_start})(?<="(?:{"|".join(map(re.escape, names))})":)\s*'
-
-
 def _fields(data_type: DataType) -> Iterator[tuple[str, DataType]]:
+    """The names and types of the struct fields at any depth."""
     if isinstance(data_type, ArrayType):
         yield from _fields(data_type.elementType)
     elif isinstance(data_type, StructType):
@@ -127,31 +117,67 @@ def _fields(data_type: DataType) -> Iterator[tuple[str, DataType]]:
             yield from _fields(field.dataType)
 
 
-def _fitted(value: Column, data_type: DataType, is_member: bool = False) -> Column:
+def _spread_scalars(obj: Column, structs: Mapping[str, StructType]) -> Column:
+    """Turn `"struct": 7` into `"struct": {"a": 7, "b": 7}`."""
+    for name, struct in structs.items():
+        spread = _same_for_all(struct, "$1")
+        obj = F.regexp_replace(obj, rf'"{name}":\s*({_SCALAR})', f'"{name}":{spread}')
+    return obj
+
+
+def _quote_numbers(obj: Column, texts: Collection[str]) -> Column:
+    """Turn `"text": 1.50` into `"text": "1.50"`."""
+    if not texts:
+        return obj
+    return F.regexp_replace(obj, f":{_between(texts, '[-0-9]')}({_SCALAR})", ':"$1"')
+
+
+def _is_unusual(obj: Column, texts: Collection[str], structs: Collection[str]) -> Column:
+    """Whether the two substitutions might miss something. A false alarm costs only time."""
+    space_before_colon = r"(?<=\s:)"
+    surprises = _between(texts, r"[\[{]"), _between(structs, r"\["), space_before_colon
+    return obj.rlike(_ESCAPED_LETTER) | obj.rlike(f":(?:{'|'.join(surprises)})")
+
+
+def _between(names: Collection[str], value_start: str) -> str:
+    """What follows a colon that stands between one of these names and a value that starts so."""
+    any_name = "|".join(map(re.escape, names))
+    return rf'(?=\s*{value_start})(?<="(?:{any_name})":)\s*'
+
+
+def _same_for_all(struct: StructType, value: str) -> str:
+    return "{" + ",".join(f'"{name}":{value}' for name in struct.names) + "}"
+
+
+def _fitted(value: Column, data_type: DataType) -> Column:
     """A JSON value rewritten, by the rules of `read`, into one of that type."""
-    if isinstance(data_type, StringType):
-        return F.when(value.rlike('^["n]'), value).otherwise(quote(value))
-    if isinstance(data_type, BooleanType):
-        return F.when(value.isin("true", "false"), value).otherwise("null")
-    if isinstance(data_type, ArrayType):
-        fitted = F.transform(elements(value), lambda item: _fitted(item, data_type.elementType))
-        return F.format_string("[%s]", F.array_join(fitted, ","))
-
-    def fit(pair: Column) -> Column:
-        if isinstance(data_type, MapType):
-            return pair.withField("value", _fitted(pair["value"], data_type.valueType))
-        by_type = (
-            F.when(
-                pair["name"].isin([field.name for field in data_type if field.dataType == found]),
-                _fitted(pair["value"], found, is_member=True),
-            )
-            for found in dict.fromkeys(field.dataType for field in data_type)
-        )
-        return pair.withField("value", F.coalesce(*by_type, F.lit("null")))
-
-    as_object = object_of(F.transform(members(value), fit))
-    if not (is_member and isinstance(data_type, StructType)):
-        return as_object
-    spread = ",".join(f'"{name}":%1$s' for name in data_type.names)
-    spread_value = F.format_string(f"{{{spread}}}", _fitted(value, StringType()))
-    return F.when(value.startswith("{"), as_object).otherwise(spread_value)
+    match data_type:
+        case StringType():
+            return F.when(value.rlike('^["n]'), value).otherwise(quote(value))
+        case BooleanType():
+            return F.when(value.isin("true", "false"), value).otherwise("null")
+        case ArrayType(elementType=inner):
+            fitted = F.transform(elements(value), lambda element: _fitted(element, inner))
+            return F.format_string("[%s]", F.array_join(fitted, ","))
+        case MapType(valueType=inner):
+            return _with_values(value, lambda pair: _fitted(pair["value"], inner))
+        case StructType():
+            return _with_values(value, lambda pair: _fitted_field(pair, data_type))
+    raise TypeError(f"JSON cannot be fitted to {data_type.simpleString()}")
+
+
+def _fitted_field(pair: Column, struct: StructType) -> Column:
+    value, cases = pair["value"], []
+    for declared in dict.fromkeys(field.dataType for field in struct):
+        fitted = _fitted(value, declared)
+        if isinstance(declared, StructType):
+            spread = F.format_string(_same_for_all(declared, "%1$s"), _fitted(value, StringType()))
+            fitted = F.when(value.startswith("{"), fitted).otherwise(spread)
+        names = [field.name for field in struct if field.dataType == declared]
+        cases.append(F.when(pair["name"].isin(names), fitted))
+    return F.coalesce(*cases, F.lit("null"))
+
+
+def _with_values(obj: Column, new_value: Callable[[Column], Column]) -> Column:
+    pairs = F.transform(members(obj), lambda pair: pair.withField("value", new_value(pair)))
+    return object_of(pairs)

@@ -19,7 +19,7 @@ _NOTHING = rf"\A(?:{_MANTISSA}[eE]-0*+\d{{6,}}|(?=[-+0.]++[eE]){_MANTISSA}[eE][+
 def parse_amount(text: Column) -> Column:
     """Read `R$ 1.234,56`, `1234,56` or `1234.56`; anything unreadable or too large is null.
 
-    Dots group thousands only when a comma is present, so `R$ 1.234` is 1.23. Halves round away
+    Dots group thousands only when a comma is present, so `R$ 1.234` is 1.23. Half cents go away
     from zero.
     """
     bare = strip(F.replace(text, F.lit(CURRENCY_SIGN)))

@@ -20,7 +20,7 @@ _CHANGE_SCHEMA = (
 
 
 def fingerprint_state(spark: SparkSession, output: str) -> BatchLog:
-    """The stored fingerprints: a full version per crawl, of which `latest()` is the one in force."""
+    """The stored fingerprints: a full version per crawl, of which `latest()` is in force."""
     schema = "company_id bigint, path string, sha256 string"
     return BatchLog(Folder(spark, output) / "fingerprints", schema)
 
@@ -41,7 +41,7 @@ def start_watching(manifest: DataFrame, crawl: DataFrame, crawl_no: int, output:
 def advance_fingerprints(
     stored: DataFrame, found: DataFrame, crawl_no: int, output: str
 ) -> DataFrame:
-    """Compare a crawl's fingerprints with `stored`, put the next state in force, return the diff."""
+    """Compare a crawl's fingerprints with `stored`, store the next state, and return the diff."""
     diff = materialize(fingerprints.diff_fingerprints(stored, found), "diff")
     fingerprint_state(found.sparkSession, output).append(crawl_no, fingerprints.next_state(diff))
     return diff
@@ -50,8 +50,9 @@ def advance_fingerprints(
 def poll_file_changes(manifest: DataFrame, listing: DataFrame, output: str) -> DataFrame:
     """Work through the crawls that the stored state has not seen, and return the change log.
 
-    Without a stored state the first crawl is the baseline. A crawl's changes are logged before
-    its state is stored, so a stop between the two repeats the crawl and logs nothing twice.
+    Without a stored state the first crawl is the baseline. The next state is made from the changes
+    as they were logged, so a stop between the two writes neither loses nor repeats one, even if
+    the files move on meanwhile.
     """
     spark = manifest.sparkSession
     state = fingerprint_state(spark, output)
@@ -62,15 +63,21 @@ def poll_file_changes(manifest: DataFrame, listing: DataFrame, output: str) -> D
     for crawl_no in fingerprints.crawl_numbers(digests):
         crawl = digests.where(F.col("crawl_no") == crawl_no)
         found = fingerprints.fingerprint_files(manifest, crawl)
-        diff = fingerprints.diff_fingerprints(state.batch(done), found)
-        if done is not None:
-            change_log.append(crawl_no, _polled_changes(diff, crawl_no))
-        state.append(crawl_no, fingerprints.next_state(diff))
+        if done is None:
+            state.append(crawl_no, found.select(*FILE, "sha256"))
+        else:
+            stored = state.batch(done)
+            logged = change_log.append(crawl_no, _polled_changes(stored, found, crawl_no))
+            advanced = fingerprints.diff_fingerprints(
+                stored, logged.withColumnRenamed("new_sha256", "sha256")
+            )
+            state.append(crawl_no, fingerprints.next_state(advanced))
         done = crawl_no
     return change_log.read().drop(BATCH)
 
 
-def _polled_changes(diff: DataFrame, crawl_no: int) -> DataFrame:
+def _polled_changes(stored: DataFrame, found: DataFrame, crawl_no: int) -> DataFrame:
+    diff = fingerprints.diff_fingerprints(stored, found)
     return diff.where("changed").select(
         *FILE,
         F.lit(crawl_no).alias("crawl_no"),

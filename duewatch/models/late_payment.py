@@ -26,7 +26,8 @@ def late_payment_risk(receivables: DataFrame, rule: OverdueRule, scored_from: da
     The features are the customer's and the company's record, the amount, the payment term and
     the category. Nothing about how a scored receivable turned out enters any of them.
     """
-    latest = latest_receivables(ensure_column(receivables, "categoria"), "Data_Criacao", "categoria")
+    categorised = ensure_column(receivables, "categoria")
+    latest = latest_receivables(categorised, "Data_Criacao", "categoria")
     is_example = F.col("Data_Vencimento") < scored_from
     fold = F.when(is_example, F.pmod(F.xxhash64(*RECEIVABLE_KEY), F.lit(_FOLDS))).otherwise(_FOLDS)
     labelled = latest.where(is_due(rule)).withColumns(
@@ -39,7 +40,9 @@ def late_payment_risk(receivables: DataFrame, rule: OverdueRule, scored_from: da
     described = skew_join(with_company, _record(rows, customer, "customer"), customer, "left")
     seen, late = rows.where("is_example").agg(F.count("*"), F.count_if("overdue")).first()
     features = _features(base_rate=(late + 1) / (seen + 2)).alias("features")
-    table = materialize(described.select(*RECEIVABLE_KEY, "overdue", "is_example", features), "features")
+    table = materialize(
+        described.select(*RECEIVABLE_KEY, "overdue", "is_example", features), "features"
+    )
     cases = table.where("NOT is_example").drop("is_example")
     return with_risk(table.where("is_example"), cases, "overdue")
 

@@ -16,7 +16,8 @@ def next_sheet_risk(history: DataFrame, sheet_no: int) -> DataFrame:
     already, so that the forecast can be checked.
     """
     sheet = F.col("snapshot_no")
-    timeline = materialize(_timeline(listings(history.where(sheet < sheet_no)), sheet_no), "timeline")
+    earlier = listings(history.where(sheet < sheet_no))
+    timeline = materialize(_timeline(earlier, sheet_no), "timeline")
     examples = timeline.where(sheet < sheet_no - 1)
     cases = timeline.where(sheet == sheet_no - 1).select(*NAME, "listed_before", "features")
     outcome = listings(history.where(sheet == sheet_no))

@@ -38,8 +38,8 @@ def debtor_segments(debts: DataFrame, as_of: date, segments: int = 4, seed: int
     points = debtors.withColumn("features", array_to_vector(F.array(*scaled)))
     clustered = KMeans(k=segments, seed=seed, tol=1e-2).fit(points).transform(points)
     means = clustered.groupBy("prediction").agg(F.avg(_logged("unpaid")).alias("mean"))
-    by_amount = means.agg(F.sort_array(F.collect_list(F.struct("mean", "prediction")))["prediction"])
-    segment = F.array_position(by_amount.scalar(), F.col("prediction")).cast("int")
+    by_amount = F.sort_array(F.collect_list(F.struct("mean", "prediction")))["prediction"]
+    segment = F.array_position(means.agg(by_amount).scalar(), F.col("prediction")).cast("int")
     return clustered.select(*debtors.columns, segment.alias("segment"))
 
 

@@ -18,6 +18,7 @@ from duewatch.operators.row_streams import map_row_streams
 from duewatch.workspace import materialize
 
 EDGES_PER_TASK = 500_000
+_ENDS = ("node", "other")
 
 
 def with_component(
@@ -39,8 +40,7 @@ def with_component(
         contracted = materialize(_lowest_neighbours(edges, graph, seed), "merges")
         merges.append(finished.unionByName(contracted))
         edges = _follow(_follow(edges, "node", contracted, graph), "other", contracted, graph)
-        ends = ("node", "other")
-        edges = edges.select(graph, F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+        edges = edges.withColumns({"node": F.least(*_ENDS), "other": F.greatest(*_ENDS)})
 
     # Later passes are smaller, so the chain of merges is resolved from its end.
     labels = merges.pop()
@@ -51,9 +51,9 @@ def with_component(
 
 def _lowest_neighbours(edges: DataFrame, graph: str, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours that it merges into, as `other`."""
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in ("node", "other"))
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in _ENDS)
     offers = edges.select(
-        graph, F.least(*ranked).alias("offer"), F.explode(F.array("node", "other")).alias("node")
+        graph, F.least(*ranked).alias("offer"), F.explode(F.array(*_ENDS)).alias("node")
     )
     return offers.groupBy(graph, "node").agg(F.min("offer")["end"].alias("other"))
 

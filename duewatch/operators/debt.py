@@ -127,7 +127,8 @@ def top_debtors(named_debt: DataFrame, places: int = 10) -> DataFrame:
 
 def overdue_rollup(debts: DataFrame, customers: DataFrame) -> DataFrame:
     """Debt by company, due year and due month, with subtotals and one grand total."""
-    due = [F.year("Data_Vencimento").alias("due_year"), F.month("Data_Vencimento").alias("due_month")]
+    day = F.col("Data_Vencimento")
+    due = [F.year(day).alias("due_year"), F.month(day).alias("due_month")]
     # A rollup of no rows is empty; this row keeps the grand total when nothing is overdue.
     nothing = debts.sparkSession.range(0, 1, numPartitions=1).select(F.lit(0).alias("receivables"))
     levels = F.lit(["month", "year", "company", "all"])

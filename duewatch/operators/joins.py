@@ -23,5 +23,5 @@ def skew_join(
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark an exploded join side. Spark sizes it as before the explosion, and might broadcast it."""
+    """Mark an exploded join side, which Spark would size as it was before the explosion."""
     return rows.hint("merge")

@@ -12,6 +12,7 @@ from duewatch.operators.fingerprints import FILE, POLLING, listed_files
 from duewatch.operators.joins import skew_join
 from duewatch.operators.observations import POLL, START
 from duewatch.operators.pacing import throttle_events
+from duewatch.operators.snapshot import select_existing
 from duewatch.rules import Pacing
 
 # `subject` tells apart notices of one kind that may read the same: a path, a scan or a time.
@@ -39,74 +40,50 @@ def watcher_notices(
 ) -> DataFrame:
     """The notices for missing files, `content_changes` and refresh starts, each with its `ts`."""
     missing = observations.where((F.col("kind") == START) & F.col("sha256").isNull())
-    polled = F.col("kind") == POLL
+    missing = missing.select("seq", *FILE, "ts").distinct()
+    polled = changes.where(F.col("kind") == POLL)
+    digests = change_digest(changes.where(F.col("kind") != POLL), manifest)
     refreshes = throttle_events(changes, pacing).withColumnRenamed("fired_at", "ts")
-    name = base_name("path")
-    return _notices(
-        {
-            "missing": (
-                missing.select("seq", *FILE, "ts").distinct(),
-                F.col("seq"),
-                message(messages.MISSING_FILE, name),
-            ),
-            "polled": (changes.where(polled), F.col("seq"), message(messages.POLLED_CHANGE, name)),
-            "changed": (
-                change_digest(changes.where(~polled), manifest),
-                F.col("scan_id"),
-                F.col("message"),
-            ),
-            "refresh": (refreshes, F.unix_micros("ts"), message(messages.REFRESH_STARTED)),
-        },
-        "ts",
+    name, read = base_name("path"), F.col("seq")
+    return _stacked(
+        _notices("missing", missing, read, message(messages.MISSING_FILE, name)),
+        _notices("polled", polled, read, message(messages.POLLED_CHANGE, name)),
+        _notices("changed", digests, F.col("scan_id"), F.col("message")),
+        _notices("refresh", refreshes, F.unix_micros("ts"), message(messages.REFRESH_STARTED)),
     )
 
 
 def startup_notices(checked: DataFrame) -> DataFrame:
     """The warnings of a `startup_check`, and a line per watched folder or that polling began."""
     folders = checked.select("company_id", "folder", "folder_exists").distinct()
-    exists, folder = F.col("folder_exists"), F.col("folder")
-    return _notices(
-        {
-            "missing_folder": (
-                folders.where(~exists),
-                folder,
-                message(messages.MISSING_FOLDER, folder),
-            ),
-            "missing_file": (
-                checked.where(F.col("sha256").isNull()),
-                F.col("path"),
-                message(messages.MISSING_FILE, base_name("path")),
-            ),
-            "watching": (folders.where(exists), folder, message(messages.WATCHING_FOLDER, folder)),
-            "polling": (
-                checked.where(F.col("mode") == POLLING).select("company_id").distinct(),
-                F.lit(""),
-                message(messages.POLLING_STARTED),
-            ),
-        }
+    found, lost = folders.where("folder_exists"), folders.where("NOT folder_exists")
+    unread = checked.where(F.col("sha256").isNull())
+    polling = checked.where(F.col("mode") == POLLING).select("company_id").distinct()
+    folder, path = F.col("folder"), F.col("path")
+    return _stacked(
+        _notices("missing_folder", lost, folder, message(messages.MISSING_FOLDER, folder)),
+        _notices("missing_file", unread, path, message(messages.MISSING_FILE, base_name(path))),
+        _notices("watching", found, folder, message(messages.WATCHING_FOLDER, folder)),
+        _notices("polling", polling, F.lit(""), message(messages.POLLING_STARTED)),
     )
 
 
 def run_notices(runs: DataFrame) -> DataFrame:
     """Two notices per refresh run: that it started, and that it succeeded or why it failed."""
-    timed = runs.withColumnRenamed("fired_at", "ts")
-    failed, run = F.col("error").isNotNull(), F.unix_micros("ts")
-    return _notices(
-        {
-            "refresh": (timed, run, message(messages.REFRESH_STARTED)),
-            "success": (timed.where(~failed), run, message(messages.REFRESH_SUCCEEDED)),
-            "failure": (timed.where(failed), run, message(messages.REFRESH_FAILED, "error")),
-        },
-        "ts",
+    started, run = runs.withColumnRenamed("fired_at", "ts"), F.unix_micros("ts")
+    succeeded, failed = started.where("error IS NULL"), started.where("error IS NOT NULL")
+    return _stacked(
+        _notices("refresh", started, run, message(messages.REFRESH_STARTED)),
+        _notices("success", succeeded, run, message(messages.REFRESH_SUCCEEDED)),
+        _notices("failure", failed, run, message(messages.REFRESH_FAILED, "error")),
     )
 
 
-def _notices(kinds: dict[str, tuple[DataFrame, Column, Column]], *more: str) -> DataFrame:
-    """Stack notices, given per kind as their rows, their subject and their message."""
-    parts = (
-        rows.select(
-            "company_id", *more, F.lit(kind).alias("kind"), subject.cast("string").alias("subject"), text
-        )
-        for kind, (rows, subject, text) in kinds.items()
-    )
-    return reduce(DataFrame.union, parts)
+def _notices(kind: str, rows: DataFrame, subject: Column, text: Column) -> DataFrame:
+    """A notice per row, with the row's `ts` if it has one."""
+    about = {"kind": F.lit(kind), "subject": subject.cast("string"), "message": text}
+    return select_existing(rows.withColumns(about), ["company_id", "ts", *about])
+
+
+def _stacked(*notices: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, notices)

@@ -106,7 +106,8 @@ def _cooled_down(bursts: DataFrame, pacing: Pacing) -> DataFrame:
     )
     fire = partial(_fire, micros(pacing.debounce), micros(pacing.cooldown))
     fired = map_row_streams(in_order, fire, ", ".join(f"{name} bigint" for name in FIRING_COLUMNS))
-    return fired.withColumns({t: F.timestamp_micros(t) for t in ("fired_at", "first_ts", "last_ts")})
+    times = ("fired_at", "first_ts", "last_ts")
+    return fired.withColumns({name: F.timestamp_micros(name) for name in times})
 
 
 def _fire(debounce: int, cooldown: int, bursts: Iterable[tuple]) -> Iterator[tuple]:
@@ -163,7 +164,10 @@ def refresh_savings(observations: DataFrame, changes: DataFrame, pacing: Pacing)
         "debounced": debounce_events(changes, pacing).withColumn("day", utc_day("fired_at")),
         "refreshes": throttle_events(changes, pacing).withColumn("day", utc_day("fired_at")),
     }
-    tagged = (rows.select("company_id", "day", F.lit(name).alias("stage")) for name, rows in stages.items())
+    tagged = (
+        rows.select("company_id", "day", F.lit(name).alias("stage"))
+        for name, rows in stages.items()
+    )
     counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
     return reduce(DataFrame.union, tagged).groupBy("company_id", "day").agg(*counts)
 

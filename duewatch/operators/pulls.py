@@ -40,7 +40,7 @@ _PAGES_PER_BLOCK = 10_000
 
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
-    """Per landed page, its `items` and the `outcome` it gives its scan; null if the scan goes on."""
+    """Per landed page, its `items` and the `outcome` it gives its scan, null if that goes on."""
     body, page = F.col("body"), F.col("page")
     parsed = F.when(json_text.is_valid(body), json_text.parse(body, _page_of("string")))
     items = F.coalesce(F.array_size(page[ITEMS_MEMBER]), F.lit(0))
@@ -244,25 +244,30 @@ def snapshot_diff(pages: DataFrame, scans: DataFrame) -> DataFrame:
         "previous_pulled_at",
         F.explode(F.array("previous_pulled_at", "pulled_at")).alias("pulled_at"),
     )
-    items = scan_receivables(pages, scans.where("pull_complete")).select(
-        *PULL, F.col("id").alias("ID"), F.struct("page_no", "pos", "nao_pago").alias("listing")
+    items = (
+        scan_receivables(pages, scans.where("pull_complete"))
+        .where(F.col("id").isNotNull())
+        .select(*ITEM, F.col("id").alias("ID"), "nao_pago")
     )
 
-    def first_listing(pull: str) -> Column:
-        listed = F.col("ID").isNotNull() & (F.col("pulled_at") == F.col(pull))
-        return F.min(F.when(listed, F.col("listing")))
+    def first_item_of(pull: str) -> Column:
+        listing = F.struct("page_no", "pos", "nao_pago")
+        return F.min(F.when(F.col("pulled_at") == F.col(pull), listing))
 
     old, new = F.col("old"), F.col("new")
     old_unpaid, new_unpaid = parse_amount(old["nao_pago"]), parse_amount(new["nao_pago"])
     change = (
-        F.when(old.isNull() & new.isNotNull(), "added")
-        .when(new.isNull() & old.isNotNull(), "removed")
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
         .when(~old_unpaid.eqNullSafe(new_unpaid), "changed")
     )
     return (
         skew_join(items, sides, PULL)
         .groupBy("company_id", "compared_at", "ID", "previous_pulled_at")
-        .agg(first_listing("previous_pulled_at").alias("old"), first_listing("compared_at").alias("new"))
+        .agg(
+            first_item_of("previous_pulled_at").alias("old"),
+            first_item_of("compared_at").alias("new"),
+        )
         .select(
             "company_id",
             F.col("compared_at").alias("pulled_at"),

@@ -38,7 +38,7 @@ def debtor_names(
     debts: DataFrame, customers: DataFrame, scope: Sequence[str] = COMPANY
 ) -> DataFrame:
     """The `distinct_names` of the snapshot, found without building its rows."""
-    owing = debts.groupBy(*scope, F.col("Cliente_ID").alias("uuid")).agg({})
+    owing = debts.select(*scope, F.col("Cliente_ID").alias("uuid")).distinct()
     return distinct_names(skew_join(customers, owing, [*scope, "uuid"], "left_semi"), scope)
 
 
@@ -106,9 +106,8 @@ def upsert_roster(titled: DataFrame, plan: DataFrame, usable: DataFrame) -> Data
         F.when(flag.isNull(), "untouched").otherwise("updated").alias("action"),
     )
     blank_page = props.title_only(F.col("title_property"), F.col("Nome"))
-    created = skew_join(
-        plan.where(F.col("action") == CREATE), usable.select("company_id", "title_property"), COMPANY
-    ).select(
+    targets = usable.select("company_id", "title_property")
+    created = skew_join(plan.where(F.col("action") == CREATE), targets, COMPANY).select(
         *NAME,
         F.concat(F.lit(NEW_PAGE_PREFIX), "Nome").alias("page_id"),
         "title_property",

@@ -123,7 +123,8 @@ def extract_titles(pages: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def first_pages(titled: DataFrame) -> DataFrame:
-    """Per distinct title: the first page with it, which a lookup finds, and the count of `pages`."""
+    """Per distinct title: its first page, which a lookup finds, and the count of its `pages`."""
+    # Untitled pages are dropped after grouping, as a filter would work out every title twice.
     named = F.when(F.col("Nome").isNotNull(), F.struct(*SCAN_ORDER, "page_id"))
     return (
         titled.groupBy("company_id", "Nome")

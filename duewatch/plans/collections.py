@@ -57,7 +57,8 @@ def delinquency_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_over_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manual notes that stay beside the last sheet's debtors, and those that are cleared."""
-    return worklist.carry_over_notes(*read_tables(spark, data_dir, "debtor_history", "debtor_notes"))
+    history, notes = read_tables(spark, data_dir, "debtor_history", "debtor_notes")
+    return worklist.carry_over_notes(history, notes)
 
 
 def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ WITH numbered AS (
     FROM numbered GROUP BY ALL
 )
 SELECT *,
-       first_no - 1 - lag(last_no) OVER (PARTITION BY company_id, Nome ORDER BY spell_no) AS gap_before,
+       first_no - 1 - lag(last_no) OVER (PARTITION BY company_id, Nome ORDER BY spell_no)
+           AS gap_before,
        last_no = {_LAST} AS ongoing
 FROM spells
 """
@@ -91,9 +92,11 @@ FROM ({_TRANSITIONS}) GROUP BY company_id, snapshot_no
 """
 
 COHORTS = f"""
-WITH debtors AS (SELECT company_id, Nome, list(snapshot_no) AS sheets FROM ({_LISTINGS}) GROUP BY ALL),
-followed AS (
-    SELECT sheets, list_min(sheets) AS cohort_no, unnest(range(list_min(sheets), {_LAST} + 1)) AS sheet
+WITH debtors AS (
+    SELECT company_id, Nome, list(snapshot_no) AS sheets FROM ({_LISTINGS}) GROUP BY ALL
+), followed AS (
+    SELECT sheets, list_min(sheets) AS cohort_no,
+           unnest(range(list_min(sheets), {_LAST} + 1)) AS sheet
     FROM debtors
 )
 SELECT cohort_no, (sheet - cohort_no)::INTEGER AS age, count(*) AS cohort_size,

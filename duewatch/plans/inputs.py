@@ -40,7 +40,8 @@ def read_debtor_names(spark: SparkSession, data_dir: str, rule: OverdueRule) ->
 
 def read_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rosters, each with its title property if it has one."""
-    return roster.detect_title_property(*read_tables(spark, data_dir, "rosters", "roster_responses"))
+    tables = read_tables(spark, data_dir, "rosters", "roster_responses")
+    return roster.detect_title_property(*tables)
 
 
 def read_titled_pages(

@@ -116,7 +116,8 @@ WHERE change <> 'changed' OR o.unpaid IS DISTINCT FROM n.unpaid
 
 SYNCED_NAMES = f"""
 WITH debtors AS (
-    SELECT DISTINCT company_id, {trimmed("s.Nome")} AS Nome, 'Sim' AS flag FROM ({LATEST_SNAPSHOTS}) s
+    SELECT DISTINCT company_id, {trimmed("s.Nome")} AS Nome, 'Sim' AS flag
+    FROM ({LATEST_SNAPSHOTS}) s
 )
 SELECT company_id, Nome, coalesce(flag, 'Não') AS Inadimplente,
        if(page_id IS NULL, 'create', 'update') AS action, page_id

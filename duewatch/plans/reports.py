@@ -33,7 +33,9 @@ def outstanding_by_customer(
     return debt.outstanding_by_customer(*read_ledger(spark, data_dir, rule))
 
 
-def aging_buckets(spark: SparkSession, data_dir: str, rule: OverdueRule = DEFAULT_RULE) -> DataFrame:
+def aging_buckets(
+    spark: SparkSession, data_dir: str, rule: OverdueRule = DEFAULT_RULE
+) -> DataFrame:
     """Each company's overdue debt by how long it has been overdue."""
     return debt.aging_buckets(*read_ledger(spark, data_dir, rule), rule.as_of)
 

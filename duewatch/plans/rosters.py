@@ -66,7 +66,9 @@ def dedupe_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.dedupe_first_seen(read_titled_pages(spark, data_dir))
 
 
-def ensure_flag_property(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ensure_flag_property(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the roster metadata with the delinquency property added, and list all properties."""
     grown = sync.grown_metadata(read_table(spark, data_dir, "rosters"))
     return roster.list_properties(replace_table(grown, f"{output_folder(spark, output)}/rosters"))

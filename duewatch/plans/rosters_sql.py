@@ -41,7 +41,8 @@ WITH entries AS (
     QUALIFY row_number() OVER (PARTITION BY company_id, entry.id ORDER BY response_no, pos) = 1
 )
 SELECT company_id, page_id, response_no, pos,
-       row_number() OVER (PARTITION BY company_id ORDER BY response_no, pos) AS scan_rank, properties
+       row_number() OVER (PARTITION BY company_id ORDER BY response_no, pos) AS scan_rank,
+       properties
 FROM firsts
 """
 
@@ -91,7 +92,8 @@ WITH picked AS (
            {_value("properties", "'Inadimplente?'")} AS shown
     FROM ({ROSTER_PAGES}) JOIN ({USABLE_ROSTERS}) USING (company_id)
 )
-SELECT *, nullif({trimmed(_plain_text("coalesce(json_extract(held, '$.title'), held)"))}, '') AS Nome,
+SELECT *,
+       nullif({trimmed(_plain_text("coalesce(json_extract(held, '$.title'), held)"))}, '') AS Nome,
        nullif({_plain_text("json_extract(shown, '$.rich_text')")}, '') AS stored_flag
 FROM picked
 """
@@ -117,7 +119,8 @@ WITH given AS (
     FROM given
     UNION ALL SELECT company_id, 'Inadimplente?', 0, true, 'rich_text' FROM rosters
 ), kept AS (
-    FROM offered QUALIFY row_number() OVER (PARTITION BY company_id, property ORDER BY added, place) = 1
+    FROM offered
+    QUALIFY row_number() OVER (PARTITION BY company_id, property ORDER BY added, place) = 1
 )
 SELECT company_id, property,
        (row_number() OVER (PARTITION BY company_id ORDER BY added, place))::INTEGER AS ordinal,
@@ -215,7 +218,8 @@ WITH RECURSIVE records AS (
            regexp_replace(documento, '[^0-9]', '', 'g') AS digits
     FROM ({CUSTOMERS}) WHERE uuid IS NOT NULL
 ), links AS (
-    SELECT company_id, a.uuid, b.uuid AS linked FROM records a JOIN records b USING (company_id, name)
+    SELECT company_id, a.uuid, b.uuid AS linked
+    FROM records a JOIN records b USING (company_id, name)
     UNION
     SELECT company_id, a.uuid, b.uuid FROM records a JOIN records b USING (company_id, digits)
     WHERE list_unique(string_split(digits, '')) > 1

@@ -66,8 +66,8 @@ def throttled(signals: str) -> str:
 def _digests(changes: str) -> str:
     return f"""
     SELECT company_id, scan_id, max(ts) AS ts, count(*) AS files,
-           'Mudança detectada:' || string_agg({base_name("path")}, ', ' ORDER BY ord NULLS LAST, path)
-               AS message
+           'Mudança detectada:'
+               || string_agg({base_name("path")}, ', ' ORDER BY ord NULLS LAST, path) AS message
     FROM (SELECT company_id, scan_id, path, max(ts) AS ts FROM ({changes}) GROUP BY ALL)
     LEFT JOIN ({_LISTED}) USING (company_id, path)
     GROUP BY company_id, scan_id
@@ -110,8 +110,8 @@ WITH expected AS (
 SELECT company_id, crawl_no, kind, path,
        CASE WHEN is_dir IS NULL THEN 'absent' WHEN is_dir <> (kind = 'folder') THEN 'wrong_type'
             WHEN kind = 'file' AND content IS NULL THEN 'unreadable' END AS reason,
-       if(kind = 'folder', 'Pasta inexistente: ' || path, 'Arquivo ausente: ' || {base_name("path")})
-           AS message
+       if(kind = 'folder', 'Pasta inexistente: ' || path,
+          'Arquivo ausente: ' || {base_name("path")}) AS message
 FROM expected LEFT JOIN file_crawls USING (company_id, crawl_no, path)
 WHERE reason IS NOT NULL
 """
@@ -145,7 +145,8 @@ SELECT company_id, path,
        last(reads.sha256 ORDER BY ts, seq) FILTER (reads.sha256 IS NOT NULL) AS sha256,
        last(reads.sha256 IS NOT NULL ORDER BY ts, seq) AS readable, max(ts) AS last_seen_at,
        count(*) AS reads, count(*) FILTER (changed) AS changes,
-       max(ts) FILTER (changed) AS last_changed_at, count(*) FILTER (changed AND time > 1) AS reverts
+       max(ts) FILTER (changed) AS last_changed_at,
+       count(*) FILTER (changed AND time > 1) AS reverts
 FROM reads GROUP BY company_id, path
 """
 
@@ -191,7 +192,8 @@ FROM waits JOIN (
 """
 
 REFRESH_SAVINGS = f"""
-SELECT company_id, day, count(*) FILTER (stage = 1) AS scans, count(*) FILTER (stage = 2) AS changes,
+SELECT company_id, day,
+       count(*) FILTER (stage = 1) AS scans, count(*) FILTER (stage = 2) AS changes,
        count(*) FILTER (stage = 3) AS debounced, count(*) FILTER (stage = 4) AS refreshes
 FROM (
     SELECT company_id, ts::DATE AS day, 1 AS stage FROM ({_READS}) GROUP BY company_id, day, scan_id

@@ -19,7 +19,8 @@ BATCH = "batch_no"
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so joins with it cost nothing."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("r")).select("r.*").limit(0)
+    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(0).select(row).select("row.*").limit(0)
 
 
 class BatchLog:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.folders import Folder
 from duewatch.sources.tables import read_stream
+from duewatch.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,18 @@ def for_each_delivery(
     feed: Feed, table: str, output: Folder, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Run `handle` on each delivery of `table` that the checkpoint under `output` has not seen."""
+
+    def handle_and_clean_up(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(rows, batch_id)
+
     writer = read_stream(output.spark, feed.inbox, table, feed.max_files).writeStream
     if feed.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{feed.interval.total_seconds()} seconds")
-    query = writer.foreachBatch(handle).start(checkpointLocation=(output / "checkpoint").path)
+    checkpoint = (output / "checkpoint").path
+    query = writer.foreachBatch(handle_and_clean_up).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

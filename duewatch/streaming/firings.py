@@ -3,13 +3,14 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.folders import Folder
 from duewatch.functions.dates import shifted
 from duewatch.operators.joins import skew_join
 from duewatch.operators.pacing import SPAN, as_spans, firings, merge_slots, scheduled_refreshes
+from duewatch.operators.snapshot import COMPANY
 from duewatch.rules import DEFAULT_PACING, Pacing, micros
 from duewatch.sinks.logs import BatchLog, MergedTable
 from duewatch.streaming.deliveries import Feed, for_each_delivery
@@ -44,42 +45,51 @@ class FiringTracker:
         company is recomputed only from its last firing before its earliest revised signal.
         """
         pending = self._open.latest(step.number).where("NOT due").drop("due")
-        reopened = self.fired.read(step.earliest, step.number).union(pending)
-        oldest = F.least(F.unix_micros(F.min("first_ts")), F.lit(step.earliest))
-        floor = reopened.agg(oldest).first()[0]
+        floor = self._oldest_signal_needed(step, pending)
         published = self.fired.read(floor - micros(self._pacing.cooldown), step.number)
-
         touched = revised.groupBy("company_id").agg(F.min("first_ts").alias("since"))
-        is_stale = (F.col("fired_at") >= F.col("since")).eqNullSafe(True)
-
-        def judged(rows: DataFrame) -> DataFrame:
-            return skew_join(rows, touched, ["company_id"], "left")
-
-        restarts = (
-            skew_join(published.union(pending), touched, ["company_id"])
-            .unionByName(touched, allowMissingColumns=True)
-            .groupBy("company_id")
-            .agg(
-                F.min(F.least("since", F.when(is_stale, F.col("first_ts")))).alias("restart"),
-                F.max(F.when(~is_stale, F.col("fired_at"))).alias("last_fired"),
-            )
-        )
-        unaffected = judged(pending).where(~is_stale).drop("since")
+
+        restarts = _restart_points(published.union(pending), touched)
+        unaffected = skew_join(pending, touched, COMPANY, "left").where(~_is_stale()).drop("since")
         current = self._recompute(spans_since(floor), restarts).unionByName(unaffected)
         due = F.col("fired_at") <= instant(step.frontier)
         stored = self._open.append(step.number, current.withColumn("due", due))
-        stale = judged(published).where(is_stale).drop("since")
+
+        stale = skew_join(published, touched, COMPANY).where(_is_stale()).drop("since")
         return self.fired.revise(step, stale, stored.where("due"))
 
+    def _oldest_signal_needed(self, step: Step, pending: DataFrame) -> int:
+        """When the oldest firing that this step can reopen began; nothing older has to be read."""
+        reopened = self.fired.read(step.earliest, step.number).union(pending)
+        oldest = F.least(F.unix_micros(F.min("first_ts")), F.lit(step.earliest))
+        return reopened.agg(oldest).first()[0]
+
     def _recompute(self, spans: DataFrame, restarts: DataFrame) -> DataFrame:
-        replayed = skew_join(spans, restarts, ["company_id"]).where("first_ts >= restart")
+        replayed = skew_join(spans, restarts, COMPANY).where("first_ts >= restart")
         # A span of no signals that fires just when the last firing did carries its cooldown over.
         cause = shifted("last_fired", -self._pacing.debounce)
-        cooling = restarts.where("last_fired IS NOT NULL").select("company_id", cause, cause, F.lit(0))
+        cooling = restarts.where(cause.isNotNull()).select("company_id", cause, cause, F.lit(0))
         fired = firings(replayed.select("company_id", *SPAN).union(cooling), self._pacing)
         return fired.where(F.col("events") > 0)
 
 
+def _is_stale() -> Column:
+    return (F.col("fired_at") >= F.col("since")).eqNullSafe(True)
+
+
+def _restart_points(known: DataFrame, touched: DataFrame) -> DataFrame:
+    """Per touched company: the first signal to replay, and the last firing that stays."""
+    return (
+        skew_join(known, touched, COMPANY)
+        .unionByName(touched, allowMissingColumns=True)
+        .groupBy("company_id")
+        .agg(
+            F.min(F.least("since", F.when(_is_stale(), F.col("first_ts")))).alias("restart"),
+            F.max(F.when(~_is_stale(), F.col("fired_at"))).alias("last_fired"),
+        )
+    )
+
+
 def follow_signals(
     timeline: Timeline,
     feed: Feed,

@@ -36,7 +36,8 @@ class Ledger:
         """Merge raw receivables in. Repeats and versions older than the stored one do nothing."""
         key = list(RECEIVABLE_KEY)
         offered = _current_versions(typed_receivables(delivery))
-        stored = _current_versions(self.receivables.unmerged(batch_no).join(offered, key, "left_semi"))
+        history = self.receivables.unmerged(batch_no)
+        stored = _current_versions(history.join(offered, key, "left_semi"))
         contest = stored.select(*key, version().alias("old")).join(
             offered.select(*key, version().alias("new")), key, "right"
         )
@@ -64,7 +65,9 @@ def _merge_balances(entries: DataFrame) -> DataFrame:
     return summed.where("receivables != 0 OR unpaid != 0")
 
 
-def stream_outstanding(spark: SparkSession, feed: Feed, output: str, rule: OverdueRule) -> DataFrame:
+def stream_outstanding(
+    spark: SparkSession, feed: Feed, output: str, rule: OverdueRule
+) -> DataFrame:
     """Follow `receivables`, upsert them under `output`, and return each debtor's balance."""
     folder = Folder(spark, output)
     ledger = Ledger(folder, rule)

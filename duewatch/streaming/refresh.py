@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import date, timedelta
+from textwrap import shorten
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from duewatch.workspace import materialize
 
 _LOG = logging.getLogger(__name__)
 
+# Runs and notices carry the start of an error; the whole stack trace goes to the log.
+_REASON_WIDTH = 500
 _RUN = ["company_id", "fired_at"]
 _RUNS = (
     "company_id bigint, fired_at timestamp, events bigint, outcome string, error string, "
@@ -51,7 +54,8 @@ class RefreshRunner:
     def absorb(self, step: Step, revisions: DataFrame) -> None:
         """Act on a step's revisions to the firings."""
         if not self.runs.log.has(step.number):
-            logged, undone = self.runs.read(step.earliest, step.number), revisions.where("withdrawn")
+            logged = self.runs.read(step.earliest, step.number)
+            undone = revisions.where("withdrawn")
             fired = revisions.where("NOT withdrawn").select(*_RUN, "events")
             runs = self._run(step, fired, logged.join(undone, _RUN, "left_anti"))
             self.runs.revise(step, logged.join(undone, _RUN, "left_semi"), runs)
@@ -71,7 +75,8 @@ class RefreshRunner:
             if is_being_stopped(self._spark):
                 raise
             _LOG.exception("The refresh of step %d failed", step.number)
-            return self._as_runs(fired.withColumn("error", F.lit(f"{type(error).__name__}: {error}")))
+            reason = shorten(f"{type(error).__name__}: {error}", _REASON_WIDTH)
+            return self._as_runs(fired.withColumn("error", F.lit(reason)))
 
     def _as_runs(self, rows: DataFrame) -> DataFrame:
         outcome = F.when(F.col("error").isNull(), "success").otherwise("failure")

@@ -29,7 +29,8 @@ WITH pulls AS (
     FROM (SELECT DISTINCT company_id, pulled_at, pull_complete FROM ({SCAN_VERDICTS}))
     LEFT JOIN ({SNAPSHOTS_BY_PULL}) s USING (company_id, pulled_at) GROUP BY ALL
 )
-SELECT f.company_id, fired_at, events AS changes, if(pull_complete, 'success', 'failure') AS outcome,
+SELECT f.company_id, fired_at, events AS changes,
+       if(pull_complete, 'success', 'failure') AS outcome,
        pulled_at, if(pull_complete, stored, NULL) AS snapshot_rows,
        if(pull_complete, owed, NULL) AS unpaid
 FROM ({throttled(CHANGE_HISTORY)}) f

@@ -55,13 +55,16 @@ class RosterSync:
             delivered.join(applied, PULL, "left_anti"), self._usable, COMPANY, "left_semi"
         )
         pages = skew_join(self.timeline.rows_since(step.earliest, step), waiting, PULL, "left_semi")
-        scans = self._applied.append(step.number, pulls.validate_pulls(pages).where("pull_complete"))
+        completed = pulls.validate_pulls(pages).where("pull_complete")
+        scans = self._applied.append(step.number, completed)
         if not scans.isEmpty():
             self._update_rosters(step.number, pages, scans)
 
     def names(self) -> DataFrame:
         """Every name on a synced roster, with the flag that its page shows and its record."""
-        pages = self.store.pages.read() or no_rows(self._spark, _PAGES)
+        pages = self.store.pages.read()
+        if pages is None:
+            pages = no_rows(self._spark, _PAGES)
         flagged = pages.where(F.col("action") != "untouched")
         return flagged.join(self._debtors.read(), NAME, "left").select(
             *NAME,
@@ -86,7 +89,8 @@ class RosterSync:
         )
         latest = self._latest.read(batch_no + 1).join(usable, "company_id", "left_semi")
         own = skew_join(self._debtors.unmerged(batch_no + 1), latest, COMPANY)
-        debtors = own.groupBy(*NAME).agg(F.bool_or(F.col("last_overdue_at") == pull).alias("overdue"))
+        in_latest_pull = F.bool_or(F.col("last_overdue_at") == pull)
+        debtors = own.groupBy(*NAME).agg(in_latest_pull.alias("overdue"))
         plan = materialize(reconcile.plan_upsert(debtors, titled, usable), "plan")
         run_together(
             self._spark,

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from math import inf
 from typing import NamedTuple
 
@@ -27,6 +27,15 @@ class Step(NamedTuple):
     newest: int
     frontier: int
 
+    @property
+    def is_closing(self) -> bool:
+        """Whether this step came without a delivery."""
+        return self.number % 2 == 1
+
+
+_YEAR_ONE = micros(datetime.min - datetime(1970, 1, 1))
+_BEFORE_ANY_ROW = Step(-1, _YEAR_ONE, _YEAR_ONE, _YEAR_ONE)
+
 
 def instant(time: int) -> Column:
     """An event time as a timestamp literal."""
@@ -67,13 +76,12 @@ class Timeline:
             handle(self._record(2 * batch_id, prepare(rows), lead))
 
         closes = feed.closing and horizon is not None
-        if self._steps and self._steps[-1].number % 2:
+        # Spark repeats an unfinished delivery by itself, but knows nothing of closing steps.
+        if self._steps and self._steps[-1].is_closing:
             handle(self._steps[-1])
         for_each_delivery(feed, table, self.output, on_delivery)
         if closes and self._steps:
-            last = self._steps[-1]
-            if last.frontier < last.newest + micros(horizon):
-                handle(self._record(last.number + 1, self._archive.batch(None), horizon))
+            self._close(self._steps[-1], handle, horizon)
 
     def delivery(self, step: Step) -> DataFrame:
         """The rows that came with a step."""
@@ -89,15 +97,24 @@ class Timeline:
         at = bisect_left(self._steps, time, key=lambda step: max(step.newest, step.frontier))
         return self._steps[at].number if at < len(self._steps) else inf
 
+    def _close(self, last: Step, handle: Callable[[Step], None], horizon: timedelta) -> None:
+        """Let pending results fall due, after finishing a step that a stop may have cut short."""
+        if last.frontier < last.newest + micros(horizon):
+            handle(last)
+            handle(self._record(last.number + 1, self._archive.batch(None), horizon))
+
     def _record(self, number: int, rows: DataFrame, lead: timedelta) -> Step:
-        if self._steps and self._steps[-1].number == number:
-            return self._steps[-1]
-        times = F.unix_micros(self._time)
-        earliest, newest = self._archive.append(number, rows).agg(F.min(times), F.max(times)).first()
+        """Archive rows as a step with its frontier `lead` past the newest row, if it is new."""
+        for recorded in self._steps[-2:]:
+            if recorded.number == number:
+                return recorded
+        times, archived = F.unix_micros(self._time), self._archive.append(number, rows)
+        earliest, newest = archived.agg(F.min(times), F.max(times)).first()
+        previous = self._steps[-1] if self._steps else _BEFORE_ANY_ROW
         if newest is None:
-            earliest = newest = self._steps[-1].newest if self._steps else 0
-        newest = max([newest, *(step.newest for step in self._steps[-1:])])
-        frontier = max([newest + micros(lead), *(step.frontier for step in self._steps[-1:])])
+            earliest = newest = previous.newest
+        newest = max(newest, previous.newest)
+        frontier = max(newest + micros(lead), previous.frontier)
         step = Step(number, earliest, newest, frontier)
         (self._marks / "_".join(map(str, step))).create()
         self._steps.append(step)
@@ -126,13 +143,15 @@ class RevisedTable:
     def read(self, since: int | None = None, before: float = inf) -> DataFrame:
         """The rows from time `since` on that stand after the steps below `before`."""
         if since is None:
-            entries = self.log.read(before=before)
-        else:
-            entries = self.log.read(self._timeline.first_step_reaching(since), before)
-            entries = entries.where(self._time >= instant(since))
-        columns = entries.drop("withdrawn", BATCH).columns
-        withdrawals = entries.where("withdrawn").select(
-            F.struct(*columns).alias("taken_back"), F.col(BATCH).alias("taken_back_in")
-        )
-        undone = (F.struct(*columns) == F.col("taken_back")) & (F.col(BATCH) < F.col("taken_back_in"))
-        return entries.where("NOT withdrawn").join(withdrawals, undone, "left_anti").select(*columns)
+            return standing_rows(self.log.read(before=before))
+        entries = self.log.read(self._timeline.first_step_reaching(since), before)
+        return standing_rows(entries.where(self._time >= instant(since)))
+
+
+def standing_rows(entries: DataFrame) -> DataFrame:
+    """Of the entries of a stored `RevisedTable`, the rows that no later batch has withdrawn."""
+    columns = entries.drop("withdrawn", BATCH).columns
+    row = F.struct(*columns)
+    gone = entries.where("withdrawn").select(row.alias("gone"), F.col(BATCH).alias("gone_in"))
+    undone = (row == F.col("gone")) & (F.col(BATCH) < F.col("gone_in"))
+    return entries.where("NOT withdrawn").join(gone, undone, "left_anti").select(*columns)

@@ -1,22 +1,37 @@
 """Intermediate results in shared storage, where they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.folders import Folder
+from duewatch.folders import Folder, TemporaryFolder
 from duewatch.sinks.tables import replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under the cluster's shared folder, kept until the application ends."""
-    return Folder(spark, _shared_folder(spark)).temporary_child(f"duewatch-{label}").path
+    """A new folder in the cluster's shared folder, kept until the scope or application ends."""
+    folder = TemporaryFolder(Folder(spark, _shared_folder(spark)), f"duewatch-{label}")
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as long-running work must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -26,8 +41,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 

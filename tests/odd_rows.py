@@ -11,7 +11,8 @@ from tests.helpers import at
 
 COMPANIES = (1, 2, 3, 4, 5, 6)
 UUID = "0123abcd-0000-4000-8000-00000000000"
-IDS = [*(f"{UUID}{n}" for n in range(6)), f"{UUID}1".upper(), f"{UUID}2".replace("-", ""), "unknown"]
+IDS = [f"{UUID}{n}" for n in range(6)] + [f"{UUID}1".upper(), f"{UUID}2".replace("-", "")]
+IDS += ["unknown"]
 NAMES = [
     *("Ana", "Ana ", "\u3000Ana\n", "ANA", "José", "Jose", "Jose\u0301", "Rui  Sá", "Rui Sá"),
     *('D\'Or "Zé" \\ 100%', "😀 Loja", "\uffee Loja", "", " \xa0", None),
@@ -21,7 +22,8 @@ AMOUNTS = [
     *("12345678901234567,00", "-R$ 5,00", "NaN", "", " ", None),
 ]
 DATES = [
-    *("2025-06-30", "2025-06-30T23:30:00-03:00", "2025-07-01T02:30:00Z", "2025-05-31", "2025-05-30"),
+    *("2025-06-30", "2025-06-30T23:30:00-03:00", "2025-07-01T02:30:00Z"),
+    *("2025-05-31", "2025-05-30"),
     *("2025-04-01 10:00:00.5", "2025-03-31", " 2018-01-01 ", "2017-12-31", "2024-02-29T00:00:00"),
     *("2024-12-31", "2024-02-30", "05/03/2024", "", None),
 ]
@@ -55,7 +57,7 @@ def _receivable_item(rng):
         "cliente": rng.choice([*shapes, {}, {"id": None}, customer, 4711, None]),
         "valor_total": rng.choice([None, rng.choice(AMOUNTS)]),
         **{name: rng.choice(AMOUNTS) for name in ("total", "pago", "nao_pago")},
-        **{name: rng.choice(DATES) for name in ("data_vencimento", "data_criacao", "data_alteracao")},
+        **{f"data_{name}": rng.choice(DATES) for name in ("vencimento", "criacao", "alteracao")},
     }
 
 
@@ -139,7 +141,8 @@ def roster_responses(rng):
     for company in (*COMPANIES[:5], *range(10, 25)):
         last = rng.randrange(1, 5)
         for number in range(1, last + 1):
-            start, following = (rng.choice([f"c{n}"] * 9 + ["", None]) for n in (number - 1, number))
+            start = rng.choice([f"c{number - 1}"] * 9 + ["", None])
+            following = rng.choice([f"c{number}"] * 9 + ["", None])
             results = rng.choice([[_roster_entry(rng) for _ in range(4)]] * 9 + [[], None])
             more = number < last or rng.choice([False, False, None, True])
             if rng.random() > 0.08:
@@ -172,7 +175,7 @@ def watch_manifest(rng):
 def file_crawls(rng):
     contents = [b"one", b"one", b"two", b"", None]
     return [
-        (company, crawl_no, path, (path in FOLDERS) != (rng.random() < 0.1), 3, rng.choice(contents))
+        (company, crawl_no, path, (path in FOLDERS) ^ (rng.random() < 0.1), 3, rng.choice(contents))
         for company in COMPANIES[1:]
         for crawl_no in (2, 3, 5, 8)
         for path in PATHS + FOLDERS
@@ -181,7 +184,8 @@ def file_crawls(rng):
 
 
 def observations(rng):
-    kinds, digests = ["modified", "modified", "poll", "start"], ["A", "A", "A", "B", "a", None, None]
+    kinds = ["modified", "modified", "poll", "start"]
+    digests = ["A", "A", "A", "B", "a", None, None]
     rows = [
         (seq, rng.choice(COMPANIES[:3] + COMPANIES[5:]), rng.randrange(12), rng.choice(kinds))
         + (rng.choice(PATHS[:4]), _moment(rng), rng.choice(digests), at(rng.randrange(10**5)))
@@ -197,7 +201,8 @@ def change_events(rng):
 
 def _moment(rng):
     """Times that crowd around two midnights, often exactly 10 or 60 seconds apart."""
-    return at(rng.choice([0, 0, 86_400]) + 10 * rng.randrange(-70, 70) + rng.choice([0, 0, 0, 1e-6]))
+    second = rng.choice([0, 0, 86_400]) + 10 * rng.randrange(-70, 70)
+    return at(second + rng.choice([0, 0, 0, 1e-6]))
 
 
 def refund_workbook(rng):

@@ -25,14 +25,17 @@ def test_a_job_takes_its_locations_and_reporting_day(spark, run, tmp_path, capsy
 
 def test_a_stream_takes_its_feed_and_pacing(spark, run, tmp_path):
     deliver(tmp_path / "in", "change_events", [(1, at(0)), (1, at(3))])
-    places = ("--inbox", tmp_path / "in", "--output", tmp_path / "out", "--save", tmp_path / "saved")
+    places = ["--inbox", tmp_path / "in", "--output", tmp_path, "--save", tmp_path / "saved"]
     run("stream_throttle", *places, "--debounce", 2, "--cooldown", 30, "--closing")
     assert bag(spark.read.parquet(f"{tmp_path}/saved"), "fired_at") == bag([(at(2),), (at(32),)])
 
 
 @pytest.mark.parametrize(
     "arguments, missing",
-    [(["top_debtors", "--data-dir", "x"], "--as-of"), (["stream_changes", "--inbox", "x"], "--output")],
+    [
+        (["top_debtors", "--data-dir", "x"], "--as-of"),
+        (["stream_changes", "--inbox", "x"], "--output"),
+    ],
 )
 def test_what_has_no_safe_default_must_be_given(run, capsys, arguments, missing):
     with pytest.raises(SystemExit):

@@ -15,7 +15,8 @@ from tests.helpers import at, bag, frame, person, receivable, write_tables
 def ledger(folder, debts, **more):
     """Tables in which each name of `debts` has one receivable with these fields."""
     receivables = [receivable(name, name, **fields) for name, fields in debts.items()]
-    return write_tables(folder, receivables=receivables, people=[person(n, n) for n in debts], **more)
+    people = [person(name, name) for name in debts]
+    return write_tables(folder, receivables=receivables, people=people, **more)
 
 
 def test_a_rerun_replaces_its_sheet_and_a_later_run_builds_on_it(spark, tmp_path):
@@ -51,9 +52,10 @@ def test_measures_follow_age_amount_contact_and_relapses(spark, tmp_path):
         "Credit": due("2023-01-01", "-5"),
     }
     history = [(1, 1, "Again"), (1, 3, "Again"), (1, 4, "Talking"), (1, 1, "Paid"), (1, 4, "Paid")]
-    notes = [(n, 1, name, "promised", at(25 * 86_400)) for n, name in enumerate(["Talking", "Again"])]
+    notes = [(n, 1, who, "promised", at(25 * 86_400)) for n, who in enumerate(["Talking", "Again"])]
     data_dir = ledger(tmp_path, debts, debtor_history=history, debtor_notes=notes)
-    assert bag(collections.preventive_actions(spark, data_dir), "Nome", "action", "credit_terms") == bag(
+    actions = collections.preventive_actions(spark, data_dir)
+    assert bag(actions, "Nome", "action", "credit_terms") == bag(
         [
             ("Fresh", "send_reminder", "unchanged"),
             ("Again", "call", "require_prepayment"),
@@ -69,7 +71,8 @@ def test_measures_follow_age_amount_contact_and_relapses(spark, tmp_path):
 
 def test_every_published_fact_joins_exactly_one_member(spark, odd_dir, tmp_path):
     totals = reports.dashboard_dataset(spark, odd_dir, str(tmp_path))
-    facts, members = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("fact_overdue", "dim_customer"))
+    facts = spark.read.parquet(f"{tmp_path}/fact_overdue")
+    members = spark.read.parquet(f"{tmp_path}/dim_customer")
     counted = sum(row.receivables for row in totals.collect())
     assert facts.join(members, dimensions.MEMBER_KEY).count() == facts.count() == counted > 0
 
@@ -88,6 +91,7 @@ def test_profit_is_what_refunds_and_costs_leave(spark):
         (1, "2025-02-06", "Venda", "a combinar", None, "10"),
     ]
     report = refund_margins(frame(spark, "refund_workbook", lines))
-    assert bag(report, "month", "doubtful_lines", "margin", "meets_target", "profit_to_date") == bag(
+    columns = ("month", "doubtful_lines", "margin", "meets_target", "profit_to_date")
+    assert bag(report, *columns) == bag(
         [(date(2025, 1, 1), 0, 0.3, True, 300), (date(2025, 2, 1), 1, -0.3, False, Decimal(240))]
     )

@@ -39,7 +39,7 @@ def test_amounts_in_brazilian_and_plain_spelling(spark):
         "1e-999999999": "0",
         "0e50": "0",
     }
-    assert_gives(spark, money.parse_amount, {raw: Decimal(value) for raw, value in readable.items()})
+    assert_gives(spark, money.parse_amount, {raw: Decimal(n) for raw, n in readable.items()})
 
 
 def test_unreadable_amounts_are_null(spark):
@@ -106,7 +106,8 @@ def test_normalizing_ids_is_idempotent(spark):
 
 def test_a_uuid_column_takes_only_bare_or_hyphenated_ids(spark):
     refused = dict.fromkeys([f" {BARE}", f"{CANONICAL}\n", CANONICAL.replace("-", "", 1), "4711"])
-    assert_gives(spark, ids.cast_uuid, {**dict.fromkeys([BARE, CANONICAL], CANONICAL.lower()), **refused})
+    accepted = dict.fromkeys([BARE, CANONICAL], CANONICAL.lower())
+    assert_gives(spark, ids.cast_uuid, accepted | refused)
 
 
 def test_placeholder_tax_numbers_are_null(spark):
@@ -115,12 +116,14 @@ def test_placeholder_tax_numbers_are_null(spark):
 
 def test_strip_removes_exactly_the_unicode_white_space(spark):
     separators = "\x1c\x1d\x1e\x1f"
-    spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators)
+    characters = map(chr, range(sys.maxunicode))
+    spaces = "".join(c for c in characters if c.isspace() and c not in separators)
     assert_gives(spark, text.strip, {f"{spaces}a  é{spaces}": "a  é", "\u200bà\x1f": "\u200bà\x1f"})
 
 
 def test_folding_ignores_case_accents_and_spacing_but_not_punctuation(spark):
-    folded = {"JOSÉ \xa0Conceição": "jose conceicao", "Jose\u0301, Ltda.": "jose, ltda.", None: None}
+    decomposed = "Jose\N{COMBINING ACUTE ACCENT}, Ltda."
+    folded = {"JOSÉ \xa0Conceição": "jose conceicao", decomposed: "jose, ltda.", None: None}
     assert_gives(spark, text.fold_spelling, {**folded, "Øﬁ": "øﬁ"})
 
 

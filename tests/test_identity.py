@@ -54,7 +54,7 @@ def test_every_close_pair_is_found_however_crowded_the_buckets(spark, bucket_siz
 def test_similar_roster_names_misses_none(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     _, plan = run_sql(data_dir, f"SELECT company_id, Nome, action FROM ({rosters_sql.UPSERT_PLAN})")
-    names, titles = ([row[:2] for row in plan if row[2] == action] for action in ("create", "update"))
+    names, titles = ([row[:2] for row in plan if row[2] == kind] for kind in ("create", "update"))
     expected = true_pairs(names, titles)
     assert expected and bag(rosters.similar_roster_names(spark, data_dir)) == bag(expected)
 
@@ -63,10 +63,10 @@ def test_large_graphs_are_contracted_to_the_same_groups(spark, tmp_path):
     # Made-up records: a long chain of alternating links, one shared name, and a small company.
     rng = random.Random(4)
     ids = [f"u{number}" for number in rng.sample(range(1000), 200)]
-    chain = [person(id, f"n{at // 2}", documento=f"10{(at + 1) // 2}") for at, id in enumerate(ids[:120])]
+    chain = [person(ids[n], f"n{n // 2}", documento=f"10{(n + 1) // 2}") for n in range(120)]
     star = [person(id, " Walk-in", documento="000") for id in ids[120:180]]
     alone = [person(id, " ", documento=None) for id in ids[180:]]
-    rows = [*chain, *star, *star, *alone, person("x", "n1", company=2), person("y", "n1", company=2)]
+    rows = chain + star + star + alone + [person(id, "n1", company=2) for id in "xy"]
     groups = customer_identity_groups(frame(spark, "people", rows), edges_per_task=30)
     assert_matches_sql(groups, write_tables(tmp_path, people=rows), rosters_sql.IDENTITY_GROUPS)
     assert set(bag(groups, "group_size")) == {(120,), (60,), (2,), (1,)}

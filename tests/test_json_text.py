@@ -108,7 +108,8 @@ def test_read_fits_any_value_to_the_declared_type(spark):
         ]
         for _ in range(3000)
     ]
-    schema = StructType.fromDDL("items array<struct<id: string, ok: boolean, who: struct<id: string>>>")
+    item_type = "struct<id: string, ok: boolean, who: struct<id: string>>"
+    schema = StructType.fromDDL(f"items array<{item_type}>")
     texts = [f'{{"items":[{",".join(items)}]}}' for items in pages]
     found = evaluate(spark, lambda raw: json_text.read(raw, schema)["items"], texts)
     for items, rows in zip(pages, found):
@@ -118,4 +119,5 @@ def test_read_fits_any_value_to_the_declared_type(spark):
 
 def test_quoting_escapes_only_what_it_must(spark):
     texts = ['[a "b" \\ /]', "é😀\u2028", "\t\n\r\b\f", ""]
-    assert evaluate(spark, json_text.quote, texts) == [json.dumps(t, ensure_ascii=False) for t in texts]
+    expected = [json.dumps(text, ensure_ascii=False) for text in texts]
+    assert evaluate(spark, json_text.quote, texts) == expected

@@ -63,7 +63,8 @@ def test_late_payment_risk_ignores_how_scored_receivables_turned_out(spark):
         ]
         recent = [receivable(f"r{n}", f"c{n}", **outcome) for n in range(5)]
         rows = frame(spark, "receivables", past + recent).drop("categoria")
-        return dict(late_payment_risk(rows, DEFAULT_RULE, date(2025, 1, 1)).select("ID", "risk").collect())
+        scored = late_payment_risk(rows, DEFAULT_RULE, date(2025, 1, 1))
+        return dict(scored.select("ID", "risk").collect())
 
     unpaid = risks()
     assert unpaid["r0"] > unpaid["r4"] > unpaid["r1"]
@@ -79,12 +80,14 @@ def test_next_sheet_risk_beats_repeating_the_last_sheet(spark, request, tables):
     assert scored.risk.between(0, 1).all()
     if len(scored) >= 1000:
         assert area_under_roc(scored.risk, scored.listed) >= 0.92
-        assert ((scored.risk - scored.listed) ** 2).mean() < (scored.listed_before ^ scored.listed).mean()
+        error_of_repeating = (scored.listed_before != scored.listed).mean()
+        assert ((scored.risk - scored.listed) ** 2).mean() < error_of_repeating
 
 
 def test_next_sheet_risk_is_the_same_before_the_sheet_exists(spark, odd_dir):
     history = read_table(spark, odd_dir, "debtor_history")
-    checked, forecast = (next_sheet_risk(rows, 7) for rows in (history, history.where("snapshot_no < 7")))
+    checked = next_sheet_risk(history, 7)
+    forecast = next_sheet_risk(history.where("snapshot_no < 7"), 7)
     assert bag(checked, "company_id", "Nome", "risk") == bag(forecast, "company_id", "Nome", "risk")
 
 
@@ -94,7 +97,8 @@ def test_segments_are_tight_and_numbered_by_amount(spark, request, tables):
     result = forecasts.debtor_segments(spark, data_dir)
     assert_matches_sql(result.drop("segment"), data_dir, DEBTOR_MEASURES)
     debtors = as_pandas(result)
-    logged = np.log1p(debtors[["unpaid", "receivables", "days_overdue"]].astype(float).clip(lower=0))
+    measures = debtors[["unpaid", "receivables", "days_overdue"]].astype(float)
+    logged = np.log1p(measures.clip(lower=0))
     features = (logged - logged.mean()) / logged.std(ddof=0)
     by_segment = features.groupby(debtors.segment)
     assert by_segment.mean().unpaid.is_monotonic_increasing
@@ -106,11 +110,13 @@ def test_segments_are_tight_and_numbered_by_amount(spark, request, tables):
 def test_small_counts_of_debtors_are_exact(spark, odd_dir):
     exact = f"""
     WITH debts AS (
-        SELECT date_trunc('month', Data_Vencimento)::DATE AS due_month, (company_id, Cliente_ID) AS debtor
+        SELECT date_trunc('month', Data_Vencimento)::DATE AS due_month,
+               (company_id, Cliente_ID) AS debtor
         FROM ({ledger_sql.OVERDUE_DEBTS}) WHERE Cliente_ID IS NOT NULL
     )
     SELECT due_month, count(*) AS receivables, count(DISTINCT debtor) AS debtors,
-           (SELECT count(DISTINCT debtor) FROM debts WHERE due_month <= d.due_month) AS debtors_to_date
+           (SELECT count(DISTINCT debtor) FROM debts WHERE due_month <= d.due_month)
+               AS debtors_to_date
     FROM debts d GROUP BY due_month
     """
     assert_matches_sql(reports.approx_distinct_debtors(spark, odd_dir), odd_dir, exact)
@@ -119,7 +125,7 @@ def test_small_counts_of_debtors_are_exact(spark, odd_dir):
 def test_large_counts_of_debtors_are_close_and_ignore_repeats(spark):
     month = F.add_months(F.lit(date(2025, 1, 1)), (F.col("id") / 100_000).cast("int"))
     debts = spark.range(300_000).withColumns(
-        {"company_id": F.lit(1), "Cliente_ID": F.hex(F.col("id") % 150_000), "Data_Vencimento": month}
+        {"company_id": F.lit(1), "Cliente_ID": F.col("id") % 150_000, "Data_Vencimento": month}
     )
     once, twice = (
         sorted(estimates.approx_distinct_debtors(rows).drop("receivables").collect())
@@ -127,12 +133,14 @@ def test_large_counts_of_debtors_are_close_and_ignore_repeats(spark):
     )
     assert once == twice
     assert [row.debtors for row in once] == pytest.approx([100_000] * 3, rel=0.05)
-    assert [row.debtors_to_date for row in once] == pytest.approx([100_000, 150_000, 150_000], rel=0.05)
+    to_date = [row.debtors_to_date for row in once]
+    assert to_date == pytest.approx([100_000, 150_000, 150_000], rel=0.05)
 
 
 def assert_near_rank(estimate, values, percentile):
     places = [place for place, value in enumerate(sorted(values), start=1) if value == estimate]
-    assert min(abs(place - len(values) * percentile / 100) for place in places) <= len(values) / 100 + 1
+    distance = min(abs(place - len(values) * percentile / 100) for place in places)
+    assert distance <= len(values) / 100 + 1
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
@@ -140,7 +148,8 @@ def test_percentiles_are_values_near_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     measures = "company_id, Nao_Pago, DATE '2025-06-30' - Data_Vencimento"
     by_company = defaultdict(list)
-    for company, unpaid, age in run_sql(data_dir, f"SELECT {measures} FROM ({ledger_sql.OVERDUE_DEBTS})")[1]:
+    _, debts = run_sql(data_dir, f"SELECT {measures} FROM ({ledger_sql.OVERDUE_DEBTS})")
+    for company, unpaid, age in debts:
         if unpaid is not None:
             by_company[company].append((unpaid, age))
     rows = reports.approx_overdue_percentiles(spark, data_dir).collect()

@@ -35,7 +35,8 @@ def test_worked_examples(spark, operator, column):
 @pytest.mark.parametrize("debounce, cooldown", [(10, 60), (10, 0), (7, 7), (7, 8), (3600, 100_000)])
 def test_random_signals_around_midnights(spark, debounce, cooldown):
     rng, signals = random.Random(debounce + cooldown), []
-    gaps = [0, 1, debounce, debounce + 1e-6, cooldown, abs(2 * cooldown - debounce), 2 * cooldown + 20]
+    reset_gap = abs(2 * cooldown - debounce)
+    gaps = [0, 1, debounce, debounce + 1e-6, cooldown, reset_gap, 2 * cooldown + 20]
     for company in range(150):
         for midnight in (0, 86_400):
             second = midnight - rng.randrange(6 * (debounce + cooldown))

@@ -24,7 +24,8 @@ def service(sizes, overrides=(), log=None):
                 lines.write(f"{request.company_id}/{page}\n")
         numbers = range(sizes[request.company_id])[(page - 1) * size : page * size]
         echo = json.dumps({**request.params, "pagina": None})
-        items = [{"id": n, "uuid": n, "nao_pago": "1,50", "descricao": echo, "nome": echo} for n in numbers]
+        fields = {"nao_pago": "1,50", "descricao": echo, "nome": echo}
+        items = [{"id": n, "uuid": n, **fields} for n in numbers]
         return overrides.get((request.company_id, page), (200, json.dumps({"itens": items})))
 
     return answer
@@ -61,11 +62,12 @@ def test_nothing_after_the_first_empty_page_counts(spark):
 
 def test_an_error_response_fails_the_scan_and_names_the_page(spark):
     source = service({1: 5, 2: 500}, {(2, 3): (429, "slow down")})
-    with pytest.raises(paged.ScanFailed, match=r"company 2: http_error on page 3 \(HTTP 429\): slow"):
+    with pytest.raises(paged.ScanFailed, match=r"company 2: http_error on page 3 .HTTP 429.: slow"):
         paged.fetch_overdue(companies(spark, [1, 2]), source, RULE, at(0))
 
 
 def test_a_fetched_pull_leaves_failures_to_the_sync(spark):
     source = service({1: 5, 2: 500}, {(2, 3): (200, None)})
     pages = paged.fetch_pull(companies(spark, [1, 2]), source, RULE, at(0))
-    assert bag(validate_pulls(pages), "company_id", "outcome") == bag([(1, "complete"), (2, "bad_body")] * 2)
+    outcomes = bag(validate_pulls(pages), "company_id", "outcome")
+    assert outcomes == bag([(1, "complete"), (2, "bad_body")] * 2)

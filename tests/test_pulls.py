@@ -25,7 +25,8 @@ def scan(*responses, company=1, endpoint="receivables"):
 
 
 def read_items(spark, reader, endpoint, *items):
-    pages = frame(spark, "api_pages", scan(f'{{"itens":[{",".join(items)}]}}', EMPTY, endpoint=endpoint))
+    body = f'{{"itens":[{",".join(items)}]}}'
+    pages = frame(spark, "api_pages", scan(body, EMPTY, endpoint=endpoint))
     return reader(pages, pulls.validate_pulls(pages))
 
 
@@ -40,11 +41,12 @@ def test_a_scan_stops_at_its_first_page_that_is_not_full(spark):
         (FULL, (429, FULL), EMPTY): ("http_error", 2, 2),
         **{
             (body,): ("bad_body", 1, 0)
-            for body in (None, "", "null", "[]", "[{}]", '{"itens": 0}', EMPTY + "}", "{'itens': []}")
+            for body in (None, "", "null", "[]", "[{}]", '{"itens": 0}', EMPTY + "}", "{'a': 1}")
         },
     }
     rows = [row for company, case in enumerate(expected) for row in scan(*case, company=company)]
-    verdicts = pulls.validate_pulls(frame(spark, "api_pages", rows * 2)).where("endpoint = 'receivables'")
+    scans = pulls.validate_pulls(frame(spark, "api_pages", rows * 2))
+    verdicts = scans.where("endpoint = 'receivables'")
     assert bag(verdicts, "company_id", "outcome", "stop_page", "items", "pull_complete") == bag(
         (company, *verdict, False) for company, verdict in enumerate(expected.values())
     )
@@ -62,22 +64,27 @@ def test_numbers_and_containers_stay_as_written(spark):
     first = '{"total": 12345678901234.565, "pago": 1.10, "id": 1e3, "cliente": 7.0}'
     expected = [("12345678901234.565", "1.10", "1e3", "7.0")]
     columns = ("total", "pago", "id", "cliente_id")
-    assert bag(read_items(spark, pulls.scan_receivables, "receivables", first), *columns) == bag(expected)
+    items = read_items(spark, pulls.scan_receivables, "receivables", first)
+    assert bag(items, *columns) == bag(expected)
+
     odd = ('{"total": [1, 2.50], "ID": "other", "pago": true}', json.dumps(first), "null")
     items = read_items(spark, pulls.scan_receivables, "receivables", first, *odd)
-    assert bag(items, *columns) == bag([*expected, ("[1, 2.50]", "true", None, None), *[(None,) * 4] * 2])
+    expected += [("[1, 2.50]", "true", None, None), (None,) * 4, (None,) * 4]
+    assert bag(items, *columns) == bag(expected)
 
 
 def test_only_a_json_boolean_says_whether_a_customer_is_active(spark):
     given = [f'{{"uuid": 1.0, "ativo": {value}}}' for value in ("false", '"true"', "1")]
     customers = read_items(spark, pulls.scan_customers, "people", *given)
-    assert bag(customers, "pos", "uuid", "ativo") == bag([(0, "1.0", False), (1, "1.0", None), (2, "1.0", None)])
+    assert bag(customers, "pos", "uuid", "ativo") == bag(
+        [(0, "1.0", False), (1, "1.0", None), (2, "1.0", None)]
+    )
 
 
 def test_failed_pulls_are_reported_and_unknown_fields_are_stored(spark, tmp_path):
     item = '{"id": "a", "nao_pago": 0.105, "centro_custo": {"id": 5}, "nota": "x"}'
     rows = scan(f'{{"itens": [{item}]}}', EMPTY) + scan(EMPTY, endpoint="people")
-    rows += [(*page[:4], 503, "busy") if page[2:4] == ("people", 2) else page for page in pull(1, at(9), "Ana")]
+    rows += [*pull(1, at(9), "Ana")[:-1], (1, at(9), "people", 2, 503, "busy")]
     for _ in range(2):
         store_snapshot_from_pages(frame(spark, "api_pages", rows), str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/snapshot")
@@ -91,7 +98,8 @@ def test_failed_pulls_are_reported_and_unknown_fields_are_stored(spark, tmp_path
 
 def test_pages_landed_as_json_files(spark, tmp_path):
     names = ("company_id", "pulled_at", "endpoint", "page_no", "http_status", "body")
-    lines = [json.dumps(dict(zip(names, page))) for page in pull(1, "2025-06-01T00:00:00.000001Z", "Ana")]
+    pages = pull(1, "2025-06-01T00:00:00.000001Z", "Ana")
+    lines = [json.dumps(dict(zip(names, page))) for page in pages]
     landed = tmp_path / "api_pages.json"
     landed.write_text("\n".join(lines))
     result = entry_points.snapshot_from_pages(spark, str(tmp_path))

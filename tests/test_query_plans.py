@@ -44,8 +44,9 @@ def a_third_on_zero(rows):
 
 def test_the_walk_in_customer_is_split_in_the_snapshot_join(cluster):
     numbers, company = cluster.range(ROWS), F.lit(1).alias("company_id")
-    receivables = numbers.select(company, "id", a_third_on_zero(numbers).cast("string").alias("cliente"))
-    people = cluster.range(5000).select(company, F.col("id").alias("uuid"), F.hex("id").alias("nome"))
+    customer = a_third_on_zero(numbers).cast("string")
+    receivables = numbers.select(company, "id", customer.alias("cliente"))
+    people = cluster.range(5000).toDF("uuid").select(company, "uuid", F.hex("uuid").alias("nome"))
     assert "skew=true" in final_plan(snapshot.overdue_snapshot(receivables, people, DEFAULT_RULE))
 
 

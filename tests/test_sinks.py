@@ -9,7 +9,7 @@ from duewatch.folders import Folder
 from duewatch.sinks.company_store import CompanyStore
 from duewatch.sinks.logs import BatchLog, MergedTable
 from duewatch.sinks.outbox import post
-from duewatch.workspace import scratch_folder
+from duewatch.workspace import run_together, scratch_folder, scratch_scope
 from tests.helpers import bag, frame
 
 ROWS = "company_id bigint, value bigint"
@@ -39,7 +39,8 @@ def test_compaction_keeps_every_row_and_bounds_what_is_read(spark, tmp_path):
 
 def test_a_store_replaces_only_the_companies_named(spark, tmp_path):
     store = CompanyStore(Folder(spark, str(tmp_path)))
-    for companies, rows in [([1], [(1, 0)]), ([1, 2, 3], [(1, 1), (2, 2), (3, 3)]), ([1, 2], [(1, 4)])]:
+    runs = [([1], [(1, 0)]), ([1, 2, 3], [(1, 1), (2, 2), (3, 3)]), ([1, 2], [(1, 4)])]
+    for companies, rows in runs:
         store.replace(frame(spark, ROWS, [(c,) for c in companies]), frame(spark, ROWS, rows))
     assert bag(store.read()) == bag([(1, 4), (3, 3)])
     assert store.live_batches() == [1, 2]
@@ -47,7 +48,8 @@ def test_a_store_replaces_only_the_companies_named(spark, tmp_path):
 
 def test_an_outbox_skips_repeats_but_not_a_return_to_an_earlier_message(spark, tmp_path):
     values = [None, None, 1, None]
-    added = [post(frame(spark, ROWS, [(1, v)]), str(tmp_path), ["company_id"]).count() for v in values]
+    messages = [frame(spark, ROWS, [(1, value)]) for value in values]
+    added = [post(message, str(tmp_path), ["company_id"]).count() for message in messages]
     assert added == [1, 0, 1, 1]
 
 
@@ -57,6 +59,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark, tmp_path):
     assert first != second and first.startswith(f"{tmp_path}/")
 
 
+def test_a_scope_removes_the_scratch_folders_made_in_it_and_no_others(spark):
+    outside = scratch_folder(spark, "a")
+    with scratch_scope():
+        [inside] = run_together(spark, lambda: scratch_folder(spark, "a"))
+        assert Folder(spark, inside).exists()
+    assert Folder(spark, outside).exists() and not Folder(spark, inside).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -20,7 +20,8 @@ UUID = "0123abcd-0000-4000-8000-000000000000"
 @pytest.fixture
 def people(spark):
     rows = [person("c1", " Ana", documento="1"), person("c2", "Bia"), person("c2", "Bia B.")]
-    return frame(spark, "people", [*rows, person("c3", "Caio", tipo_perfil=None), person(None, "Nil")])
+    rows += [person("c3", "Caio", tipo_perfil=None), person(None, "Nil")]
+    return frame(spark, "people", rows)
 
 
 def test_repeats_multiply_and_unmatched_debt_stays_without_a_name(spark, people):
@@ -36,7 +37,8 @@ def test_both_ends_of_the_window_are_included(spark, people):
     days = ["2024-12-31", "2025-01-01", "2025-01-31T23:00:00-03:00", "2025-02-01", "soon"]
     rows = frame(spark, "receivables", [receivable(day, data_vencimento=day) for day in days])
     january = OverdueRule(as_of=date(2025, 1, 31), first_due=date(2025, 1, 1))
-    assert bag(snapshot.overdue_snapshot(rows, people, january), "ID") == bag([days[1:2], days[2:3]])
+    kept = snapshot.overdue_snapshot(rows, people, january)
+    assert bag(kept, "ID") == bag((day,) for day in days[1:3])
 
 
 def test_the_embedded_customer_may_be_any_json_value(spark):

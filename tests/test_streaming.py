@@ -61,7 +61,8 @@ class Run:
     def __call__(self, rows=None, **options):
         if rows is not None:
             deliver(self.inbox, self.table, rows)
-        return self.job(self.spark, Feed(self.inbox, **options), output=self.output, **self.arguments)
+        feed = Feed(self.inbox, **options)
+        return self.job(self.spark, feed, output=self.output, **self.arguments)
 
     def stored(self, name):
         return self.spark.read.parquet(f"{self.output}/{name}")
@@ -116,7 +117,8 @@ def test_a_firing_is_written_once_and_only_when_the_stream_has_passed_it(spark,
 
 def test_a_late_signal_unites_two_bursts_that_have_fired(spark, tmp_path):
     run = Run(spark, stream_debounce, tmp_path)
-    assert bag(run(signals(0, 20, 30 * DAY), closing=True), "fired_at") == times(10, 30, 30 * DAY + 10)
+    fired = run(signals(0, 20, 30 * DAY), closing=True)
+    assert bag(fired, "fired_at") == times(10, 30, 30 * DAY + 10)
     assert bag(run(signals(10)), "fired_at", "events") == bag([(at(30), 3), (at(30 * DAY + 10), 1)])
     assert bag(run.stored("firings").where("withdrawn"), "fired_at") == times(10, 30)
 
@@ -202,7 +204,8 @@ def test_a_pull_takes_effect_when_complete_and_pages_are_created_once(spark, tmp
             (1, "Caio", "Não", at(0), at(0), 1),
         ]
     )
-    assert bag(run.stored("outbox").where("action = 'create'"), "Nome") == bag([("Bia",), ("Caio",)])
+    creates = run.stored("outbox").where("action = 'create'")
+    assert bag(creates, "Nome") == bag([("Bia",), ("Caio",)])
     assert RosterStore(spark, run.output).pages.read().count() == 3
 
 

@@ -49,7 +49,8 @@ def test_companies_left_out_are_reported_and_keep_what_they_had(spark, tmp_path)
     settings = [roster(1), roster(2), roster(4, properties=None)]
     reads = [roster_read(1, "Ana"), roster_read(2, "Bia")]
     run_sync(spark, tmp_path, pull(1, at(0), "Ana") + pull(2, at(0), "Bia"), settings, reads)
-    later = pull(1, at(9)) + pull(2, at(9), "Eva")[:-1] + pull(3, at(9), "Rui") + pull(4, at(9), "Rui")
+    later = pull(1, at(9)) + pull(2, at(9), "Eva")[:-1]
+    later += pull(3, at(9), "Rui") + pull(4, at(9), "Rui")
     plan = run_sync(spark, tmp_path, later, settings, reads)
 
     assert bag(plan) == bag([(1, "Ana", "Não", "update", "p0")])
@@ -103,7 +104,8 @@ def test_applying_the_same_flags_again_changes_no_page(spark):
 
     def apply(pages):
         titled = rosters.extract_titles(pages, usable)
-        upserted = reconcile.upsert_roster(titled, reconcile.plan_upsert(debtors, titled, usable), usable)
+        plan = reconcile.plan_upsert(debtors, titled, usable)
+        upserted = reconcile.upsert_roster(titled, plan, usable)
         return spark.createDataFrame(upserted.select(*pages.columns).toArrow())
 
     once = apply(rosters.roster_pages(responses))
@@ -114,7 +116,8 @@ def test_applying_the_same_flags_again_changes_no_page(spark):
 def test_the_flag_property_is_added_once_and_never_retyped(spark):
     checkbox = '{ "Inadimplente?": {"type": "checkbox"} }'
     repeated = '{"a": {"type": "x"}, "a": {"type": "y"}, "inadimplente?": {}}'
-    grown = rosters.ensure_flag_property(frame(spark, "rosters", [roster(1, checkbox), roster(2, repeated)]))
+    given = frame(spark, "rosters", [roster(1, checkbox), roster(2, repeated)])
+    grown = rosters.ensure_flag_property(given)
     assert bag(rosters.list_properties(grown)) == bag(
         [
             (1, "Inadimplente?", 1, "checkbox", False),

@@ -35,7 +35,7 @@ def test_only_a_new_readable_digest_is_a_change(spark):
 def test_real_files_of_any_name_and_size_are_hashed(spark, tmp_path):
     folder = tmp_path / "drive-7" / "a b"
     (folder / "folder.xlsx").mkdir(parents=True)
-    contents = {"_x": b"1", ".y": b"2", "[ç] 100%,*.gz": b"3", "empty": b"", "big": b"z" * (3 << 20)}
+    contents = {"_x": b"1", ".y": b"2", "[ç] 100%,*.gz": b"3", "empty": b"", "big": bytes(3 << 20)}
     for name, content in contents.items():
         (folder / name).write_bytes(content)
     (folder / "loop").symlink_to(folder / "loop")
@@ -44,7 +44,7 @@ def test_real_files_of_any_name_and_size_are_hashed(spark, tmp_path):
 
     data_dir = manifest(tmp_path, *(f"/a b/{name}" for name in expected), company=7)
     found = watcher.fingerprint_files(spark, data_dir, files=f"{tmp_path}/drive-{{company_id}}")
-    assert bag(found, "path", "sha256") == bag((f"/a b/{name}", sha) for name, sha in expected.items())
+    assert bag(found, "path", "sha256") == bag((f"/a b/{n}", sha) for n, sha in expected.items())
 
 
 def test_polling_real_files_goes_on_from_the_startup_baseline(spark, tmp_path):
@@ -54,7 +54,12 @@ def test_polling_real_files_goes_on_from_the_startup_baseline(spark, tmp_path):
     (drive / "in/a").write_bytes(b"one")
     watcher.watcher_startup(spark, data_dir, **places)
     assert bag(spark.read.parquet(f"{tmp_path}/output/startup_notices"), "message") == bag(
-        [("Pasta inexistente: /lost",), ("Arquivo ausente: b",), ("Arquivo ausente: c",), ("Observando: /in",)]
+        [
+            ("Pasta inexistente: /lost",),
+            ("Arquivo ausente: b",),
+            ("Arquivo ausente: c",),
+            ("Observando: /in",),
+        ]
     )
     assert watcher.poll_file_changes(spark, data_dir, **places).isEmpty()
 
@@ -71,7 +76,8 @@ def test_without_any_folder_polling_begins_and_is_announced_once(spark, tmp_path
     for _ in range(2):
         checked = watcher.watcher_startup(spark, data_dir, str(tmp_path))
     assert bag(checked, "mode") == bag([("polling",)])
-    assert bag(spark.read.parquet(f"{tmp_path}/startup_notices"), "message")[("Polling iniciado",)] == 1
+    notices = spark.read.parquet(f"{tmp_path}/startup_notices")
+    assert notices.where("message = 'Polling iniciado'").count() == 1
 
 
 @pytest.mark.parametrize("table", ["polled_changes/batch_no=5", "fingerprints/batch_no=5"])
