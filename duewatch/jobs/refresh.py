@@ -63,7 +63,8 @@ def refresh_from_pulls(fired: DataFrame, pages: DataFrame) -> Refreshed:
     Only the pulls that some firing uses are parsed, each once.
     """
     matched = materialize(_with_latest_pull(fired, pages), "firings")
-    used = skew_join(pages, matched.select(*PULL).distinct(), PULL, "left_semi")
+    needed = matched.select(*PULL).distinct()
+    used = materialize(skew_join(pages, needed, PULL, "left_semi"), "pages")
     scans = materialize(validate_pulls(used), "scans")
     rows = materialize(snapshot_from_pages(used, scans.where("pull_complete")), "snapshot")
     fault = F.format_string("%s: %s on page %d", "endpoint", "outcome", "stop_page")

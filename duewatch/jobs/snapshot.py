@@ -23,17 +23,26 @@ def store_overdue_snapshot(
     return replace_table(overdue_snapshot(receivables, people, rule), f"{output}/snapshot")
 
 
-def check_pulls(pages: DataFrame, output: str) -> DataFrame:
-    """Store every scan's verdict in `<output>/scans`, and the failures in `failed_scans`."""
-    scans = replace_table(pulls.validate_pulls(pages), f"{output}/scans")
-    replace_table(pulls.failed_scans(pages, scans), f"{output}/failed_scans")
-    return scans
+def store_scans(pages: DataFrame, output: str) -> DataFrame:
+    """Replace `<output>/scans` with the verdict on every landed scan."""
+    return replace_table(pulls.validate_pulls(pages), f"{output}/scans")
+
+
+def report_failed_scans(pages: DataFrame, scans: DataFrame, output: str) -> DataFrame:
+    """Replace `<output>/failed_scans` with the page and the response that ended each."""
+    return replace_table(pulls.failed_scans(pages, scans), f"{output}/failed_scans")
 
 
 def store_snapshot_from_pages(pages: DataFrame, output: str) -> DataFrame:
     """Replace `<output>/snapshot` with that of each company's latest complete pull."""
-    latest = pulls.latest_complete_scans(check_pulls(pages, output))
-    return replace_table(pulls.snapshot_from_pages(pages, latest), f"{output}/snapshot")
+    scans = store_scans(pages, output)
+    latest = pulls.latest_complete_scans(scans)
+    _, stored = run_together(
+        pages.sparkSession,
+        lambda: report_failed_scans(pages, scans, output),
+        lambda: replace_table(pulls.snapshot_from_pages(pages, latest), f"{output}/snapshot"),
+    )
+    return stored
 
 
 def write_snapshot(snapshot: DataFrame, target: str | JdbcTable, quarantine: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duewatch.folders import Folder
 from duewatch.functions.properties import ADD_FLAG_REQUEST
-from duewatch.jobs.snapshot import check_pulls
+from duewatch.jobs.snapshot import report_failed_scans, store_scans
 from duewatch.operators import reconcile, roster
 from duewatch.operators.pulls import PULL, snapshot_from_pages
 from duewatch.operators.sync_report import SYNCED, company_outcomes, synced_pulls
@@ -59,16 +59,15 @@ def reconcile_roster(
     Rosters without a title property are listed in `<output>/unusable_rosters` and left alone.
     """
     detected = materialize(roster.detect_title_property(rosters, responses), "rosters")
-    unusable = detected.where(F.col("title_property").isNull())
+    unusable = detected.where("title_property IS NULL").select("company_id", "properties_seen")
     usable = roster.usable_rosters(detected).withColumn("run", F.lit(run))
-    _, (_, pages) = run_together(
+    titled, _ = run_together(
         rosters.sparkSession,
-        lambda: replace_table(
-            unusable.select("company_id", "properties_seen"), f"{output}/unusable_rosters"
-        ),
-        lambda: _apply_flags(debtors, usable, responses, output),
+        lambda: _titled_pages(responses, usable),
+        lambda: replace_table(unusable, f"{output}/unusable_rosters"),
     )
-    return pages
+    plan = materialize(reconcile.plan_upsert(debtors, titled, usable), "plan")
+    return _carry_out(plan, titled, usable, output)
 
 
 def sync_delinquency(
@@ -82,34 +81,37 @@ def sync_delinquency(
     spark = pages.sparkSession
     scans, detected = run_together(
         spark,
-        lambda: check_pulls(pages, output),
+        lambda: store_scans(pages, output),
         lambda: materialize(roster.detect_title_property(rosters, responses), "rosters"),
     )
     outcomes = materialize(company_outcomes(scans, detected), "outcomes")
     synced = synced_pulls(outcomes)
-    rows = snapshot_from_pages(pages, scans.join(synced, PULL, "left_semi"))
+    used = scans.join(synced, PULL, "left_semi")
+    run = F.unix_micros("pulled_at").cast("string")
+    usable = detected.join(synced, "company_id").withColumn("run", run)
     left_out = outcomes.where(F.col("outcome") != SYNCED).select("company_id", "outcome")
-    snapshot, _ = run_together(
+    snapshot, titled, *_ = run_together(
         spark,
-        lambda: snapshot_store(spark, output).replace(synced, rows),
+        lambda: snapshot_store(spark, output).replace(synced, snapshot_from_pages(pages, used)),
+        lambda: _titled_pages(responses, usable),
         lambda: replace_table(left_out, f"{output}/left_out"),
+        lambda: report_failed_scans(pages, scans, output),
     )
-    run = F.unix_micros("pulled_at").cast("string")
-    usable = detected.join(synced, "company_id").withColumn("run", run)
     debtors = reconcile.drop_blank_names(reconcile.distinct_names(snapshot))
-    plan, _ = _apply_flags(debtors, usable, responses, output)
+    plan = materialize(reconcile.plan_upsert(debtors, titled, usable), "plan")
+    _carry_out(plan, titled, usable, output)
     return plan
 
 
-def _apply_flags(
-    debtors: DataFrame, usable: DataFrame, responses: DataFrame, output: str
-) -> tuple[DataFrame, DataFrame]:
-    spark = usable.sparkSession
-    titled = materialize(roster.extract_titles(roster.roster_pages(responses), usable), "titles")
-    plan = materialize(reconcile.plan_upsert(debtors, titled, usable), "plan")
+def _titled_pages(responses: DataFrame, usable: DataFrame) -> DataFrame:
+    return materialize(roster.extract_titles(roster.roster_pages(responses), usable), "titles")
+
+
+def _carry_out(plan: DataFrame, titled: DataFrame, usable: DataFrame, output: str) -> DataFrame:
+    """Store the rosters after a plan and post its requests; return the stored pages."""
     pages, _ = run_together(
-        spark,
-        lambda: RosterStore(spark, output).upsert(titled, plan, usable),
+        plan.sparkSession,
+        lambda: RosterStore(plan.sparkSession, output).upsert(titled, plan, usable),
         lambda: post_requests(reconcile.build_payloads(plan, usable, "run"), output),
     )
-    return plan, pages
+    return pages

@@ -14,6 +14,9 @@ from duewatch.functions.money import AMOUNT
 _THETA_LOG_SIZE = 14
 # KLL sketches of this size are exact up to that count and then err by under 0.1% in rank.
 _KLL_SIZE = 4096
+# Every input partition yields a sketch for a busy group. Merging them in this many lanes first
+# keeps a million sketches from meeting in one task.
+_MERGE_LANES = 256
 
 
 def approx_distinct_debtors(debts: DataFrame) -> DataFrame:
@@ -24,11 +27,16 @@ def approx_distinct_debtors(debts: DataFrame) -> DataFrame:
     debtor = F.concat_ws("/", "company_id", "Cliente_ID")
     months = (
         debts.where(F.col("Cliente_ID").isNotNull())
-        .groupBy(F.trunc("Data_Vencimento", "month").alias("due_month"))
+        .groupBy(F.trunc("Data_Vencimento", "month").alias("due_month"), _merge_lane())
         .agg(
             F.count("*").alias("receivables"),
             F.theta_sketch_agg(debtor, _THETA_LOG_SIZE).alias("sketch"),
         )
+        .groupBy("due_month")
+        .agg(
+            F.sum("receivables").alias("receivables"),
+            F.theta_union_agg("sketch", _THETA_LOG_SIZE).alias("sketch"),
+        )
     )
     to_date = F.theta_union_agg("sketch", _THETA_LOG_SIZE).over(Window.orderBy("due_month"))
     return months.select(
@@ -50,12 +58,17 @@ def approx_overdue_percentiles(
     cents = (F.col("Nao_Pago") * 100).cast("bigint")
     sketches = (
         debts.where(F.col("Nao_Pago").isNotNull())
-        .groupBy("company_id")
+        .groupBy("company_id", _merge_lane())
         .agg(
             F.count("*").alias("receivables"),
             F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("cents"),
             F.kll_sketch_agg_bigint(days_until("Data_Vencimento", as_of), _KLL_SIZE).alias("ages"),
         )
+        .groupBy("company_id")
+        .agg(
+            F.sum("receivables").alias("receivables"),
+            *(F.kll_merge_agg_bigint(name, _KLL_SIZE).alias(name) for name in ("cents", "ages")),
+        )
     )
 
     def estimate(percentile: int) -> Column:
@@ -69,3 +82,7 @@ def approx_overdue_percentiles(
         )
 
     return sketches.select("company_id", F.inline(F.array(*map(estimate, percentiles))))
+
+
+def _merge_lane() -> Column:
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")

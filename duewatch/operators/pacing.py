@@ -31,11 +31,11 @@ FIRING_COLUMNS = ("company_id", "fired_at", *SPAN)
 _DAY = timedelta(days=1)
 
 
-def as_spans(events: DataFrame) -> DataFrame:
-    """Rows with `company_id` and `ts` as spans of one signal each."""
+def as_spans(events: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Rows with `company_id` and `ts` as spans, each of which counts as `weight` signals."""
     ts = F.col("ts")
     return events.select(
-        "company_id", ts.alias("first_ts"), ts.alias("last_ts"), F.lit(1).alias("events")
+        "company_id", ts.alias("first_ts"), ts.alias("last_ts"), F.lit(weight).alias("events")
     )
 
 

@@ -37,8 +37,10 @@ def snapshot_from_pages(spark: SparkSession, data_dir: str, output: str | None =
 
 def validate_pulls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each paged scan ran to its end; failures are stored with their response."""
-    pages = read_table(spark, data_dir, "api_pages")
-    return snapshot_jobs.check_pulls(pages, output_folder(spark, output))
+    pages, output = read_table(spark, data_dir, "api_pages"), output_folder(spark, output)
+    scans = snapshot_jobs.store_scans(pages, output)
+    snapshot_jobs.report_failed_scans(pages, scans, output)
+    return scans
 
 
 def scan_receivables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,53 +40,79 @@ class FiringTracker:
     ) -> DataFrame:
         """Bring the firings up to date, and return the revisions to the published ones.
 
-        `revised` holds the spans that this step added or took back, and `spans_since` gives all
-        that now stand from a time on. A signal cannot alter a firing that came before it, so each
-        company is recomputed only from its last firing before its earliest revised signal.
+        `revised` holds the spans that this step added, and with negative `events` those it took
+        back. `spans_since` gives all that now stand from a time on. A signal cannot alter a firing
+        that came before it, so only those from a company's earliest revised signal on are stale.
         """
-        pending = self._open.latest(step.number).where("NOT due").drop("due")
-        floor = self._oldest_signal_needed(step, pending)
+        # Signals further back than the horizon were each cancelled by the next, and stay so.
+        floor = step.earliest - micros(self.horizon)
+        floor -= floor % micros(self._pacing.debounce)
         published = self.fired.read(floor - micros(self._pacing.cooldown), step.number)
-        touched = revised.groupBy("company_id").agg(F.min("first_ts").alias("since"))
+        pending = self._open.latest(step.number).where("NOT due").drop("due")
+        touched = revised.groupBy("company_id").agg(
+            F.min("first_ts").alias("since"), F.sum("events").alias("gained")
+        )
 
-        restarts = _restart_points(published.union(pending), touched)
-        unaffected = skew_join(pending, touched, COMPANY, "left").where(~_is_stale()).drop("since")
-        current = self._recompute(spans_since(floor), restarts).unionByName(unaffected)
+        def beside_touched(fired: DataFrame) -> DataFrame:
+            return skew_join(fired, touched.drop("gained"), COMPANY, "left")
+
+        recent = spans_since(floor)
+        restarts = _restart_points(beside_touched(published.union(pending)), touched, recent, floor)
+        unaffected = beside_touched(pending).where(~_is_stale()).drop("since")
+        current = self._recompute(recent, restarts).unionByName(unaffected)
         due = F.col("fired_at") <= instant(step.frontier)
         stored = self._open.append(step.number, current.withColumn("due", due))
 
-        stale = skew_join(published, touched, COMPANY).where(_is_stale()).drop("since")
+        stale = beside_touched(published).where(_is_stale()).drop("since")
         return self.fired.revise(step, stale, stored.where("due"))
 
-    def _oldest_signal_needed(self, step: Step, pending: DataFrame) -> int:
-        """When the oldest firing that this step can reopen began; nothing older has to be read."""
-        reopened = self.fired.read(step.earliest, step.number).union(pending)
-        oldest = F.least(F.unix_micros(F.min("first_ts")), F.lit(step.earliest))
-        return reopened.agg(oldest).first()[0]
-
-    def _recompute(self, spans: DataFrame, restarts: DataFrame) -> DataFrame:
-        replayed = skew_join(spans, restarts, COMPANY).where("first_ts >= restart")
+    def _recompute(self, recent: DataFrame, restarts: DataFrame) -> DataFrame:
+        replayed = skew_join(recent, restarts, COMPANY).where("first_ts >= restart")
         # A span of no signals that fires just when the last firing did carries its cooldown over.
         cause = shifted("last_fired", -self._pacing.debounce)
         cooling = restarts.where(cause.isNotNull()).select("company_id", cause, cause, F.lit(0))
         fired = firings(replayed.select("company_id", *SPAN).union(cooling), self._pacing)
-        return fired.where(F.col("events") > 0)
+        older = restarts.select("company_id", F.col("resumed_at").alias("first_ts"), "older")
+        return (
+            skew_join(fired.where("events > 0"), older, ["company_id", "first_ts"], "left")
+            .withColumn("events", F.col("events") + F.coalesce("older.events", F.lit(0)))
+            .withColumn("first_ts", F.coalesce("older.restart", "first_ts"))
+            .drop("older")
+        )
 
 
 def _is_stale() -> Column:
     return (F.col("fired_at") >= F.col("since")).eqNullSafe(True)
 
 
-def _restart_points(known: DataFrame, touched: DataFrame) -> DataFrame:
-    """Per touched company: the first signal to replay, and the last firing that stays."""
+def _restart_points(
+    known: DataFrame, touched: DataFrame, recent: DataFrame, floor: int
+) -> DataFrame:
+    """Per touched company: its first signal to serve anew, and its last firing that stays.
+
+    A company that is never quiet has one burst that began long before `floor`. That `older` part
+    is not read again: its size is what the stale firings served, plus what was gained, less what
+    is recent, and it belongs to the firing that begins at `resumed_at`.
+    """
+    restart = F.min(F.least("since", F.when(_is_stale(), F.col("first_ts")))).alias("restart")
+    unread = F.sum(F.coalesce(F.when(_is_stale(), F.col("events")), "gained", -F.col("recent")))
+    began_before_floor = F.col("restart") < instant(floor)
+    tallies = recent.select(
+        "company_id", F.col("first_ts").alias("resumed_at"), F.col("events").alias("recent")
+    )
     return (
-        skew_join(known, touched, COMPANY)
-        .unionByName(touched, allowMissingColumns=True)
+        known.unionByName(touched, allowMissingColumns=True)
+        .unionByName(tallies, allowMissingColumns=True)
         .groupBy("company_id")
         .agg(
-            F.min(F.least("since", F.when(_is_stale(), F.col("first_ts")))).alias("restart"),
+            restart,
             F.max(F.when(~_is_stale(), F.col("fired_at"))).alias("last_fired"),
+            F.min("resumed_at").alias("resumed_at"),
+            unread.alias("events"),
         )
+        .where(F.col("restart").isNotNull())
+        .withColumn("older", F.when(began_before_floor, F.struct("restart", "events")))
+        .drop("events")
     )
 
 

@@ -132,7 +132,8 @@ def watch_and_refresh(
         def changes_since(time: int) -> DataFrame:
             return as_spans(files.changes.read(time, step.number + 1))
 
-        runner.absorb(step, pacer.absorb(step, as_spans(files.absorb(step)), changes_since))
+        revised = as_spans(files.absorb(step), F.when(F.col("withdrawn"), -1).otherwise(1))
+        runner.absorb(step, pacer.absorb(step, revised, changes_since))
 
     files.timeline.follow(feed, "observations", files.prepare, handle, pacer.horizon)
     return runner.runs.read().select(

@@ -27,6 +27,7 @@ from tests.helpers import (
     receivable,
     roster,
     roster_read,
+    simulate_firings,
     stopped_at_write,
     write_tables,
 )
@@ -115,6 +116,17 @@ def test_a_firing_is_written_once_and_only_when_the_stream_has_passed_it(spark,
         assert bag(run.stored("firings"), "fired_at") == times(22, 82, 100)
 
 
+def test_an_endless_burst_is_carried_on_without_reading_its_start_again(spark, tmp_path):
+    run, seconds = Run(spark, stream_throttle, tmp_path), [-30, *range(0, 3000, 7)]
+    run(signals(*seconds[:150]))
+    run(signals(*seconds[150:300]))
+    # The first delivery is deliberately corrupted, so that any further read of it would fail.
+    for archived in (tmp_path / "output/archive/batch_no=0").glob("*.parquet"):
+        archived.write_bytes(b"no longer Parquet")
+    fired = run(signals(seconds[250], *seconds[300:]), closing=True)
+    assert bag(fired) == bag(simulate_firings(signals(seconds[250], *seconds)))
+
+
 def test_a_late_signal_unites_two_bursts_that_have_fired(spark, tmp_path):
     run = Run(spark, stream_debounce, tmp_path)
     fired = run(signals(0, 20, 30 * DAY), closing=True)
