@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from duewatch.plans import collections, forecasts, ledger, pulls, reports, rosters, steps, watcher
 from duewatch.rules import DEFAULT_PACING, FIRST_DUE_DAY, OverdueRule, Pacing
 from duewatch.session import build_session
-from duewatch.sinks.tables import replace_table
+from duewatch.sinks.tables import JdbcTable, replace_table
 from duewatch.streaming.changes import stream_changes
 from duewatch.streaming.deliveries import Feed
 from duewatch.streaming.firings import stream_debounce, stream_scheduled_refresh, stream_throttle
@@ -35,6 +35,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _database(jdbc_url: str | None, jdbc_table: str) -> JdbcTable | None:
+    return JdbcTable(jdbc_url, jdbc_table) if jdbc_url else None
+
+
 # Per parameter of an entry point: its options, and what builds the argument if there are several.
 _OPTIONS = {
     "data_dir": {"data_dir": dict(help="folder of the input tables")},
@@ -50,6 +54,10 @@ _OPTIONS = {
         "debounce": dict(type=_seconds, default=DEFAULT_PACING.debounce, help="seconds"),
         "cooldown": dict(type=_seconds, default=DEFAULT_PACING.cooldown, help="seconds"),
     },
+    "database": {
+        "jdbc_url": dict(help="load into this database instead of a folder"),
+        "jdbc_table": dict(default="overdue_snapshot"),
+    },
     "feed": {
         "inbox": dict(required=True, help="folder in which the stream's Parquet files land"),
         "interval": dict(type=_seconds, help="keep running, and look every so many seconds"),
@@ -58,7 +66,7 @@ _OPTIONS = {
         "closing": dict(action="store_true", help="let pending firings happen at the end"),
     },
 }
-_BUILDERS = {"rule": OverdueRule, "pacing": Pacing, "feed": Feed}
+_BUILDERS = {"rule": OverdueRule, "pacing": Pacing, "database": _database, "feed": Feed}
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:

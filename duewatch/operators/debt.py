@@ -85,7 +85,7 @@ def debt_by_name(debts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def aging_buckets(debts: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Each company's debt by age, with the part that inactive customers owe."""
-    bucket = _aging_bucket(days_until("Data_Vencimento", as_of)).alias("bucket")
+    bucket = aging_bucket(days_until("Data_Vencimento", as_of)).alias("bucket")
     return (
         snapshot_totals(debts, customers, [bucket], ["ativo"])
         .groupBy("company_id", "bucket")
@@ -98,7 +98,8 @@ def aging_buckets(debts: DataFrame, customers: DataFrame, as_of: date) -> DataFr
     )
 
 
-def _aging_bucket(age: Column) -> Column:
+def aging_bucket(age: Column) -> Column:
+    """The name of the bucket for an age in days, such as `31-60`."""
     starts = (0, *(limit + 1 for limit in AGING_LIMITS))
     bounded = (F.when(age <= end, f"{start}-{end}") for start, end in zip(starts, AGING_LIMITS))
     return F.coalesce(*bounded, F.lit(f"{starts[-1]}+"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duewatch.functions import properties as props
 from duewatch.functions.ids import tax_number
+from duewatch.functions.money import total
 from duewatch.functions.text import clean_name, fold_spelling
 from duewatch.operators.components import EDGES_PER_TASK, with_component
 from duewatch.operators.joins import skew_join
@@ -83,3 +84,24 @@ def customer_identity_groups(
         F.min("uuid").alias("group_id"), F.count("*").alias("group_size")
     )
     return skew_join(members, groups, group).drop("component")
+
+
+def split_debtors(debts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `customer_identity_groups` that owe under several ids, and so look smaller than they are.
+
+    `largest_part` is the most that any one of those ids owes.
+    """
+    owed = debts.groupBy("company_id", F.col("Cliente_ID").alias("uuid")).agg(
+        F.count("*").alias("receivables"), total("Nao_Pago").alias("unpaid")
+    )
+    return (
+        owed.join(groups, ["company_id", "uuid"])
+        .groupBy("company_id", "group_id")
+        .agg(
+            F.count("*").alias("owing_ids"),
+            F.sum("receivables").alias("receivables"),
+            total("unpaid").alias("unpaid"),
+            F.max("unpaid").alias("largest_part"),
+        )
+        .where(F.col("owing_ids") > 1)
+    )

@@ -4,7 +4,6 @@ A pull is one run, for one company, of two paged scans: its receivables and its
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duewatch.functions import json_text
-from duewatch.functions.dates import period_no
 from duewatch.functions.money import parse_amount, total
-from duewatch.operators.joins import never_broadcast, skew_join
-from duewatch.operators.ordering import with_previous
+from duewatch.operators.joins import never_broadcast
 from duewatch.operators.snapshot import build_snapshot, flatten_customer
 
 RECEIVABLES, PEOPLE = ENDPOINTS = ("receivables", "people")
@@ -227,55 +224,3 @@ def page_field_drift(pages: DataFrame, scans: DataFrame) -> DataFrame:
             F.max("pulled_at").alias("last_seen"),
         )
     )
-
-
-def snapshot_diff(pages: DataFrame, scans: DataFrame) -> DataFrame:
-    """The receivables that entered, left or changed amount between consecutive complete pulls."""
-    comparisons = with_previous(
-        complete_pulls(scans),
-        ["company_id"],
-        ["pulled_at"],
-        period_no("pulled_at", timedelta(hours=1)),
-        {"previous_pulled_at": F.col("pulled_at")},
-    ).where(F.col("previous_pulled_at").isNotNull())
-    sides = comparisons.select(
-        "company_id",
-        F.col("pulled_at").alias("compared_at"),
-        "previous_pulled_at",
-        F.explode(F.array("previous_pulled_at", "pulled_at")).alias("pulled_at"),
-    )
-    items = (
-        scan_receivables(pages, scans.where("pull_complete"))
-        .where(F.col("id").isNotNull())
-        .select(*ITEM, F.col("id").alias("ID"), "nao_pago")
-    )
-
-    def first_item_of(pull: str) -> Column:
-        listing = F.struct("page_no", "pos", "nao_pago")
-        return F.min(F.when(F.col("pulled_at") == F.col(pull), listing))
-
-    old, new = F.col("old"), F.col("new")
-    old_unpaid, new_unpaid = parse_amount(old["nao_pago"]), parse_amount(new["nao_pago"])
-    change = (
-        F.when(old.isNull(), "added")
-        .when(new.isNull(), "removed")
-        .when(~old_unpaid.eqNullSafe(new_unpaid), "changed")
-    )
-    return (
-        skew_join(items, sides, PULL)
-        .groupBy("company_id", "compared_at", "ID", "previous_pulled_at")
-        .agg(
-            first_item_of("previous_pulled_at").alias("old"),
-            first_item_of("compared_at").alias("new"),
-        )
-        .select(
-            "company_id",
-            F.col("compared_at").alias("pulled_at"),
-            "ID",
-            "previous_pulled_at",
-            change.alias("change"),
-            old_unpaid.alias("old_unpaid"),
-            new_unpaid.alias("new_unpaid"),
-        )
-        .where(F.col("change").isNotNull())
-    )

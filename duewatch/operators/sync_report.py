@@ -1,11 +1,15 @@
 """Which companies a sync can serve, and what it does for each."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.functions.dates import days_until, utc_day
 from duewatch.functions.text import clean_name
 from duewatch.operators.debt import with_record_count
-from duewatch.operators.pulls import PULL, scan_customers, scan_receivables
+from duewatch.operators.joins import skew_join
+from duewatch.operators.pulls import COMPLETE, PULL, scan_customers, scan_receivables
 from duewatch.operators.reconcile import NAME, lookup_by_title
 
 SYNCED = "synced"
@@ -13,9 +17,7 @@ SYNCED = "synced"
 
 def company_outcomes(scans: DataFrame, detected: DataFrame) -> DataFrame:
     """Per company with pulls or a roster: 'synced' with the pull to use, or why it is left out."""
-    pulls = scans.groupBy("company_id").agg(
-        F.max(F.when(F.col("pull_complete"), F.col("pulled_at"))).alias("pulled_at")
-    )
+    pulls = scans.groupBy("company_id").agg(_latest_complete_pull().alias("pulled_at"))
     outcome = (
         F.when(F.col("source").isNull(), "no_roster")
         .when(F.col("title_property").isNull(), "no_title_property")
@@ -34,6 +36,35 @@ def synced_pulls(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") == SYNCED).select(*PULL)
 
 
+def snapshot_freshness(scans: DataFrame, as_of: date) -> DataFrame:
+    """How old each company's latest complete pull is, and what has gone wrong since.
+
+    The sync quietly falls back on that pull, so a source that keeps failing shows only here.
+    """
+    fault = F.struct("pulled_at", "endpoint", "outcome")
+    failed_pulls = (
+        scans.where(F.col("outcome") != COMPLETE).groupBy(*PULL).agg(F.max(fault).alias("fault"))
+    )
+    latest = scans.groupBy("company_id").agg(_latest_complete_pull().alias("complete_at"))
+    failures = (
+        skew_join(failed_pulls, latest, ["company_id"])
+        .where("complete_at IS NULL OR pulled_at > complete_at")
+        .groupBy("company_id")
+        .agg(F.count("*").alias("failed_since"), F.max("fault")["outcome"].alias("last_fault"))
+    )
+    return latest.join(failures, "company_id", "left").select(
+        "company_id",
+        "complete_at",
+        days_until(utc_day("complete_at"), as_of).alias("days_old"),
+        F.coalesce("failed_since", F.lit(0)).alias("failed_since"),
+        "last_fault",
+    )
+
+
+def _latest_complete_pull() -> Column:
+    return F.max(F.when(F.col("pull_complete"), F.col("pulled_at")))
+
+
 def sync_run_report(
     pages: DataFrame, scans: DataFrame, titled: DataFrame, outcomes: DataFrame
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from duewatch.operators import quality, snapshot, versions
 from duewatch.operators.snapshot import AMOUNT_COLUMNS, DAY_COLUMNS, INSTANT_COLUMNS
 from duewatch.plans.inputs import DEFAULT_RULE, output_folder, read_debts, read_ledger
 from duewatch.rules import OverdueRule
+from duewatch.sinks.tables import JdbcTable
 from duewatch.sources.tables import read_table, read_tables
 
 
@@ -20,12 +21,19 @@ def overdue_snapshot(
 
 
 def write_snapshot(
-    spark: SparkSession, data_dir: str, output: str | None = None, rule: OverdueRule = DEFAULT_RULE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rule: OverdueRule = DEFAULT_RULE,
+    database: JdbcTable | None = None,
 ) -> DataFrame:
-    """Load the snapshot into a table with UUID columns, and give control totals read back."""
+    """Load the snapshot into a table with UUID columns, and give control totals read back.
+
+    The table is `database` if one is given, and otherwise a folder under `output`.
+    """
     output = output_folder(spark, output)
     rows = snapshot.overdue_snapshot(*read_tables(spark, data_dir, "receivables", "people"), rule)
-    return jobs.write_snapshot(rows, f"{output}/snapshot", f"{output}/quarantine")
+    return jobs.write_snapshot(rows, database or f"{output}/snapshot", f"{output}/quarantine")
 
 
 def filter_overdue(

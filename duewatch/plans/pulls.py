@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.jobs import snapshot as snapshot_jobs
 from duewatch.jobs import sync
-from duewatch.operators import pulls, sync_report
-from duewatch.plans.inputs import output_folder, read_rosters, read_titled_pages
+from duewatch.operators import movements, pulls, sync_report
+from duewatch.plans.inputs import DEFAULT_RULE, output_folder, read_rosters, read_titled_pages
+from duewatch.rules import OverdueRule
 from duewatch.sources.tables import read_table, read_tables
 from duewatch.workspace import materialize, run_together
 
@@ -60,7 +61,20 @@ def page_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What entered, left or changed in each overdue list between one pull and the next."""
-    return pulls.snapshot_diff(*_validated_pages(spark, data_dir))
+    return movements.snapshot_diff(*_validated_pages(spark, data_dir))
+
+
+def recovery_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the overdue debt of each age is gone by the next pull."""
+    return movements.recovery_by_age(*_validated_pages(spark, data_dir))
+
+
+def snapshot_freshness(
+    spark: SparkSession, data_dir: str, rule: OverdueRule = DEFAULT_RULE
+) -> DataFrame:
+    """How old the pull behind each company's snapshot is, and how many have failed since."""
+    _, scans = _validated_pages(spark, data_dir)
+    return sync_report.snapshot_freshness(scans, rule.as_of)
 
 
 def _validated_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

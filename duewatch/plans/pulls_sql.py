@@ -2,7 +2,16 @@
 
 from duewatch.plans.ledger_sql import TYPED_COLUMNS
 from duewatch.plans.rosters_sql import DISTINCT_TITLES, TITLE_PROPERTIES, USABLE_ROSTERS
-from duewatch.plans.sql_terms import amount, customer_part, json_object, trimmed
+from duewatch.plans.sql_terms import (
+    AS_OF,
+    aging_bucket,
+    amount,
+    customer_part,
+    day,
+    json_object,
+    total,
+    trimmed,
+)
 
 _PAGES = f"""
 SELECT DISTINCT * REPLACE (timezone('UTC', pulled_at) AS pulled_at), {json_object("body")} AS page
@@ -95,23 +104,52 @@ SELECT endpoint, field,
 FROM fields GROUP BY ALL
 """
 
-PULL_DIFFERENCES = f"""
+_COMPARED_ITEMS = f"""
 WITH pairs AS (
     SELECT *, lag(pulled_at) OVER (PARTITION BY company_id ORDER BY pulled_at) AS previous_pulled_at
     FROM ({COMPLETE_PULLS}) QUALIFY previous_pulled_at IS NOT NULL
 ), lists AS (
-    SELECT company_id, pulled_at AS listed_at, id AS ID, {amount("nao_pago")} AS unpaid
+    SELECT company_id, pulled_at AS listed_at, id AS ID, {amount("nao_pago")} AS unpaid,
+           {day("data_vencimento")} AS due
     FROM ({RECEIVABLE_ITEMS}) WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY company_id, pulled_at, id ORDER BY page_no, pos) = 1
 ), both_lists AS (FROM pairs JOIN lists USING (company_id))
 SELECT company_id, pulled_at, ID, previous_pulled_at,
        CASE WHEN o.listed_at IS NULL THEN 'added' WHEN n.listed_at IS NULL THEN 'removed'
             ELSE 'changed' END AS change,
-       o.unpaid AS old_unpaid, n.unpaid AS new_unpaid
+       o.unpaid AS old_unpaid, n.unpaid AS new_unpaid, previous_pulled_at::DATE - o.due AS age
 FROM (FROM both_lists WHERE listed_at = previous_pulled_at) o
 FULL JOIN (FROM both_lists WHERE listed_at = pulled_at) n
     USING (company_id, pulled_at, previous_pulled_at, ID)
-WHERE change <> 'changed' OR o.unpaid IS DISTINCT FROM n.unpaid
+"""
+
+PULL_DIFFERENCES = f"""
+SELECT * EXCLUDE (age) FROM ({_COMPARED_ITEMS})
+WHERE change <> 'changed' OR old_unpaid IS DISTINCT FROM new_unpaid
+"""
+
+RECOVERY_BY_AGE = f"""
+WITH measured AS (
+    SELECT *, CASE WHEN change = 'removed' OR new_unpaid < 0 THEN old_unpaid
+                   WHEN new_unpaid < old_unpaid THEN old_unpaid - new_unpaid END AS gone
+    FROM ({_COMPARED_ITEMS}) WHERE old_unpaid > 0 AND age IS NOT NULL
+)
+SELECT company_id, {aging_bucket("age")} AS bucket, count(*) AS receivables,
+       count(*) FILTER (change = 'removed') AS settled, {total("old_unpaid")} AS owed,
+       {total("gone")} AS recovered, recovered::DOUBLE / owed::DOUBLE AS rate
+FROM measured GROUP BY company_id, bucket
+"""
+
+SNAPSHOT_FRESHNESS = f"""
+WITH dated AS (
+    SELECT *, max(pulled_at) FILTER (pull_complete) OVER (PARTITION BY company_id) AS complete_at,
+           outcome <> 'complete' AND coalesce(pulled_at > complete_at, true) AS failing
+    FROM ({SCAN_VERDICTS})
+)
+SELECT company_id, complete_at, ({AS_OF} - complete_at::DATE)::INTEGER AS days_old,
+       count(DISTINCT pulled_at) FILTER (failing) AS failed_since,
+       last(outcome ORDER BY pulled_at, endpoint) FILTER (failing) AS last_fault
+FROM dated GROUP BY company_id, complete_at
 """
 
 SYNCED_NAMES = f"""

@@ -2,7 +2,7 @@
 
 from duewatch.plans.collections_sql import DEBT_BY_NAME
 from duewatch.plans.ledger_sql import CUSTOMERS, IS_OVERDUE, LATEST_RECEIVABLES, OVERDUE_SNAPSHOT
-from duewatch.plans.sql_terms import AS_OF, FIRST_DUE, amount, day, total, trimmed
+from duewatch.plans.sql_terms import AS_OF, FIRST_DUE, aging_bucket, amount, day, total, trimmed
 
 _SUMS = f"{total('Total')} AS billed, {total('Pago')} AS paid, {total('Nao_Pago')} AS unpaid"
 
@@ -29,9 +29,7 @@ FROM ({OVERDUE_SNAPSHOT}) GROUP BY ALL
 """
 
 AGING_BUCKETS = f"""
-SELECT company_id,
-       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90'
-            ELSE '91+' END AS bucket,
+SELECT company_id, {aging_bucket("age")} AS bucket,
        count(*) AS receivables, count(DISTINCT Cliente_ID) AS customers,
        {total("Nao_Pago")} AS unpaid, {total("Nao_Pago", "Ativo = 'false'")} AS unpaid_inactive
 FROM (SELECT *, {AS_OF} - Data_Vencimento AS age FROM ({OVERDUE_SNAPSHOT})) GROUP BY ALL

@@ -131,6 +131,14 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.customer_identity_groups(read_customers(spark, data_dir))
 
 
+def split_debtors(
+    spark: SparkSession, data_dir: str, rule: OverdueRule = DEFAULT_RULE
+) -> DataFrame:
+    """Linked customer records whose overdue debt is spread over several ids."""
+    debts, customers = read_ledger(spark, data_dir, rule)
+    return identity.split_debtors(debts, identity.customer_identity_groups(customers))
+
+
 def _plan(spark: SparkSession, data_dir: str, rule: OverdueRule) -> tuple[DataFrame, DataFrame]:
     detected = materialize(read_rosters(spark, data_dir), "rosters")
     usable, titled = roster.usable_rosters(detected), read_titled_pages(spark, data_dir, detected)

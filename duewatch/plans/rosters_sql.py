@@ -1,7 +1,7 @@
 """SQL definitions of the results in `rosters`."""
 
 from duewatch.plans.ledger_sql import CUSTOMERS, OVERDUE_DEBTS, OVERDUE_SNAPSHOT
-from duewatch.plans.sql_terms import SPACE, json_object, normalized_id, trimmed
+from duewatch.plans.sql_terms import SPACE, json_object, normalized_id, total, trimmed
 
 
 def _names(properties: str) -> str:
@@ -230,3 +230,15 @@ WITH RECURSIVE records AS (
 SELECT company_id, origin AS uuid, min(reached.uuid) AS group_id, count(*) AS group_size
 FROM reached GROUP BY company_id, origin
 """
+
+SPLIT_DEBTORS = f"""
+WITH parts AS (
+    SELECT g.company_id, group_id, count(*) AS items, {total("Nao_Pago")} AS part
+    FROM ({IDENTITY_GROUPS}) g
+    JOIN ({OVERDUE_DEBTS}) d ON d.company_id = g.company_id AND d.Cliente_ID = g.uuid
+    GROUP BY g.company_id, group_id, uuid
+)
+SELECT company_id, group_id, count(*) AS owing_ids, sum(items)::BIGINT AS receivables,
+       sum(part) AS unpaid, max(part) AS largest_part
+FROM parts GROUP BY ALL HAVING count(*) > 1
+"""

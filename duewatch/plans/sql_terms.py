@@ -42,6 +42,12 @@ def total(amounts: str, condition: str = "true") -> str:
     return f"coalesce(sum({amounts}) FILTER ({condition}), 0)::DECIMAL(38, 2)"
 
 
+def aging_bucket(age: str) -> str:
+    """The bucket of an age in days."""
+    return f"""CASE WHEN {age} <= 30 THEN '0-30' WHEN {age} <= 60 THEN '31-60'
+                    WHEN {age} <= 90 THEN '61-90' ELSE '91+' END"""
+
+
 def json_object(text: str) -> str:
     """The text as JSON if it is a valid object, otherwise null."""
     return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN {text}::JSON END"

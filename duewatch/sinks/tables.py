@@ -4,12 +4,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class JdbcTable:
     """A relational target. `options` go to Spark's JDBC source: user, password and the like.
 
+    It is read back over all `connections`, in ranges of the date or number column `split_by`.
+
     Spark has no UUID type. To keep native UUID columns in PostgreSQL, create the table once and
     pass `{"truncate": "true", "stringtype": "unspecified"}`.
     """
@@ -19,6 +22,7 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     rows_per_insert: int = 5000
     connections: int = 16
+    split_by: str = "Data_Vencimento"
 
 
 def replace_table(rows: DataFrame, target: str | JdbcTable) -> DataFrame:
@@ -36,4 +40,13 @@ def replace_table(rows: DataFrame, target: str | JdbcTable) -> DataFrame:
         **target.options,
     }
     rows.write.format("jdbc").options(**options).mode("overwrite").save()
-    return spark.read.format("jdbc").options(**options).load()
+    return spark.read.format("jdbc").options(**options, **_ranges(rows, target.split_by)).load()
+
+
+def _ranges(rows: DataFrame, column: str) -> dict[str, str]:
+    if column not in rows.columns:
+        return {}
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    if lowest == highest:
+        return {}
+    return {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}

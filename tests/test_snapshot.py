@@ -135,7 +135,7 @@ def test_a_load_replaces_the_target_and_quarantines_bad_ids(spark, people, tmp_p
     load(receivable(UUID, UUID, company=9), receivable("old"))
     respelled = UUID.replace("-", "").upper()
     totals = load(
-        receivable(UUID, UUID, "0,10"),
+        receivable(UUID, UUID, "0,10", data_vencimento="2020-01-01"),
         receivable(respelled, respelled, "0,20"),
         receivable(UUID, None, None),
         receivable(UUID, "4711"),

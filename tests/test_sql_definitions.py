@@ -41,6 +41,8 @@ DEFINITIONS = {
     pulls.scan_customers: pulls_sql.CUSTOMER_ITEMS,
     pulls.page_field_drift: pulls_sql.FIELD_DRIFT,
     pulls.snapshot_diff: pulls_sql.PULL_DIFFERENCES,
+    pulls.recovery_by_age: pulls_sql.RECOVERY_BY_AGE,
+    pulls.snapshot_freshness: pulls_sql.SNAPSHOT_FRESHNESS,
     rosters.reconcile_roster: rosters_sql.RECONCILED_PAGES,
     rosters.upsert_roster: rosters_sql.UPSERT_COUNTS,
     rosters.scan_roster: rosters_sql.ROSTER_PAGES,
@@ -56,6 +58,7 @@ DEFINITIONS = {
     rosters.namesake_conflicts: rosters_sql.NAMESAKE_CONFLICTS,
     rosters.name_spelling_variants: rosters_sql.SPELLING_VARIANTS,
     rosters.customer_identity_groups: rosters_sql.IDENTITY_GROUPS,
+    rosters.split_debtors: rosters_sql.SPLIT_DEBTORS,
     watcher.watcher_startup: watcher_sql.STARTUP_CHECK,
     watcher.poll_file_changes: watcher_sql.POLLED_CHANGES,
     watcher.manifest_folders: watcher_sql.MANIFEST_FOLDERS,
