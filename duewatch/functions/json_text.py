@@ -4,6 +4,8 @@
 ignores whatever follows the first value, and it respells what it hands back as a string, so that
 12345678901234.565 passes through a double. `is_valid` closes the first gap. For the second,
 `read` puts such values in quotes beforehand, and `members` cuts them out as they were written.
+
+Text is never taken out of a variant, which Spark 4.1 decodes in the JVM's default character set.
 """
 
 import re
@@ -33,6 +35,11 @@ _OPEN, _CLOSE = r'[\[{](?:[^\[\]{}"]+|' + _STRING, r")*+[\]}]"
 _VALUE = f"(?>{_SCALAR}|{'|'.join([_OPEN] * _VERBATIM_DEPTH)}{_CLOSE * _VERBATIM_DEPTH})"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Give a costly value a name, so that it is computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def is_valid(text: Column) -> Column:
     """Whether the text is exactly one JSON value; false for null."""
     # In `[text,seal]` the parser reaches the seal, in second place, only if nothing trails.
@@ -47,20 +54,28 @@ def kind(value: Column) -> Column:
     return F.try_element_at(F.str_to_map(F.lit(pairs)), F.regexp_extract(value, r"\S", 0))
 
 
+def shape(text: Column) -> Column:
+    """A valid JSON text with its string values emptied and its numbers zeroed; names stay."""
+    no_strings = F.regexp_replace(text, rf'({_STRING}\s*:)|(?=(")){_STRING}', "$1$2$2")
+    return F.regexp_replace(no_strings, rf'\G((?:[^"\d-]+|{_STRING})*+)[\w.+-]+', r"$1\0")
+
+
 def quote(text: Column | str) -> Column:
     """A text as a JSON string."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def strings(values: Column) -> Column:
+    """Of an array of JSON texts, those that are strings, decoded."""
+    quoted = F.filter(values, lambda value: value.startswith('"'))
+    return F.from_json(_array_of(quoted), "array<string>")
+
+
 def parse(obj: Column, schema: StructType) -> Column:
     """A valid JSON object as a struct, or null if any member is not of its declared type."""
     options = {**_STRICT, "columnNameOfCorruptRecord": _MISMATCH}
     parsed = F.from_json(obj, StructType(list(schema)).add(_MISMATCH, StringType()), options)
-    # The one-element array gives the result a name, so that the text is parsed only once.
-    fitting = F.transform(
-        F.array(parsed), lambda row: F.when(row[_MISMATCH].isNull(), row.dropFields(_MISMATCH))
-    )
-    return fitting[0]
+    return once(parsed, lambda row: F.when(row[_MISMATCH].isNull(), row.dropFields(_MISMATCH)))
 
 
 def read(obj: Column, schema: StructType) -> Column:
@@ -85,20 +100,35 @@ def members(value: Column) -> Column:
 
     Names are decoded, and values are JSON text.
     """
-    written = F.regexp_extract_all(value, F.lit(rf"\G\s*[{{,]\s*{_STRING}\s*:\s*({_VALUE})"))
 
-    def pair(name: Column, text: Column) -> Column:
-        respelled = F.to_json(F.from_json(value, "map<string,variant>")[name])
-        return F.struct(name.alias("name"), F.coalesce(text, respelled).alias("value"))
+    def split(obj: Column) -> Column:
+        def pair(name: Column, text: Column) -> Column:
+            respelled = _respelled(lambda of: F.from_json(obj, f"map<string,{of}>")[name])
+            return F.struct(name.alias("name"), F.coalesce(text, respelled).alias("value"))
+
+        written = F.regexp_extract_all(obj, F.lit(rf"\G\s*[{{,]\s*{_STRING}\s*:\s*({_VALUE})"))
+        return F.coalesce(F.zip_with(F.json_object_keys(obj), written, pair), F.array())
+
+    return once(value, split)
 
-    return F.coalesce(F.zip_with(F.json_object_keys(value), written, pair), F.array())
 
+def value_of(pairs: Column, name: Column | str) -> Column:
+    """The JSON text of the first of the `members` with that name; null if there is none."""
+    return F.get(F.filter(pairs, lambda pair: pair["name"] == name), 0)["value"]
 
-def elements(array: Column) -> Column:
-    """The JSON texts of the elements of a valid JSON array."""
-    written = F.regexp_extract_all(array, F.lit(rf"\G\s*[\[,]\s*({_VALUE})"))
-    respelled = F.transform(F.from_json(array, "array<variant>"), lambda value: F.to_json(value))
-    return F.when(array.rlike(rf"\A\s*{_VALUE}"), written).otherwise(respelled)
+
+def elements(value: Column) -> Column:
+    """The JSON texts of the elements of a valid JSON value; none unless it is an array."""
+
+    def split(array: Column) -> Column:
+        def element(text: Column, at: Column) -> Column:
+            return F.coalesce(text, _respelled(lambda of: F.from_json(array, f"array<{of}>")[at]))
+
+        written = F.regexp_extract_all(array, F.lit(rf"\G\s*[\[,]\s*({_VALUE})"))
+        places = F.transform(F.array_repeat(F.lit(0), F.json_array_length(array)), lambda _, at: at)
+        return F.zip_with(written, places, element)
+
+    return F.coalesce(once(value, split), F.array())
 
 
 def object_of(pairs: Column) -> Column:
@@ -107,6 +137,17 @@ def object_of(pairs: Column) -> Column:
     return F.format_string("{%s}", F.array_join(texts, ","))
 
 
+def _array_of(values: Column) -> Column:
+    return F.concat(F.lit("["), F.array_join(values, ","), F.lit("]"))
+
+
+def _respelled(read_as: Callable[[str], Column]) -> Column:
+    """The JSON text of a value that `from_json` can read as a given type."""
+    is_string = F.schema_of_variant(read_as("variant")) == "STRING"
+    text = F.coalesce(read_as("string"), F.lit("null"))
+    return F.when(is_string, quote(text)).otherwise(text)
+
+
 def _fields(data_type: DataType) -> Iterator[tuple[str, DataType]]:
     """The names and types of the struct fields at any depth."""
     if isinstance(data_type, ArrayType):
@@ -157,8 +198,7 @@ def _fitted(value: Column, data_type: DataType) -> Column:
         case BooleanType():
             return F.when(value.isin("true", "false"), value).otherwise("null")
         case ArrayType(elementType=inner):
-            fitted = F.transform(elements(value), lambda element: _fitted(element, inner))
-            return F.format_string("[%s]", F.array_join(fitted, ","))
+            return _array_of(F.transform(elements(value), lambda element: _fitted(element, inner)))
         case MapType(valueType=inner):
             return _with_values(value, lambda pair: _fitted(pair["value"], inner))
         case StructType():

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duewatch.functions import json_text
-from duewatch.functions.text import clean_name, non_empty
+from duewatch.functions.text import strip
 
 # The roster property that says whether a customer is delinquent, and its two values.
 FLAG_PROPERTY = "Inadimplente?"
@@ -44,33 +44,36 @@ def names(properties: Column) -> Column:
 
 def declared_type(properties: Column, name: Column) -> Column:
     """The type that a roster's metadata gives one of its properties."""
-    return _string_at(_value(properties, name), "$.type")
+    declared = _member(json_text.value_of(properties, name), "type")
+    return F.get(json_text.strings(F.array(declared)), 0)
 
 
 def declared_title_property(properties: Column) -> Column:
     """The first property that a roster's metadata marks as the title."""
-    return _first_name(
-        properties,
-        lambda value: (F.try_variant_get(value, "$.type", "string") == "title")
-        | F.try_variant_get(value, "$.title", "variant").isNotNull(),
-    )
+
+    def is_title(definition: Column) -> Column:
+        typed = F.from_json(definition, "type string")["type"] == "title"
+        return typed | F.array_contains(F.json_object_keys(definition), "title")
+
+    return _first_name(properties, is_title)
 
 
 def sampled_title_property(properties: Column) -> Column:
     """The first property of a page that holds title fragments."""
-    return _first_name(properties, lambda value: _array_at(value, "$.title").isNotNull())
+    return _first_name(properties, lambda value: _member(value, "title").startswith("["))
 
 
 def title(properties: Column, title_property: Column) -> Column:
     """A page's trimmed title, from an object with a `title` array or from the bare array."""
-    value = _value(properties, title_property)
-    return clean_name(_plain_text(F.coalesce(_array_at(value, "$.title"), _array_at(value, "$"))))
+    held = json_text.value_of(properties, title_property)
+    fragments = json_text.once(held, lambda value: F.coalesce(_member(value, "title"), value))
+    return json_text.once(strip(_plain_text(fragments)), _unless_empty)
 
 
 def stored_flag(properties: Column) -> Column:
     """The flag that a page shows now, untrimmed; null if it shows none."""
-    fragments = _array_at(_value(properties, F.lit(FLAG_PROPERTY)), "$.rich_text")
-    return non_empty(_plain_text(fragments))
+    fragments = _member(json_text.value_of(properties, FLAG_PROPERTY), "rich_text")
+    return json_text.once(_plain_text(fragments), _unless_empty)
 
 
 def with_flag_definition(properties: Column) -> Column:
@@ -111,24 +114,19 @@ def _pair(name: Column, value: Column) -> Column:
     return F.struct(name.alias("name"), value.alias("value"))
 
 
-def _value(properties: Column, name: Column) -> Column:
-    named = F.filter(properties, lambda pair: pair["name"] == name)
-    return F.try_parse_json(F.get(named, 0)["value"])
+def _member(value: Column, name: str) -> Column:
+    return json_text.value_of(json_text.members(value), name)
 
 
 def _first_name(properties: Column, accepts: Callable[[Column], Column]) -> Column:
-    accepted = F.filter(properties, lambda pair: accepts(F.try_parse_json(pair["value"])))
-    return non_empty(F.get(accepted, 0)["name"])
-
+    accepted = F.filter(properties, lambda pair: accepts(pair["value"]))
+    return json_text.once(F.get(accepted, 0)["name"], _unless_empty)
 
-def _array_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "array<variant>")
 
-
-def _string_at(value: Column, path: str) -> Column:
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
+def _plain_text(fragments: Column) -> Column:
+    texts = F.transform(json_text.elements(fragments), lambda part: _member(part, "plain_text"))
+    return F.array_join(json_text.strings(texts), "")
 
 
-def _plain_text(fragments: Column) -> Column:
-    return F.array_join(F.transform(fragments, lambda part: _string_at(part, "$.plain_text")), "")
+def _unless_empty(text: Column) -> Column:
+    return F.when(text != "", text)

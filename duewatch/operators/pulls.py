@@ -203,22 +203,26 @@ def fetch_totals(companies: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def page_field_drift(pages: DataFrame, scans: DataFrame) -> DataFrame:
-    """Which members the items really have, of which JSON type, how often and since when."""
+    """Which members the items really have, of which JSON type, how often and since when.
+
+    Items are first counted by shape, so that only the few distinct shapes are taken apart.
+    """
     typed = F.transform(
-        json_text.members(F.col("item")),
+        json_text.members(F.col("shape")),
         lambda pair: F.struct(
             pair["name"].alias("field"), json_text.kind(pair["value"]).alias("json_type")
         ),
     )
-    arrays = F.filter(json_text.members(F.col("body")), lambda pair: pair["name"] == ITEMS_MEMBER)
+    shapes = F.from_json(json_text.shape(F.col("body")), _page_of("string"))[ITEMS_MEMBER]
     return (
         pages_with_items(pages, scans, *ENDPOINTS)
-        .withColumn("array", F.element_at(arrays, -1)["value"])
-        .withColumn("item", F.explode_outer(json_text.elements(F.col("array"))))
-        .select(*SCAN, F.inline(F.array_distinct(typed)))
+        .select(*SCAN, F.explode(shapes).alias("shape"))
+        .groupBy(*SCAN, "shape")
+        .count()
+        .select(*SCAN, "count", F.inline(F.array_distinct(typed)))
         .groupBy("endpoint", "field", "json_type")
         .agg(
-            F.count("*").alias("items"),
+            F.sum("count").alias("items"),
             F.count_distinct("company_id").alias("companies"),
             F.min("pulled_at").alias("first_seen"),
             F.max("pulled_at").alias("last_seen"),

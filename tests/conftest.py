@@ -14,11 +14,15 @@ from tests.odd_rows import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone far from UTC, so that any reliance on the zone shows."""
+    """A session with a far-off zone and a poor character set, so that reliance on either shows."""
     os.environ["TZ"] = "UTC"
     time.tzset()
-    zone = {"spark.sql.session.timeZone": "Pacific/Chatham"}
-    session = build_session("local[*]", LOCAL_SETTINGS | zone)
+    java_options = "spark.driver.extraJavaOptions"
+    hostile = {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        java_options: f"{LOCAL_SETTINGS[java_options]} -Dfile.encoding=US-ASCII",
+    }
+    session = build_session("local[*]", LOCAL_SETTINGS | hostile)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

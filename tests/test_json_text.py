@@ -85,8 +85,8 @@ def test_members_and_elements_come_back_as_written(spark):
 
 
 def test_values_of_any_depth_or_length_are_read_whole(spark):
-    deep, long = "[" * 200 + "1" + "]" * 200, json.dumps('say "hi"\n' * 50_000)
-    text = f'{{"a":{deep},"b":{long},"c":null}}'
+    deep, long = "[" * 200 + '"é"' + "]" * 200, json.dumps('say "hi"\n' * 50_000)
+    text = f'{{"a":{deep},"b":{long},"c":null,"d":"[é]"}}'
     rebuilt = evaluate(spark, lambda raw: json_text.object_of(json_text.members(raw)), [text])
     assert rebuilt == [text]
     assert evaluate(spark, json_text.elements, [f"[{long},{deep},2]"]) == [[long, deep, "2"]]
@@ -117,6 +117,20 @@ def test_read_fits_any_value_to_the_declared_type(spark):
         assert fields == list(map(expected, items)), items
 
 
+def test_a_shape_keeps_names_and_types_only(spark):
+    def blanked(value):
+        if isinstance(value, dict):
+            return {name: blanked(inner) for name, inner in value.items()}
+        if isinstance(value, list):
+            return list(map(blanked, value))
+        return {str: "", int: 0, float: 0}.get(type(value), value)
+
+    rng = random.Random(4)
+    texts = ['{"a-1": -5}', *(object_text(rng, random_pairs(rng, 3)) for _ in range(500))]
+    shapes = evaluate(spark, json_text.shape, texts)
+    assert [repr(json.loads(s)) for s in shapes] == [repr(blanked(json.loads(t))) for t in texts]
+
+
 def test_quoting_escapes_only_what_it_must(spark):
     texts = ['[a "b" \\ /]', "é😀\u2028", "\t\n\r\b\f", ""]
     expected = [json.dumps(text, ensure_ascii=False) for text in texts]
