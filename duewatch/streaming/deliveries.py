@@ -3,6 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +21,8 @@ class Feed:
     often until it is stopped. `max_files` limits the size of a micro-batch.
 
     Firings are held until the stream has moved `grace` past them, which spares revisions for rows
-    that are only a little late. `closing` says that nothing more is expected for now, so that
-    what is pending fires too; the stream can still be resumed afterwards.
+    that are only a little late. With `closing`, pending ones also fire when a run ends or the
+    whole stream falls silent; it can still go on afterwards.
     """
 
     inbox: str
@@ -36,22 +38,36 @@ class Feed:
 
 
 def for_each_delivery(
-    feed: Feed, table: str, output: Folder, handle: Callable[[DataFrame, int], None]
+    feed: Feed,
+    table: str,
+    output: Folder,
+    handle: Callable[[DataFrame, int], None],
+    on_silence: Callable[[timedelta], None] = lambda length: None,
 ) -> None:
-    """Run `handle` on each delivery of `table` that the checkpoint under `output` has not seen."""
+    """Run `handle` on each delivery of `table` that the checkpoint under `output` has not seen.
 
-    def handle_and_clean_up(rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
+    A stream with an interval tells `on_silence`, between deliveries, how long none has come.
+    """
+    busy, last_delivery = Lock(), monotonic()
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        nonlocal last_delivery
+        with busy, scratch_scope():
             handle(rows, batch_id)
+            last_delivery = monotonic()
 
-    writer = read_stream(output.spark, feed.inbox, table, feed.max_files).writeStream
-    if feed.interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{feed.interval.total_seconds()} seconds")
-    checkpoint = (output / "checkpoint").path
-    query = writer.foreachBatch(handle_and_clean_up).start(checkpointLocation=checkpoint)
+    seconds = feed.interval.total_seconds() if feed.interval else None
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+    query = (
+        read_stream(output.spark, feed.inbox, table, feed.max_files)
+        .writeStream.trigger(**trigger)
+        .foreachBatch(on_batch)
+        .start(checkpointLocation=(output / "checkpoint").path)
+    )
     try:
+        while seconds and not query.awaitTermination(seconds):
+            with busy, scratch_scope():
+                on_silence(timedelta(seconds=monotonic() - last_delivery))
         query.awaitTermination()
     finally:
         query.stop()

@@ -75,13 +75,17 @@ class Timeline:
             lead = horizon if closes and feed.takes_all_at_once else -feed.grace
             handle(self._record(2 * batch_id, prepare(rows), lead))
 
+        def on_silence(length: timedelta) -> None:
+            if closes and length >= horizon:
+                self._close(handle, horizon)
+
         closes = feed.closing and horizon is not None
         # Spark repeats an unfinished delivery by itself, but knows nothing of closing steps.
         if self._steps and self._steps[-1].is_closing:
             handle(self._steps[-1])
-        for_each_delivery(feed, table, self.output, on_delivery)
-        if closes and self._steps:
-            self._close(self._steps[-1], handle, horizon)
+        for_each_delivery(feed, table, self.output, on_delivery, on_silence)
+        if closes:
+            self._close(handle, horizon)
 
     def delivery(self, step: Step) -> DataFrame:
         """The rows that came with a step."""
@@ -97,9 +101,10 @@ class Timeline:
         at = bisect_left(self._steps, time, key=lambda step: max(step.newest, step.frontier))
         return self._steps[at].number if at < len(self._steps) else inf
 
-    def _close(self, last: Step, handle: Callable[[Step], None], horizon: timedelta) -> None:
+    def _close(self, handle: Callable[[Step], None], horizon: timedelta) -> None:
         """Let pending results fall due, after finishing a step that a stop may have cut short."""
-        if last.frontier < last.newest + micros(horizon):
+        last = self._steps[-1] if self._steps else None
+        if last and last.frontier < last.newest + micros(horizon):
             handle(last)
             handle(self._record(last.number + 1, self._archive.batch(None), horizon))
 

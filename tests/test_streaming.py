@@ -3,20 +3,24 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from duewatch import Pacing
 from duewatch.jobs.sync import RosterStore, snapshot_store
 from duewatch.plans import watcher_sql
 from duewatch.plans.inputs import DEFAULT_RULE
-from duewatch.streaming import results_sql
+from duewatch.streaming import refresh, results_sql
 from duewatch.streaming.changes import stream_changes
 from duewatch.streaming.deliveries import Feed
 from duewatch.streaming.firings import stream_debounce, stream_scheduled_refresh, stream_throttle
 from duewatch.streaming.outstanding import stream_outstanding
 from duewatch.streaming.refresh import refresh_on_change, watch_and_refresh
 from duewatch.streaming.roster_sync import stream_roster_sync
+from duewatch.streaming.timeline import standing_rows
 from tests.helpers import (
     assert_matches_sql,
     at,
@@ -133,6 +137,7 @@ def test_a_late_signal_unites_two_bursts_that_have_fired(spark, tmp_path):
     assert bag(fired, "fired_at") == times(10, 30, 30 * DAY + 10)
     assert bag(run(signals(10)), "fired_at", "events") == bag([(at(30), 3), (at(30 * DAY + 10), 1)])
     assert bag(run.stored("firings").where("withdrawn"), "fired_at") == times(10, 30)
+    assert bag(standing_rows(run.stored("firings")), "events") == bag([(3,), (1,)])
 
 
 def test_a_late_read_moves_a_change_or_takes_over_the_baseline(spark, tmp_path):
@@ -221,23 +226,48 @@ def test_a_pull_takes_effect_when_complete_and_pages_are_created_once(spark, tmp
     assert RosterStore(spark, run.output).pages.read().count() == 3
 
 
-def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
-    run = Run(spark, stream_scheduled_refresh, tmp_path)
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
 
-    def wait_for(batch_no):
-        deadline = time.monotonic() + 120
-        while not (tmp_path / f"output/checkpoint/commits/{batch_no}").exists():
-            assert time.monotonic() < deadline and not running.done()
-            time.sleep(0.05)
 
-    deliver(run.inbox, run.table, signals(0))
+@contextmanager
+def running(run, **options):
+    """Keep a stream going for the length of the block, and stop it from outside."""
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(run, interval=timedelta(milliseconds=200))
         try:
-            wait_for(0)
-            deliver(run.inbox, run.table, signals(5))
-            wait_for(1)
+            yield pool.submit(run, interval=timedelta(milliseconds=200), **options)
         finally:
-            for query in spark.streams.active:
+            for query in run.spark.streams.active:
                 query.stop()
-    assert bag(running.result(), "refresh_at", "events") == bag([(at(120), 2)])
+
+
+def test_a_running_stream_fires_what_is_pending_once_it_falls_silent(spark, tmp_path):
+    run = Run(spark, stream_debounce, tmp_path)
+    run.arguments["pacing"] = Pacing(debounce=timedelta(seconds=1))
+    deliver(run.inbox, run.table, signals(0))
+    with running(run, closing=True) as fired:
+        wait_until((tmp_path / "output/firings/batch_no=1/_SUCCESS").exists)
+        deliver(run.inbox, run.table, signals(5))
+        wait_until((tmp_path / "output/checkpoint/commits/1").exists)
+    assert bag(fired.result(), "fired_at") == bag(run.stored("firings"), "fired_at") == times(1, 6)
+
+
+def test_a_refresh_cut_short_by_a_shutdown_is_no_failure(spark, tmp_path, monkeypatch):
+    def cancelled_refresh(*arguments):
+        [query] = spark.streams.active
+        (tmp_path / "refreshing").touch()
+        wait_until(lambda: not query.isActive)
+        raise RuntimeError("job cancelled")
+
+    write_tables(tmp_path, receivables=[receivable("a")], people=[])
+    run = Run(spark, refresh_on_change, tmp_path)
+    deliver(run.inbox, run.table, signals(0, 100))
+    with monkeypatch.context() as patched, suppress(StreamingQueryException):
+        patched.setattr(refresh, "refresh_from_ledger", cancelled_refresh)
+        with running(run) as stopped:
+            wait_until((tmp_path / "refreshing").exists)
+        stopped.result()
+    assert bag(run(), "fired_at", "snapshot_rows") == bag([(at(10), 1)])
