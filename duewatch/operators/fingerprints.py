@@ -1,6 +1,6 @@
 """Watched files as crawls find them: their folders, their fingerprints and what is missing.
 
-A listing has one row per path found, with `is_dir` and the `sha256` of a readable file.
+A listing has one row per path found, with `is_dir`, and the `sha256` of a `readable` file.
 """
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,11 @@ EVENTS, POLLING = "events", "polling"
 
 def digest_crawls(crawls: DataFrame) -> DataFrame:
     """Turn crawled bytes into a listing. Hashing in the scan keeps content out of any shuffle."""
-    digest = F.when(~F.col("is_dir"), F.sha2("content", 256))
-    return crawls.select("company_id", "crawl_no", "path", "is_dir", digest.alias("sha256"))
+    readable = ~F.col("is_dir") & F.col("content").isNotNull()
+    digest = F.when(readable, F.sha2("content", 256))
+    return crawls.select(
+        *FILE, "crawl_no", "is_dir", readable.alias("readable"), digest.alias("sha256")
+    )
 
 
 def crawl_numbers(listing: DataFrame) -> list[int]:
@@ -60,7 +63,7 @@ def audit_missing_inputs(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("is_dir").isNull(), "absent")
         .when(F.col("is_dir") != is_folder, "wrong_type")
-        .when(~is_folder & F.col("sha256").isNull(), "unreadable")
+        .when(~is_folder & ~F.col("readable"), "unreadable")
     )
     warning = F.when(is_folder, message(messages.MISSING_FOLDER, "path")).otherwise(
         message(messages.MISSING_FILE, base_name("path"))

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from duewatch.operators.fingerprints import FILE, expected_paths
 from duewatch.operators.row_streams import map_row_streams
 
-_LISTING = "company_id bigint, crawl_no int, path string, is_dir boolean, sha256 string"
+_LISTING = (
+    "company_id bigint, path string, crawl_no int, is_dir boolean, readable boolean, sha256 string"
+)
 _READ_SIZE = 1 << 20
 
 
@@ -43,7 +45,7 @@ def _crawl(root: str, crawl_no: int, paths: Iterable[tuple]) -> Iterator[tuple]:
         except (OSError, pa.ArrowInvalid):
             kind, digest = fs.FileType.Unknown, None
         if kind != fs.FileType.NotFound:
-            yield company, crawl_no, path, kind == fs.FileType.Directory, digest
+            yield company, path, crawl_no, kind == fs.FileType.Directory, bool(digest), digest
 
 
 def _digest(file_system: fs.FileSystem, location: str) -> str:
