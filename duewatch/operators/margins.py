@@ -21,18 +21,14 @@ def refund_margins(workbook: DataFrame, target_margin: float = TARGET_MARGIN) ->
     `refund_drag` is the share of revenue that refunds took, and `profit_to_date` runs over the
     category's months of the same year.
     """
-    day = parse_day(F.col("data"))
     amounts = {name: parse_amount(F.col(cell)) for cell, name in _AMOUNTS.items()}
-    doubtful = day.isNull()
+    doubtful = F.col("month").isNull()
     for cell, name in _AMOUNTS.items():
         doubtful |= F.col(name).isNull() & clean_name(cell).isNotNull()
     months = (
         workbook.withColumns(amounts)
-        .groupBy(
-            "company_id",
-            clean_name("categoria").alias("category"),
-            F.trunc(day, "month").alias("month"),
-        )
+        .withColumn("month", F.trunc(parse_day(F.col("data")), "month"))
+        .groupBy("company_id", clean_name("categoria").alias("category"), "month")
         .agg(
             F.count("*").alias("lines"),
             F.count_if(doubtful).alias("doubtful_lines"),
