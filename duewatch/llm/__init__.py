@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: extraction, filtering, deduplication and mixing.
+"""Preparing training text for language models: extraction, filters, deduplication and mixing.
 
 Operators take a DataFrame of documents, with an integer `doc_id` and a `text`, and share these rules:
 

@@ -86,7 +86,7 @@ class Postings:
         begin, end = self.text_starts[text], self.text_starts[text + 1]
         chosen = np.flatnonzero((last - first < width + slop) & (first >= begin) & (last < end))
 
-        # Of spans with a common start or end only the shortest stays, whichever term led the search.
+        # Of spans with a common start or end only the shortest stays, whichever term came first.
         chosen = chosen[run_starts(row[chosen] << _POSITION_BITS | first[chosen])][::-1]
         chosen = chosen[run_starts(row[chosen] << _POSITION_BITS | last[chosen])]
         return row[chosen], text[chosen], (first - begin)[chosen], (last - begin)[chosen]

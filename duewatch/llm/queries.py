@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.llm.corpus import whole_text
+from duewatch.llm.corpus import DOC, whole_text
 from duewatch.llm.decontamination import find_contamination
+from duewatch.llm.html_extraction import extract_main_text
 from duewatch.llm.line_dedup import dedupe_lines
 from duewatch.llm.mixing import mix_sources
+from duewatch.llm.near_dedup import duplicate_classes
+from duewatch.llm.quality_classifier import fit_quality_model, score_quality
+from duewatch.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from duewatch.llm.substring_dedup import dedupe_substrings
+from duewatch.llm.text_stats import STATS
 from duewatch.llm.token_counts import length_histogram, with_token_counts
 from duewatch.llm.url_filter import SITE_RULES, default_rules, judge_urls
 
@@ -16,6 +22,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The labels of the documents that a corpus should resemble: good, and not marked toxic."""
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many widely repeated lines each document loses, and a digest of what it keeps."""
     deduped = dedupe_lines(read_corpus_table(spark, data_dir, "documents"))
@@ -36,6 +47,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, its likeness to trusted text and whether it is kept."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = apply_quality_rules(docs, fit_log_ratios(docs, trusted_documents(labels)))
+    return judged.select("doc_id", *STATS, "base_failed", "kept", "score")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that an earlier one has, and what went."""
+    deduped = dedupe_substrings(read_corpus_table(spark, data_dir, "documents"))
+    removed = "n_removed_paragraphs", "n_removed_words", "removed_spans"
+    return deduped.select("doc_id", *removed, "text")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and the site rule or the pattern that says so."""
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), default_rules(spark))
@@ -50,6 +75,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good. A fifth of the labels is held out, to judge the scores."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = fit_quality_model(docs, labels.where((F.col("quality") == 1) & ~held_out))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents by length in tokens, with totals, quantiles and what each context limit leaves."""
     return length_histogram(with_token_counts(read_corpus_table(spark, data_dir, "documents")))
@@ -58,3 +92,14 @@ def token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its size."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named after its lowest id."""
+    return duplicate_classes(read_corpus_table(spark, data_dir, "documents")).drop(DOC)
