@@ -22,7 +22,7 @@ from duewatch.llm.batches import chunks, text_function
 from duewatch.llm.corpus import digest, shuffle_partitions, stored
 from duewatch.llm.resemblance import SLACK, Resemblance
 from duewatch.operators.components import with_component
-from duewatch.operators.joins import skew_join
+from duewatch.operators.joins import never_broadcast, skew_join
 from duewatch.operators.row_streams import map_row_streams
 from duewatch.workspace import materialize
 
@@ -50,7 +50,9 @@ def similarity_classes(
     signed = materialize(named.withColumn("bands", sign("text")).drop("text"), "signatures")
     signed = signed.where("size(bands) > 0")
 
-    fetched = skew_join(named.select("handle", "text"), _cells(signed, texts_per_tile), ["handle"])
+    # The candidates grow with the corpus, and their table compresses too well to be judged by size.
+    cells = never_broadcast(_cells(signed, texts_per_tile))
+    fetched = skew_join(named.select("handle", "text"), cells, ["handle"])
     texts = materialize(fetched.distinct().withColumns(names), "candidates")
     links = _verify(_overlapping_tiles(texts), resemblance)
     labels = _components(texts, links)
