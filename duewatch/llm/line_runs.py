@@ -1,9 +1,9 @@
 """Which lines a growing corpus has seen, as levelled sorted runs of line hashes.
 
-A run is a Parquet table, bucketed and sorted by hash, so that it enters a merge join or a
-compaction without a shuffle. An entry says in how many of the run's documents a line stands and
-which of them keeps it. Runs never change: a batch adds one at level 0, and a level that is full is
-merged into one run of the next. A batch thus meets a logarithmic number of runs.
+A run is a Parquet table, bucketed and sorted by hash, so that it enters a merge join without a
+shuffle. An entry says in how many of the run's documents a line stands and which of them keeps it.
+Runs never change: a batch adds one at level 0, and a level that is full is merged into one run of
+the next. A batch thus meets a logarithmic number of runs.
 """
 
 from collections.abc import Iterator
@@ -70,10 +70,11 @@ class LineRuns:
         if all(run.last < batch_no for run in runs):
             holders = lines.select("line_hash", F.col("doc_id").alias("keeper")).distinct()
             own = _merged(holders.withColumn("n_docs", F.lit(1)))
-            own = own.repartition(self.buckets, "line_hash").alias("own")
-            known = self._read(runs).where(F.col("n_docs") >= self.min_docs).alias("known")
+            news = own.repartition(self.buckets, "line_hash").alias("own")
             settled = F.expr("own.line_hash = known.line_hash AND own.keeper <= known.keeper")
-            news = own.join(known.hint("merge"), settled, "left_anti")
+            for run in runs:
+                known = self._open(run).where(F.col("n_docs") >= self.min_docs).alias("known")
+                news = news.join(known.hint("merge"), settled, "left_anti")
             self._write(Run(0, batch_no, batch_no, self.buckets), news)
         self._compact()
 
@@ -101,7 +102,9 @@ class LineRuns:
     def _read(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return no_rows(self.folder.spark, _SCHEMA)
-        return reduce(DataFrame.union, map(self._open, runs))
+        # Spark 4.1 stops reading by bucket directly below a union, yet still takes the union to be
+        # partitioned by hash. An aggregate of its own keeps each run's scan bucketed.
+        return reduce(DataFrame.union, (_merged(self._open(run)) for run in runs))
 
     def _open(self, run: Run) -> DataFrame:
         layout = f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.buckets} BUCKETS"
