@@ -1,6 +1,6 @@
 """Preparing training text for language models: extraction, filters, deduplication and mixing.
 
-Operators take a DataFrame of documents, with an integer `doc_id` and a `text`, and share these rules:
+Operators take documents with an integer `doc_id` and a `text`, and share these rules:
 
 - A null text is read as an empty one.
 - A document is known by its id and its text together. Rows that are equal in both get the same
