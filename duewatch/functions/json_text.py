@@ -10,10 +10,11 @@ Text is never taken out of a variant, which Spark 4.1 decodes in the JVM's defau
 
 import re
 from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MISMATCH = "_mismatch"
@@ -26,13 +27,11 @@ _FIRST_CHARACTERS = {
     "null": "n",
 }
 
-# Values nested deeper than this are still read whole, but come back in Spark's spelling.
-_VERBATIM_DEPTH = 8
+_BLANKS = " \t\n\r"
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
 _SCALAR = rf"{_STRING}|[\w.+-]+"
 _ESCAPED_LETTER = r"\\u00[4-7]"
-_OPEN, _CLOSE = r'[\[{](?:[^\[\]{}"]+|' + _STRING, r")*+[\]}]"
-_VALUE = f"(?>{_SCALAR}|{'|'.join([_OPEN] * _VERBATIM_DEPTH)}{_CLOSE * _VERBATIM_DEPTH})"
+_UP_TO_A_MARK = rf'\G(?:[^\[\]{{}},"]++|{_STRING})*+[\[\]{{}},]'
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -102,16 +101,21 @@ def members(value: Column) -> Column:
     """
 
     def split(obj: Column) -> Column:
-        def pair(name: Column, text: Column) -> Column:
-            respelled = _respelled(lambda of: F.from_json(obj, f"map<string,{of}>")[name])
-            return F.struct(name.alias("name"), F.coalesce(text, respelled).alias("value"))
+        def pair(name: Column, part: Column) -> Column:
+            text = F.regexp_replace(part, rf"\A{_STRING}\s*:\s*", "")
+            return F.struct(name.alias("name"), text.alias("value"))
 
-        written = F.regexp_extract_all(obj, F.lit(rf"\G\s*[{{,]\s*{_STRING}\s*:\s*({_VALUE})"))
-        return F.coalesce(F.zip_with(F.json_object_keys(obj), written, pair), F.array())
+        return F.coalesce(F.zip_with(F.json_object_keys(obj), _parts(obj), pair), F.array())
 
     return once(value, split)
 
 
+def text_map(pairs: Column) -> Column:
+    """Some `members` as a map, with strings decoded and all other values as they were written."""
+    fitted = F.transform(pairs, lambda pair: pair.withField("value", _as_string(pair["value"])))
+    return F.from_json(object_of(fitted), "map<string,string>")
+
+
 def value_of(pairs: Column, name: Column | str) -> Column:
     """The JSON text of the first of the `members` with that name; null if there is none."""
     return F.get(F.filter(pairs, lambda pair: pair["name"] == name), 0)["value"]
@@ -119,16 +123,7 @@ def value_of(pairs: Column, name: Column | str) -> Column:
 
 def elements(value: Column) -> Column:
     """The JSON texts of the elements of a valid JSON value; none unless it is an array."""
-
-    def split(array: Column) -> Column:
-        def element(text: Column, at: Column) -> Column:
-            return F.coalesce(text, _respelled(lambda of: F.from_json(array, f"array<{of}>")[at]))
-
-        written = F.regexp_extract_all(array, F.lit(rf"\G\s*[\[,]\s*({_VALUE})"))
-        places = F.transform(F.array_repeat(F.lit(0), F.json_array_length(array)), lambda _, at: at)
-        return F.zip_with(written, places, element)
-
-    return F.coalesce(once(value, split), F.array())
+    return F.coalesce(once(value, lambda v: F.when(v.rlike(r"\A\s*\["), _parts(v))), F.array())
 
 
 def object_of(pairs: Column) -> Column:
@@ -141,11 +136,37 @@ def _array_of(values: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(values, ","), F.lit("]"))
 
 
-def _respelled(read_as: Callable[[str], Column]) -> Column:
-    """The JSON text of a value that `from_json` can read as a given type."""
-    is_string = F.schema_of_variant(read_as("variant")) == "STRING"
-    text = F.coalesce(read_as("string"), F.lit("null"))
-    return F.when(is_string, quote(text)).otherwise(text)
+def _parts(container: Column) -> Column:
+    """What stands between the commas of an object or array, however deeply it is nested.
+
+    The text is cut after each bracket and comma outside strings. A running depth then picks the
+    pieces that end in the container's own brackets and commas.
+    """
+
+    def step(state: Column, mark: Column) -> Column:
+        opens, closes = mark.isin("[", "{").cast("int"), mark.isin("]", "}").cast("int")
+        inside, seen = state["depth"] + opens, state["seen"] + 1
+        ends = F.when(inside == 1, F.array_append(state["ends"], seen)).otherwise(state["ends"])
+        return F.struct((inside - closes).alias("depth"), seen.alias("seen"), ends.alias("ends"))
+
+    def split(pieces: Column) -> Column:
+        def part(before: Column, last: Column) -> Column:
+            joined = F.array_join(F.slice(pieces, before + 1, last - before), "")
+            return once(joined, lambda text: F.btrim(F.left(text, F.length(text) - 1), blanks))
+
+        def between(ends: Column) -> Column:
+            return F.zip_with(ends, F.slice(ends, 2, F.size(ends)), part)
+
+        start = F.expr("named_struct('depth', 0, 'seen', 0, 'ends', array()::array<int>)")
+        marks = F.transform(pieces, lambda piece: F.substring(piece, -1, 1))
+        return F.filter(once(F.aggregate(marks, start, step)["ends"], between), lambda p: p != "")
+
+    blanks = F.lit(_BLANKS)
+    return once(F.regexp_extract_all(container, F.lit(_UP_TO_A_MARK), 0), split)
+
+
+def _as_string(value: Column) -> Column:
+    return F.when(value.rlike('^["n]'), value).otherwise(quote(value))
 
 
 def _fields(data_type: DataType) -> Iterator[tuple[str, DataType]]:
@@ -194,19 +215,18 @@ def _fitted(value: Column, data_type: DataType) -> Column:
     """A JSON value rewritten, by the rules of `read`, into one of that type."""
     match data_type:
         case StringType():
-            return F.when(value.rlike('^["n]'), value).otherwise(quote(value))
+            return _as_string(value)
         case BooleanType():
             return F.when(value.isin("true", "false"), value).otherwise("null")
         case ArrayType(elementType=inner):
             return _array_of(F.transform(elements(value), lambda element: _fitted(element, inner)))
-        case MapType(valueType=inner):
-            return _with_values(value, lambda pair: _fitted(pair["value"], inner))
         case StructType():
-            return _with_values(value, lambda pair: _fitted_field(pair, data_type))
+            fitted = partial(_fitted_field, data_type)
+            return object_of(F.transform(members(value), lambda p: p.withField("value", fitted(p))))
     raise TypeError(f"JSON cannot be fitted to {data_type.simpleString()}")
 
 
-def _fitted_field(pair: Column, struct: StructType) -> Column:
+def _fitted_field(struct: StructType, pair: Column) -> Column:
     value, cases = pair["value"], []
     for declared in dict.fromkeys(field.dataType for field in struct):
         fitted = _fitted(value, declared)
@@ -216,8 +236,3 @@ def _fitted_field(pair: Column, struct: StructType) -> Column:
         names = [field.name for field in struct if field.dataType == declared]
         cases.append(F.when(pair["name"].isin(names), fitted))
     return F.coalesce(*cases, F.lit("null"))
-
-
-def _with_values(obj: Column, new_value: Callable[[Column], Column]) -> Column:
-    pairs = F.transform(members(obj), lambda pair: pair.withField("value", new_value(pair)))
-    return object_of(pairs)

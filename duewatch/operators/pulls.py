@@ -34,6 +34,7 @@ PERSON_ITEM = "uuid string, nome string, documento string, ativo boolean"
 HTTP_OK = 200
 COMPLETE = "complete"
 _PAGES_PER_BLOCK = 10_000
+_BROADCAST_PULLS = 1_000_000
 
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def _up_to_first_stop(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 def failed_scans(pages: DataFrame, scans: DataFrame) -> DataFrame:
     """The scans that did not end well, with the status and text of the response at fault."""
     failed = scans.where(F.col("outcome") != COMPLETE).withColumnRenamed("stop_page", "page_no")
-    responses = pages.join(failed, PAGE, "left_semi").dropDuplicates(PAGE)
+    responses = narrow_to_pulls(pages, failed).join(failed, PAGE, "left_semi").dropDuplicates(PAGE)
     return failed.join(responses, PAGE, "left").select(
         *PAGE, "outcome", "http_status", F.col("body").alias("response")
     )
@@ -133,6 +134,21 @@ def latest_complete_scans(scans: DataFrame) -> DataFrame:
     return by_company.agg(latest).select("latest.*")
 
 
+def narrow_to_pulls(pages: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Drop the pages of other pulls in the scan, before any body is parsed or shuffled.
+
+    The pulls' time span is pushed down, and their keys are broadcast if a count finds few enough.
+    Beyond that, other pulls within the span remain, so callers still join on the exact keys.
+    """
+    time = F.unix_micros("pulled_at")
+    count, first, last = pulls.agg(F.count("*"), F.min(time), F.max(time)).first()
+    span = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
+    recent = pages.where(F.col("pulled_at").between(*span))
+    if count > _BROADCAST_PULLS:
+        return recent
+    return recent.join(F.broadcast(pulls.select(*PULL)), PULL, "left_semi")
+
+
 def pages_with_items(pages: DataFrame, scans: DataFrame, *endpoints: str) -> DataFrame:
     """Of the complete ones among `scans`, each page before the closing one, once.
 
@@ -156,16 +172,33 @@ def scan_receivables(pages: DataFrame, scans: DataFrame, extra_fields: bool = Fa
     bodies = pages_with_items(pages, scans, RECEIVABLES)
     if not extra_fields:
         return flatten_customer(_items(bodies, RECEIVABLE_ITEM))
-    known = StructType.fromDDL(RECEIVABLE_ITEM).names
     both = F.arrays_zip(
-        _read_items(f"struct<{RECEIVABLE_ITEM}>").alias("declared"),
-        _read_items("map<string,string>").alias("given"),
+        _read_items(f"struct<{RECEIVABLE_ITEM}>").alias("declared"), _extra_fields().alias("extras")
     )
-    extras = F.map_filter("item.given", lambda name, _: ~name.isin(known)).alias("extra_fields")
+    extras = F.coalesce("item.extras", F.create_map()).alias("extra_fields")
     items = bodies.select(*PAGE, F.posexplode(both).alias("pos", "item"))
     return flatten_customer(items.select(*ITEM, "item.declared.*", extras))
 
 
+@cache
+def _extra_fields() -> Column:
+    """Per receivable of a page, its unknown members as written. Only such pages are cut up."""
+    known = StructType.fromDDL(RECEIVABLE_ITEM).names
+    other_name = rf'[{{,]\s*"(?!(?:{"|".join(known)})")'
+    expected = rf'\A\s*\{{\s*"{ITEMS_MEMBER}"|(?<=[^\\]"cliente":)\s*\{{[^{{}}]*\}}'
+
+    def may_have_others(text: Column) -> Column:
+        return F.regexp_replace(text, expected, "").rlike(other_name)
+
+    def extras(item: Column) -> Column:
+        unknown = F.filter(json_text.members(item), lambda pair: ~pair["name"].isin(known))
+        return F.when(may_have_others(item), json_text.text_map(unknown))
+
+    items = json_text.value_of(F.reverse(json_text.members(F.col("body"))), ITEMS_MEMBER)
+    per_item = F.transform(json_text.elements(items), extras)
+    return F.when(may_have_others(F.col("body")), per_item).otherwise(F.array())
+
+
 def scan_customers(pages: DataFrame, scans: DataFrame) -> DataFrame:
     """The people items, active or not, cut to the four fields that the snapshot needs."""
     return _items(pages_with_items(pages, scans, PEOPLE), PERSON_ITEM)
@@ -184,6 +217,7 @@ def _read_items(item_type: str) -> Column:
 
 def snapshot_from_pages(pages: DataFrame, scans: DataFrame) -> DataFrame:
     """The snapshot of each pull in `scans`. The source has filtered the items already."""
+    pages = narrow_to_pulls(pages, scans)
     receivables = scan_receivables(pages, scans, extra_fields=True).drop("page_no", "pos")
     return build_snapshot(receivables, scan_customers(pages, scans), PULL)
 

@@ -89,7 +89,7 @@ def test_failed_pulls_are_reported_and_unknown_fields_are_stored(spark, tmp_path
         store_snapshot_from_pages(frame(spark, "api_pages", rows), str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/snapshot")
     assert bag(stored, "pulled_at", "ID", "Nao_Pago", "extra_fields") == bag(
-        [(at(0), "a", Decimal("0.11"), {"centro_custo": '{"id":5}', "nota": "x"})]
+        [(at(0), "a", Decimal("0.11"), {"centro_custo": '{"id": 5}', "nota": "x"})]
     )
     assert bag(spark.read.parquet(f"{tmp_path}/failed_scans")) == bag(
         [(1, at(9), "people", 2, "http_error", 503, "busy")]
