@@ -1,5 +1,7 @@
-"""ISO 8601 days and instants. Nothing here depends on the session's time zone."""
+"""Days and instants, in ISO 8601 or on request otherwise. None depends on the session's zone."""
 
+import re
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -14,14 +16,40 @@ _TIME = rf"[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?"
 _ZONE = rf"(?:Z|[+-]{_HOUR_MINUTE})"
 _READABLE = rf"\A *+(?={_DAY}(?:{_TIME}{_ZONE}?)? *+\z)"
 
+_FIELD = re.compile("(YYYY|MM|DD|hh|mm|ss)")
 
-def parse_day(text: Column) -> Column:
+# Further spellings to try, in order, after ISO 8601: "DD/MM/YYYY", "MM-DD-YYYY hh:mm" and the like.
+# A field takes exactly as many ASCII digits as it has letters; spaces may surround the whole.
+DateFormats = Sequence[str]
+DAY_FIRST = ("DD/MM/YYYY",)
+
+
+def parse_day(text: Column, formats: DateFormats = ()) -> Column:
     """The calendar day as written, never shifted by an offset; null if unreadable."""
-    return first_match(text, f"{_READABLE}({_DAY})").try_cast("date")
+    return F.coalesce(*map(_iso_day, (text, *(_as_iso(text, form) for form in formats))))
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(text: Column, formats: DateFormats = ()) -> Column:
     """The instant a text names; no offset means UTC, no time midnight. Null if unreadable."""
+    return F.coalesce(*map(_iso_instant, (text, *(_as_iso(text, form) for form in formats))))
+
+
+def _as_iso(text: Column, form: str) -> Column:
+    """A text of that format with its digits put in ISO order; null for any other text."""
+    fields = _FIELD.findall(form)
+    if len(set(fields)) < len(fields) or not {"YYYY", "MM", "DD"} <= set(fields):
+        raise ValueError(f"the date format {form!r} needs YYYY, MM and DD, and no field twice")
+    pattern = r"\A *" + _FIELD.sub(lambda f: rf"(\d{{{len(f[0])}}})", re.escape(form)) + r" *\z"
+    groups = {field: f"${number}" for number, field in enumerate(fields, start=1)}
+    iso = _FIELD.sub(lambda field: groups.get(field[0], "00"), "YYYY-MM-DD hh:mm:ss")
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso))
+
+
+def _iso_day(text: Column) -> Column:
+    return first_match(text, f"{_READABLE}({_DAY})").try_cast("date")
+
+
+def _iso_instant(text: Column) -> Column:
     wall_clock = first_match(text, f"{_READABLE}({_DAY}(?:{_TIME})?)")
     in_utc = F.concat(wall_clock, F.when(text.contains(":"), "Z").otherwise(" 00:00:00Z"))
     # Applied apart, because the cast to a timestamp refuses offsets beyond 18 hours.

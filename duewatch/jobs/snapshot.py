@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.folders import Folder
+from duewatch.functions.dates import DateFormats
 from duewatch.functions.money import or_zero, total
 from duewatch.operators import pulls
+from duewatch.operators.pulls import PULL
 from duewatch.operators.snapshot import (
     AMOUNT_COLUMNS,
     ensure_column,
@@ -15,17 +18,41 @@ from duewatch.rules import OverdueRule
 from duewatch.sinks.tables import JdbcTable, replace_table
 from duewatch.workspace import materialize, run_together
 
+_STORED_SCANS = (
+    "company_id bigint, pulled_at timestamp, endpoint string, outcome string, stop_page bigint, "
+    "items bigint, pull_complete boolean, landed struct<n: bigint, sum: bigint>"
+)
+
 
 def store_overdue_snapshot(
-    receivables: DataFrame, people: DataFrame, output: str, rule: OverdueRule
+    receivables: DataFrame,
+    people: DataFrame,
+    output: str,
+    rule: OverdueRule,
+    date_formats: DateFormats = (),
 ) -> DataFrame:
     """Replace `<output>/snapshot` with the snapshot of an export, whichever columns it has."""
-    return replace_table(overdue_snapshot(receivables, people, rule), f"{output}/snapshot")
+    rows = overdue_snapshot(receivables, people, rule, date_formats)
+    return replace_table(rows, f"{output}/snapshot")
 
 
 def store_scans(pages: DataFrame, output: str) -> DataFrame:
-    """Replace `<output>/scans` with the verdict on every landed scan."""
-    return replace_table(pulls.validate_pulls(pages), f"{output}/scans")
+    """Replace `<output>/scans` with the verdict on every landed scan.
+
+    A landed page never changes. So a pull keeps its stored verdict, and its bodies are not parsed
+    again, until a page of it lands or is expired.
+    """
+    spark, target = pages.sparkSession, f"{output}/scans"
+    page_ids = F.sum(F.hash("endpoint", "page_no", "http_status").cast("bigint"))
+    landed = pages.groupBy(*PULL).agg(F.struct(F.count("*").alias("n"), page_ids.alias("sum")))
+    landed = landed.toDF(*PULL, "landed")
+    if not (Folder(spark, target) / "_SUCCESS").exists():
+        return replace_table(pulls.validate_pulls(pages).join(landed, PULL), target).drop("landed")
+    stored = spark.read.schema(_STORED_SCANS).parquet(target)
+    settled = materialize(stored.join(landed, landed.columns, "left_semi"), "settled")
+    unsettled = materialize(landed.join(settled, PULL, "left_anti"), "unsettled")
+    judged = pulls.validate_pulls(pulls.narrow_to_pulls(pages, unsettled)).join(unsettled, PULL)
+    return replace_table(judged.unionByName(settled), target).drop("landed")
 
 
 def report_failed_scans(pages: DataFrame, scans: DataFrame, output: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.dates import parse_day, parse_instant
+from duewatch.functions.dates import DateFormats, parse_day, parse_instant
 from duewatch.functions.ids import is_uuid, loose_id, normalize_uuid
 from duewatch.functions.money import or_zero, parse_amount, total
 from duewatch.functions.text import clean_name
 from duewatch.operators.debt import with_record_count
-from duewatch.operators.snapshot import flatten_customer
-from duewatch.rules import CUSTOMER_PROFILE
+from duewatch.operators.joins import skew_join
+from duewatch.operators.snapshot import flatten_customer, is_due, overdue_debts
+from duewatch.rules import CUSTOMER_PROFILE, OverdueRule
 
 _READERS = {
     "total": parse_amount,
@@ -113,3 +114,30 @@ def double_counted_debt(debts: DataFrame, customers: DataFrame) -> DataFrame:
             or_zero(F.col("unpaid_summed") - F.col("unpaid_once")).alias("excess"),
         )
     )
+
+
+def misdated_overdue_debt(
+    receivables: DataFrame, rule: OverdueRule, date_formats: DateFormats
+) -> DataFrame:
+    """Overdue receivables without an ISO due date, and whether `date_formats` would bring them in.
+
+    `known_debtor` tells whether the customer is in the snapshot through some other debt.
+    """
+    raw, due = F.col("data_vencimento"), F.col("Data_Vencimento")
+    missed = receivables.where((F.col("status") == rule.status) & parse_day(raw).isNull())
+    reread = flatten_customer(missed).select(
+        "company_id",
+        F.col("id").alias("ID"),
+        F.col("cliente_id").alias("Cliente_ID"),
+        raw.alias("raw_due"),
+        parse_day(raw, date_formats).alias("Data_Vencimento"),
+        parse_amount(F.col("nao_pago")).alias("Nao_Pago"),
+    )
+    customer = ["company_id", "Cliente_ID"]
+    debtors = overdue_debts(receivables, rule).select(*customer, F.lit(True).alias("known"))
+    outcome = F.when(due.isNull(), "unreadable").when(is_due(rule), "recovered")
+    return skew_join(reread, debtors.distinct(), customer, "left").select(
+        *reread.columns,
+        outcome.otherwise("outside_window").alias("outcome"),
+        F.col("known").isNotNull().alias("known_debtor"),
+    )

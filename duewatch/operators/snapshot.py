@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from duewatch.functions import json_text
-from duewatch.functions.dates import parse_day, parse_instant
+from duewatch.functions.dates import DateFormats, parse_day, parse_instant
 from duewatch.functions.ids import cast_uuid
 from duewatch.functions.money import AMOUNT, parse_amount
 from duewatch.functions.text import first_match
@@ -50,21 +50,26 @@ TEXT_COLUMNS = ("Status", "Descricao", "Status_Traduzido", "Nome", "Documento",
 COMPANY = ("company_id",)
 
 
-def overdue_snapshot(receivables: DataFrame, people: DataFrame, rule: OverdueRule) -> DataFrame:
+def overdue_snapshot(
+    receivables: DataFrame, people: DataFrame, rule: OverdueRule, date_formats: DateFormats = ()
+) -> DataFrame:
     """The overdue receivables, typed, each beside every customer record with its customer id."""
-    overdue = flatten_customer(filter_overdue(receivables, rule))
-    return build_snapshot(overdue, filter_customer_profile(people))
+    overdue = flatten_customer(filter_overdue(receivables, rule, date_formats))
+    return build_snapshot(overdue, filter_customer_profile(people), COMPANY, date_formats)
 
 
 def build_snapshot(
-    receivables: DataFrame, customers: DataFrame, scope: Sequence[str] = COMPANY
+    receivables: DataFrame,
+    customers: DataFrame,
+    scope: Sequence[str] = COMPANY,
+    date_formats: DateFormats = (),
 ) -> DataFrame:
     """The snapshot of receivables that are flattened already; ids match within `scope`."""
     typed = (
         enrich_receivables(receivables, customers, scope)
         .transform(drop_helper_columns)
         .transform(rename_canonical)
-        .transform(conform_types)
+        .transform(conform_types, date_formats)
     )
     known = [*scope, *SNAPSHOT_NAMES.values()]
     return select_existing(typed, [*known, *(c for c in typed.columns if c not in known)])
@@ -80,12 +85,14 @@ def overdue_debts(receivables: DataFrame, rule: OverdueRule) -> DataFrame:
     return typed_receivables(filter_overdue(receivables, rule))
 
 
-def filter_overdue(receivables: DataFrame, rule: OverdueRule) -> DataFrame:
+def filter_overdue(
+    receivables: DataFrame, rule: OverdueRule, date_formats: DateFormats = ()
+) -> DataFrame:
     """Keep the raw receivables that are overdue; an unreadable due day leaves a row out."""
     if "status" in receivables.columns:
         receivables = receivables.where(F.col("status") == rule.status)
     if "data_vencimento" in receivables.columns:
-        due = parse_day(F.col("data_vencimento").cast("string"))
+        due = parse_day(F.col("data_vencimento").cast("string"), date_formats)
         receivables = receivables.where(due.between(rule.first_due, rule.as_of))
     return receivables
 
@@ -183,9 +190,9 @@ def rename_canonical(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(SNAPSHOT_NAMES)
 
 
-def conform_types(rows: DataFrame) -> DataFrame:
+def conform_types(rows: DataFrame, date_formats: DateFormats = ()) -> DataFrame:
     """Give every snapshot column its type; values that do not fit become null."""
-    typed = rows.transform(clean_amounts).transform(clean_dates).transform(clean_timestamps)
+    typed = clean_timestamps(clean_dates(clean_amounts(rows), date_formats), date_formats)
     return _convert(typed, UUID_COLUMNS + TEXT_COLUMNS, "string", lambda text: text)
 
 
@@ -194,14 +201,14 @@ def clean_amounts(rows: DataFrame) -> DataFrame:
     return _convert(rows, AMOUNT_COLUMNS, AMOUNT, parse_amount)
 
 
-def clean_dates(rows: DataFrame) -> DataFrame:
+def clean_dates(rows: DataFrame, formats: DateFormats = ()) -> DataFrame:
     """Turn the due date into a calendar day."""
-    return _convert(rows, DAY_COLUMNS, "date", parse_day)
+    return _convert(rows, DAY_COLUMNS, "date", lambda text: parse_day(text, formats))
 
 
-def clean_timestamps(rows: DataFrame) -> DataFrame:
+def clean_timestamps(rows: DataFrame, formats: DateFormats = ()) -> DataFrame:
     """Turn the creation and change times into instants."""
-    return _convert(rows, INSTANT_COLUMNS, "timestamp", parse_instant)
+    return _convert(rows, INSTANT_COLUMNS, "timestamp", lambda text: parse_instant(text, formats))
 
 
 def split_by_uuid(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duewatch.functions.dates import DAY_FIRST, DateFormats
 from duewatch.jobs import snapshot as jobs
 from duewatch.operators import quality, snapshot, versions
 from duewatch.operators.snapshot import AMOUNT_COLUMNS, DAY_COLUMNS, INSTANT_COLUMNS
@@ -13,11 +14,15 @@ from duewatch.sources.tables import read_table, read_tables
 
 
 def overdue_snapshot(
-    spark: SparkSession, data_dir: str, output: str | None = None, rule: OverdueRule = DEFAULT_RULE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rule: OverdueRule = DEFAULT_RULE,
+    date_formats: DateFormats = (),
 ) -> DataFrame:
     """Replace the stored table of overdue debt and who owes it."""
     tables = read_tables(spark, data_dir, "receivables", "people")
-    return jobs.store_overdue_snapshot(*tables, output_folder(spark, output), rule)
+    return jobs.store_overdue_snapshot(*tables, output_folder(spark, output), rule, date_formats)
 
 
 def write_snapshot(
@@ -89,3 +94,14 @@ def double_counted_debt(
 ) -> DataFrame:
     """Where repeated receivables or customers inflate the snapshot, and by how much."""
     return quality.double_counted_debt(*read_ledger(spark, data_dir, rule))
+
+
+def misdated_overdue_debt(
+    spark: SparkSession,
+    data_dir: str,
+    rule: OverdueRule = DEFAULT_RULE,
+    date_formats: DateFormats = DAY_FIRST,
+) -> DataFrame:
+    """Overdue debt that misses the snapshot for its due date, and what other formats recover."""
+    receivables = read_table(spark, data_dir, "receivables")
+    return quality.misdated_overdue_debt(receivables, rule, date_formats)

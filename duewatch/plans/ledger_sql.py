@@ -6,6 +6,7 @@ from duewatch.plans.sql_terms import (
     amount,
     customer_part,
     day,
+    day_first,
     instant,
     normalized_id,
     total,
@@ -133,3 +134,18 @@ SELECT company_id, ID, source_rows, count(*) AS snapshot_rows,
 FROM ({OVERDUE_SNAPSHOT}) JOIN source USING (company_id, ID)
 GROUP BY company_id, ID, source_rows HAVING count(*) > 1
 """
+
+MISDATED_DEBT = f"""
+WITH missed AS (
+    SELECT company_id, id AS ID, cliente_id AS Cliente_ID, data_vencimento AS raw_due,
+           {day_first("r.data_vencimento")} AS Data_Vencimento, {amount("nao_pago")} AS Nao_Pago
+    FROM ({FLAT_RECEIVABLES}) r WHERE status = 'ATRASADO' AND {day("r.data_vencimento")} IS NULL
+)
+SELECT missed.*,
+       CASE WHEN Data_Vencimento IS NULL THEN 'unreadable'
+            WHEN Data_Vencimento BETWEEN {FIRST_DUE} AND {AS_OF} THEN 'recovered'
+            ELSE 'outside_window' END AS outcome,
+       known IS NOT NULL AS known_debtor
+FROM missed LEFT JOIN (SELECT DISTINCT company_id, Cliente_ID, 1 AS known FROM ({OVERDUE_DEBTS}))
+USING (company_id, Cliente_ID)
+"""

@@ -25,6 +25,12 @@ def day(text: str) -> str:
     return f"try_cast(regexp_extract(trim({text}, ' '), '^{_ISO}$')[:10] AS DATE)"
 
 
+def day_first(text: str) -> str:
+    """DD/MM/YYYY text as the day written."""
+    slashed = rf"regexp_extract(trim({text}, ' '), '^\d\d/\d\d/\d{{4}}$')"
+    return f"if({slashed} LIKE '%0000', NULL, try_strptime({slashed}, '%d/%m/%Y')::DATE)"
+
+
 def instant(text: str) -> str:
     """ISO text as a UTC time."""
     iso = f"regexp_extract(trim({text}, ' '), '^{_ISO}$')"
