@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duewatch.functions.dates import parse_day
-from duewatch.functions.money import or_zero, parse_amount, ratio, total
+from duewatch.functions.dates import DAY_FIRST, parse_day
+from duewatch.functions.money import TOTAL, or_zero, parse_amount, ratio, total
 from duewatch.functions.text import clean_name
 
 # Money columns of the manager's refund workbook, and their names in the report.
@@ -14,30 +14,31 @@ TARGET_MARGIN = 0.2
 
 
 def refund_margins(workbook: DataFrame, target_margin: float = TARGET_MARGIN) -> DataFrame:
-    """Profit and margin per company, category and month, from lines typed in by hand.
+    """Revenue, refunds, profit and margin per company, category and month, from typed-in lines.
 
-    An empty cell counts as 0. A line with a cell that cannot be read stays in the totals with its
-    other cells and is counted in `doubtful_lines`; without a readable date its month is null.
-    `refund_drag` is the share of revenue that refunds took, and `profit_to_date` runs over the
-    category's months of the same year.
+    `net` is revenue less refunds. No cost is ever assumed: `profit` and `margin` come from the
+    `costed_lines` alone, whose net is `costed_net`, and are null where there are none. A line with
+    a cell that cannot be read stays in the totals with its other cells and is counted in
+    `doubtful_lines`; without a readable date its month is null. `refund_drag` is the share of
+    revenue that refunds took, and `profit_to_date` runs over the category's months of one year.
     """
-    amounts = {name: parse_amount(F.col(cell)) for cell, name in _AMOUNTS.items()}
     doubtful = F.col("month").isNull()
     for cell, name in _AMOUNTS.items():
         doubtful |= F.col(name).isNull() & clean_name(cell).isNotNull()
     months = (
-        workbook.withColumns(amounts)
-        .withColumn("month", F.trunc(parse_day(F.col("data")), "month"))
-        .groupBy("company_id", clean_name("categoria").alias("category"), "month")
+        _typed_lines(workbook)
+        .withColumn("month", F.trunc(parse_day(F.col("data"), DAY_FIRST), "month"))
+        .groupBy("company_id", "categoria", "month")
         .agg(
             F.count("*").alias("lines"),
             F.count_if(doubtful).alias("doubtful_lines"),
-            *(total(name).alias(name) for name in amounts),
+            *(total(name).alias(name) for name in ("revenue", "refunded", "net")),
+            F.count("cost").alias("costed_lines"),
+            *(F.sum(name).cast(TOTAL).alias(name) for name in ("costed_net", "cost", "profit")),
         )
-        .withColumn("profit", or_zero(F.col("revenue") - F.col("refunded") - F.col("cost")))
     )
-    margin = ratio(F.col("profit"), F.col("revenue"))
-    this_year = Window.partitionBy("company_id", "category", F.year("month")).orderBy("month")
+    margin = ratio(F.col("profit"), F.col("costed_net"))
+    this_year = Window.partitionBy("company_id", "categoria", F.year("month")).orderBy("month")
     return months.withColumns(
         {
             "margin": margin,
@@ -46,3 +47,42 @@ def refund_margins(workbook: DataFrame, target_margin: float = TARGET_MARGIN) ->
             "profit_to_date": F.sum("profit").over(this_year),
         }
     )
+
+
+def reinvestment_candidates(workbook: DataFrame) -> DataFrame:
+    """Each category's margin beside its company's, over all lines with a readable cost.
+
+    A category is `adequate` if its margin is at least the company's. Those that also have a name
+    and a profit are the candidates, and get a `place` by falling profit.
+    """
+    sums = [total(name).alias(name) for name in ("costed_net", "profit")]
+    costed = _typed_lines(workbook).where("cost IS NOT NULL")
+    categories = costed.groupBy("company_id", "categoria").agg(*sums)
+    company, net, profit = Window.partitionBy("company_id"), F.col("costed_net"), F.col("profit")
+    overall = {"all_net": F.sum(net).over(company), "all_profit": F.sum(profit).over(company)}
+    margin, company_margin = ratio(profit, net), ratio(F.col("all_profit"), F.col("all_net"))
+    # Cross products are exact, up to sums of 10^17 beyond which they have too many digits.
+    exact = F.try_multiply(profit, "all_net") >= F.try_multiply("all_profit", net)
+    rough = margin >= company_margin
+    judged = categories.withColumns(overall).select(
+        *categories.columns,
+        margin.alias("margin"),
+        company_margin.alias("company_margin"),
+        F.when(rough.isNotNull(), F.coalesce(exact, rough)).alias("adequate"),
+    )
+    candidate = F.expr("adequate AND profit > 0 AND categoria IS NOT NULL")
+    place = F.count_if(candidate).over(company.orderBy(profit.desc(), "categoria"))
+    return judged.withColumn("place", F.when(candidate, place.cast("int")))
+
+
+def _typed_lines(workbook: DataFrame) -> DataFrame:
+    amounts = {name: parse_amount(F.col(cell)) for cell, name in _AMOUNTS.items()}
+    net = or_zero(or_zero("revenue") - or_zero("refunded"))
+    return workbook.withColumns(amounts).withColumns(
+        {
+            "categoria": clean_name("categoria"),
+            "net": net,
+            "costed_net": F.when(F.col("cost").isNotNull(), net),
+            "profit": net - F.col("cost"),
+        }
+    )

@@ -77,3 +77,8 @@ def approx_overdue_percentiles(
 def refund_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real profit and margins by category and month, from the manager's refund workbook."""
     return margins.refund_margins(read_table(spark, data_dir, "refund_workbook"))
+
+
+def reinvestment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of business whose margin is at least their company's, ranked by profit."""
+    return margins.reinvestment_candidates(read_table(spark, data_dir, "refund_workbook"))

@@ -2,7 +2,16 @@
 
 from duewatch.plans.collections_sql import DEBT_BY_NAME
 from duewatch.plans.ledger_sql import CUSTOMERS, IS_OVERDUE, LATEST_RECEIVABLES, OVERDUE_SNAPSHOT
-from duewatch.plans.sql_terms import AS_OF, FIRST_DUE, aging_bucket, amount, day, total, trimmed
+from duewatch.plans.sql_terms import (
+    AS_OF,
+    FIRST_DUE,
+    aging_bucket,
+    amount,
+    day,
+    day_first,
+    total,
+    trimmed,
+)
 
 _SUMS = f"{total('Total')} AS billed, {total('Pago')} AS paid, {total('Nao_Pago')} AS unpaid"
 
@@ -69,26 +78,50 @@ SELECT *, if(billed > 0, overdue_unpaid::DOUBLE / billed::DOUBLE, NULL) AS rate,
 FROM months
 """
 
+_WORKBOOK_LINES = f"""
+SELECT company_id, nullif({trimmed("categoria")}, '') AS categoria,
+       date_trunc('month', coalesce({day("data")}, {day_first("data")}))::DATE AS month,
+       {amount("receita")} AS earned, {amount("restituicao")} AS returned,
+       {amount("custo")} AS spent,
+       coalesce(earned::DECIMAL(38, 2), 0) - coalesce(returned, 0) AS kept,
+       month IS NULL OR (earned IS NULL AND {trimmed("receita")} <> '')
+           OR (returned IS NULL AND {trimmed("restituicao")} <> '')
+           OR (spent IS NULL AND {trimmed("custo")} <> '') AS doubtful
+FROM refund_workbook
+"""
+
 REFUND_MARGINS = f"""
-WITH typed AS (
-    SELECT company_id, nullif({trimmed("categoria")}, '') AS category,
-           date_trunc('month', {day("data")})::DATE AS month, {amount("receita")} AS earned,
-           {amount("restituicao")} AS returned, {amount("custo")} AS spent,
-           month IS NULL OR (earned IS NULL AND {trimmed("receita")} <> '')
-               OR (returned IS NULL AND {trimmed("restituicao")} <> '')
-               OR (spent IS NULL AND {trimmed("custo")} <> '') AS doubtful
-    FROM refund_workbook
-), months AS (
-    SELECT company_id, category, month, count(*) AS lines,
+WITH months AS (
+    SELECT company_id, categoria, month, count(*) AS lines,
            count(*) FILTER (doubtful) AS doubtful_lines, {total("earned")} AS revenue,
-           {total("returned")} AS refunded, {total("spent")} AS cost,
-           revenue - refunded - cost AS profit
-    FROM typed GROUP BY company_id, category, month
+           {total("returned")} AS refunded, revenue - refunded AS net, count(spent) AS costed_lines,
+           sum(kept) FILTER (spent IS NOT NULL) AS costed_net, sum(spent) AS cost,
+           costed_net - cost AS profit
+    FROM ({_WORKBOOK_LINES}) GROUP BY company_id, categoria, month
 )
-SELECT *, if(revenue > 0, profit::DOUBLE / revenue::DOUBLE, NULL) AS margin,
+SELECT *, if(costed_net > 0, profit::DOUBLE / costed_net::DOUBLE, NULL) AS margin,
        if(revenue > 0, refunded::DOUBLE / revenue::DOUBLE, NULL) AS refund_drag,
        margin >= 0.2 AS meets_target,
-       sum(profit) OVER (PARTITION BY company_id, category, year(month) ORDER BY month)
+       sum(profit) OVER (PARTITION BY company_id, categoria, year(month) ORDER BY month)
            AS profit_to_date
 FROM months
 """
+
+REINVESTMENT_CANDIDATES = f"""
+WITH sums AS (
+    SELECT company_id, categoria, grouping(categoria) = 1 AS whole, sum(kept) AS costed_net,
+           sum(kept - spent) AS profit,
+           if(costed_net > 0, profit::DOUBLE / costed_net::DOUBLE, NULL) AS margin
+    FROM ({_WORKBOOK_LINES}) WHERE spent IS NOT NULL GROUP BY company_id, ROLLUP (categoria)
+), judged AS (
+    SELECT own.* EXCLUDE (whole), c.margin AS company_margin,
+           if(own.margin + c.margin IS NULL, NULL,
+              own.profit * c.costed_net >= c.profit * own.costed_net) AS adequate,
+           adequate AND own.profit > 0 AND own.categoria IS NOT NULL AS candidate
+    FROM sums own JOIN sums c ON c.company_id = own.company_id AND c.whole AND NOT own.whole
+)
+SELECT * EXCLUDE (candidate), if(candidate, row_number() OVER (
+           PARTITION BY company_id, candidate ORDER BY profit DESC, categoria
+       ), NULL)::INTEGER AS place
+FROM judged
+"""

@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 
 from duewatch.operators import dimensions
-from duewatch.operators.margins import refund_margins
+from duewatch.operators.margins import refund_margins, reinvestment_candidates
 from duewatch.plans import collections, reports
 from tests.helpers import at, bag, frame, person, receivable, write_tables
 
@@ -86,12 +86,38 @@ def test_nothing_is_published_when_a_fact_has_no_member(spark, odd_dir, tmp_path
 
 def test_profit_is_what_refunds_and_costs_leave(spark):
     lines = [
-        (1, "2025-01-05", "Venda", "R$ 1.000,00", "100", "600"),
+        (1, "05/01/2025", "Venda", "R$ 1.100,00", "100", "700"),
+        (1, "2025-01-06", "Venda", "5000", None, "-"),
+        (1, "2025-03-06", "Venda", "70", "20", None),
         (1, "2025-02-05", " Venda", "200", "", "250"),
         (1, "2025-02-06", "Venda", "a combinar", None, "10"),
     ]
     report = refund_margins(frame(spark, "refund_workbook", lines))
-    columns = ("month", "doubtful_lines", "margin", "meets_target", "profit_to_date")
+    columns = ("month", "doubtful_lines", "net", "margin", "meets_target", "profit_to_date")
     assert bag(report, *columns) == bag(
-        [(date(2025, 1, 1), 0, 0.3, True, 300), (date(2025, 2, 1), 1, -0.3, False, Decimal(240))]
+        [
+            (date(2025, 1, 1), 1, 6000, 0.3, True, 300),
+            (date(2025, 2, 1), 1, 200, -0.3, False, Decimal(240)),
+            (date(2025, 3, 1), 0, 50, None, None, 240),
+        ]
+    )
+
+
+def test_lines_at_or_above_the_company_margin_are_ranked_by_profit(spark):
+    lines = [
+        *[(1, None, "b", "30", None, "20"), (1, None, " a", "40", "10", "20")],
+        *[(1, None, "", "30", None, "0"), (1, None, "c", "30", None, "35")],
+        *[(1, None, "d", None, None, "5"), (1, None, "e", "99", None, None)],
+        *[(2, None, "a", "10", None, "20"), (3, None, "a", "10", None, "?")],
+    ]
+    ranked = reinvestment_candidates(frame(spark, "refund_workbook", lines))
+    assert bag(ranked) == bag(
+        [
+            (1, "a", 30, 10, 1 / 3, 1 / 3, True, 1),
+            (1, "b", 30, 10, 1 / 3, 1 / 3, True, 2),
+            (1, None, 30, 30, 1.0, 1 / 3, True, None),
+            (1, "c", 30, -5, -1 / 6, 1 / 3, False, None),
+            (1, "d", 0, -5, None, 1 / 3, None, None),
+            (2, "a", 10, -10, -1.0, -1.0, True, None),
+        ]
     )
