@@ -1,5 +1,7 @@
 """Keeping each company's roster in step with its overdue debt."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,14 @@ from duewatch.folders import Folder
 from duewatch.functions.properties import ADD_FLAG_REQUEST
 from duewatch.jobs.snapshot import report_failed_scans, store_scans
 from duewatch.operators import reconcile, roster
-from duewatch.operators.pulls import PULL, snapshot_from_pages
-from duewatch.operators.sync_report import SYNCED, company_outcomes, synced_pulls
+from duewatch.operators.pulls import PULL, scan_customers, snapshot_from_pages, validate_pulls
+from duewatch.operators.snapshot import ensure_column
+from duewatch.operators.sync_report import SYNCED, company_outcomes, synced_pulls, with_name_totals
+from duewatch.rules import OverdueRule
 from duewatch.sinks.company_store import CompanyStore
 from duewatch.sinks.outbox import post
-from duewatch.sinks.tables import replace_table
+from duewatch.sinks.tables import JdbcTable, replace_table
+from duewatch.sources.paged import PageSource, fetch_pull
 from duewatch.workspace import materialize, run_together
 
 
@@ -47,8 +52,12 @@ def grown_metadata(rosters: DataFrame) -> DataFrame:
 
 
 def post_requests(requests: DataFrame, output: str) -> DataFrame:
-    """Add roster requests, labelled with their `run`, to `<output>/outbox`, each only once."""
-    return post(requests, f"{output}/outbox", reconcile.NAME)
+    """Add roster requests, labelled with their `run`, to `<output>/outbox`, each only once.
+
+    Every run sets its flags anew, but what was asked to be created is not asked for again.
+    """
+    run = F.when(F.col("action") == reconcile.UPDATE, F.col("run")).alias("run")
+    return post(requests, f"{output}/outbox", reconcile.NAME, F.struct("page_id", "body", run))
 
 
 def reconcile_roster(
@@ -66,17 +75,22 @@ def reconcile_roster(
         lambda: _titled_pages(responses, usable),
         lambda: replace_table(unusable, f"{output}/unusable_rosters"),
     )
-    plan = materialize(reconcile.plan_upsert(debtors, titled, usable), "plan")
-    return _carry_out(plan, titled, usable, output)
+    _, pages = _update_rosters(debtors, titled, usable, output)
+    return pages
 
 
 def sync_delinquency(
-    pages: DataFrame, rosters: DataFrame, responses: DataFrame, output: str
+    pages: DataFrame,
+    rosters: DataFrame,
+    responses: DataFrame,
+    output: str,
+    database: JdbcTable | None = None,
 ) -> DataFrame:
     """The whole sync, from landed pages to stored snapshots, rosters and requests.
 
     A company needs a usable roster and a complete pull. The others are listed with the reason in
-    `<output>/left_out`, and nothing stored for them changes. Returns the plan that was applied.
+    `<output>/left_out`, and nothing stored for them changes. With a `database`, every company's
+    current snapshot also replaces that table, before any roster is touched. Returns the plan.
     """
     spark = pages.sparkSession
     scans, detected = run_together(
@@ -84,6 +98,42 @@ def sync_delinquency(
         lambda: store_scans(pages, output),
         lambda: materialize(roster.detect_title_property(rosters, responses), "rosters"),
     )
+    plan, _ = _sync(pages, scans, detected, responses, output, database)
+    return plan
+
+
+def sync_from_source(
+    source: PageSource,
+    rosters: DataFrame,
+    responses: DataFrame,
+    output: str,
+    rule: OverdueRule,
+    pulled_at: datetime,
+    database: JdbcTable | None = None,
+) -> DataFrame:
+    """Fetch a pull for each company with a usable roster, and sync it like `sync_delinquency`.
+
+    A response other than 200 goes to `<output>/failed_scans` and leaves its company as it was.
+    Returns the plan, with each name's count of customers and receivables and its unpaid sum.
+    """
+    detected = materialize(roster.detect_title_property(rosters, responses), "rosters")
+    pages = fetch_pull(roster.usable_rosters(detected), source, rule, pulled_at)
+    scans = replace_table(validate_pulls(pages), f"{output}/scans")
+    plan, snapshot = _sync(pages, scans, detected, responses, output, database)
+    return with_name_totals(plan, scan_customers(pages, scans), snapshot)
+
+
+def _sync(
+    pages: DataFrame,
+    scans: DataFrame,
+    detected: DataFrame,
+    responses: DataFrame,
+    output: str,
+    database: JdbcTable | None,
+) -> tuple[DataFrame, DataFrame]:
+    """The plan that was applied, and the snapshot rows behind it."""
+    spark = pages.sparkSession
+    snapshots = snapshot_store(spark, output)
     outcomes = materialize(company_outcomes(scans, detected), "outcomes")
     synced = synced_pulls(outcomes)
     used = scans.join(synced, PULL, "left_semi")
@@ -92,26 +142,33 @@ def sync_delinquency(
     left_out = outcomes.where(F.col("outcome") != SYNCED).select("company_id", "outcome")
     snapshot, titled, *_ = run_together(
         spark,
-        lambda: snapshot_store(spark, output).replace(synced, snapshot_from_pages(pages, used)),
+        lambda: snapshots.replace(synced, snapshot_from_pages(pages, used)),
         lambda: _titled_pages(responses, usable),
         lambda: replace_table(left_out, f"{output}/left_out"),
         lambda: report_failed_scans(pages, scans, output),
     )
+    if database:
+        current = snapshots.read() or snapshot
+        replace_table(current.withColumn("extra_fields", F.to_json("extra_fields")), database)
     debtors = reconcile.drop_blank_names(reconcile.distinct_names(snapshot))
-    plan = materialize(reconcile.plan_upsert(debtors, titled, usable), "plan")
-    _carry_out(plan, titled, usable, output)
-    return plan
+    plan, _ = _update_rosters(debtors, titled, usable, output)
+    return plan, snapshot
 
 
 def _titled_pages(responses: DataFrame, usable: DataFrame) -> DataFrame:
     return materialize(roster.extract_titles(roster.roster_pages(responses), usable), "titles")
 
 
-def _carry_out(plan: DataFrame, titled: DataFrame, usable: DataFrame, output: str) -> DataFrame:
-    """Store the rosters after a plan and post its requests; return the stored pages."""
-    pages, _ = run_together(
-        plan.sparkSession,
-        lambda: RosterStore(plan.sparkSession, output).upsert(titled, plan, usable),
-        lambda: post_requests(reconcile.build_payloads(plan, usable, "run"), output),
-    )
-    return pages
+def _update_rosters(
+    debtors: DataFrame, titled: DataFrame, usable: DataFrame, output: str
+) -> tuple[DataFrame, DataFrame]:
+    """Plan, post the requests and store the rosters; return the plan and the stored pages.
+
+    The requests go first, so that no stop can leave a page remembered but never asked for.
+    """
+    store = RosterStore(titled.sparkSession, output)
+    if (stored := store.pages.read()) is not None:
+        titled = reconcile.with_created_pages(titled, ensure_column(stored, "run"), debtors, usable)
+    plan = materialize(reconcile.plan_upsert(debtors, titled, usable), "plan")
+    post_requests(reconcile.build_requests(plan, usable, "run"), output)
+    return plan, store.upsert(titled, plan, usable)

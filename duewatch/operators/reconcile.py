@@ -13,11 +13,11 @@ from duewatch.functions import properties as props
 from duewatch.functions.ids import normalize_uuid
 from duewatch.functions.text import strip
 from duewatch.operators.joins import skew_join
-from duewatch.operators.roster import SCAN_ORDER, first_pages, stored_flag
+from duewatch.operators.roster import SCAN_ORDER, ensure_flag_property, first_pages, stored_flag
 from duewatch.operators.snapshot import COMPANY
 
 NAME = ["company_id", "Nome"]
-UPDATE, CREATE, SKIP = "update", "create", "skip"
+UPDATE, CREATE, SKIP, ADD_PROPERTY = "update", "create", "skip", "add_property"
 
 # A created page is known by its name until the roster gives it an id, so a rerun finds it again.
 NEW_PAGE_PREFIX = "new:"
@@ -90,8 +90,39 @@ def build_payloads(plan: DataFrame, usable: DataFrame, *more: str) -> DataFrame:
     return requests.select(*NAME, "action", "page_id", body.alias("body"), *more)
 
 
+def build_requests(plan: DataFrame, usable: DataFrame, *more: str) -> DataFrame:
+    """`build_payloads`, and for each roster that lacks the flag property the request to add it.
+
+    Requests are to be sent in the order of `turn`: 0 for the property, 1 for pages.
+    """
+    additions = ensure_flag_property(usable).where("flag_added").select("company_id", *more)
+    addition = {"action": ADD_PROPERTY, "body": props.ADD_FLAG_REQUEST, "turn": 0}
+    additions = additions.withColumns({name: F.lit(value) for name, value in addition.items()})
+    pages = build_payloads(plan, usable, *more).withColumn("turn", F.lit(1))
+    return pages.unionByName(additions, allowMissingColumns=True)
+
+
+def with_created_pages(
+    titled: DataFrame, stored: DataFrame, debtors: DataFrame, usable: DataFrame
+) -> DataFrame:
+    """The landed pages, and the `stored` ones that runs created and no landed read shows yet.
+
+    A page that this same `run` created, and would create again, is left out; so a rerun makes the
+    same plan as the run did.
+    """
+    created = stored.where(F.col("response_no").isNull()).join(titled, NAME, "left_anti")
+    runs = usable.select("company_id", F.col("run").alias("this_run"))
+    owing = debtors.select(*NAME, F.lit(True).alias("owing"))
+    marked = skew_join(created, runs, COMPANY).join(owing, NAME, "left")
+    repeated = F.expr("owing AND action = 'created' AND run = this_run").eqNullSafe(True)
+    return titled.unionByName(marked.where(~repeated).select(*titled.columns))
+
+
 def upsert_roster(titled: DataFrame, plan: DataFrame, usable: DataFrame) -> DataFrame:
-    """The pages after a plan, each with the `action` taken on it. No page is ever removed."""
+    """The pages after a plan, each with the `action` taken on it. No page is ever removed.
+
+    If the rosters are labelled with a `run`, so are the pages created in it.
+    """
     flag, properties = F.col("Inadimplente"), F.col("properties")
     updates = plan.where(F.col("action") == UPDATE).select("company_id", "page_id", flag)
     existing = titled.join(updates, ["company_id", "page_id"], "left").select(
@@ -106,13 +137,15 @@ def upsert_roster(titled: DataFrame, plan: DataFrame, usable: DataFrame) -> Data
         F.when(flag.isNull(), "untouched").otherwise("updated").alias("action"),
     )
     blank_page = props.title_only(F.col("title_property"), F.col("Nome"))
-    targets = usable.select("company_id", "title_property")
+    label = {"run"} & set(usable.columns)
+    targets = usable.select("company_id", "title_property", *label)
     created = skew_join(plan.where(F.col("action") == CREATE), targets, COMPANY).select(
         *NAME,
         F.concat(F.lit(NEW_PAGE_PREFIX), "Nome").alias("page_id"),
         "title_property",
         props.with_flag(blank_page, flag).alias("properties"),
         F.lit("created").alias("action"),
+        *label,
     )
     return existing.unionByName(created, allowMissingColumns=True)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.dates import days_until, utc_day
+from duewatch.functions.money import or_zero, total
 from duewatch.functions.text import clean_name
 from duewatch.operators.debt import with_record_count
 from duewatch.operators.joins import skew_join
@@ -94,3 +95,14 @@ def sync_run_report(
     return outcomes.join(counts, "company_id", "left").withColumns(
         {label: F.when(synced, F.coalesce(label, F.lit(0))) for label in measures}
     )
+
+
+def with_name_totals(plan: DataFrame, customers: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Add to each name of a plan its `customers`, its snapshot `receivables` and their `unpaid`."""
+    name = clean_name("Nome").alias("Nome")
+    people = customers.groupBy("company_id", name).agg(F.count("*").alias("customers"))
+    debts = snapshot.groupBy("company_id", name).agg(
+        F.count("*").alias("receivables"), total("Nao_Pago").alias("unpaid")
+    )
+    counted = plan.join(people, NAME, "left").join(debts, NAME, "left")
+    return counted.fillna(0, ["customers", "receivables"]).withColumn("unpaid", or_zero("unpaid"))

@@ -1,5 +1,7 @@
 """Landed pages of the accounting source, from validation to the whole sync."""
 
+from datetime import UTC, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.jobs import snapshot as snapshot_jobs
@@ -7,14 +9,32 @@ from duewatch.jobs import sync
 from duewatch.operators import movements, pulls, sync_report
 from duewatch.plans.inputs import DEFAULT_RULE, output_folder, read_rosters, read_titled_pages
 from duewatch.rules import OverdueRule
+from duewatch.sinks.tables import JdbcTable
+from duewatch.sources.paged import PageSource
 from duewatch.sources.tables import read_table, read_tables
 from duewatch.workspace import materialize, run_together
 
 
-def sync_delinquency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sync_delinquency(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: JdbcTable | None = None
+) -> DataFrame:
     """Store each company's snapshot from its landed pages, and upsert the flags of its roster."""
     tables = read_tables(spark, data_dir, "api_pages", "rosters", "roster_responses")
-    return sync.sync_delinquency(*tables, output_folder(spark, output))
+    return sync.sync_delinquency(*tables, output_folder(spark, output), database)
+
+
+def sync_from_source(
+    spark: SparkSession,
+    data_dir: str,
+    source: PageSource,
+    output: str | None = None,
+    rule: OverdueRule = DEFAULT_RULE,
+    database: JdbcTable | None = None,
+) -> DataFrame:
+    """The whole live run: fetch a pull from a paged source, store snapshots and upsert flags."""
+    tables = read_tables(spark, data_dir, "rosters", "roster_responses")
+    output, pulled_at = output_folder(spark, output), datetime.combine(rule.as_of, time(), UTC)
+    return sync.sync_from_source(source, *tables, output, rule, pulled_at, database)
 
 
 def sync_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +45,9 @@ def sync_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(read_rosters(spark, data_dir), "rosters"),
     )
     titled = read_titled_pages(spark, data_dir, detected)
-    outcomes = sync_report.company_outcomes(scans, detected)
-    return sync_report.sync_run_report(pages, scans, titled, outcomes)
+    outcomes = materialize(sync_report.company_outcomes(scans, detected), "outcomes")
+    used = pulls.narrow_to_pulls(pages, sync_report.synced_pulls(outcomes))
+    return sync_report.sync_run_report(used, scans, titled, outcomes)
 
 
 def snapshot_from_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

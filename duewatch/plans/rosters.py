@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.jobs import sync
+from duewatch.jobs import sender, sync
+from duewatch.jobs.sender import RosterService
 from duewatch.operators import identity, reconcile, roster
 from duewatch.plans.inputs import (
     DEFAULT_RULE,
@@ -91,10 +92,30 @@ def build_payloads(
     spark: SparkSession, data_dir: str, output: str | None = None, rule: OverdueRule = DEFAULT_RULE
 ) -> DataFrame:
     """Post the JSON requests that update or create roster pages to the outbox."""
-    requests = materialize(reconcile.build_payloads(*_plan(spark, data_dir, rule)), "requests")
+    requests = materialize(reconcile.build_requests(*_plan(spark, data_dir, rule)), "requests")
     labelled = requests.withColumn("run", F.lit(rule.as_of.isoformat()))
     sync.post_requests(labelled, output_folder(spark, output))
-    return requests
+    return requests.where(F.col("action") != reconcile.ADD_PROPERTY).drop("turn")
+
+
+def send_roster_requests(
+    spark: SparkSession,
+    data_dir: str,
+    service: RosterService,
+    output: str,
+    rule: OverdueRule = DEFAULT_RULE,
+) -> DataFrame:
+    """Reconcile the rosters, and deliver the outbox to a roster service; give every outcome."""
+    _reconciled_pages(spark, data_dir, output, rule)
+    outcomes = send_outbox(spark, data_dir, service, output)
+    return outcomes.select("company_id", "action", "Nome", "method", "path", "body", "outcome")
+
+
+def send_outbox(
+    spark: SparkSession, data_dir: str, service: RosterService, output: str
+) -> DataFrame:
+    """Deliver what syncs have left in the outbox under `output` to a roster service."""
+    return sender.send_requests(read_table(spark, data_dir, "rosters"), service, output)
 
 
 def stale_roster_flags(

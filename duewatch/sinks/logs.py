@@ -9,12 +9,12 @@ batch finds its work done.
 from collections.abc import Callable, Sequence
 from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.folders import Folder
 
-BATCH = "batch_no"
+BATCH, BUCKET = "batch_no", "bucket"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -24,11 +24,16 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class BatchLog:
-    """An append-only table of numbered batches."""
+    """An append-only table of numbered batches.
 
-    def __init__(self, folder: Folder, schema: str):
+    With a `bucket` expression, rows are stored with its value and sorted by it, so that a read
+    `where` the bucket is one of few skips the rest of each file.
+    """
+
+    def __init__(self, folder: Folder, schema: str, bucket: Column | None = None):
         self.folder = folder
         self.schema = schema
+        self._bucket = bucket
 
     def has(self, batch_no: int) -> bool:
         """Whether that batch was written to its end."""
@@ -47,6 +52,8 @@ class BatchLog:
     def append(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Write a batch unless it is there already, and return it as stored."""
         if not self.has(batch_no):
+            if self._bucket is not None:
+                rows = rows.withColumn(BUCKET, self._bucket).sortWithinPartitions(BUCKET)
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.mode("overwrite").parquet(self._partition(batch_no).path)
         return self.batch(batch_no)
@@ -62,13 +69,18 @@ class BatchLog:
         """The newest batch below `before`, for logs whose batches are full versions of a state."""
         return self.batch(self.last_batch(before))
 
-    def read(self, start: float = -inf, before: float = inf) -> DataFrame:
+    def read(
+        self, start: float = -inf, before: float = inf, where: Column | None = None
+    ) -> DataFrame:
         """The rows of the finished batches in a range, with their `batch_no`."""
         numbers = self.folder.partition_values(BATCH)
-        return self._read([n for n in numbers if start <= n < before and self.has(n)])
+        rows = self._read([n for n in numbers if start <= n < before and self.has(n)])
+        rows = rows if where is None else rows.where(where)
+        return rows if self._bucket is None else rows.drop(BUCKET)
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
-        spark, schema = self.folder.spark, f"{self.schema}, {BATCH} bigint"
+        bucket = "" if self._bucket is None else f", {BUCKET} int"
+        spark, schema = self.folder.spark, f"{self.schema}{bucket}, {BATCH} bigint"
         if not numbers:
             return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.folder.path)
@@ -91,8 +103,9 @@ class MergedTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 64,
+        bucket: Column | None = None,
     ):
-        self.log = BatchLog(folder, schema)
+        self.log = BatchLog(folder, schema, bucket)
         self._merge = merge
         self._compact_every = compact_every
 
@@ -107,10 +120,10 @@ class MergedTable:
         """The table as the batches below `before` left it."""
         return self._merge(self.unmerged(before))
 
-    def unmerged(self, before: float = inf) -> DataFrame:
+    def unmerged(self, before: float = inf, where: Column | None = None) -> DataFrame:
         """The rows that `read` merges, for callers that first narrow them to a few keys."""
         start = self._last_compaction(self.log.last_batch(before) or 0)
-        return self.log.read(start, before).drop(BATCH)
+        return self.log.read(start, before, where).drop(BATCH)
 
     def _last_compaction(self, batch_no: int) -> int:
         return batch_no - batch_no % self._compact_every

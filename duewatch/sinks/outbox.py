@@ -1,26 +1,52 @@
-"""Outboxes: requests and notices that wait for a sender outside Spark."""
+"""Outboxes: requests and notices that wait for a sender."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.folders import Folder
-from duewatch.sinks.logs import BATCH, BatchLog
+from duewatch.sinks.logs import BATCH, BatchLog, MergedTable
 
+_LATEST = "about binary, content binary, posted_in bigint"
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
-def post(messages: DataFrame, outbox: str, subject: Sequence[str]) -> DataFrame:
+
+def post(
+    messages: DataFrame, outbox: str, subject: Sequence[str], content: Column | None = None
+) -> DataFrame:
     """Append the messages that say something new about their subject, and return those.
 
-    `subject` names the columns that identify what a message is about. A message equal to the
-    latest one on its subject is left out, so a rerun adds nothing, while a flag that goes from
-    yes to no and back is sent each time. A sender works through the outbox in `batch_no` order.
+    `subject` names the columns that identify what a message is about. A message whose `content`,
+    by default a struct of all its columns, equals that of the latest one on its subject is left
+    out. So a rerun adds nothing, while a flag that goes from yes to no and back is sent each time.
+    A sender works through the outbox in `batch_no` order.
+
+    Only the previous batch is read again, to fold it into a table of one digest per subject.
     """
-    log = BatchLog(Folder(messages.sparkSession, outbox), _nullable_ddl(messages))
-    newest = F.max_by(F.struct(*messages.columns), BATCH).alias("newest")
-    latest = log.read().groupBy(*subject).agg(newest).select("newest")
-    news = messages.join(latest, F.struct(*messages.columns) == F.col("newest"), "left_anti")
-    return log.append(log.next_batch(), news)
+    folder = Folder(messages.sparkSession, outbox)
+    log = BatchLog(folder, _nullable_ddl(messages))
+    latest = MergedTable(folder / "_latest", _LATEST, _newest)
+    about = _digest(F.struct(*subject))
+    content = _digest(F.struct(*messages.columns) if content is None else content)
+
+    batch_no, unfolded = log.next_batch(), latest.log.next_batch()
+    if unfolded < batch_no:
+        entries = log.read(unfolded).select(about, content, BATCH)
+        latest.upsert(batch_no - 1, entries.toDF("about", "content", "posted_in"))
+    known = latest.read().toDF("_about", "_content", "_posted_in")
+    repeated = (about == F.col("_about")) & (content == F.col("_content"))
+    return log.append(batch_no, messages.join(known, repeated, "left_anti"))
+
+
+def _digest(fields: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(fields, _EXACT_TIMES), 256))
+
+
+def _newest(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("about").agg(
+        F.max_by("content", "posted_in").alias("content"), F.max("posted_in").alias("posted_in")
+    )
 
 
 def _nullable_ddl(rows: DataFrame) -> str:

@@ -53,6 +53,17 @@ def test_an_outbox_skips_repeats_but_not_a_return_to_an_earlier_message(spark, t
     assert added == [1, 0, 1, 1]
 
 
+def test_an_outbox_does_not_read_its_old_batches_again(spark, tmp_path):
+    def posted(company):
+        return post(frame(spark, ROWS, [(company, 1)]), str(tmp_path), ["company_id"]).count()
+
+    assert [posted(1), posted(2)] == [1, 1]
+    # The first batch is deliberately corrupted, so that any further read of it would fail.
+    for file in (tmp_path / "batch_no=0").glob("*.parquet"):
+        file.write_bytes(b"no longer Parquet")
+    assert [posted(1), posted(2), posted(3)] == [0, 0, 1]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark, tmp_path):
     with mock.patch.object(type(spark.conf), "get", return_value=str(tmp_path)):
         first, second = scratch_folder(spark, "a"), scratch_folder(spark, "a")

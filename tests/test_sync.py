@@ -7,6 +7,8 @@ import pytest
 from duewatch.jobs import sync
 from duewatch.operators import reconcile
 from duewatch.operators import roster as rosters
+from duewatch.plans.inputs import DEFAULT_RULE
+from duewatch.sinks.tables import JdbcTable
 from tests.helpers import at, bag, frame, pull, roster, roster_read, stopped_at_write
 
 NAMES = "company_id bigint, Nome string"
@@ -45,6 +47,54 @@ def test_a_rerun_after_a_stop_ends_in_the_same_tables(spark, tmp_path, after_a_c
     assert stored_tables(spark, tmp_path) == after_a_clean_run
 
 
+def test_later_runs_remember_the_pages_that_earlier_ones_created(spark, tmp_path):
+    pages = pull(1, at(0), "Bia", "Rui")
+    run_sync(spark, tmp_path, pages)
+    pages += pull(1, at(9), "Bia")
+    plan = run_sync(spark, tmp_path, pages).where("Nome IN ('Bia', 'Rui')")
+    assert bag(plan) == bag(
+        [(1, "Bia", "Sim", "update", "new:Bia"), (1, "Rui", "Não", "update", "new:Rui")]
+    )
+    run_sync(spark, tmp_path, pages + pull(1, at(20), "Rui"), reads=[roster_read(1, "Bia")])
+    stored = reconcile.describe_pages(sync.RosterStore(spark, str(tmp_path)).pages.read())
+    assert bag(stored, "page_id", "Inadimplente") == bag([("p0", "Não"), ("new:Rui", "Sim")])
+    outbox = spark.read.parquet(f"{tmp_path}/outbox").where("action != 'update'")
+    assert bag(outbox, "batch_no", "turn", "action", "Nome") == bag(
+        [(0, 0, "add_property", None), (0, 1, "create", "Bia"), (0, 1, "create", "Rui")]
+    )
+
+
+def test_a_live_sync_loads_a_database_and_spares_a_company_whose_source_fails(spark, tmp_path):
+    def live_sync(debtors, down=None):
+        bodies = {(page[2], str(page[3])): page[5] for page in pull(0, None, *debtors)}
+
+        def source(request):
+            assert request.params["tamanho_pagina"] == "100"
+            if (request.company_id, request.params["pagina"]) == (down, "2"):
+                return 503, "try later"
+            return 200, bodies[request.endpoint, request.params["pagina"]]
+
+        places = str(tmp_path), DEFAULT_RULE, at(0), table
+        return sync.sync_from_source(source, settings, responses, *places)
+
+    # Derby runs inside the test's own JVM.
+    table = JdbcTable(f"jdbc:derby:memory:{tmp_path.name};create=true", "snapshot", connections=1)
+    settings = frame(spark, "rosters", [roster(1), roster(2)])
+    responses = frame(spark, "roster_responses", [roster_read(1, "Ana", "Paid Up")])
+    live_sync(["Ana"])
+    assert bag(live_sync(["Bia", "Bia"], down=2)) == bag(
+        [
+            (1, "Ana", "Não", "update", "p0", 0, 0, 0),
+            (1, "Paid Up", "Não", "update", "p1", 1, 0, 0),
+            (1, "Bia", "Sim", "create", None, 2, 4, 40),
+        ]
+    )
+    loaded = spark.read.jdbc(table.url, table.table)
+    assert bag(loaded, "company_id", "Nome") == bag([(1, "Bia")] * 4 + [(2, "Ana")])
+    failures = spark.read.parquet(f"{tmp_path}/failed_scans")
+    assert bag(failures, "company_id", "page_no", "response") == bag([(2, 2, "try later")] * 2)
+
+
 def test_companies_left_out_are_reported_and_keep_what_they_had(spark, tmp_path):
     settings = [roster(1), roster(2), roster(4, properties=None)]
     reads = [roster_read(1, "Ana"), roster_read(2, "Bia")]
@@ -89,7 +139,7 @@ def test_reconciling_updates_creates_and_never_deletes(spark, tmp_path):
     assert json.loads(metadata.request) == {"properties": {"Inadimplente?": {"rich_text": {}}}}
 
     outbox = spark.read.parquet(f"{tmp_path}/outbox")
-    assert bag(outbox, "action") == bag([("update",)] * 3 + [("create",)])
+    assert bag(outbox, "action") == bag([("update",)] * 3 + [("create",), ("add_property",)])
     assert outbox.where("action = 'create'").first().body == (
         '{"parent":{"database_id":"00000000-0000-0000-0000-000000000000"},"properties":{'
         '"Cliente":{"title":[{"text":{"content":"José \\"Zé\\""}}]},'
