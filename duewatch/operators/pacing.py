@@ -8,6 +8,7 @@ task ever sees all the rows of a busy company:
 2. Bursts. Slots are chained into bursts within each company and day.
 3. Lanes. Bursts with enough silence between them and both ends of their day are independent of
    all other days. Only the rest go to their company's common lane, to be settled across midnight.
+   Where a company has too many signals for that lane to be safe, `cooldown` splits it by day.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.dates import micros_between, period_no, shifted, utc_day
+from duewatch.operators.cooldown import cooled_down_by_day
 from duewatch.operators.joins import never_broadcast, skew_join
 from duewatch.operators.ordering import with_running_count
 from duewatch.operators.row_streams import map_row_streams
@@ -28,6 +30,7 @@ from duewatch.rules import DEFAULT_PACING, Pacing, micros
 
 SPAN = ("first_ts", "last_ts", "events")
 FIRING_COLUMNS = ("company_id", "fired_at", *SPAN)
+SIGNALS_PER_LANE = 100_000
 _DAY = timedelta(days=1)
 
 
@@ -50,12 +53,15 @@ def debounce_events(events: DataFrame, pacing: Pacing = DEFAULT_PACING) -> DataF
     return firings(as_spans(events), pacing.without_cooldown()).drop("deferred")
 
 
-def throttle_events(events: DataFrame, pacing: Pacing = DEFAULT_PACING) -> DataFrame:
+def throttle_events(
+    events: DataFrame, pacing: Pacing = DEFAULT_PACING, signals_per_lane: int = SIGNALS_PER_LANE
+) -> DataFrame:
     """Debounce, and hold each firing until a cooldown after the previous one; none is dropped."""
-    return firings(as_spans(events), pacing)
+    busy = events.groupBy("company_id").count().where(F.col("count") > signals_per_lane)
+    return firings(as_spans(events), pacing, by_day=not busy.isEmpty())
 
 
-def firings(spans: DataFrame, pacing: Pacing) -> DataFrame:
+def firings(spans: DataFrame, pacing: Pacing, by_day: bool = False) -> DataFrame:
     """The firings that serve these spans; `deferred` marks those that the cooldown held back."""
     slots = merge_slots(spans, pacing).withColumn("day", period_no("first_ts", _DAY))
     bursts = _with_lane(_bursts(slots, ["company_id", "day"], pacing), pacing)
@@ -64,7 +70,7 @@ def firings(spans: DataFrame, pacing: Pacing) -> DataFrame:
     if pacing.cooldown <= pacing.debounce:
         fired = _bursts(bursts, ["company_id", "lane"], pacing).withColumn("fired_at", undeferred)
     else:
-        fired = _cooled_down(bursts, pacing)
+        fired = (cooled_down_by_day if by_day else _cooled_down)(bursts, pacing)
     return fired.select(*FIRING_COLUMNS, (F.col("fired_at") > undeferred).alias("deferred"))
 
 

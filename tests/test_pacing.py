@@ -33,7 +33,8 @@ def test_worked_examples(spark, operator, column):
 
 
 @pytest.mark.parametrize("debounce, cooldown", [(10, 60), (10, 0), (7, 7), (7, 8), (3600, 100_000)])
-def test_random_signals_around_midnights(spark, debounce, cooldown):
+@pytest.mark.parametrize("signals_per_lane", [0, 1000])
+def test_random_signals_around_midnights(spark, debounce, cooldown, signals_per_lane):
     rng, signals = random.Random(debounce + cooldown), []
     reset_gap = abs(2 * cooldown - debounce)
     gaps = [0, 1, debounce, debounce + 1e-6, cooldown, reset_gap, 2 * cooldown + 20]
@@ -44,13 +45,14 @@ def test_random_signals_around_midnights(spark, debounce, cooldown):
                 second += rng.choice([*gaps, rng.randrange(debounce + cooldown)])
                 signals.append((company, at(second)))
     pacing = Pacing(timedelta(seconds=debounce), timedelta(seconds=cooldown))
-    fired = throttle_events(frame(spark, "change_events", signals), pacing)
+    fired = throttle_events(frame(spark, "change_events", signals), pacing, signals_per_lane)
     assert bag(fired) == bag(simulate_firings(signals, debounce, cooldown))
 
 
-def test_a_company_that_is_never_quiet_for_days(spark):
-    signals = [(1, at(second)) for second in range(0, 9 * 86_400, 29)]
-    fired = throttle_events(frame(spark, "change_events", signals))
+@pytest.mark.parametrize("signals_per_lane", [0, 1_000_000])
+def test_a_company_that_is_never_quiet_for_days(spark, signals_per_lane):
+    signals = [(gap, at(second)) for gap in (9, 29, 30, 61) for second in range(0, 9 * 86_400, gap)]
+    fired = throttle_events(frame(spark, "change_events", signals), Pacing(), signals_per_lane)
     assert bag(fired) == bag(simulate_firings(signals))
 
 

@@ -62,14 +62,15 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(cluster):
     assert not is_split(rows.join(sizes, "key"))
 
 
-def test_one_busy_file_or_company_is_spread_over_many_tasks(cluster):
+@pytest.mark.parametrize("gap", [29, 100, 120])
+def test_one_busy_file_or_company_is_spread_over_many_tasks(cluster, gap):
     log = cluster.range(ROWS).selectExpr(
         "id AS seq",
         "1L AS company_id",
         "id AS scan_id",
         "'poll' AS kind",
         "'/busy' AS path",
-        "timestamp_seconds(id * 120) AS ts",
+        f"timestamp_seconds(id * {gap}) AS ts",
         "string(id % 3) AS sha256",
     )
     assert largest_task_share(observations.content_changes(log)) < 0.2
