@@ -3,7 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
@@ -46,6 +47,12 @@ _OPTIONS = {
     "files": {"files": dict(help="crawl the real files under this folder")},
     "sheet_no": {"sheet_no": dict(type=int, help="number of the sheet")},
     "first_due": {"first_due": dict(type=date.fromisoformat, default=FIRST_DUE_DAY)},
+    "date_formats": {"date_formats": dict(nargs="+", help="tried after ISO, such as DD/MM/YYYY")},
+    "source": {"source": dict(type=resolve_name, help="your page client, as module:function")},
+    "service": {"service": dict(type=resolve_name, help="your roster client, as module:function")},
+    "start": {"start": dict(type=datetime.fromisoformat, required=True, help="baseline time")},
+    "poll_interval": {"poll_interval": dict(type=_seconds, help="seconds between rounds")},
+    "keep_pending": {"keep_pending": dict(action="store_true", help="fire nothing early")},
     "rule": {
         "as_of": dict(type=date.fromisoformat, required=True, help="reporting day, YYYY-MM-DD"),
         "first_due": dict(type=date.fromisoformat, default=FIRST_DUE_DAY),
@@ -89,7 +96,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         values = {option: given[option] for option in _OPTIONS[parameter]}
         build = _BUILDERS.get(parameter)
         arguments[parameter] = build(**values) if build else values[parameter]
-    result = function(build_session(), **arguments)
+    chosen = {name: value for name, value in arguments.items() if value is not None}
+    result = function(build_session(), **chosen)
     if given["save"]:
         replace_table(result, given["save"])
     else:

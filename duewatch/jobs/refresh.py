@@ -11,11 +11,20 @@ from duewatch.functions.dates import period_no, utc_day
 from duewatch.functions.money import or_zero, total
 from duewatch.operators.joins import skew_join
 from duewatch.operators.ordering import with_previous
-from duewatch.operators.pulls import COMPLETE, PULL, snapshot_from_pages, validate_pulls
+from duewatch.operators.pulls import (
+    COMPLETE,
+    PULL,
+    narrow_to_pulls,
+    snapshot_from_pages,
+    validate_pulls,
+)
 from duewatch.operators.snapshot import COMPANY, overdue_snapshot
 from duewatch.rules import FIRST_DUE_DAY, OverdueRule
 from duewatch.workspace import materialize
 
+# Up to so many companies are named in the scan's filter, so that it skips the rows of all others.
+_PUSHED_COMPANIES = 200
+
 
 @dataclass(frozen=True)
 class Refreshed:
@@ -39,7 +48,11 @@ def refresh_from_ledger(
     """
     dated = fired.withColumn("as_of", utc_day("fired_at"))
     companies = fired.select("company_id").distinct()
-    tables = (skew_join(table, companies, COMPANY, "left_semi") for table in (receivables, people))
+    few = [row.company_id for row in companies.take(_PUSHED_COMPANIES + 1)]
+    if len(few) <= _PUSHED_COMPANIES:
+        tables = (table.where(F.col("company_id").isin(few)) for table in (receivables, people))
+    else:
+        tables = (skew_join(t, companies, COMPANY, "left_semi") for t in (receivables, people))
     rows = materialize(overdue_snapshot(*tables, OverdueRule(date.max, first_due)), "snapshot")
     so_far = Window.partitionBy("company_id").orderBy("as_of")
     totals = (
@@ -64,7 +77,8 @@ def refresh_from_pulls(fired: DataFrame, pages: DataFrame) -> Refreshed:
     """
     matched = materialize(_with_latest_pull(fired, pages), "firings")
     needed = matched.select(*PULL).distinct()
-    used = materialize(skew_join(pages, needed, PULL, "left_semi"), "pages")
+    narrowed = narrow_to_pulls(pages, needed)
+    used = materialize(skew_join(narrowed, needed, PULL, "left_semi"), "pages")
     scans = materialize(validate_pulls(used), "scans")
     rows = materialize(snapshot_from_pages(used, scans.where("pull_complete")), "snapshot")
     fault = F.format_string("%s: %s on page %d", "endpoint", "outcome", "stop_page")

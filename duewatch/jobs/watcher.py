@@ -1,5 +1,8 @@
 """Watching files by crawls: the baseline, the polling fallback and the stored fingerprints."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +12,69 @@ from duewatch.functions.paths import base_name
 from duewatch.operators import fingerprints
 from duewatch.operators.fingerprints import FILE
 from duewatch.operators.notices import NOTICE_KEY, startup_notices
-from duewatch.sinks.logs import BATCH, BatchLog
+from duewatch.sinks.logs import BATCH, BatchLog, no_rows
 from duewatch.sinks.outbox import post
 from duewatch.workspace import materialize, run_together
 
+_STATE_SCHEMA = "company_id bigint, path string, sha256 string"
 _CHANGE_SCHEMA = (
     "company_id bigint, path string, crawl_no int, old_sha256 string, new_sha256 string, "
     "message string"
 )
 
 
-def fingerprint_state(spark: SparkSession, output: str) -> BatchLog:
-    """The stored fingerprints: a full version per crawl, of which `latest()` is in force."""
-    schema = "company_id bigint, path string, sha256 string"
-    return BatchLog(Folder(spark, output) / "fingerprints", schema)
+class Version(NamedTuple):
+    """A stored state: the crawl that it reflects, and how many crawls came before that one."""
+
+    number: int
+    crawl_no: int
+    round_no: int
+
+
+class FingerprintState:
+    """The stored fingerprints. Every run writes a full new version, and the newest is in force."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def current(self) -> Version | None:
+        """The newest version that was written to its end."""
+        newest_first = sorted(self._versions(), reverse=True)
+        return next((v for v in newest_first if (self._place(v) / "_SUCCESS").exists()), None)
+
+    def latest(self) -> DataFrame:
+        """The fingerprints in force."""
+        spark, version = self._folder.spark, self.current()
+        if version is None:
+            return no_rows(spark, _STATE_SCHEMA)
+        return spark.read.schema(_STATE_SCHEMA).parquet(self._place(version).path)
+
+    def next_crawl(self) -> int:
+        """The number for a crawl that brings none of its own."""
+        return version.crawl_no + 1 if (version := self.current()) else 0
+
+    def round_of(self, crawl_no: int) -> int:
+        """The round in which a crawl is stored: the next, unless it is the stored one again."""
+        version = self.current()
+        return version.round_no + (crawl_no != version.crawl_no) if version else 0
+
+    def store(self, crawl_no: int, rows: DataFrame) -> None:
+        """Put these fingerprints in force."""
+        number = max((version.number for version in self._versions()), default=-1) + 1
+        place = self._place(Version(number, crawl_no, self.round_of(crawl_no)))
+        writer = rows.select(*FILE, "sha256").write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(place.path)
+
+    def _versions(self) -> list[Version]:
+        return [Version(*map(int, name.split("_"))) for name in self._folder.names()]
+
+    def _place(self, version: Version) -> Folder:
+        return self._folder / "_".join(map(str, version))
+
+
+def fingerprint_state(spark: SparkSession, output: str) -> FingerprintState:
+    """The fingerprints stored under `output`."""
+    return FingerprintState(Folder(spark, output) / "fingerprints")
 
 
 def start_watching(manifest: DataFrame, crawl: DataFrame, crawl_no: int, output: str) -> DataFrame:
@@ -32,7 +84,7 @@ def start_watching(manifest: DataFrame, crawl: DataFrame, crawl_no: int, output:
     notices = startup_notices(checked).withColumn("crawl_no", F.lit(crawl_no))
     run_together(
         spark,
-        lambda: fingerprint_state(spark, output).append(crawl_no, checked.select(*FILE, "sha256")),
+        lambda: fingerprint_state(spark, output).store(crawl_no, checked),
         lambda: post(notices, f"{output}/startup_notices", NOTICE_KEY),
     )
     return checked
@@ -43,45 +95,46 @@ def advance_fingerprints(
 ) -> DataFrame:
     """Compare a crawl's fingerprints with `stored`, store the next state, and return the diff."""
     diff = materialize(fingerprints.diff_fingerprints(stored, found), "diff")
-    fingerprint_state(found.sparkSession, output).append(crawl_no, fingerprints.next_state(diff))
+    fingerprint_state(found.sparkSession, output).store(crawl_no, fingerprints.next_state(diff))
     return diff
 
 
-def poll_file_changes(manifest: DataFrame, listing: DataFrame, output: str) -> DataFrame:
+def poll_file_changes(
+    manifest: DataFrame,
+    listing: DataFrame,
+    output: str,
+    on_round: Callable[[int, DataFrame, DataFrame], None] = lambda round_no, found, changes: None,
+) -> DataFrame:
     """Work through the crawls that the stored state has not seen, and return the change log.
 
     Without a stored state the first crawl is the baseline. The next state is made from the changes
     as they were logged, so a stop between the two writes neither loses nor repeats one, even if
-    the files move on meanwhile.
+    the files move on meanwhile. `on_round` sees each round before its state is stored.
     """
     spark = manifest.sparkSession
     state = fingerprint_state(spark, output)
     change_log = BatchLog(Folder(spark, output) / "polled_changes", _CHANGE_SCHEMA)
-    done = state.last_batch()
-    unseen = listing if done is None else listing.where(F.col("crawl_no") > done)
+    done = state.current()
+    unseen = listing if done is None else listing.where(F.col("crawl_no") > done.crawl_no)
     digests = materialize(unseen.sortWithinPartitions("crawl_no"), "digests")
     for crawl_no in fingerprints.crawl_numbers(digests):
         crawl = digests.where(F.col("crawl_no") == crawl_no)
         found = fingerprints.fingerprint_files(manifest, crawl)
-        if done is None:
-            state.append(crawl_no, found.select(*FILE, "sha256"))
-        else:
-            stored = state.batch(done)
-            logged = change_log.append(crawl_no, _polled_changes(stored, found, crawl_no))
-            advanced = fingerprints.diff_fingerprints(
-                stored, logged.withColumnRenamed("new_sha256", "sha256")
-            )
-            state.append(crawl_no, fingerprints.next_state(advanced))
-        done = crawl_no
+        found, round_no = found.withColumn("crawl_no", F.lit(crawl_no)), state.round_of(crawl_no)
+        logged, next_state = change_log.batch(None), found
+        if round_no > 0:
+            stored = state.latest()
+            logged = change_log.append(crawl_no, _polled_changes(stored, found))
+            changed = logged.withColumnRenamed("new_sha256", "sha256")
+            next_state = fingerprints.next_state(fingerprints.diff_fingerprints(stored, changed))
+        on_round(round_no, found, logged)
+        state.store(crawl_no, next_state)
     return change_log.read().drop(BATCH)
 
 
-def _polled_changes(stored: DataFrame, found: DataFrame, crawl_no: int) -> DataFrame:
-    diff = fingerprints.diff_fingerprints(stored, found)
-    return diff.where("changed").select(
-        *FILE,
-        F.lit(crawl_no).alias("crawl_no"),
-        "old_sha256",
-        "new_sha256",
-        message(POLLED_CHANGE, base_name("path")),
+def _polled_changes(stored: DataFrame, found: DataFrame) -> DataFrame:
+    readable = found.where("sha256 IS NOT NULL").withColumnRenamed("sha256", "new_sha256")
+    compared = readable.join(stored.withColumnRenamed("sha256", "old_sha256"), FILE, "left")
+    return compared.where("new_sha256 IS DISTINCT FROM old_sha256").select(
+        *FILE, "crawl_no", "old_sha256", "new_sha256", message(POLLED_CHANGE, base_name("path"))
     )

@@ -68,6 +68,12 @@ def startup_notices(checked: DataFrame) -> DataFrame:
     )
 
 
+def polled_notices(changes: DataFrame) -> DataFrame:
+    """A notice for each change that a polling round found at `ts`."""
+    text = message(messages.POLLED_CHANGE, base_name("path"))
+    return _notices("polled", changes, F.concat_ws(" ", "crawl_no", "path"), text)
+
+
 def run_notices(runs: DataFrame) -> DataFrame:
     """Two notices per refresh run: that it started, and that it succeeded or why it failed."""
     started, run = runs.withColumnRenamed("fired_at", "ts"), F.unix_micros("ts")

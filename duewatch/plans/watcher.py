@@ -1,5 +1,7 @@
 """Watching files: fingerprints from crawls, changes from the log, and paced refreshes."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,13 @@ from duewatch.rules import DEFAULT_PACING, Pacing
 from duewatch.sinks.outbox import post
 from duewatch.sources.files import crawl_files
 from duewatch.sources.tables import read_table, read_tables
+from duewatch.streaming import polling
 from duewatch.workspace import materialize
 
+# When polling takes its baseline unless a caller names another time. No job reads the clock.
+POLLING_START = datetime(2025, 6, 30, 12, tzinfo=UTC)
+POLLING_INTERVAL = timedelta(seconds=30)
+
 
 def watcher_startup(
     spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
@@ -22,7 +29,7 @@ def watcher_startup(
     The file system is the first recorded crawl, or the real files under `files`.
     """
     manifest, output = read_table(spark, data_dir, "watch_manifest"), output_folder(spark, output)
-    listing = _listing(spark, data_dir, files, jobs.fingerprint_state(spark, output).next_batch())
+    listing = _listing(spark, data_dir, files, jobs.fingerprint_state(spark, output).next_crawl())
     first = min(fingerprints.crawl_numbers(listing), default=0)
     return jobs.start_watching(manifest, listing.where(F.col("crawl_no") == first), first, output)
 
@@ -35,10 +42,32 @@ def poll_file_changes(
     With `files`, each call crawls the real files under that folder once.
     """
     manifest, output = read_table(spark, data_dir, "watch_manifest"), output_folder(spark, output)
-    listing = _listing(spark, data_dir, files, jobs.fingerprint_state(spark, output).next_batch())
+    listing = _listing(spark, data_dir, files, jobs.fingerprint_state(spark, output).next_crawl())
     return jobs.poll_file_changes(manifest, listing, output)
 
 
+def poll_and_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files: str | None = None,
+    start: datetime = POLLING_START,
+    poll_interval: timedelta = POLLING_INTERVAL,
+    pacing: Pacing = DEFAULT_PACING,
+    keep_pending: bool = False,
+) -> DataFrame:
+    """Poll the listed files, announce their changes, refresh the snapshots and log every run.
+
+    With `files`, each call is one more round over the real files under that folder. Refreshes
+    that are not due by the last round fire at the end, unless `keep_pending` leaves them waiting.
+    """
+    manifest, pages = read_tables(spark, data_dir, "watch_manifest", "api_pages")
+    output = output_folder(spark, output)
+    listing = _listing(spark, data_dir, files, jobs.fingerprint_state(spark, output).next_crawl())
+    timing = start, poll_interval, pacing, not keep_pending
+    return polling.poll_and_refresh(manifest, listing, pages, output, *timing)
+
+
 def manifest_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct folders that each company's watcher must observe, in sorted order."""
     return fingerprints.manifest_folders(read_table(spark, data_dir, "watch_manifest"))

@@ -1,7 +1,7 @@
 """The business parameters that jobs share."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 # Codes of the accounting source: the status of an overdue item and the profile of a customer.
 OVERDUE_STATUS = "ATRASADO"
@@ -15,6 +15,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """A moment as microseconds since 1970; one without a zone is taken as UTC."""
+    return micros(moment - datetime(1970, 1, 1, tzinfo=moment.tzinfo and UTC))
+
+
 @dataclass(frozen=True)
 class OverdueRule:
     """Which receivables are overdue: those with `status`, due from `first_due` to `as_of`."""

@@ -9,6 +9,7 @@ from duewatch.operators.joins import skew_join
 from duewatch.operators.observations import READ_COLUMNS, READ_ORDER, content_changes
 from duewatch.sinks.logs import MergedTable
 from duewatch.streaming.deliveries import Feed
+from duewatch.streaming.reach import company_bucket
 from duewatch.streaming.timeline import RevisedTable, Step, Timeline
 from duewatch.workspace import run_together
 
@@ -32,7 +33,7 @@ class ChangeTracker:
     def __init__(self, output: Folder):
         self.timeline = Timeline(output, _READS, "ts")
         self.changes = RevisedTable(self.timeline, "changes", _CHANGES, "ts")
-        self._files = MergedTable(output / "files", _FILES, _merge_files)
+        self._files = MergedTable(output / "files", _FILES, _merge_files, bucket=company_bucket())
 
     @staticmethod
     def prepare(observations: DataFrame) -> DataFrame:
@@ -50,9 +51,11 @@ class ChangeTracker:
         def affected(rows: DataFrame) -> DataFrame:
             return skew_join(rows, touched, FILE).where(F.col("ts") >= F.col("since"))
 
-        stale = affected(self.changes.read(step.earliest, step.number))
-        replayed = affected(self.timeline.rows_since(step.earliest, step))
-        baselines = _baselines(self._files.unmerged(step.number).join(touched, FILE), stale)
+        reach = self.timeline.reach(step)
+        stale = affected(self.changes.read(reach, step.number))
+        replayed = affected(self.timeline.rows_since(reach, step))
+        known = self._files.unmerged(step.number, reach.touches())
+        baselines = _baselines(known.join(touched, FILE), stale)
         fresh = content_changes(replayed.unionByName(baselines, allowMissingColumns=True))
         readable = F.when(F.col("sha256").isNotNull(), F.struct(*READ_ORDER, "sha256"))
         files = delivered.withColumns({"first_seen": F.col("ts"), "last_readable": readable})

@@ -14,6 +14,7 @@ from duewatch.operators.snapshot import COMPANY
 from duewatch.rules import DEFAULT_PACING, Pacing, micros
 from duewatch.sinks.logs import BatchLog, MergedTable
 from duewatch.streaming.deliveries import Feed, for_each_delivery
+from duewatch.streaming.reach import Reach
 from duewatch.streaming.timeline import RevisedTable, Step, Timeline, instant
 
 REFRESH_SCHEDULE = timedelta(minutes=2)
@@ -33,21 +34,20 @@ class FiringTracker:
         self.fired = RevisedTable(timeline, "firings", _FIRINGS, "fired_at")
         self.horizon = pacing.debounce + pacing.longest_wait
         self._open = BatchLog(timeline.output / "open_firings", f"{_FIRINGS}, due boolean")
-        self._pacing = pacing
+        self._timeline, self._pacing = timeline, pacing
 
     def absorb(
-        self, step: Step, revised: DataFrame, spans_since: Callable[[int], DataFrame]
+        self, step: Step, revised: DataFrame, spans_since: Callable[[Reach], DataFrame]
     ) -> DataFrame:
         """Bring the firings up to date, and return the revisions to the published ones.
 
         `revised` holds the spans that this step added, and with negative `events` those it took
-        back. `spans_since` gives all that now stand from a time on. A signal cannot alter a firing
+        back. `spans_since` gives all that now stand within a reach. A signal cannot alter a firing
         that came before it, so only those from a company's earliest revised signal on are stale.
         """
         # Signals further back than the horizon were each cancelled by the next, and stay so.
-        floor = step.earliest - micros(self.horizon)
-        floor -= floor % micros(self._pacing.debounce)
-        published = self.fired.read(floor - micros(self._pacing.cooldown), step.number)
+        floor = self._timeline.reach(step).back(self.horizon, self._pacing.debounce)
+        published = self.fired.read(floor.back(self._pacing.cooldown), step.number)
         pending = self._open.latest(step.number).where("NOT due").drop("due")
         touched = revised.groupBy("company_id").agg(
             F.min("first_ts").alias("since"), F.sum("events").alias("gained")
@@ -56,16 +56,26 @@ class FiringTracker:
         def beside_touched(fired: DataFrame) -> DataFrame:
             return skew_join(fired, touched.drop("gained"), COMPANY, "left")
 
-        recent = spans_since(floor)
-        restarts = _restart_points(beside_touched(published.union(pending)), touched, recent, floor)
+        recent = skew_join(spans_since(floor), touched.drop("gained"), COMPANY).drop("since")
+        known = beside_touched(published.union(pending)).where("since IS NOT NULL")
+        restarts = _restart_points(known, touched, recent, floor)
         unaffected = beside_touched(pending).where(~_is_stale()).drop("since")
         current = self._recompute(recent, restarts).unionByName(unaffected)
-        due = F.col("fired_at") <= instant(step.frontier)
-        stored = self._open.append(step.number, current.withColumn("due", due))
-
         stale = beside_touched(published).where(_is_stale()).drop("since")
+        stored = self._open.append(step.number, self._with_due(current, stale, step))
         return self.fired.revise(step, stale, stored.where("due"))
 
+    def _with_due(self, fired: DataFrame, stale: DataFrame, step: Step) -> DataFrame:
+        """Due by the shared clock, by the company's own, or by what it has published before."""
+        timeline, shared = self._timeline, instant(step.due)
+        if step.due >= step.newest + micros(self.horizon):
+            return fired.withColumn("due", F.lit(True))
+        times = timeline.delivery(step).select("company_id", timeline.own_clock().alias("clock"))
+        times = times.union(stale.select("company_id", "fired_at"))
+        clocks = times.groupBy("company_id").agg(F.max("clock").alias("clock"))
+        due = F.col("fired_at") <= F.greatest("clock", shared)
+        return skew_join(fired, clocks, COMPANY, "left").withColumn("due", due).drop("clock")
+
     def _recompute(self, recent: DataFrame, restarts: DataFrame) -> DataFrame:
         replayed = skew_join(recent, restarts, COMPANY).where("first_ts >= restart")
         # A span of no signals that fires just when the last firing did carries its cooldown over.
@@ -86,7 +96,7 @@ def _is_stale() -> Column:
 
 
 def _restart_points(
-    known: DataFrame, touched: DataFrame, recent: DataFrame, floor: int
+    known: DataFrame, touched: DataFrame, recent: DataFrame, floor: Reach
 ) -> DataFrame:
     """Per touched company: its first signal to serve anew, and its last firing that stays.
 
@@ -96,7 +106,7 @@ def _restart_points(
     """
     restart = F.min(F.least("since", F.when(_is_stale(), F.col("first_ts")))).alias("restart")
     unread = F.sum(F.coalesce(F.when(_is_stale(), F.col("events")), "gained", -F.col("recent")))
-    began_before_floor = F.col("restart") < instant(floor)
+    began_before_floor = F.col("restart") < floor.start()
     tallies = recent.select(
         "company_id", F.col("first_ts").alias("resumed_at"), F.col("events").alias("recent")
     )

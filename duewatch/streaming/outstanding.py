@@ -8,7 +8,7 @@ from duewatch.functions.money import total
 from duewatch.operators.snapshot import is_overdue, typed_receivables
 from duewatch.operators.versions import RECEIVABLE_KEY, newest_versions, version
 from duewatch.rules import OverdueRule
-from duewatch.sinks.logs import MergedTable
+from duewatch.sinks.logs import BUCKET, MergedTable
 from duewatch.streaming.deliveries import Feed, for_each_delivery
 from duewatch.workspace import materialize, run_together
 
@@ -17,17 +17,22 @@ _RECEIVABLES = (
     "Pago decimal(18,2), Total decimal(18,2), Data_Vencimento date, Status string, "
     "Cliente_ID string"
 )
+_BUCKETS = 1024
 _BALANCES = "company_id bigint, Cliente_ID string, receivables bigint, unpaid decimal(38,2)"
 
 
 class Ledger:
     """The stored current `receivables` and the `balances` that follow from them.
 
-    A delivery writes only the versions that win and the difference they make to the balances.
+    A delivery reads only the buckets that its receivables hash to. It writes only the versions that
+    win and the difference they make to the balances.
     """
 
     def __init__(self, output: Folder, rule: OverdueRule):
-        self.receivables = MergedTable(output / "receivables", _RECEIVABLES, _current_versions)
+        self._bucket = F.pmod(F.hash(*RECEIVABLE_KEY), F.lit(_BUCKETS))
+        self.receivables = MergedTable(
+            output / "receivables", _RECEIVABLES, _current_versions, bucket=self._bucket
+        )
         self.balances = MergedTable(output / "balances", _BALANCES, _merge_balances)
         self._spark = output.spark
         self._rule = rule
@@ -36,7 +41,9 @@ class Ledger:
         """Merge raw receivables in. Repeats and versions older than the stored one do nothing."""
         key = list(RECEIVABLE_KEY)
         offered = _current_versions(typed_receivables(delivery))
-        history = self.receivables.unmerged(batch_no)
+        touched = delivery.agg(F.collect_set(self._bucket)).first()[0]
+        listed = ", ".join(map(str, touched)) or "NULL"
+        history = self.receivables.unmerged(batch_no, F.expr(f"{BUCKET} IN ({listed})"))
         stored = _current_versions(history.join(offered, key, "left_semi"))
         contest = stored.select(*key, version().alias("old")).join(
             offered.select(*key, version().alias("new")), key, "right"

@@ -1,9 +1,10 @@
 """Refreshing a company's snapshot whenever its coalesced changes fire, with a log of every run."""
 
 import logging
+import re
 from collections.abc import Callable
 from datetime import date, timedelta
-from textwrap import shorten
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +13,27 @@ from duewatch.folders import Folder
 from duewatch.functions.dates import period_no, utc_day
 from duewatch.jobs.refresh import Refreshed, refresh_from_ledger, refresh_from_pulls
 from duewatch.jobs.sync import snapshot_store
+from duewatch.operators.joins import skew_join
 from duewatch.operators.notices import run_notices
 from duewatch.operators.ordering import with_rank
 from duewatch.operators.pacing import as_spans
+from duewatch.operators.snapshot import COMPANY
 from duewatch.rules import DEFAULT_PACING, FIRST_DUE_DAY, Pacing
-from duewatch.sinks.logs import BatchLog, no_rows
+from duewatch.sinks.logs import BATCH, BatchLog, no_rows
 from duewatch.sources.tables import read_table, read_tables
 from duewatch.streaming.changes import ChangeTracker
 from duewatch.streaming.deliveries import Feed, is_being_stopped
 from duewatch.streaming.firings import FiringTracker, follow_signals, signal_timeline
-from duewatch.streaming.timeline import RevisedTable, Step, Timeline
+from duewatch.streaming.reach import Reach, time_ranges
+from duewatch.streaming.timeline import RevisedTable, Step, Timeline, standing_rows
 from duewatch.workspace import materialize
 
 _LOG = logging.getLogger(__name__)
 
-# Runs and notices carry the start of an error; the whole stack trace goes to the log.
-_REASON_WIDTH = 500
+# Signs that the cluster or the storage failed, and not the refresh.
+_OUTAGE = re.compile(
+    r"java\.io\.IOException|java\.net\.|TimeoutException|OutOfMemoryError|ExecutorLost|FetchFailed"
+)
 _RUN = ["company_id", "fired_at"]
 _RUNS = (
     "company_id bigint, fired_at timestamp, events bigint, outcome string, error string, "
@@ -39,8 +45,12 @@ _NOTICES = "company_id bigint, ts timestamp, kind string, subject string, messag
 class RefreshRunner:
     """Runs `refresh` for the firings of each step, and keeps `runs`, `snapshots` and `notices`.
 
-    A failure is logged and not retried. A run whose firing a late row undoes is withdrawn from
-    `runs`; its notices stay, since they may have been sent.
+    A firing is run once. If a late row only adds to it, its count is amended and its outcome stays.
+    If a late row undoes it, the run is withdrawn and the snapshot goes back to that of the newest
+    success that stands; its notices stay, since they may have been sent.
+
+    A failed refresh is logged and not retried. An outage of the cluster or its storage is no such
+    failure: it ends the stream, whose restart does the step again.
     """
 
     def __init__(self, timeline: Timeline, refresh: Callable[[DataFrame], Refreshed]):
@@ -51,45 +61,76 @@ class RefreshRunner:
         self._spark = output.spark
         self._refresh = refresh
 
-    def absorb(self, step: Step, revisions: DataFrame) -> None:
+    def absorb(self, step: Step, revisions: DataFrame, *other_notices: DataFrame) -> None:
         """Act on a step's revisions to the firings."""
-        if not self.runs.log.has(step.number):
-            logged = self.runs.read(step.earliest, step.number)
-            undone = revisions.where("withdrawn")
+        if self.notices.has(step.number):
+            return
+        revised = time_ranges(revisions, "fired_at")
+        earlier = self.runs.entries(Reach.of(revised), step.number)
+        if not revised:
+            self.runs.log.append(step.number, self.runs.log.batch(None))
+        elif not self.runs.log.has(step.number):
+            logged, undone = standing_rows(earlier), revisions.where("withdrawn")
             fired = revisions.where("NOT withdrawn").select(*_RUN, "events")
-            runs = self._run(step, fired, logged.join(undone, _RUN, "left_anti"))
-            self.runs.revise(step, logged.join(undone, _RUN, "left_semi"), runs)
-        new_runs = self.runs.log.batch(step.number).where("NOT withdrawn")
-        self.notices.append(step.number, run_notices(new_runs))
-
-    def _run(self, step: Step, fired: DataFrame, standing: DataFrame) -> DataFrame:
-        if fired.isEmpty():
-            return no_rows(self._spark, _RUNS)
+            amended = fired.join(earlier.drop("events", "withdrawn", BATCH).distinct(), _RUN)
+            gone = undone.join(fired, _RUN, "left_anti")
+            new = self._run(step, fired.join(earlier, _RUN, "left_anti"), amended, logged, gone)
+            self.runs.revise(step, logged.join(undone, _RUN, "left_semi"), new.unionByName(amended))
+        added = self.runs.log.batch(step.number).where("NOT withdrawn")
+        notices = run_notices(added.join(earlier, _RUN, "left_anti"))
+        self.notices.append(step.number, reduce(DataFrame.union, (*other_notices, notices)))
+
+    def _run(
+        self, step: Step, fired: DataFrame, amended: DataFrame, logged: DataFrame, gone: DataFrame
+    ) -> DataFrame:
+        """Refresh for the new firings, bring the snapshots in line, and return those runs."""
         try:
             refreshed = self._refresh(fired)
             runs = materialize(self._as_runs(refreshed.runs), "runs")
-            newest = _newest_successes(runs, standing)
-            self.snapshots.replace(newest, refreshed.snapshot_of(newest), step.number)
+            standing = logged.join(gone, _RUN, "left_anti").unionByName(amended)
+            moved = materialize(_moved_snapshots(logged, standing, runs), "moved")
+            rows, older = refreshed.snapshot_of(moved.where("new")), moved.where("new IS NOT TRUE")
+            if not older.isEmpty():
+                history = skew_join(self.runs.read(before=step.number), older, COMPANY, "left_semi")
+                restored = skew_join(amended, older, COMPANY, "left_semi")
+                history = history.join(gone, _RUN, "left_anti").unionByName(restored)
+                rows = rows.unionByName(self._last_good_snapshots(history))
+            self.snapshots.replace(moved, rows, step.number)
             return runs
         except Exception as error:
-            if is_being_stopped(self._spark):
+            reason = f"{type(error).__name__}: {error}"
+            is_outage = isinstance(error, OSError) or _OUTAGE.search(reason)
+            if is_outage or is_being_stopped(self._spark):
                 raise
             _LOG.exception("The refresh of step %d failed", step.number)
-            reason = shorten(f"{type(error).__name__}: {error}", _REASON_WIDTH)
             return self._as_runs(fired.withColumn("error", F.lit(reason)))
 
+    def _last_good_snapshots(self, runs: DataFrame) -> DataFrame:
+        successes = runs.where("error IS NULL").groupBy("company_id")
+        again = self._refresh(successes.agg(F.max("fired_at").alias("fired_at")))
+        return again.snapshot_of(self._as_runs(again.runs).where("error IS NULL"))
+
     def _as_runs(self, rows: DataFrame) -> DataFrame:
         outcome = F.when(F.col("error").isNull(), "success").otherwise("failure")
         full = no_rows(self._spark, _RUNS).unionByName(rows, allowMissingColumns=True)
         return full.withColumns({"outcome": outcome, "as_of": utc_day("fired_at")})
 
 
-def _newest_successes(runs: DataFrame, standing: DataFrame) -> DataFrame:
-    """The new runs whose snapshots are to be stored: those that no later success supersedes."""
-    marked = runs.withColumn("new", F.lit(True)).unionByName(standing, allowMissingColumns=True)
-    newest = F.max_by(F.struct(*marked.columns), "fired_at").alias("newest")
-    by_company = marked.where("error IS NULL").groupBy("company_id")
-    return by_company.agg(newest).select("newest.*").where("new")
+def _moved_snapshots(before: DataFrame, standing: DataFrame, new: DataFrame) -> DataFrame:
+    """The companies whose newest success is no longer that of `before`, with the run, if any."""
+    marked = reduce(
+        DataFrame.unionByName,
+        (
+            runs.where("error IS NULL").withColumn("new", F.lit(is_new).cast("boolean"))
+            for runs, is_new in ((before, None), (standing, False), (new, True))
+        ),
+    )
+    was, run = F.col("new").isNull(), F.struct(*marked.drop("company_id").columns)
+    newest = marked.groupBy("company_id").agg(
+        F.max(F.when(was, F.col("fired_at"))).alias("was_at"),
+        F.max_by(run, F.when(~was, F.col("fired_at"))).alias("run"),
+    )
+    return newest.where("was_at IS DISTINCT FROM run.fired_at").select("company_id", "run.*")
 
 
 def refresh_on_change(
@@ -129,8 +170,8 @@ def watch_and_refresh(
     )
 
     def handle(step: Step) -> None:
-        def changes_since(time: int) -> DataFrame:
-            return as_spans(files.changes.read(time, step.number + 1))
+        def changes_since(reach: Reach) -> DataFrame:
+            return as_spans(files.changes.read(reach, step.number + 1))
 
         revised = as_spans(files.absorb(step), F.when(F.col("withdrawn"), -1).otherwise(1))
         runner.absorb(step, pacer.absorb(step, revised, changes_since))

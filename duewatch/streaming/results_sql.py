@@ -4,7 +4,7 @@ from duewatch.plans.ledger_sql import CUSTOMERS, IS_OVERDUE, LATEST_RECEIVABLES,
 from duewatch.plans.pulls_sql import COMPLETE_PULLS, SCAN_VERDICTS, SNAPSHOTS_BY_PULL
 from duewatch.plans.rosters_sql import DISTINCT_TITLES, USABLE_ROSTERS
 from duewatch.plans.sql_terms import FIRST_DUE, total, trimmed
-from duewatch.plans.watcher_sql import CHANGE_HISTORY, THROTTLED_FIRINGS, throttled
+from duewatch.plans.watcher_sql import CHANGE_HISTORY, POLLED_CHANGES, THROTTLED_FIRINGS, throttled
 
 LEDGER_REFRESH_RUNS = f"""
 WITH runs AS (
@@ -22,7 +22,7 @@ FROM runs r LEFT JOIN debts d ON d.company_id = r.company_id AND Data_Vencimento
 GROUP BY ALL
 """
 
-WATCHER_RUNS = f"""
+_RUNS_FROM_PULLS = f"""
 WITH pulls AS (
     SELECT company_id, pulled_at, pull_complete, count(s.company_id) AS stored,
            {total("Nao_Pago")} AS owed
@@ -33,10 +33,22 @@ SELECT f.company_id, fired_at, events AS changes,
        if(pull_complete, 'success', 'failure') AS outcome,
        pulled_at, if(pull_complete, stored, NULL) AS snapshot_rows,
        if(pull_complete, owed, NULL) AS unpaid
-FROM ({throttled(CHANGE_HISTORY)}) f
+FROM fired f
 ASOF LEFT JOIN pulls p ON p.company_id = f.company_id AND f.fired_at >= p.pulled_at
 """
 
+WATCHER_RUNS = f"WITH fired AS ({throttled(CHANGE_HISTORY)}) FROM ({_RUNS_FROM_PULLS})"
+
+POLLED_RUNS = f"""
+WITH rounds AS (
+    SELECT crawl_no, TIMESTAMP '2025-06-30 12:00:00'
+           + INTERVAL 30 SECOND * (row_number() OVER (ORDER BY crawl_no) - 1) AS ts
+    FROM (SELECT DISTINCT crawl_no FROM file_crawls)
+), fired AS ({throttled(f"FROM ({POLLED_CHANGES}) JOIN rounds USING (crawl_no)")})
+SELECT r.*, crawl_no AS last_crawl_no
+FROM ({_RUNS_FROM_PULLS}) r JOIN fired USING (company_id, fired_at) JOIN rounds ON ts = last_ts
+"""
+
 SCHEDULED_REFRESHES = """
 SELECT company_id, time_bucket(INTERVAL 2 MINUTE, utc) + INTERVAL 2 MINUTE AS refresh_at,
        count(*) AS events, epoch_us(refresh_at) - epoch_us(min(utc)) AS longest_wait_us

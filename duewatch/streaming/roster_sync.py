@@ -21,7 +21,7 @@ _DEBTORS = (
     "company_id bigint, Nome string, first_overdue_at timestamp, last_overdue_at timestamp, "
     "overdue_runs bigint"
 )
-_REQUESTS = "company_id bigint, Nome string, action string, page_id string, body string"
+_REQUESTS = "company_id bigint, Nome string, action string, page_id string, body string, turn int"
 _PAGES = "company_id bigint, Nome string, response_no bigint, properties string, action string"
 
 
@@ -49,12 +49,13 @@ class RosterSync:
 
     def absorb(self, step: Step) -> None:
         """Apply the pulls that a delivery completes."""
-        applied = self._applied.read(self.timeline.first_step_reaching(step.earliest), step.number)
+        reach = self.timeline.reach(step)
+        applied = self._applied.read(self.timeline.first_step_reaching(reach.earliest), step.number)
         delivered = self.timeline.delivery(step).select(*PULL).distinct()
         waiting = skew_join(
             delivered.join(applied, PULL, "left_anti"), self._usable, COMPANY, "left_semi"
         )
-        pages = skew_join(self.timeline.rows_since(step.earliest, step), waiting, PULL, "left_semi")
+        pages = skew_join(self.timeline.rows_since(reach, step), waiting, PULL, "left_semi")
         completed = pulls.validate_pulls(pages).where("pull_complete")
         scans = self._applied.append(step.number, completed)
         if not scans.isEmpty():
@@ -92,10 +93,14 @@ class RosterSync:
         in_latest_pull = F.bool_or(F.col("last_overdue_at") == pull)
         debtors = own.groupBy(*NAME).agg(in_latest_pull.alias("overdue"))
         plan = materialize(reconcile.plan_upsert(debtors, titled, usable), "plan")
+        requests = reconcile.build_requests(plan, usable)
+        # The flag property was asked for in a company's first run.
+        asked = self.store.pages.companies(batch_no).withColumn("turn", F.lit(0))
+        requests = skew_join(requests, asked, ["company_id", "turn"], "left_anti")
         run_together(
             self._spark,
             lambda: self.store.upsert(titled, plan, usable, batch_no),
-            lambda: self.outbox.append(batch_no, reconcile.build_payloads(plan, usable)),
+            lambda: self.outbox.append(batch_no, requests),
         )
 
     def _pages_before(self, batch_no: int, usable: DataFrame) -> DataFrame:

@@ -4,28 +4,33 @@ from bisect import bisect_left
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from math import inf
+from statistics import median_low
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.folders import Folder
-from duewatch.rules import micros
+from duewatch.rules import epoch_micros, micros
 from duewatch.sinks.logs import BATCH, BatchLog
 from duewatch.streaming.deliveries import Feed, for_each_delivery
+from duewatch.streaming.reach import Reach, company_bucket, time_ranges
 
 
 class Step(NamedTuple):
     """A delivery (even numbers), or the closing of the stream after one (odd numbers).
 
-    Nothing before `earliest` is affected by it. `newest` is the latest event time seen so far, and
-    results up to `frontier` are due; neither ever falls.
+    Every company's results up to `due` are due in it. `newest` is the latest event time seen so
+    far, and no result beyond `frontier` has been published; those two never fall. `leader` is the
+    bucket of companies with the delivery's latest time, `leader_time`.
     """
 
     number: int
-    earliest: int
+    due: int
     newest: int
     frontier: int
+    leader: int
+    leader_time: int
 
     @property
     def is_closing(self) -> bool:
@@ -33,8 +38,8 @@ class Step(NamedTuple):
         return self.number % 2 == 1
 
 
-_YEAR_ONE = micros(datetime.min - datetime(1970, 1, 1))
-_BEFORE_ANY_ROW = Step(-1, _YEAR_ONE, _YEAR_ONE, _YEAR_ONE)
+_YEAR_ONE = epoch_micros(datetime.min)
+_BEFORE_ANY_ROW = Step(-1, _YEAR_ONE, _YEAR_ONE, _YEAR_ONE, -1, _YEAR_ONE)
 
 
 def instant(time: int) -> Column:
@@ -45,14 +50,18 @@ def instant(time: int) -> Column:
 class Timeline:
     """A stream's archived deliveries, and the stretch of event time that each step reached.
 
-    The stretches let a step open only the batches that hold rows as late as its own earliest, so
-    its cost follows the lateness of its rows and not the age of the stream.
+    A step opens only the batches that hold rows as late as its own earliest, and in them only the
+    buckets that it touches, each from its own earliest day.
+
+    A company's own times tell when its results are due. Those of others count only where several
+    agree: the shared clock is the lower median of the buckets' latest times in a delivery, with the
+    leader of the delivery before. So one wrong clock makes no other company fire early.
     """
 
     def __init__(self, output: Folder, schema: str, time_column: str):
         self.output = output
-        self._archive = BatchLog(output / "archive", schema)
-        self._time = F.col(time_column)
+        self._archive = BatchLog(output / "archive", schema, company_bucket())
+        self._time, self._grace, self._ranges = time_column, 0, {}
         # A step is recorded in the name of an empty folder, which appears whole or not at all.
         self._marks = output / "steps"
         self._steps = sorted(Step(*map(int, name.split("_"))) for name in self._marks.names())
@@ -72,55 +81,87 @@ class Timeline:
         """
 
         def on_delivery(rows: DataFrame, batch_id: int) -> None:
-            lead = horizon if closes and feed.takes_all_at_once else -feed.grace
+            lead = horizon if closes and feed.takes_all_at_once else None
             handle(self._record(2 * batch_id, prepare(rows), lead))
 
         def on_silence(length: timedelta) -> None:
             if closes and length >= horizon:
-                self._close(handle, horizon)
+                self.close(handle, horizon)
 
-        closes = feed.closing and horizon is not None
+        closes, self._grace = feed.closing and horizon is not None, micros(feed.grace)
         # Spark repeats an unfinished delivery by itself, but knows nothing of closing steps.
         if self._steps and self._steps[-1].is_closing:
             handle(self._steps[-1])
         for_each_delivery(feed, table, self.output, on_delivery, on_silence)
         if closes:
-            self._close(handle, horizon)
+            self.close(handle, horizon)
+
+    def deliver(
+        self, number: int, rows: DataFrame, now: int, handle: Callable[[Step], None]
+    ) -> None:
+        """Take a delivery from a caller that has its own numbers and a clock to be trusted."""
+        if self._steps:
+            handle(self._steps[-1])
+        if number >= self.next_delivery():
+            handle(self._record(2 * number, rows, now=now))
+
+    def next_delivery(self) -> int:
+        """The lowest number that a new delivery may have."""
+        return self._steps[-1].number // 2 + 1 if self._steps else 0
 
     def delivery(self, step: Step) -> DataFrame:
         """The rows that came with a step."""
         return self._archive.batch(step.number)
 
-    def rows_since(self, time: int, step: Step) -> DataFrame:
-        """The rows from `time` on that had come by the end of a step."""
-        rows = self._archive.read(self.first_step_reaching(time), step.number + 1)
-        return rows.where(self._time >= instant(time)).drop(BATCH)
+    def reach(self, step: Step) -> Reach:
+        """The buckets that a step touches, and from when; it affects nothing else."""
+        return Reach.of(self._time_ranges(step.number))
 
-    def first_step_reaching(self, time: int) -> float:
+    def own_clock(self, time_column: str | None = None) -> Column:
+        """Up to when a company's results are due, given a row of its own."""
+        return F.timestamp_micros(F.unix_micros(time_column or self._time) - self._grace)
+
+    def rows_since(self, reach: Reach, step: Step) -> DataFrame:
+        """The rows within reach that had come by the end of a step."""
+        first = self.first_step_reaching(reach.earliest)
+        return self._archive.read(first, step.number + 1, reach.covers(self._time)).drop(BATCH)
+
+    def first_step_reaching(self, time: float) -> float:
         """No step before this one has archived or published anything from `time` on."""
-        at = bisect_left(self._steps, time, key=lambda step: max(step.newest, step.frontier))
+        at = bisect_left(self._steps, time, key=lambda step: step.frontier)
         return self._steps[at].number if at < len(self._steps) else inf
 
-    def _close(self, handle: Callable[[Step], None], horizon: timedelta) -> None:
+    def close(self, handle: Callable[[Step], None], horizon: timedelta) -> None:
         """Let pending results fall due, after finishing a step that a stop may have cut short."""
         last = self._steps[-1] if self._steps else None
-        if last and last.frontier < last.newest + micros(horizon):
+        if last and last.due < last.newest + micros(horizon):
             handle(last)
             handle(self._record(last.number + 1, self._archive.batch(None), horizon))
 
-    def _record(self, number: int, rows: DataFrame, lead: timedelta) -> Step:
-        """Archive rows as a step with its frontier `lead` past the newest row, if it is new."""
+    def _time_ranges(self, number: int) -> dict[int, tuple[int, int]]:
+        if number not in self._ranges:
+            self._ranges = {number: time_ranges(self._archive.batch(number), self._time)}
+        return self._ranges[number]
+
+    def _record(
+        self, number: int, rows: DataFrame, lead: timedelta | None = None, now: int = _YEAR_ONE
+    ) -> Step:
+        """Archive rows as a step if it is new. A `lead` makes all due that far past the newest."""
         for recorded in self._steps[-2:]:
             if recorded.number == number:
                 return recorded
-        times, archived = F.unix_micros(self._time), self._archive.append(number, rows)
-        earliest, newest = archived.agg(F.min(times), F.max(times)).first()
+        self._archive.append(number, rows)
         previous = self._steps[-1] if self._steps else _BEFORE_ANY_ROW
-        if newest is None:
-            earliest = newest = previous.newest
-        newest = max(newest, previous.newest)
-        frontier = max(newest + micros(lead), previous.frontier)
-        step = Step(number, earliest, newest, frontier)
+        carried, ranges = {previous.leader: previous.leader_time}, self._time_ranges(number)
+        latest = {bucket: last for bucket, (_, last) in ranges.items()} or carried
+        witnesses = [time for time in (carried | latest).values() if time > _YEAR_ONE]
+        newest, leader = max(previous.newest, *latest.values()), max(latest, key=latest.get)
+        if lead is not None:
+            due = newest + micros(lead)
+        else:
+            due = max(now, median_low(witnesses) - self._grace) if len(witnesses) > 1 else now
+        frontier = max(previous.frontier, newest, due)
+        step = Step(number, due, newest, frontier, leader, latest[leader])
         (self._marks / "_".join(map(str, step))).create()
         self._steps.append(step)
         return step
@@ -133,9 +174,10 @@ class RevisedTable:
     """
 
     def __init__(self, timeline: Timeline, name: str, schema: str, time_column: str):
-        self.log = BatchLog(timeline.output / name, f"{schema}, withdrawn boolean")
+        bucket = company_bucket()
+        self.log = BatchLog(timeline.output / name, f"{schema}, withdrawn boolean", bucket)
         self._timeline = timeline
-        self._time = F.col(time_column)
+        self._time = time_column
 
     def revise(self, step: Step, stale: DataFrame, fresh: DataFrame) -> DataFrame:
         """Replace `stale` rows with `fresh` ones, writing and returning only what differs."""
@@ -145,12 +187,16 @@ class RevisedTable:
         marked = differing.select(*columns, (F.col("vote") < 0).alias("withdrawn"))
         return self.log.append(step.number, marked)
 
-    def read(self, since: int | None = None, before: float = inf) -> DataFrame:
-        """The rows from time `since` on that stand after the steps below `before`."""
-        if since is None:
-            return standing_rows(self.log.read(before=before))
-        entries = self.log.read(self._timeline.first_step_reaching(since), before)
-        return standing_rows(entries.where(self._time >= instant(since)))
+    def read(self, reach: Reach | None = None, before: float = inf) -> DataFrame:
+        """The rows within reach that stand after the steps below `before`."""
+        return standing_rows(self.entries(reach, before))
+
+    def entries(self, reach: Reach | None, before: float) -> DataFrame:
+        """All that those steps have added or withdrawn within reach."""
+        if reach is None:
+            return self.log.read(before=before)
+        first = self._timeline.first_step_reaching(reach.earliest)
+        return self.log.read(first, before, reach.covers(self._time))
 
 
 def standing_rows(entries: DataFrame) -> DataFrame:

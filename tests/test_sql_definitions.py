@@ -19,6 +19,7 @@ from duewatch.plans import (
     watcher_sql,
 )
 from duewatch.sources.tables import SCHEMAS
+from duewatch.streaming import results_sql
 from tests.helpers import assert_matches_sql, write_tables
 
 DEFINITIONS = {
@@ -33,6 +34,7 @@ DEFINITIONS = {
     ledger.bad_value_report: ledger_sql.BAD_VALUES,
     ledger.unmatched_receivables: ledger_sql.UNMATCHED_RECEIVABLES,
     ledger.double_counted_debt: ledger_sql.DOUBLE_COUNTED_DEBT,
+    ledger.misdated_overdue_debt: ledger_sql.MISDATED_DEBT,
     pulls.sync_delinquency: pulls_sql.SYNCED_NAMES,
     pulls.sync_run_report: pulls_sql.SYNC_RUN_REPORT,
     pulls.snapshot_from_pages: pulls_sql.LATEST_SNAPSHOTS,
@@ -61,6 +63,7 @@ DEFINITIONS = {
     rosters.split_debtors: rosters_sql.SPLIT_DEBTORS,
     watcher.watcher_startup: watcher_sql.STARTUP_CHECK,
     watcher.poll_file_changes: watcher_sql.POLLED_CHANGES,
+    watcher.poll_and_refresh: results_sql.POLLED_RUNS,
     watcher.manifest_folders: watcher_sql.MANIFEST_FOLDERS,
     watcher.audit_missing_inputs: watcher_sql.MISSING_INPUTS,
     watcher.fingerprint_files: watcher_sql.FILE_FINGERPRINTS,
@@ -89,6 +92,8 @@ DEFINITIONS = {
     reports.top_debtors: reports_sql.TOP_DEBTORS,
     reports.overdue_rollup: reports_sql.OVERDUE_ROLLUP,
     reports.delinquency_rate_by_month: reports_sql.MONTHLY_DELINQUENCY_RATES,
+    reports.refund_margin_report: reports_sql.REFUND_MARGINS,
+    reports.reinvestment_candidates: reports_sql.REINVESTMENT_CANDIDATES,
     steps.filter_customer_profile: ledger_sql.CUSTOMERS,
     steps.select_existing: steps_sql.CUSTOMER_FIELDS,
     steps.enrich_receivables: steps_sql.ENRICHED_RECEIVABLES,
@@ -117,10 +122,3 @@ def test_result_equals_its_definition(spark, folders, side_by_side, request, tab
         assert_matches_sql(result, folders[tables], DEFINITIONS[entry_point])
 
     side_by_side(request, check)
-
-
-@pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_margins_equal_their_definition(spark, folders, tables):
-    """The sample tables include no refund workbook."""
-    result = reports.refund_margin_report(spark, folders[tables])
-    assert_matches_sql(result, folders[tables], reports_sql.REFUND_MARGINS)

@@ -5,14 +5,17 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from duewatch import Pacing
+from duewatch.folders import Folder
 from duewatch.jobs.sync import RosterStore, snapshot_store
 from duewatch.plans import watcher_sql
 from duewatch.plans.inputs import DEFAULT_RULE
+from duewatch.sources.tables import SCHEMAS
 from duewatch.streaming import refresh, results_sql
 from duewatch.streaming.changes import stream_changes
 from duewatch.streaming.deliveries import Feed
@@ -20,12 +23,13 @@ from duewatch.streaming.firings import stream_debounce, stream_scheduled_refresh
 from duewatch.streaming.outstanding import stream_outstanding
 from duewatch.streaming.refresh import refresh_on_change, watch_and_refresh
 from duewatch.streaming.roster_sync import stream_roster_sync
-from duewatch.streaming.timeline import standing_rows
+from duewatch.streaming.timeline import Timeline, standing_rows
 from tests.helpers import (
     assert_matches_sql,
     at,
     bag,
     deliver,
+    frame,
     person,
     pull,
     receivable,
@@ -114,10 +118,32 @@ def test_a_firing_is_written_once_and_only_when_the_stream_has_passed_it(spark,
     run = Run(spark, stream_throttle, tmp_path)
     assert run(signals(0, 5)).isEmpty()
     assert bag(run(signals(12, 40)), "fired_at") == times(22)
-    assert bag(run(signals(90, company=2)), "fired_at") == times(22, 82)
+    others = signals(90, company=2) + signals(90, company=3)
+    assert bag(run(others), "fired_at") == times(22, 82)
     for _ in range(2):
         run(closing=True)
-        assert bag(run.stored("firings"), "fired_at") == times(22, 82, 100)
+        assert bag(run.stored("firings"), "fired_at") == times(22, 82, 100, 100)
+
+
+def test_one_wrong_clock_makes_no_other_company_fire_early(spark, tmp_path):
+    run = Run(spark, stream_debounce, tmp_path)
+    assert run(signals(365 * DAY, company=2) + signals(0)).isEmpty()
+    assert run(signals(9)).isEmpty()
+    run(signals(30))
+    assert bag(run.stored("firings"), "fired_at", "events") == bag([(at(19), 2)])
+
+
+def test_a_very_late_row_reopens_only_its_own_bucket(spark, tmp_path):
+    timeline, reread = Timeline(Folder(spark, str(tmp_path)), SCHEMAS["change_events"], "ts"), []
+    old = [row for company in (1, 2, 3) for row in signals(0, 30 * DAY, company=company)]
+    new = signals(0) + signals(31 * DAY, company=2)
+
+    def handle(step):
+        reread.append(timeline.rows_since(timeline.reach(step), step))
+
+    for number, rows in enumerate([old, new]):
+        timeline.deliver(number, frame(spark, "change_events", rows), 0, handle)
+    assert bag(reread[-1], "company_id", "ts") == bag(signals(0, 30 * DAY) + new)
 
 
 def test_an_endless_burst_is_carried_on_without_reading_its_start_again(spark, tmp_path):
@@ -206,6 +232,38 @@ def test_a_failed_refresh_is_logged_and_the_last_run_decides_the_snapshot(spark,
     assert bag(snapshot_store(spark, run.output).read(), "ID") == bag([("r2",), ("r3",)])
 
 
+def test_a_late_row_inside_a_published_burst_runs_nothing_again(spark, tmp_path):
+    write_tables(tmp_path, api_pages=[])
+    run = Run(spark, watch_and_refresh, tmp_path)
+    run(reads(t0="A", t1="B", t4="D"), closing=True)
+    write_tables(tmp_path, api_pages=pull(1, at(0), "Ana"))
+    runs = run(reads(t2="C"), closing=True)
+    assert bag(runs, "fired_at", "changes", "outcome") == bag([(at(14), 3, "failure")])
+    assert bag(run.stored("notices"), "kind") == bag([("refresh",), ("failure",)])
+
+
+@pytest.mark.parametrize("earlier, left", [({"t10": "B"}, [("Ana",)]), ({}, [])])
+def test_a_withdrawn_success_takes_its_snapshot_with_it(spark, tmp_path, earlier, left):
+    pages = pull(1, at(0), "Ana") + pull(1, at(9 * DAY), "Bia") + pull(1, at(9 * DAY + 12))[1:]
+    write_tables(tmp_path, api_pages=pages)
+    run = Run(spark, watch_and_refresh, tmp_path)
+    run(reads(t0="A", **earlier, **{f"t{9 * DAY}": "C"}), closing=True)
+    assert bag(snapshot_store(spark, run.output).read(), "Nome") == bag([("Bia",)])
+    run(reads(**{f"t{9 * DAY + 5}": "D"}), closing=True)
+    assert bag(snapshot_store(spark, run.output).read(), "Nome") == bag(left)
+
+
+def test_an_outage_is_no_failed_refresh(spark, tmp_path):
+    write_tables(tmp_path, receivables=[receivable("a")], people=[])
+    run = Run(spark, refresh_on_change, tmp_path)
+    with (
+        mock.patch.object(refresh, "refresh_from_ledger", side_effect=OSError("storage is down")),
+        pytest.raises(StreamingQueryException, match="storage is down"),
+    ):
+        run(signals(0), closing=True)
+    assert bag(run(closing=True), "fired_at", "snapshot_rows") == bag([(at(10), 1)])
+
+
 def test_a_pull_takes_effect_when_complete_and_pages_are_created_once(spark, tmp_path):
     write_tables(tmp_path, rosters=[roster(1)], roster_responses=[roster_read(1, "Ana")])
     run = Run(spark, stream_roster_sync, tmp_path)

@@ -4,10 +4,11 @@ from hashlib import sha256
 
 import pytest
 
+from duewatch.jobs.sync import snapshot_store
 from duewatch.jobs.watcher import fingerprint_state
 from duewatch.operators.observations import content_changes
 from duewatch.plans import watcher, watcher_sql
-from tests.helpers import assert_matches_sql, at, bag, frame, stopped_at_write, write_tables
+from tests.helpers import assert_matches_sql, at, bag, frame, pull, stopped_at_write, write_tables
 
 
 def digest(content):
@@ -80,11 +81,11 @@ def test_without_any_folder_polling_begins_and_is_announced_once(spark, tmp_path
     assert notices.where("message = 'Polling iniciado'").count() == 1
 
 
-@pytest.mark.parametrize("table", ["polled_changes/batch_no=5", "fingerprints/batch_no=5"])
+@pytest.mark.parametrize("table", ["polled_changes/batch_no=5", "fingerprints/2_5_2"])
 def test_polling_resumes_after_a_stop(spark, odd_dir, tmp_path, table):
     with stopped_at_write(table):
         watcher.poll_file_changes(spark, odd_dir, str(tmp_path))
-    assert fingerprint_state(spark, str(tmp_path)).last_batch() == 3
+    assert fingerprint_state(spark, str(tmp_path)).current().crawl_no == 3
     log = watcher.poll_file_changes(spark, odd_dir, str(tmp_path))
     assert_matches_sql(log, odd_dir, watcher_sql.POLLED_CHANGES)
 
@@ -95,6 +96,38 @@ def test_a_diff_stores_its_next_state(spark, odd_dir, tmp_path):
     assert bag(stored) == bag(diff, "company_id", "path", "next_sha256")
 
 
+def test_a_diff_replaces_the_state_when_more_of_the_same_crawl_has_landed(spark, tmp_path):
+    crawls = [(1, 1, "/a", False, 1, b"a"), (1, 2, "/b", False, 1, b"b")]
+    for landed in (crawls, [*crawls, (1, 2, "/a", False, 1, b"new")]):
+        watcher.diff_fingerprints(spark, write_tables(tmp_path, file_crawls=landed), str(tmp_path))
+    assert bag(fingerprint_state(spark, str(tmp_path)).latest()) == bag(
+        [(1, "/a", digest(b"new")), (1, "/b", digest(b"b"))]
+    )
+
+
+def test_editing_a_real_file_causes_one_refresh(spark, tmp_path):
+    data_dir = write_tables(manifest(tmp_path, "/a"), api_pages=pull(1, at(0), "Ana"))
+    output, file = f"{tmp_path}/output", tmp_path / "a"
+
+    def poll():
+        places = dict(output=output, files=str(tmp_path))
+        return watcher.poll_and_refresh(spark, data_dir, **places, start=at(0), keep_pending=True)
+
+    file.write_bytes(b"one")
+    assert poll().isEmpty()
+    file.write_bytes(b"two")
+    with stopped_at_write("notices/batch_no=2"):
+        poll()
+    assert bag(poll()) == bag([(1, at(40), 1, 1, "success", at(0), 1, 10)])
+    assert bag(snapshot_store(spark, output).read(), "Nome") == bag([("Ana",)])
+    assert bag(spark.read.parquet(f"{output}/observations"), "ts", "changed") == bag(
+        [(at(0), False), (at(30), True), (at(60), False)]
+    )
+    assert bag(spark.read.parquet(f"{output}/notices"), "message") == bag(
+        [("Mudança em: a",), ("Atualização detectada",), ("Atualização concluída",)]
+    )
+
+
 def test_a_rerun_posts_no_notice_twice(spark, odd_dir, tmp_path):
     for _ in range(2):
         notices = watcher.watcher_notifications(spark, odd_dir, str(tmp_path))
