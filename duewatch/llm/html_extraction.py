@@ -94,12 +94,17 @@ def _outside_furniture(lines: list[Line], blocks: list[Block], chars: np.ndarray
 def _inside_declared_content(
     lines: list[Line], blocks: list[Block], chars: np.ndarray
 ) -> np.ndarray:
-    """The lines in `article` and `main` blocks; all lines if those are absent or mere teasers."""
+    """The lines in `article` and `main` blocks, or all lines if the page has none.
+
+    Small articles on a page whose headline stands elsewhere are teasers, and declare nothing.
+    """
     declared = [block for block in blocks if block.tag in ("article", "main")]
     inside = _covered(declared, len(lines))
-    headed = any(line.block.tag == "h1" for line, n in zip(lines, chars * inside) if n)
-    has_main = any(block.tag == "main" and block.first < block.end for block in declared)
-    return inside | (not (has_main or headed or 4 * chars[inside].sum() > chars.sum()))
+    headlines = [n for n in np.flatnonzero(chars) if lines[n].block.tag == "h1"]
+    small = 4 * chars[inside].sum() < chars.sum() and all(b.tag != "main" for b in declared)
+    teasers = small and bool(headlines) and not inside[headlines].any()
+    all_furniture = inside.any() and not chars[inside].any()
+    return inside | (not declared or teasers or all_furniture)
 
 
 def _content_region(
@@ -110,8 +115,9 @@ def _content_region(
     for number in np.flatnonzero(dense_chars):
         weights[_home(lines[number])] += dense_chars[number]
     headlines = [n for n in np.flatnonzero(eligible) if lines[n].block.tag == "h1"]
-    for home in {_home(lines[number]) for number in headlines}:
-        weights[home] *= _HEADLINE_BONUS if home.tag not in ("html", "body") else 1
+    headed = {home for n in headlines if (home := _home(lines[n])).tag not in ("html", "body")}
+    for home in headed & weights.keys():
+        weights[home] *= _HEADLINE_BONUS
     core = max(weights, key=weights.get)
 
     if article := _enclosing_article(core):
@@ -124,9 +130,12 @@ def _content_region(
         flowing = own & np.array([line.block.tag in FLOW or line.block is core for line in lines])
         region = flowing if dense_chars[flowing].any() else own & (dense_chars > 0)
     else:
-        same = (core.classes or core.tag == "section") and (core.parent, core.tag, core.classes)
+        has_kin = core.classes or core.tag == "section" or core.parent in headed
+        same = has_kin and (core.parent, core.tag, core.classes)
         parts = [block for block in blocks if (block.parent, block.tag, block.classes) == same]
         region = _covered([core, *parts], len(lines))
+        if core.parent in headed:
+            region |= [line.block.tag in FLOW and _home(line) is core.parent for line in lines]
 
     before = [number for number in headlines if number < region.argmax()]
     if before and not region[headlines].any():

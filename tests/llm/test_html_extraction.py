@@ -34,6 +34,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{NOTICE}<tr><td>{NOTICE}</table>",
     "wrapped": f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>{NOTICE}</footer></form>",
     "bare": f"<div>{MENU}</div>{STORY}<div>All rights reserved</div>",
+    "parts": f"<div>{NOTICE}</div><div>{HEADLINE}<div>{FIRST}</div><div>{SECOND}</div></div>",
     "teasers": f"<div>{STORY}</div><div><article><p>Read this next</p></article></div>",
 }
 
@@ -44,6 +45,11 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("text", ["", "Short."])
+def test_a_short_or_empty_article_is_not_traded_for_what_surrounds_it(text):
+    assert main_text(f"<div>{NOTICE * 3}</div><article><p>{text}</p></article>{COMMENT}") == text
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<article><p> a&amp;lt;\n\t<b>b</b><i>c</i>&nbsp;&#x1F600;<!-- no --> <a href=/>d</a>"
     assert main_text(f"{page}<br>e<p><b>f<p><![odd]>g") == "a&lt; bc 😀 d\ne\nf\ng"
