@@ -27,11 +27,37 @@ _FIRST_CHARACTERS = {
     "null": "n",
 }
 
-_BLANKS = " \t\n\r"
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
 _SCALAR = rf"{_STRING}|[\w.+-]+"
 _ESCAPED_LETTER = r"\\u00[4-7]"
-_UP_TO_A_MARK = rf'\G(?:[^\[\]{{}},"]++|{_STRING})*+[\[\]{{}},]'
+_OPEN, _CLOSE = r'[\[{](?:[^\[\]{}"]+|' + _STRING, r")*+[\]}]"
+_SHALLOW_VALUE = f"(?>{_SCALAR}|{'|'.join([_OPEN] * 5)}{_CLOSE * 5})"
+
+# The values of the object or array `text`, as written and at any depth. The text is cut after each
+# bracket and comma outside strings, and a running depth tells which of those end a value.
+_VALUES_BY_DEPTH = rf"""
+transform(
+    array(regexp_extract_all(text, r'\G(?:[^\[\]{{}},"]++|{_STRING})*+[\[\]{{}},]', 0)),
+    pieces -> aggregate(
+        pieces,
+        struct(0 AS depth, 2 AS first, 1 AS here, array()::array<string> AS found),
+        (s, piece) -> CASE
+            WHEN right(piece, 1) IN ('[', '{{') THEN
+                struct(s.depth + 1 AS depth, s.first AS first, s.here + 1 AS here, s.found AS found)
+            WHEN s.depth > 1 THEN struct(
+                s.depth - int(right(piece, 1) != ',') AS depth,
+                s.first AS first, s.here + 1 AS here, s.found AS found
+            )
+            ELSE struct(
+                1 AS depth, s.here + 1 AS first, s.here + 1 AS here,
+                concat(s.found, array(regexp_extract(
+                    array_join(slice(pieces, s.first, s.here - s.first + 1), ''),
+                    r'(?s)\A\s*+(?:{_STRING}\s*+:\s*+)?+(.*\S)\s*+.\z'
+                ))) AS found
+            )
+        END
+    ).found
+)[0]"""
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -99,15 +125,9 @@ def members(value: Column) -> Column:
 
     Names are decoded, and values are JSON text.
     """
-
-    def split(obj: Column) -> Column:
-        def pair(name: Column, part: Column) -> Column:
-            text = F.regexp_replace(part, rf"\A{_STRING}\s*:\s*", "")
-            return F.struct(name.alias("name"), text.alias("value"))
-
-        return F.coalesce(F.zip_with(F.json_object_keys(obj), _parts(obj), pair), F.array())
-
-    return once(value, split)
+    values = _values(after=rf"[{{,]\s*{_STRING}\s*:")
+    pairs = f"zip_with(json_object_keys(text), {values}, (n, v) -> struct(n AS name, v AS value))"
+    return _apply(pairs, value)
 
 
 def text_map(pairs: Column) -> Column:
@@ -123,7 +143,7 @@ def value_of(pairs: Column, name: Column | str) -> Column:
 
 def elements(value: Column) -> Column:
     """The JSON texts of the elements of a valid JSON value; none unless it is an array."""
-    return F.coalesce(once(value, lambda v: F.when(v.rlike(r"\A\s*\["), _parts(v))), F.array())
+    return _apply(_values(after=r"[\[,]"), value)
 
 
 def object_of(pairs: Column) -> Column:
@@ -136,33 +156,20 @@ def _array_of(values: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(values, ","), F.lit("]"))
 
 
-def _parts(container: Column) -> Column:
-    """What stands between the commas of an object or array, however deeply it is nested.
+def _values(after: str) -> str:
+    """SQL for the values of `text`. One pattern cuts out shallow ones, and is much the quicker.
 
-    The text is cut after each bracket and comma outside strings. A running depth then picks the
-    pieces that end in the container's own brackets and commas.
+    At a deeper value it gives the bare opening bracket, and the whole text is cut by depth instead.
     """
+    quick = rf"regexp_extract_all(text, r'\G\s*{after}\s*({_SHALLOW_VALUE}|[\[{{])')"
+    either = f"if(arrays_overlap(cut, array('[', '{{')), {_VALUES_BY_DEPTH}, cut)"
+    return f"transform(array({quick}), cut -> {either})[0]"
 
-    def step(state: Column, mark: Column) -> Column:
-        opens, closes = mark.isin("[", "{").cast("int"), mark.isin("]", "}").cast("int")
-        inside, seen = state["depth"] + opens, state["seen"] + 1
-        ends = F.when(inside == 1, F.array_append(state["ends"], seen)).otherwise(state["ends"])
-        return F.struct((inside - closes).alias("depth"), seen.alias("seen"), ends.alias("ends"))
-
-    def split(pieces: Column) -> Column:
-        def part(before: Column, last: Column) -> Column:
-            joined = F.array_join(F.slice(pieces, before + 1, last - before), "")
-            return once(joined, lambda text: F.btrim(F.left(text, F.length(text) - 1), blanks))
-
-        def between(ends: Column) -> Column:
-            return F.zip_with(ends, F.slice(ends, 2, F.size(ends)), part)
-
-        start = F.expr("named_struct('depth', 0, 'seen', 0, 'ends', array()::array<int>)")
-        marks = F.transform(pieces, lambda piece: F.substring(piece, -1, 1))
-        return F.filter(once(F.aggregate(marks, start, step)["ends"], between), lambda p: p != "")
 
-    blanks = F.lit(_BLANKS)
-    return once(F.regexp_extract_all(container, F.lit(_UP_TO_A_MARK), 0), split)
+def _apply(sql: str, text: Column) -> Column:
+    """An SQL array expression of `text`, with null as the empty array."""
+    function = F.expr(f"text -> coalesce({sql}, array())")
+    return F.call_function("transform", F.array(text), function)[0]
 
 
 def _as_string(value: Column) -> Column:

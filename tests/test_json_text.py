@@ -84,6 +84,19 @@ def test_members_and_elements_come_back_as_written(spark):
     assert evaluate(spark, json_text.members, ['["a", 1]', '"x"', "null", None]) == [[]] * 4
 
 
+def test_a_deep_value_changes_none_of_its_neighbours(spark):
+    rng = random.Random(5)
+    objects = [random_pairs(rng, 3) for _ in range(200)]
+    for pairs in objects:
+        depth = rng.randrange(1, 9)
+        nested = '[{"a" :' * depth + random_value(rng, 2) + " }]" * depth
+        pairs.insert(rng.randrange(len(pairs) + 1), ('"deep"', nested))
+    found = evaluate(spark, json_text.members, [object_text(rng, pairs) for pairs in objects])
+    arrays = [[value for _, value in pairs] for pairs in objects]
+    assert [[pair.value for pair in pairs] for pairs in found] == arrays
+    assert evaluate(spark, json_text.elements, [f" [ {' ,'.join(a)}\n]" for a in arrays]) == arrays
+
+
 def test_values_of_any_depth_or_length_are_read_whole(spark):
     deep, long = "[" * 200 + '"é"' + "]" * 200, json.dumps('say "hi"\n' * 50_000)
     text = f'{{"a":{deep},"b":{long},"c":null,"d":"[é]"}}'
