@@ -20,7 +20,6 @@ from duewatch.llm.batches import chunks, encoded, use_small_batches
 from duewatch.llm.corpus import DOC, broadcast_if_small, keyed_texts, lower_ascii, stored
 from duewatch.llm.postings import Postings, invert
 from duewatch.llm.words import offsets, run_starts
-from duewatch.sinks.tables import replace_table
 from duewatch.workspace import materialize
 
 _KEY = "struct<doc_id: bigint, text_hash: bigint>"
@@ -40,10 +39,11 @@ def terms(text: Column) -> Column:
 
 
 def write_index(docs: DataFrame, path: str, segment_bytes: int = 4 << 20) -> DataFrame:
-    """Store the postings of every word of `docs` as a Parquet table, and return that table."""
+    """Store the postings of every word of `docs` as a new Parquet table, and return that."""
     use_small_batches(docs.sparkSession)
     build = partial(_segments, segment_bytes=segment_bytes)
-    return replace_table(keyed_texts(docs).mapInArrow(build, _INDEX), path)
+    keyed_texts(docs).mapInArrow(build, _INDEX).write.parquet(path)
+    return docs.sparkSession.read.schema(_INDEX).parquet(path)
 
 
 def _segments(batches: Iterable[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
