@@ -10,7 +10,8 @@ from duewatch.operators.observations import READ_COLUMNS, READ_ORDER, content_ch
 from duewatch.sinks.logs import MergedTable
 from duewatch.streaming.deliveries import Feed
 from duewatch.streaming.reach import company_bucket
-from duewatch.streaming.timeline import RevisedTable, Step, Timeline
+from duewatch.streaming.steps import Step
+from duewatch.streaming.timeline import RevisedTable, Timeline
 from duewatch.workspace import run_together
 
 _READS = (

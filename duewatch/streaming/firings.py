@@ -15,7 +15,8 @@ from duewatch.rules import DEFAULT_PACING, Pacing, micros
 from duewatch.sinks.logs import BatchLog, MergedTable
 from duewatch.streaming.deliveries import Feed, for_each_delivery
 from duewatch.streaming.reach import Reach
-from duewatch.streaming.timeline import RevisedTable, Step, Timeline, instant
+from duewatch.streaming.steps import Step
+from duewatch.streaming.timeline import RevisedTable, Timeline, instant
 
 REFRESH_SCHEDULE = timedelta(minutes=2)
 

@@ -15,7 +15,8 @@ from duewatch.rules import Pacing, epoch_micros
 from duewatch.sinks.logs import BatchLog
 from duewatch.streaming.firings import FiringTracker
 from duewatch.streaming.refresh import RefreshRunner
-from duewatch.streaming.timeline import Step, Timeline, instant
+from duewatch.streaming.steps import Step
+from duewatch.streaming.timeline import Timeline, instant
 
 _CHANGES = "company_id bigint, path string, crawl_no int, ts timestamp"
 _OBSERVATIONS = f"{_CHANGES}, sha256 string, changed boolean"

@@ -25,7 +25,8 @@ from duewatch.streaming.changes import ChangeTracker
 from duewatch.streaming.deliveries import Feed, is_being_stopped
 from duewatch.streaming.firings import FiringTracker, follow_signals, signal_timeline
 from duewatch.streaming.reach import Reach, time_ranges
-from duewatch.streaming.timeline import RevisedTable, Step, Timeline, standing_rows
+from duewatch.streaming.steps import Step
+from duewatch.streaming.timeline import RevisedTable, Timeline, standing_rows
 from duewatch.workspace import materialize
 
 _LOG = logging.getLogger(__name__)

@@ -13,7 +13,8 @@ from duewatch.operators.snapshot import COMPANY
 from duewatch.sinks.logs import BatchLog, MergedTable, no_rows
 from duewatch.sources.tables import SCHEMAS, read_tables
 from duewatch.streaming.deliveries import Feed
-from duewatch.streaming.timeline import Step, Timeline
+from duewatch.streaming.steps import Step
+from duewatch.streaming.timeline import Timeline
 from duewatch.workspace import materialize, run_together
 
 _SCANS = "company_id bigint, pulled_at timestamp, endpoint string, outcome string, stop_page bigint"
@@ -50,7 +51,8 @@ class RosterSync:
     def absorb(self, step: Step) -> None:
         """Apply the pulls that a delivery completes."""
         reach = self.timeline.reach(step)
-        applied = self._applied.read(self.timeline.first_step_reaching(reach.earliest), step.number)
+        first = self.timeline.steps.first_reaching(reach.earliest)
+        applied = self._applied.read(first, step.number)
         delivered = self.timeline.delivery(step).select(*PULL).distinct()
         waiting = skew_join(
             delivered.join(applied, PULL, "left_anti"), self._usable, COMPANY, "left_semi"

@@ -1,11 +1,9 @@
 """Event time for streams whose results depend on order. Times are epoch microseconds."""
 
-from bisect import bisect_left
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from math import inf
 from statistics import median_low
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +13,7 @@ from duewatch.rules import epoch_micros, micros
 from duewatch.sinks.logs import BATCH, BatchLog
 from duewatch.streaming.deliveries import Feed, for_each_delivery
 from duewatch.streaming.reach import Reach, company_bucket, time_ranges
-
-
-class Step(NamedTuple):
-    """A delivery (even numbers), or the closing of the stream after one (odd numbers).
-
-    Every company's results up to `due` are due in it. `newest` is the latest event time seen so
-    far, and no result beyond `frontier` has been published; those two never fall. `leader` is the
-    bucket of companies with the delivery's latest time, `leader_time`.
-    """
-
-    number: int
-    due: int
-    newest: int
-    frontier: int
-    leader: int
-    leader_time: int
-
-    @property
-    def is_closing(self) -> bool:
-        """Whether this step came without a delivery."""
-        return self.number % 2 == 1
-
+from duewatch.streaming.steps import Step, StepLog
 
 _YEAR_ONE = epoch_micros(datetime.min)
 _BEFORE_ANY_ROW = Step(-1, _YEAR_ONE, _YEAR_ONE, _YEAR_ONE, -1, _YEAR_ONE)
@@ -62,9 +39,7 @@ class Timeline:
         self.output = output
         self._archive = BatchLog(output / "archive", schema, company_bucket())
         self._time, self._grace, self._ranges = time_column, 0, {}
-        # A step is recorded in the name of an empty folder, which appears whole or not at all.
-        self._marks = output / "steps"
-        self._steps = sorted(Step(*map(int, name.split("_"))) for name in self._marks.names())
+        self.steps = StepLog(output / "steps")
 
     def follow(
         self,
@@ -90,8 +65,8 @@ class Timeline:
 
         closes, self._grace = feed.closing and horizon is not None, micros(feed.grace)
         # Spark repeats an unfinished delivery by itself, but knows nothing of closing steps.
-        if self._steps and self._steps[-1].is_closing:
-            handle(self._steps[-1])
+        if self.steps.recent and self.steps.recent[-1].is_closing:
+            handle(self.steps.recent[-1])
         for_each_delivery(feed, table, self.output, on_delivery, on_silence)
         if closes:
             self.close(handle, horizon)
@@ -100,14 +75,14 @@ class Timeline:
         self, number: int, rows: DataFrame, now: int, handle: Callable[[Step], None]
     ) -> None:
         """Take a delivery from a caller that has its own numbers and a clock to be trusted."""
-        if self._steps:
-            handle(self._steps[-1])
+        if self.steps.recent:
+            handle(self.steps.recent[-1])
         if number >= self.next_delivery():
             handle(self._record(2 * number, rows, now=now))
 
     def next_delivery(self) -> int:
         """The lowest number that a new delivery may have."""
-        return self._steps[-1].number // 2 + 1 if self._steps else 0
+        return self.steps.recent[-1].number // 2 + 1 if self.steps.recent else 0
 
     def delivery(self, step: Step) -> DataFrame:
         """The rows that came with a step."""
@@ -117,23 +92,18 @@ class Timeline:
         """The buckets that a step touches, and from when; it affects nothing else."""
         return Reach.of(self._time_ranges(step.number))
 
-    def own_clock(self, time_column: str | None = None) -> Column:
+    def own_clock(self) -> Column:
         """Up to when a company's results are due, given a row of its own."""
-        return F.timestamp_micros(F.unix_micros(time_column or self._time) - self._grace)
+        return F.timestamp_micros(F.unix_micros(self._time) - self._grace)
 
     def rows_since(self, reach: Reach, step: Step) -> DataFrame:
         """The rows within reach that had come by the end of a step."""
-        first = self.first_step_reaching(reach.earliest)
+        first = self.steps.first_reaching(reach.earliest)
         return self._archive.read(first, step.number + 1, reach.covers(self._time)).drop(BATCH)
 
-    def first_step_reaching(self, time: float) -> float:
-        """No step before this one has archived or published anything from `time` on."""
-        at = bisect_left(self._steps, time, key=lambda step: step.frontier)
-        return self._steps[at].number if at < len(self._steps) else inf
-
     def close(self, handle: Callable[[Step], None], horizon: timedelta) -> None:
         """Let pending results fall due, after finishing a step that a stop may have cut short."""
-        last = self._steps[-1] if self._steps else None
+        last = self.steps.recent[-1] if self.steps.recent else None
         if last and last.due < last.newest + micros(horizon):
             handle(last)
             handle(self._record(last.number + 1, self._archive.batch(None), horizon))
@@ -147,11 +117,11 @@ class Timeline:
         self, number: int, rows: DataFrame, lead: timedelta | None = None, now: int = _YEAR_ONE
     ) -> Step:
         """Archive rows as a step if it is new. A `lead` makes all due that far past the newest."""
-        for recorded in self._steps[-2:]:
+        for recorded in self.steps.recent:
             if recorded.number == number:
                 return recorded
         self._archive.append(number, rows)
-        previous = self._steps[-1] if self._steps else _BEFORE_ANY_ROW
+        previous = self.steps.recent[-1] if self.steps.recent else _BEFORE_ANY_ROW
         carried, ranges = {previous.leader: previous.leader_time}, self._time_ranges(number)
         latest = {bucket: last for bucket, (_, last) in ranges.items()} or carried
         witnesses = [time for time in (carried | latest).values() if time > _YEAR_ONE]
@@ -162,8 +132,7 @@ class Timeline:
             due = max(now, median_low(witnesses) - self._grace) if len(witnesses) > 1 else now
         frontier = max(previous.frontier, newest, due)
         step = Step(number, due, newest, frontier, leader, latest[leader])
-        (self._marks / "_".join(map(str, step))).create()
-        self._steps.append(step)
+        self.steps.append(step)
         return step
 
 
@@ -195,7 +164,7 @@ class RevisedTable:
         """All that those steps have added or withdrawn within reach."""
         if reach is None:
             return self.log.read(before=before)
-        first = self._timeline.first_step_reaching(reach.earliest)
+        first = self._timeline.steps.first_reaching(reach.earliest)
         return self.log.read(first, before, reach.covers(self._time))
 
 

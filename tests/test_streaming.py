@@ -23,6 +23,7 @@ from duewatch.streaming.firings import stream_debounce, stream_scheduled_refresh
 from duewatch.streaming.outstanding import stream_outstanding
 from duewatch.streaming.refresh import refresh_on_change, watch_and_refresh
 from duewatch.streaming.roster_sync import stream_roster_sync
+from duewatch.streaming.steps import Step, StepLog
 from duewatch.streaming.timeline import Timeline, standing_rows
 from tests.helpers import (
     assert_matches_sql,
@@ -146,6 +147,15 @@ def test_a_very_late_row_reopens_only_its_own_bucket(spark, tmp_path):
     assert bag(reread[-1], "company_id", "ts") == bag(signals(0, 30 * DAY) + new)
 
 
+def test_old_steps_are_found_without_being_held(spark, tmp_path):
+    log = StepLog(Folder(spark, str(tmp_path)), steps_per_page=4)
+    for number in range(0, 40, 2):
+        log.append(Step(number, due=0, newest=0, frontier=number // 6, leader=0, leader_time=0))
+    for steps in (log, StepLog(Folder(spark, str(tmp_path)), steps_per_page=4)):
+        assert len(steps.recent) <= 4
+        assert list(map(steps.first_reaching, range(8))) == [*range(0, 40, 6), float("inf")]
+
+
 def test_an_endless_burst_is_carried_on_without_reading_its_start_again(spark, tmp_path):
     run, seconds = Run(spark, stream_throttle, tmp_path), [-30, *range(0, 3000, 7)]
     run(signals(*seconds[:150]))
