@@ -72,7 +72,7 @@ def fit_quality_model(
     """Fit on the documents with a `trusted` doc_id as positives, and all `docs` as unlabelled.
 
     The weights come from at most `max_examples` rows of either kind, chosen by a hash of the id;
-    only their features reach the driver. Unless it is given, the `prior` is estimated from all
+    only their features are collected. Unless it is given, the `prior` is estimated from all
     rows. Repeated rows are one example. Without positives every score is the prior, or else 0.5.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
