@@ -23,5 +23,5 @@ def skew_join(
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark an exploded join side, which Spark would size as it was before the explosion."""
+    """Mark a join side that Spark would size too low, as it does exploded or compressed ones."""
     return rows.hint("merge")
