@@ -7,6 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.operators.joins import never_broadcast
 from duewatch.sinks.tables import replace_table
 from duewatch.workspace import scratch_folder, scratch_scope
 
@@ -51,10 +52,14 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Add a document's row of `findings` as the struct column `name`, null where it has none."""
+    """Add a document's row of `findings` as the struct column `name`, null where it has none.
+
+    Findings grow with the corpus and compress very well, so their stored size is no licence to
+    broadcast them.
+    """
     key = spare_name(docs, "key")
     packed = F.struct(*findings.drop(DOC).columns).alias(name)
-    found = findings.select(F.col(DOC).alias(key), packed)
+    found = never_broadcast(findings.select(F.col(DOC).alias(key), packed))
     return docs.withColumn(key, document_key()).join(found, key, "left").drop(key)
 
 
