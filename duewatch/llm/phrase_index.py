@@ -20,6 +20,7 @@ from duewatch.llm.batches import chunks, encoded, use_small_batches
 from duewatch.llm.corpus import DOC, broadcast_if_small, keyed_texts, lower_ascii, stored
 from duewatch.llm.postings import Postings, invert
 from duewatch.llm.words import offsets, run_starts
+from duewatch.operators.joins import skew_join
 from duewatch.workspace import materialize
 
 _KEY = "struct<doc_id: bigint, text_hash: bigint>"
@@ -95,8 +96,9 @@ def find_phrases(
     presence = materialize(lists.select("segment", "block", "term", "frequency"), "presence")
     totals = presence.groupBy("block", "term").agg(F.sum("frequency").alias("total"))
     rarest = F.min(F.struct(F.zeroifnull("total"), "term"))["term"].alias("term")
-    anchors = uses.join(totals, ["block", "term"], "left").groupBy("block", "phrase").agg(rarest)
-    routed = presence.join(anchors, ["block", "term"]).select("segment", "block", "phrase")
+    rated = skew_join(uses, totals, ["block", "term"], "left")
+    anchors = rated.groupBy("block", "phrase").agg(rarest)
+    routed = skew_join(presence, anchors, ["block", "term"]).select("segment", "block", "phrase")
 
     def search(segment: pa.Table, asked: pa.Table) -> pa.Table:
         return _search(segment, asked["phrase"].combine_chunks(), slop)
