@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.llm.corpus import broadcast_if_small, lower_ascii, spare_name, stored
+from duewatch.operators.joins import never_broadcast
 from duewatch.workspace import materialize
 
 RULE_SCHEMA = "rule string, verdict string, priority int"
@@ -68,7 +69,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         "rule": F.col(best)["rule"],
         "verdict": F.coalesce(F.col(best)["verdict"], F.lit(default)),
     }
-    judged = pages.withColumn(key, address).join(decided, key, "left")
+    judged = pages.withColumn(key, address).join(never_broadcast(decided), key, "left")
     return judged.withColumns(results).drop(key, best)
 
 
