@@ -1,83 +1,132 @@
 """Verbatim passages that begin and end anywhere, found by the MinHash of a sliding paragraph.
 
 A passage pasted into the middle of two unrelated paragraphs does not make them similar. So every
-stretch of `passage_words` words is also treated as a paragraph, with one band: the lowest hash
-among its windows of `window_words`. Equal stretches collide for certain, and as overlapping ones
-mostly share their lowest window, a row is needed only every ten words or so. This is winnowing
-(Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+*stretch* of `passage_words` words is also treated as a paragraph, with one band: the lowest hash
+among its windows of `window_words`. Equal stretches collide for certain. Neighbouring stretches
+mostly share their band and travel as one *span*, so a row is needed only every ten words or so.
+This is winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+
+Colliding spans are verified whole, which settles the inside of every passage. Only where a band
+has different spans, as at the edge of a passage, is one holder of each compared stretch by stretch.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm.batches import chunks, encoded, use_small_batches
 from duewatch.llm.corpus import DOC, stored
-from duewatch.llm.words import Words, run_starts
+from duewatch.llm.words import Words, mix, run_starts
+from duewatch.operators.joins import never_broadcast
 from duewatch.workspace import materialize
 
-_WINDOWS = "doc_id bigint, text_hash bigint, hash bigint, checksum int, start int, end int"
+_HOLDER, _CONTENT = ["doc_id", "text_hash"], ["band", "content"]
+_SPANS = "doc_id bigint, text_hash bigint, band bigint, content bigint, start int, end int"
+
+
+@dataclass(frozen=True)
+class SlidingParagraph:
+    """How long a repeat must be to count, and the windows whose lowest hash is its band."""
+
+    passage_words: int = 50
+    window_words: int = 32
+
+    def __post_init__(self):
+        if not self.window_words <= self.passage_words <= 2 * self.window_words:
+            raise ValueError("a window must be at least half of a passage, and at most all of it")
+
+    def spans(self, texts: Sequence[bytes], merge: bool) -> tuple[np.ndarray, dict]:
+        """The text, hashes and byte range of each span; without `merge`, of each stretch."""
+        words = Words(texts, lower=True)
+        hashes, text, first_word = words.shingles(self.window_words)
+        reach = self.passage_words - self.window_words
+        lowest = hashes[reach:].copy()
+        for shift in range(reach):
+            np.minimum(lowest, hashes[shift:][: len(lowest)], out=lowest)
+        whole = np.flatnonzero(text[: len(lowest)] == text[reach:])
+        band, text, first_word = lowest[whole], text[whole], first_word[whole]
+        # A stretch's first and last window cover all of it.
+        content = mix(hashes[whole] + mix(hashes[whole + reach]))
+
+        opens = run_starts(band) | run_starts(text) | (not merge)
+        firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+        origin = words.text_starts[text[firsts]]
+        return text[firsts], {
+            "band": band[firsts].view(np.int64),
+            "content": np.add.reduceat(content, firsts).view(np.int64),
+            "start": words.starts[first_word[firsts]] - origin,
+            "end": words.ends[first_word[lasts] + self.passage_words - 1] - origin,
+        }
 
 
 @stored
-def repeated_windows(texts: DataFrame, passage_words: int, window_words: int) -> DataFrame:
-    """For each `doc`, the byte ranges of its chosen `windows` that a lower id has as well.
+def repeated_passages(texts: DataFrame, sliding: SlidingParagraph) -> DataFrame:
+    """For each `doc`, byte `ranges` that cover exactly the stretches that a lower id has as well.
 
-    They cover every repeated passage of `passage_words`, but for at most `passage_words -
-    window_words` words at either end. Windows are compared by 96 bits of hash.
+    Words are split at ASCII white space, with A to Z in lower case. Stretches and spans are
+    compared by their band and a 64-bit hash of all their words. Ranges may overlap.
     """
-    if not window_words <= passage_words < 2 * window_words:
-        raise ValueError("a window must be more than half of a passage, and no more than all of it")
+    colliding = _colliding_spans(texts, sliding)
+    ranked = _with_first_holder(colliding)
+    doubtful = _ranges(ranked.where(F.col("mixed") & (_rank() == F.col("first"))))
+    edges = _with_first_holder(_stretches(texts.join(never_broadcast(doubtful), DOC), sliding))
+    settled = ranked.drop("mixed").unionByName(edges)
+    return _ranges(settled.where(_rank() > F.col("first")))
+
+
+@stored
+def _colliding_spans(texts: DataFrame, sliding: SlidingParagraph) -> DataFrame:
+    """The spans of the bands that several ids have, and whether a band's spans are `mixed`."""
+    everything = F.array(F.array(F.lit(0), F.octet_length("text")))
+    spans = materialize(_spans(texts.withColumn("ranges", everything), sliding, True), "spans")
+    bands = spans.groupBy("band").agg(
+        (F.min(_rank()) < F.max(_rank())).alias("shared"),
+        (F.min("content") < F.max("content")).alias("mixed"),
+    )
+    shared = materialize(bands.where("shared").drop("shared"), "shared-bands")
+    return spans.join(never_broadcast(shared), "band")
+
 
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@stored
+def _stretches(texts: DataFrame, sliding: SlidingParagraph) -> DataFrame:
+    return _spans(texts, sliding, merge=False)
+
+
+@stored
+def _with_first_holder(spans: DataFrame) -> DataFrame:
+    holders = spans.groupBy(_CONTENT).agg(F.min(_rank()).alias("first"))
+    return spans.join(never_broadcast(materialize(holders, "holders")), _CONTENT)
+
+
+def _spans(texts: DataFrame, sliding: SlidingParagraph, merge: bool) -> DataFrame:
+    """The spans within the byte `ranges` of each text."""
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
+        for row, (text, ranges) in enumerate(zip(encoded(batch["text"]), batch["ranges"])):
+            yield from ((row, start, text[start:end]) for start, end in ranges.as_py())
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for chunk in chunks(encoded(batch["text"])):
-                text, fields = _lowest_windows(chunk, passage_words, window_words)
-                keys = {name: batch[name].take(done + text) for name in ("doc_id", "text_hash")}
-                done += len(chunk)
-                yield pa.record_batch(keys | fields)
+            for chunk in chunks(parts(batch), size=lambda part: len(part[2])):
+                rows, origins, pieces = zip(*chunk)
+                piece, fields = sliding.spans(pieces, merge)
+                for edge in ("start", "end"):
+                    fields[edge] = (fields[edge] + np.take(origins, piece)).astype(np.int32)
+                holder = {name: batch[name].take(np.take(rows, piece)) for name in _HOLDER}
+                yield pa.record_batch(holder | fields)
 
     use_small_batches(texts.sparkSession)
-    windows = materialize(texts.select(f"{DOC}.*", "text").mapInArrow(choose, _WINDOWS), "windows")
-    rank, content = F.coalesce("doc_id", F.lit(-(2**63))), ["hash", "checksum"]
-    holders = windows.groupBy(content).agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-    shared = materialize(holders.where("first < last").drop("last"), "shared-windows")
-    repeats = windows.join(shared, content).where(rank > F.col("first"))
-    by_doc = repeats.groupBy(F.struct("doc_id", "text_hash").alias(DOC))
-    return by_doc.agg(F.collect_set(F.array("start", "end")).alias("windows"))
-
-
-def _lowest_windows(
-    texts: list[bytes], passage_words: int, window_words: int
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    words = Words(texts, lower=True)
-    hashes, text, first_word = words.shingles(window_words)
-    choices = passage_words - window_words + 1
-    stretches = max(len(hashes) - choices + 1, 0)
-    lowest = hashes[:stretches].copy()
-    for shift in range(choices):
-        np.minimum(lowest, hashes[shift : shift + stretches], out=lowest)
-    in_one_text = text[:stretches] == text[choices - 1 :]
-    picked = np.zeros(len(hashes), bool)
-    for shift in range(choices):
-        picked[shift : shift + stretches] |= in_one_text & (hashes[shift:][:stretches] == lowest)
-
-    # Where one word is said over and over, all windows tie; every half window's worth is enough.
-    chosen = np.flatnonzero(picked)
-    place = first_word[chosen] - np.searchsorted(words.text, text[chosen])
-    follows = np.diff(chosen, prepend=-2) == 1
-    tied = follows & ~run_starts(hashes[chosen])
-    chosen = chosen[~(tied & np.roll(tied, -1)) | (place % max(window_words // 2, 1) == 0)]
-
-    first, totals = first_word[chosen], np.cumsum(np.insert(words.hashes(), 0, 0))
-    origin = words.text_starts[text[chosen]]
-    return text[chosen], {
-        "hash": hashes[chosen].view(np.int64),
-        "checksum": ((totals[first + window_words] - totals[first]) >> 32).astype(np.int32),
-        "start": (words.starts[first] - origin).astype(np.int32),
-        "end": (words.ends[first + window_words - 1] - origin).astype(np.int32),
-    }
+    return texts.select(f"{DOC}.*", "text", "ranges").mapInArrow(cut, _SPANS)
+
+
+def _ranges(spans: DataFrame) -> DataFrame:
+    by_doc = spans.groupBy(F.struct(*_HOLDER).alias(DOC))
+    return by_doc.agg(F.collect_set(F.array("start", "end")).alias("ranges"))
+
+
+def _rank() -> Column:
+    return F.coalesce("doc_id", F.lit(-(2**63)))

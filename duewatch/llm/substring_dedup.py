@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from duewatch.llm.batches import encoded
 from duewatch.llm.corpus import DOC, keyed_texts, spare_name, stored, whole_text, with_findings
-from duewatch.llm.passages import repeated_windows
+from duewatch.llm.passages import SlidingParagraph, repeated_passages
 from duewatch.llm.resemblance import Resemblance
 from duewatch.llm.similarity_classes import similarity_classes
 from duewatch.operators.joins import skew_join
@@ -24,15 +24,14 @@ _CUT = "text string, n_removed_words bigint, removed_spans array<struct<start: i
 def dedupe_substrings(
     docs: DataFrame,
     resemblance: Resemblance = NEAR_PARAGRAPHS,
-    passage_words: int = 50,
-    window_words: int = 32,
+    sliding: SlidingParagraph = SlidingParagraph(),
 ) -> DataFrame:
     """Remove repeated paragraphs and passages from `text`, and say what went.
 
     A paragraph is a line. Of each class of resembling paragraphs only the first stays, by `doc_id`
-    (null first) and position. A passage of `passage_words` that a lower id has word for word goes
-    too, wherever it begins and ends, up to a few words at its edges; see `repeated_windows`.
-    Nothing shorter than `resemblance.min_words` or `window_words` is ever cut.
+    (null first) and position; paragraphs of fewer than `resemblance.min_words` are not compared.
+    A passage of at least `sliding.passage_words` that a lower id has word for word goes too, from
+    its first word to its last, wherever it begins and ends.
 
     Adds `n_removed_paragraphs`, `n_removed_words` and `removed_spans`, as code point ranges of the
     old text with the end excluded. Every row stays, even if emptied. Null and empty texts are left
@@ -41,19 +40,19 @@ def dedupe_substrings(
     texts = keyed_texts(docs)
     surplus = surplus_paragraphs(texts, resemblance).groupBy(DOC)
     paragraphs = surplus.agg(F.collect_set("paragraph_no").alias("paragraphs"))
-    windows = repeated_windows(texts, passage_words, window_words)
+    passages = repeated_passages(texts, sliding)
 
     found, cut = spare_name(docs, "found"), spare_name(docs, "cut")
     cut_type = StructType.fromDDL(_CUT)
     arrow_type = to_arrow_type(cut_type)
 
-    def cut_texts(texts: pa.Array, paragraphs: pa.Array, windows: pa.Array) -> pa.Array:
-        cuts = map(_cut, encoded(texts), paragraphs.to_pylist(), windows.to_pylist())
+    def cut_texts(texts: pa.Array, paragraphs: pa.Array, passages: pa.Array) -> pa.Array:
+        cuts = map(_cut, encoded(texts), paragraphs.to_pylist(), passages.to_pylist())
         return pa.array(list(cuts), arrow_type)
 
     touched = F.col(found).isNotNull()
-    arguments = F.when(touched, whole_text()), F.col(found)["paragraphs"], F.col(found)["windows"]
-    rows = with_findings(docs, paragraphs.join(windows, DOC, "full"), found)
+    arguments = F.when(touched, whole_text()), F.col(found)["paragraphs"], F.col(found)["ranges"]
+    rows = with_findings(docs, paragraphs.join(passages, DOC, "full"), found)
     rows = rows.withColumn(cut, F.arrow_udf(cut_texts, cut_type)(*arguments))
     results = {
         "text": F.when(touched, F.col(cut)["text"]).otherwise(F.col("text")),
@@ -77,9 +76,9 @@ def surplus_paragraphs(texts: DataFrame, resemblance: Resemblance = NEAR_PARAGRA
     return surplus.select("unit.*", "keeper")
 
 
-def _cut(text: bytes, paragraphs: list[int] | None, windows: list[list[int]] | None) -> dict:
-    """Take out paragraphs with their line break, and windows with the space that follows."""
-    ranges = [(start, end + (text[end : end + 1] == b" ")) for start, end in windows or ()]
+def _cut(text: bytes, paragraphs: list[int] | None, passages: list[list[int]] | None) -> dict:
+    """Take out paragraphs with their line break, and passages with the space that follows."""
+    ranges = [(start, end + (text[end : end + 1] == b" ")) for start, end in passages or ()]
     if paragraphs:
         starts = [0, *accumulate(len(line) + 1 for line in text.split(b"\n"))]
         ranges += [(starts[number], min(starts[number + 1], len(text))) for number in paragraphs]

@@ -1,7 +1,12 @@
 """Repeated paragraphs and passages."""
 
+import random
+import re
+
 import pytest
 
+from duewatch.llm.corpus import keyed_texts
+from duewatch.llm.passages import SlidingParagraph, repeated_passages
 from duewatch.llm.substring_dedup import dedupe_substrings
 from tests.llm.corpora import collect_with_clashes, documents, edited, prose
 
@@ -25,6 +30,7 @@ ROWS = [
     (12, "ha " * 300 + prose(15)),
     *[(n, f"{prose(n, n)} {PASSAGE} {prose(n + 500)}") for n in range(100, 120)],
     (120, f"{prose(16)} {PASSAGE.replace(' ', '\n', 20)} {prose(17)}"),
+    (121, f"{prose(18)} {' '.join(PASSAGE.split()[:49])} {prose(19)}"),
 ]
 
 
@@ -41,7 +47,7 @@ def test_of_a_chain_of_resembling_paragraphs_only_the_first_stays(results):
     assert (results[5].text, results[10].text) == (f"{prose(12)}\n", "")
 
 
-@pytest.mark.parametrize("doc_id", [1, 4, 6, 8, 9, None, 11])
+@pytest.mark.parametrize("doc_id", [1, 4, 6, 8, 9, None, 11, 121])
 def test_first_holders_and_clean_documents_are_left_alone(results, doc_id):
     row = results[doc_id]
     assert (row.text, row.n_removed_words, row.removed_spans) == (dict(ROWS)[doc_id], 0, [])
@@ -50,12 +56,12 @@ def test_first_holders_and_clean_documents_are_left_alone(results, doc_id):
 def test_a_passage_is_cut_out_of_the_middle_of_other_paragraphs(results):
     for doc_id in range(100, 121):
         [(start, end)] = results[doc_id].removed_spans
-        assert " ".join(dict(ROWS)[doc_id][start:end].split()) in PASSAGE
-        assert results[doc_id].n_removed_words >= 32
+        assert " ".join(dict(ROWS)[doc_id][start:end].split()) == PASSAGE
+        assert results[doc_id].n_removed_words == 51
 
 
 def test_long_and_monotonous_passages_go_up_to_their_edges(results):
-    assert len(results[7].text.split()) <= 1 + 2 * 18
+    assert results[7].text.split() in (["start"], ["start", dict(ROWS)[7].split()[-1]])
     assert results[12].text == prose(15)
 
 
@@ -64,3 +70,23 @@ def test_the_spans_say_exactly_what_went(results):
         for start, end in reversed(results[doc_id].removed_spans):
             text = text[:start] + text[end:]
         assert text == results[doc_id].text
+
+
+@pytest.mark.parametrize("size, window", [(8, 4), (7, 5), (6, 6)])
+def test_passages_are_those_that_a_search_of_every_stretch_finds(spark, size, window):
+    dice = random.Random(size)
+    rows = [(n, " ".join(dice.choices("aAbçd", k=dice.randrange(70)))) for n in range(150)]
+    found = repeated_passages(keyed_texts(documents(spark, rows)), SlidingParagraph(size, window))
+    ranges = {row.doc.doc_id: row.ranges for row in found.collect()}
+
+    seen, words_cut = set(), 0
+    for doc_id, text in rows:
+        words = text.lower().split()
+        stretches = [tuple(words[n : n + size]) for n in range(len(words) - size + 1)]
+        expected = {n + k for n, own in enumerate(stretches) if own in seen for k in range(size)}
+        covered = {byte for start, end in ranges.get(doc_id, ()) for byte in range(start, end)}
+        starts = [match.start() for match in re.finditer(rb"\S+", text.encode())]
+        assert {n for n, start in enumerate(starts) if start in covered} == expected
+        seen.update(stretches)
+        words_cut += len(expected)
+    assert words_cut > 500
