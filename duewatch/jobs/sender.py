@@ -17,8 +17,7 @@ from duewatch.operators.joins import skew_join
 from duewatch.operators.reconcile import ADD_PROPERTY, CREATE, NEW_PAGE_PREFIX
 from duewatch.operators.row_streams import map_row_streams
 from duewatch.operators.snapshot import COMPANY
-from duewatch.sinks.logs import BATCH, BatchLog
-from duewatch.workspace import materialize
+from duewatch.sinks.logs import BATCH, BatchLog, MergedTable
 
 SENT, FAILED, HELD = "sent", "failed", "held"
 REQUESTS_PER_LANE = 1000
@@ -32,6 +31,7 @@ _LOG = (
     "company_id bigint, posted_in bigint, action string, Nome string, method string, path string, "
     "body string, outcome string, status int, detail string, created_id string"
 )
+_CREATED = "company_id bigint, Nome string, posted_in bigint, created_id string"
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def send_requests(
     """
     folder = Folder(rosters.sparkSession, output)
     log = BatchLog(folder / "deliveries", _LOG)
-    unsent = materialize(_unsent(BatchLog(folder / "outbox", _OUTBOX), log), "unsent")
+    unsent = _unsent(folder, log)
     ids = rosters.select("company_id", normalize_uuid(F.col("roster_id")).alias("roster"))
     needed = F.ceil(F.count("*") / requests_per_lane)
     lanes = unsent.groupBy("company_id").agg(needed.alias("lanes"))
@@ -96,14 +96,36 @@ def send_requests(
     return log.read(batch_no).drop(BATCH)
 
 
-def _unsent(outbox: BatchLog, log: BatchLog) -> DataFrame:
-    """The open requests, each with the id of the page that was last created for its name."""
-    subject = F.struct("company_id", "Nome").alias("subject")
-    sent = log.read().where(F.col("outcome") == SENT).select(subject, "posted_in", "created_id")
-    created = sent.dropna().groupBy("subject").agg(F.max_by("created_id", "posted_in"))
-    posted = outbox.read().withColumnRenamed(BATCH, "posted_in").select("*", subject)
-    unsent = posted.join(sent, ["subject", "posted_in"], "left_anti")
-    return unsent.join(created.toDF("subject", "created_id"), "subject", "left").drop("subject")
+def _unsent(folder: Folder, log: BatchLog) -> DataFrame:
+    """The open requests, each with the id of the page that was last created for its name.
+
+    They are the previous run's backlog and what was posted since, less what was sent since, so old
+    batches are never read again. The backlog is written last: a run that stops earlier is ignored.
+    """
+    outbox, state = BatchLog(folder / "outbox", _OUTBOX), folder / "_sender"
+    positions = BatchLog(state / "positions", "posted bigint, logged bigint")
+    backlog = BatchLog(state / "backlog", f"{_OUTBOX}, posted_in bigint")
+    created = MergedTable(state / "created", _CREATED, _newest_pages)
+
+    previous, run_no, posted_now = backlog.last_batch(), positions.next_batch(), outbox.next_batch()
+    posted_then, logged_then = positions.batch(previous).first() or (0, 0)
+    reached = folder.spark.createDataFrame([(posted_now, log.next_batch())], positions.schema)
+    positions.append(run_no, reached.coalesce(1))
+
+    sent = log.read(logged_then).where(F.col("outcome") == SENT)
+    created.upsert(run_no, _newest_pages(sent.where("created_id IS NOT NULL")))
+    news = outbox.read(posted_then, posted_now).withColumnRenamed(BATCH, "posted_in")
+    request = F.struct("company_id", "Nome", "posted_in").alias("request")
+    posted = backlog.batch(previous).unionByName(news).select("*", request)
+    unsent = posted.join(sent.select(request), "request", "left_anti").drop("request")
+    pages = created.read().drop("posted_in")
+    return backlog.append(run_no, unsent).join(pages, ["company_id", "Nome"], "left")
+
+
+def _newest_pages(created: DataFrame) -> DataFrame:
+    newest_id = F.max_by("created_id", "posted_in").alias("created_id")
+    by_name = created.groupBy("company_id", "Nome")
+    return by_name.agg(F.max("posted_in").alias("posted_in"), newest_id)
 
 
 def _send(waiting: DataFrame, service: RosterService) -> DataFrame:

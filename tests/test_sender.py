@@ -58,3 +58,23 @@ def test_a_refusal_stops_one_company_and_a_rerun_sends_only_the_rest(spark, tmp_
         ["/v1/pages/id-rui", "paid"],
     ]
     assert [body for company, _, body in accepted if company == "2"] == ["flag"] + ["many"] * 20
+
+
+def test_old_batches_are_not_read_again_and_nothing_of_them_is_forgotten(spark, tmp_path):
+    def post_and_send(*requests):
+        post_requests(frame(spark, OUTBOX, requests), str(tmp_path))
+        return bag(send_requests(settings, service, str(tmp_path)), "Nome", "path", "outcome")
+
+    service = service_that_refuses(None, f"{tmp_path}/journal")
+    settings = frame(spark, "rosters", [roster(1), roster(3)])
+    post_and_send((1, "Ana", "create", None, "ana", 1), (3, "Eva", "create", None, "eva", 1))
+    old = [*tmp_path.glob("outbox/batch_no=*/*.parquet"), *tmp_path.glob("deliveries/*/*.parquet")]
+    post_and_send((1, "Bia", "update", "p0", "bia", 1))
+
+    # Deliberately corrupted for the test: a run that read these files would fail.
+    assert old
+    for file in old:
+        file.write_text("not a table")
+    assert post_and_send((1, "Ana", "update", "new:Ana", "paid", 1)) == bag(
+        [("Ana", "/v1/pages/id-ana", "sent"), ("Eva", "/v1/pages", "held")]
+    )
