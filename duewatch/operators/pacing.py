@@ -57,8 +57,13 @@ def throttle_events(
     events: DataFrame, pacing: Pacing = DEFAULT_PACING, signals_per_lane: int = SIGNALS_PER_LANE
 ) -> DataFrame:
     """Debounce, and hold each firing until a cooldown after the previous one; none is dropped."""
-    busy = events.groupBy("company_id").count().where(F.col("count") > signals_per_lane)
-    return firings(as_spans(events), pacing, by_day=not busy.isEmpty())
+    return firings(as_spans(events), pacing, has_busy_company(events, signals_per_lane))
+
+
+def has_busy_company(signals: DataFrame, signals_per_lane: int = SIGNALS_PER_LANE) -> bool:
+    """Whether some company has more rows than one task should settle in order."""
+    counts = signals.groupBy("company_id").count()
+    return not counts.where(F.col("count") > signals_per_lane).isEmpty()
 
 
 def firings(spans: DataFrame, pacing: Pacing, by_day: bool = False) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from duewatch.folders import Folder
 from duewatch.functions.dates import shifted
 from duewatch.operators.joins import skew_join
-from duewatch.operators.pacing import SPAN, as_spans, firings, merge_slots, scheduled_refreshes
+from duewatch.operators.pacing import (
+    SIGNALS_PER_LANE,
+    SPAN,
+    as_spans,
+    firings,
+    has_busy_company,
+    merge_slots,
+    scheduled_refreshes,
+)
 from duewatch.operators.snapshot import COMPANY
 from duewatch.rules import DEFAULT_PACING, Pacing, micros
 from duewatch.sinks.logs import BatchLog, MergedTable
@@ -61,7 +69,8 @@ class FiringTracker:
         known = beside_touched(published.union(pending)).where("since IS NOT NULL")
         restarts = _restart_points(known, touched, recent, floor)
         unaffected = beside_touched(pending).where(~_is_stale()).drop("since")
-        current = self._recompute(recent, restarts).unionByName(unaffected)
+        by_day = self._is_crowded(recent, step.newest - floor.earliest)
+        current = self._recompute(recent, restarts, by_day).unionByName(unaffected)
         stale = beside_touched(published).where(_is_stale()).drop("since")
         stored = self._open.append(step.number, self._with_due(current, stale, step))
         return self.fired.revise(step, stale, stored.where("due"))
@@ -77,12 +86,19 @@ class FiringTracker:
         due = F.col("fired_at") <= F.greatest("clock", shared)
         return skew_join(fired, clocks, COMPANY, "left").withColumn("due", due).drop("clock")
 
-    def _recompute(self, recent: DataFrame, restarts: DataFrame) -> DataFrame:
+    def _is_crowded(self, recent: DataFrame, replayed_micros: float) -> bool:
+        """Whether the cooldown must be split by day. Short replays have too few slots to ask."""
+        pacing = self._pacing
+        is_long = replayed_micros > SIGNALS_PER_LANE * micros(pacing.debounce)
+        binds = pacing.cooldown > pacing.debounce
+        return binds and is_long and has_busy_company(recent, SIGNALS_PER_LANE)
+
+    def _recompute(self, recent: DataFrame, restarts: DataFrame, by_day: bool) -> DataFrame:
         replayed = skew_join(recent, restarts, COMPANY).where("first_ts >= restart")
         # A span of no signals that fires just when the last firing did carries its cooldown over.
         cause = shifted("last_fired", -self._pacing.debounce)
         cooling = restarts.where(cause.isNotNull()).select("company_id", cause, cause, F.lit(0))
-        fired = firings(replayed.select("company_id", *SPAN).union(cooling), self._pacing)
+        fired = firings(replayed.select("company_id", *SPAN).union(cooling), self._pacing, by_day)
         older = restarts.select("company_id", F.col("resumed_at").alias("first_ts"), "older")
         return (
             skew_join(fired.where("events > 0"), older, ["company_id", "first_ts"], "left")

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from duewatch import Pacing
 from duewatch.folders import Folder
 from duewatch.jobs.sync import RosterStore, snapshot_store
+from duewatch.operators import pacing
 from duewatch.plans import watcher_sql
 from duewatch.plans.inputs import DEFAULT_RULE
 from duewatch.sources.tables import SCHEMAS
@@ -126,6 +127,19 @@ def test_a_firing_is_written_once_and_only_when_the_stream_has_passed_it(spark,
         assert bag(run.stored("firings"), "fired_at") == times(22, 82, 100, 100)
 
 
+def test_a_long_replay_of_a_busy_company_is_split_by_day(spark, tmp_path):
+    rows = signals(*range(0, 3 * DAY, 29))
+    folder = write_tables(tmp_path, change_events=rows)
+    run, late = Run(spark, stream_throttle, tmp_path), rows.pop(1000)
+    with (
+        mock.patch("duewatch.streaming.firings.SIGNALS_PER_LANE", 1000),
+        mock.patch.object(pacing, "cooled_down_by_day", wraps=pacing.cooled_down_by_day) as by_day,
+    ):
+        run(rows)
+        assert_matches_sql(run([late], closing=True), folder, run.definition)
+    assert by_day.call_count == 2
+
+
 def test_one_wrong_clock_makes_no_other_company_fire_early(spark, tmp_path):
     run = Run(spark, stream_debounce, tmp_path)
     assert run(signals(365 * DAY, company=2) + signals(0)).isEmpty()
