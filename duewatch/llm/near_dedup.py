@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duewatch.llm.corpus import DOC, document_key, keyed_texts, spare_name, stored
 from duewatch.llm.resemblance import Resemblance
 from duewatch.llm.similarity_classes import TEXTS_PER_TILE, similarity_classes
-from duewatch.operators.joins import skew_join
+from duewatch.operators.joins import never_broadcast, skew_join
 
 # A pair at exactly 0.8 shares a band with probability 0.99994, and one at 0.3 with 0.023.
 NEAR_DOCUMENTS = Resemblance(bands=32, slots_per_band=6, weighted=True)
@@ -38,11 +38,14 @@ def duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = NEAR_DOCUMENTS) -> DataFrame:
-    """Exactly one row of `docs` for each of its `duplicate_classes`: one of the keeper's."""
+    """Exactly one row of `docs` for each of its `duplicate_classes`: one of the keeper's.
+
+    Repeated rows are reduced before the shuffle, so a document leaves each task at most once.
+    """
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     keepers = duplicate_classes(docs, resemblance).where("NOT is_duplicate").select(DOC).toDF(key)
-    kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
     whole_row = F.xxhash64(F.struct("*").cast("string"))
-    kept = kept.withColumn(place, whole_row)
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
-    return numbered.where(F.col(place) == 1).drop(key, place)
+    keyed = docs.withColumn(place, whole_row).withColumn(key, document_key())
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+    distinct = numbered.where(F.col(place) == 1)
+    return distinct.join(never_broadcast(keepers.distinct()), key, "left_semi").drop(key, place)

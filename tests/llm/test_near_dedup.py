@@ -113,3 +113,10 @@ def test_one_row_of_each_group_stays(spark):
     ]
     kept = collect_with_clashes(drop_near_duplicates(documents(spark, rows)))
     assert bag(row[:2] for row in kept) == bag(rows[n][:2] for n in (0, 2, 4, 6, 7, 9, 10))
+
+
+def test_a_much_repeated_row_is_reduced_before_it_is_shuffled(spark, capsys):
+    kept = drop_near_duplicates(table(spark, "documents", [(1, prose(1))] * 500 + [(2, prose(2))]))
+    kept.explain()
+    assert "row_number(), 1, Partial" in capsys.readouterr().out
+    assert bag(kept, "doc_id") == bag([(1,), (2,)])
