@@ -6,7 +6,8 @@ block that holds it, so that headings and one-word paragraphs are not lost. Link
 the markup itself calls a menu, an advert or the like, counts as no text.
 """
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm.batches import text_function
-from duewatch.llm.html_lines import FLOW, HEADINGS, Block, Line, parse_lines
+from duewatch.llm.html_lines import FLOW, HEADINGS, Block, Line, name_words, parse_lines
 
 _HEADLINE_BONUS = 4
 _MOSTLY_LINKS = 0.7
+# Class words of the paragraph that opens an article ahead of its body.
+_LEAD_WORDS = {"abstract", "intro", "lead", "lede", "standfirst"}
+# The short line that opens a reader's comment, such as "Ana wrote:" or "Ana, 2 days ago".
+_BYLINE = re.compile(r".{0,60}\b(?:ago|commented|replied|said|says|writes|wrote):?")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -41,6 +46,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines, blocks = parse_lines(html)
     chars = np.array([len(line.text) - line.link_chars for line in lines], float)
     eligible = _outside_furniture(lines, blocks, chars)
+    eligible &= ~_covered(_comment_threads(lines, blocks), len(lines))
     eligible &= _inside_declared_content(lines, blocks, chars * eligible)
     ratios = chars * eligible / np.maximum([line.tags for line in lines], 1)
     if not ratios.any():
@@ -71,26 +77,55 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 def _outside_furniture(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> np.ndarray:
     """Two kinds of furniture are spared: a wrapper of the whole page, and an article's headings."""
-    text_before = _running_total(chars)
-    headlines_before = _running_total([line.block.tag == "h1" for line in lines])
-    declared = [block for block in blocks if block.tag in ("article", "main")]
-    in_declared = _covered(declared, len(lines))
-    declared_before = _running_total(in_declared)
-
+    wrappers = _page_wrappers(lines, blocks, chars)
     furniture, article_heads = [], []
-    for block in (block for block in blocks if block.furniture and block.first < block.end):
-        is_header, nested = "header" in block.furniture, _enclosing_article(block.parent, "main")
-        holds_content = not nested and declared_before[block.end] > declared_before[block.first]
-        holds_headline = headlines_before[block.end] > headlines_before[block.first]
-        holds_most = 2 * (text_before[block.end] - text_before[block.first]) > text_before[-1]
-        if is_header and nested:
+    for block in (block for block in blocks if block.furniture):
+        if "header" in block.furniture and block.parent.declared:
             article_heads.append(block)
-        elif not (holds_most and holds_headline and (holds_content or not is_header)):
+        elif block not in wrappers:
             furniture.append(block)
     is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
     return ~_covered(furniture, len(lines)) & (is_heading | ~_covered(article_heads, len(lines)))
 
 
+def _page_wrappers(lines: list[Line], blocks: list[Block], chars: np.ndarray) -> set[Block]:
+    """The blocks that hold the article even if their name says otherwise.
+
+    They surround `main`, or the first article with a headline. Or they hold most of the text and
+    with it a headline, or, in the case of a form, the page's navigation.
+    """
+    headlines = [line.block for line in lines if line.block.tag == "h1"]
+    headed_articles = [headline.article for headline in headlines if headline.article]
+    wrappers = _with_ancestors([*(b for b in blocks if b.tag == "main"), *headed_articles[:1]])
+    wrappers = {block for block in wrappers if block.tag not in ("aside", "dialog", "footer")}
+
+    with_headline = _with_ancestors(headlines)
+    with_content = _with_ancestors([block for block in blocks if block.declared])
+    with_navigation = _with_ancestors([block for block in blocks if block.tag == "nav"])
+    text_before = np.concatenate(([0], np.cumsum(chars)))
+    for block in (block for block in blocks if block.furniture):
+        holds_most = 2 * (text_before[block.end] - text_before[block.first]) > text_before[-1]
+        is_masthead = "header" in block.furniture and block not in with_content
+        is_page_form = block.tag == "form" and block in with_navigation
+        if holds_most and (is_page_form or (block in with_headline and not is_masthead)):
+            wrappers.add(block)
+    return wrappers
+
+
+def _comment_threads(lines: list[Line], blocks: list[Block]) -> list[Block]:
+    """Comments that no name marks: sibling blocks of one kind that all open with a byline."""
+    kin = defaultdict(list)
+    for block in blocks:
+        if block.end - block.first > 1 and block.tag in ("div", "li", "section"):
+            kin[block.parent, block.tag, block.classes].append(block)
+    threads = (
+        posts
+        for posts in kin.values()
+        if len(posts) > 1 and all(_BYLINE.fullmatch(lines[post.first].text) for post in posts)
+    )
+    return [post for posts in threads for post in posts]
+
+
 def _inside_declared_content(
     lines: list[Line], blocks: list[Block], chars: np.ndarray
 ) -> np.ndarray:
@@ -120,10 +155,10 @@ def _content_region(
         weights[home] *= _HEADLINE_BONUS
     core = max(weights, key=weights.get)
 
-    if article := _enclosing_article(core):
+    if article := core.article:
         # An article inside the article is a comment on it.
         articles = (block for block in blocks if block.tag == "article")
-        inner = [block for block in articles if _enclosing_article(block.parent) is article]
+        inner = [block for block in articles if block.parent.article is article]
         region = _covered([article], len(lines)) & ~_covered(inner, len(lines))
     elif core.tag in ("html", "body"):
         own = np.array([_home(line) is core for line in lines])
@@ -133,7 +168,11 @@ def _content_region(
         has_kin = core.classes or core.tag == "section" or core.parent in headed
         same = has_kin and (core.parent, core.tag, core.classes)
         parts = [block for block in blocks if (block.parent, block.tag, block.classes) == same]
-        region = _covered([core, *parts], len(lines))
+        earlier = (b for b in blocks if b.parent is core.parent and b.end <= core.first)
+        leads = [block for block in earlier if name_words(block.classes) & _LEAD_WORDS]
+        region = _covered([core, *parts, *leads], len(lines))
+        if core.end - core.first == 1:
+            region[_wrapped_alike(lines, core.first)] = True
         if core.parent in headed:
             region |= [line.block.tag in FLOW and _home(line) is core.parent for line in lines]
 
@@ -148,20 +187,46 @@ def _home(line: Line) -> Block:
     block = line.block
     if block.end - block.first == 1 and block.tag in ("div", "td", "center"):
         block = block.parent
-    while block.tag in FLOW:
-        block = block.parent
-    return block
+    return block.container
+
 
+def _wrapped_alike(lines: list[Line], number: int) -> list[int]:
+    """Where each paragraph has wrappers of its own: the lines beside this one that have the same.
 
-def _enclosing_article(block: Block | None, *also: str) -> Block | None:
-    while block and block.tag not in ("article", *also):
+    Wrappers without a class prove little, so they count only if nothing but headings is among them.
+    """
+    wrapping = parent, wrappers = _wrapping(lines[number])
+    beside = range(parent.first, parent.end)
+    alike = {n for n in beside if _wrapping(lines[n]) == wrapping}
+    headings = {n for n in beside if lines[n].block.tag in HEADINGS}
+    fills_parent = len(alike | headings) == len(beside) and parent.tag not in ("html", "body")
+    if len(alike) > 2 and fills_parent:
+        return list(beside)
+    return list(alike) if any(classes for _, classes in wrappers) else []
+
+
+def _wrapping(line: Line) -> tuple[Block, list[tuple[str, str]]]:
+    """The nearest block that holds more than this line, and the tags and classes within it."""
+    block, wrappers = line.block, []
+    while block.parent and block.end - block.first == 1:
+        wrappers.append((block.tag, block.classes))
         block = block.parent
-    return block
+    return block, wrappers
+
+
+def _with_ancestors(blocks: list[Block]) -> set[Block]:
+    found = set()
+    for block in blocks:
+        while block and block not in found:
+            found.add(block)
+            block = block.parent
+    return found
 
 
 def _is_menu(line: Line) -> bool:
-    prose = line.block.tag == "p" or line.block.tag in HEADINGS
-    return not prose and line.link_chars > _MOSTLY_LINKS * len(line.text)
+    if line.block.tag == "p":
+        return line.is_link_row
+    return line.block.tag not in HEADINGS and line.link_chars > _MOSTLY_LINKS * len(line.text)
 
 
 def _covered(blocks: list[Block], n_lines: int) -> np.ndarray:
@@ -170,7 +235,3 @@ def _covered(blocks: list[Block], n_lines: int) -> np.ndarray:
         depth[block.first] += 1
         depth[block.end] -= 1
     return np.cumsum(depth[:-1]) > 0
-
-
-def _running_total(values) -> np.ndarray:
-    return np.concatenate(([0], np.cumsum(values)))

@@ -40,15 +40,22 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
     "reply search share sharing sidebar signup social subscribe toolbar topbar widget".split()
 )
 # Class names that tell what a block has or is about, as in "has-sidebar", not what it is.
-_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
+_DESCRIPTIVE = re.compile(
+    r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]|[-_](?:open|closed|enabled|disabled)$"
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+_LINKS_IN_A_ROW = 3
 
 
 @dataclass(eq=False)
 class Block:
-    """A block element, which holds the lines from `first` up to but not including `end`."""
+    """A block element, which holds the lines from `first` up to but not including `end`.
+
+    Of itself and the blocks around it, it knows the nearest `article` and the nearest `container`
+    of running text, and whether any is `declared` as content. So nesting costs no searches.
+    """
 
     tag: str
     classes: str
@@ -57,6 +64,12 @@ class Block:
     first: int
     end: int = 0
 
+    def __post_init__(self):
+        outer = self.parent
+        self.article = self if self.tag == "article" else outer and outer.article
+        self.container = outer.container if self.tag in FLOW else self
+        self.declared = self.tag in ("article", "main") or bool(outer and outer.declared)
+
 
 @dataclass
 class Line:
@@ -65,9 +78,15 @@ class Line:
     text: str
     tags: int
     link_chars: int
+    is_link_row: bool
     block: Block
 
 
+def name_words(names: str) -> frozenset[str]:
+    """The lower-case words of class names or ids, however those are joined."""
+    return frozenset(map(str.lower, _NAME_WORDS.findall(names)))
+
+
 def parse_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The lines and blocks of a page, in page order. Broken markup is read as far as it goes."""
     parser = _LineParser()
@@ -92,52 +111,64 @@ _NO_HINTS = _Hints()
 
 @dataclass
 class _Open:
+    """An open element. It is `aside` inside an inline element that is named as furniture."""
+
     tag: str
     block: Block
+    is_block: bool = True
     muted: bool = False
     linked: bool = False
+    aside: bool = False
 
 
 class _LineParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.lines, self.blocks = [], [Block("html", "", None, set(), 0)]
+        self.lines, self.blocks = [], [Block("html", "", None, frozenset(), 0)]
         self._open, self._depths = [_Open("", self.blocks[0])], defaultdict(list, {"": [0]})
-        self._pieces, self._tags, self._link_chars = [], 0, 0
+        self._tags = 0
+        self._start_line()
 
     def handle_starttag(self, tag, attrs):
-        if tag in _BLOCKS or tag in ("br", "hr"):
+        by_tag = _furniture_of(tag)
+        is_block = tag in _BLOCKS or bool(by_tag)
+        if is_block or tag in ("br", "hr"):
             self._end_line()
         self._tags += 1
         if tag in _VOID:
             return
-        while tag in _BLOCKS and self._open[-1].block.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
+        while is_block and self._open[-1].block.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self.close_down_to(self._depths[self._open[-1].block.tag][-1])
 
         outer, hints = self._open[-1], _read_hints(tag, attrs) if attrs else _NO_HINTS
         block, muted = outer.block, outer.muted or hints.hidden or tag in _MUTED
-        if tag in _BLOCKS:
-            furniture = hints.furniture | {tag} if tag in _FURNITURE_TAGS else hints.furniture
+        if is_block:
             kind = "main" if hints.main and tag != "article" else tag
-            block = Block(kind, hints.classes, block, furniture, len(self.lines))
+            block = Block(kind, hints.classes, block, hints.furniture | by_tag, len(self.lines))
             self.blocks.append(block)
+        aside = not is_block and (outer.aside or bool(hints.furniture))
+        self._links += hints.linked
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, block, muted, outer.linked or hints.linked))
+        self._open.append(_Open(tag, block, is_block, muted, outer.linked or hints.linked, aside))
 
     def handle_endtag(self, tag):
         self._tags += 1
-        depths = self._depths[tag]
-        if depths and (tag in _BLOCKS or tag in _MUTED):
-            self.close_down_to(depths[-1])
-        elif depths and self._open[depths[-1]].block is self._open[-1].block:
-            self.close_down_to(depths[-1])
+        if depths := self._depths[tag]:
+            opened = self._open[depths[-1]]
+            if opened.is_block or tag in _MUTED or opened.block is self._open[-1].block:
+                self.close_down_to(depths[-1])
         elif tag == "p":
             self._end_line()
 
     def handle_data(self, data):
-        if not self._open[-1].muted:
-            self._pieces.append(data)
-            self._link_chars += self._open[-1].linked * len(data.strip())
+        inside = self._open[-1]
+        if inside.muted:
+            return
+        self._pieces.append(data)
+        if shown := data.strip():
+            self._link_chars += inside.linked * len(shown)
+            self._all_aside &= inside.aside
+            self._all_linked &= inside.linked or not any(map(str.isalnum, shown))
 
     def parse_marked_section(self, i, report=1):
         """Skip `<![...>` as browsers do; the inherited method raises on unknown keywords."""
@@ -147,17 +178,31 @@ class _LineParser(HTMLParser):
         """End the element that was opened at this depth, and all inside it."""
         while len(self._open) > depth:
             closing = self._open[-1]
-            if closing.tag in _BLOCKS or not closing.tag:
+            if closing.is_block:
                 self._end_line()
                 closing.block.end = len(self.lines)
             self._depths[self._open.pop().tag].pop()
 
+    def _start_line(self) -> None:
+        self._pieces, self._links, self._link_chars = [], 0, 0
+        self._all_aside = self._all_linked = True
+
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        """Inline furniture goes only where it stands alone, never out of running text."""
+        text, block = " ".join("".join(self._pieces).split()), self._open[-1].block
+        if text and (block.tag in FLOW or not self._all_aside):
             link_chars = min(self._link_chars, len(text))
-            self.lines.append(Line(text, self._tags, link_chars, self._open[-1].block))
+            is_link_row = self._all_linked and self._links >= _LINKS_IN_A_ROW
+            self.lines.append(Line(text, self._tags, link_chars, is_link_row, block))
             self._tags = 0
-        self._pieces, self._link_chars = [], 0
+        self._start_line()
+
+
+def _furniture_of(tag: str) -> frozenset[str]:
+    """The furniture that a tag names, be it a standard one or a custom one like `cookie-banner`."""
+    if "-" in tag:
+        return name_words(tag) & _FURNITURE_WORDS
+    return frozenset([tag] if tag in _FURNITURE_TAGS else [])
 
 
 def _read_hints(tag: str, attrs: list[tuple[str, str | None]]) -> _Hints:
@@ -165,9 +210,13 @@ def _read_hints(tag: str, attrs: list[tuple[str, str | None]]) -> _Hints:
         return _NO_HINTS
     given = defaultdict(str, {name: value or "" for name, value in attrs})
     furniture = frozenset()
-    if names := f"{given['class']} {given['id']} {given['role']}".split():
+    # The id of a heading is an anchor made of its words, such as "related-work".
+    own_id = "" if tag in HEADINGS else given["id"]
+    if names := f"{given['class']} {own_id} {given['role']}".split():
         telling = " ".join(name for name in names if not _DESCRIPTIVE.search(name))
-        furniture = frozenset(map(str.lower, _NAME_WORDS.findall(telling))) & _FURNITURE_WORDS
+        furniture = name_words(telling) & _FURNITURE_WORDS
+    if given["aria-hidden"] == "true":
+        furniture |= {"decoration"}
     inline_advert = tag not in _BLOCKS and furniture & _ADVERT_WORDS
     hidden = bool("hidden" in given or _INVISIBLE.search(given["style"]) or inline_advert)
     main = given["role"] == "main" or given["itemprop"] == "articleBody"

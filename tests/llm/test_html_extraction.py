@@ -36,6 +36,14 @@ LAYOUTS = {
     "bare": f"<div>{MENU}</div>{STORY}<div>All rights reserved</div>",
     "parts": f"<div>{NOTICE}</div><div>{HEADLINE}<div>{FIRST}</div><div>{SECOND}</div></div>",
     "teasers": f"<div>{STORY}</div><div><article><p>Read this next</p></article></div>",
+    "misnamed": f"<div class=content-sidebar-wrap><article>{STORY}</article></div>"
+    f"<div id=comments>{COMMENT * 9}</div>",
+    "headed teaser": f"<aside><article><h1>Next</h1>{NOTICE * 3}</article></aside>"
+    f"<article>{STORY}</article>",
+    "custom": f"<site-header>Welcome</site-header><div>{STORY}<cookie-bar>{NOTICE}</cookie-bar>",
+    "trimmings": f"<article>{STORY}<span class=cookie-notice>We use cookies</span>"
+    f"<div aria-hidden=true>{NOTICE}</div><p>{'<a href=/>Share</a> | ' * 3}</p></article>",
+    "anchors": f"<article>{STORY.replace('<h2>', '<h2 id=related-work>')}</article>",
 }
 
 
@@ -45,6 +53,39 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+PARAGRAPHS = [prose(1), prose(2, 40), "Yes.", prose(3)]
+
+
+def each(template, paragraphs=PARAGRAPHS):
+    return "".join(map(template.format, paragraphs))
+
+
+BODY = each("<p>{}</p>")
+THREAD = each("<div class=x><b>Ana</b> wrote:<p>{}</p></div>", [prose(n, 300) for n in range(8)])
+WITHOUT_HEADLINE = {
+    "main": f"<div class=layout-sidebar><main>{BODY}</main><aside>{NOTICE}</aside></div>",
+    "form": f"<form><nav>{MENU}</nav><div>{BODY}</div><footer>{NOTICE}</footer></form>",
+    "state": f"<article class='post comments-open'>{BODY}</article>",
+    "thread": f"<div>{BODY}</div><div>{THREAD}</div>",
+    "wrapped": f"<div>{each('<div><p>{}</p></div>')}</div>",
+    "wrapped twice": f"<div>{each('<div class=row><div class=cell><p>{}</p></div></div>')}</div>",
+    "lead": f"<main><div class=lead><p>{PARAGRAPHS[0]}</p></div>"
+    f"<div class=body>{each('<p>{}</p>', PARAGRAPHS[1:])}</div></main>",
+    "inline names": f"<div>{each('<p><span class=comment>{}</span></p>')}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", WITHOUT_HEADLINE)
+def test_an_article_needs_no_headline(layout):
+    page = f"<body><div>{MENU}</div>{WITHOUT_HEADLINE[layout]}<div>{NOTICE}</div>"
+    assert main_text(page).split("\n") == PARAGRAPHS
+
+
+def test_tens_of_thousands_of_unclosed_tags():
+    assert main_text("<nav>word" * 30_000) == ""
+    assert main_text("<blockquote>word" * 30_000).split("\n") == ["word"] * 30_000
+
+
 @pytest.mark.parametrize("text", ["", "Short."])
 def test_a_short_or_empty_article_is_not_traded_for_what_surrounds_it(text):
     assert main_text(f"<div>{NOTICE * 3}</div><article><p>{text}</p></article>{COMMENT}") == text
