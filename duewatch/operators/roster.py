@@ -1,5 +1,7 @@
 """Landed reads of the roster, a company's remote list with one page per customer name."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,11 +93,7 @@ def detect_title_property(rosters: DataFrame, responses: DataFrame) -> DataFrame
         .groupBy("company_id")
         .agg(F.min_by(first_entry["properties"], "response_no").alias("first_page"))
     )
-    candidates = {
-        "metadata": props.declared_title_property(F.col("declared")),
-        "sample": props.sampled_title_property(props.parse(F.col("first_page"))),
-        "override": non_empty("title_override"),
-    }
+    candidates = _title_candidates()
     sources = (F.when(F.col(source).isNotNull(), source) for source in candidates)
     return (
         rosters.join(samples, "company_id", "left")
@@ -110,6 +108,15 @@ def detect_title_property(rosters: DataFrame, responses: DataFrame) -> DataFrame
     )
 
 
+@cache
+def _title_candidates() -> dict[str, Column]:
+    return {
+        "metadata": props.declared_title_property(F.col("declared")),
+        "sample": props.sampled_title_property(props.parse(F.col("first_page"))),
+        "override": non_empty("title_override"),
+    }
+
+
 def usable_rosters(detected: DataFrame) -> DataFrame:
     """The rosters of `detect_title_property` that have one; no other can be read or written."""
     return detected.where(F.col("title_property").isNotNull())
@@ -117,9 +124,13 @@ def usable_rosters(detected: DataFrame) -> DataFrame:
 
 def extract_titles(pages: DataFrame, usable: DataFrame) -> DataFrame:
     """The pages of the usable rosters with their title as `Nome`, null if they are untitled."""
-    title = props.title(props.parse(F.col("properties")), F.col("title_property"))
     keyed = skew_join(pages, usable.select("company_id", "title_property"), ["company_id"])
-    return keyed.withColumn("Nome", title)
+    return keyed.withColumn("Nome", _title())
+
+
+@cache
+def _title() -> Column:
+    return props.title(props.parse(F.col("properties")), F.col("title_property"))
 
 
 def first_pages(titled: DataFrame) -> DataFrame:
@@ -166,6 +177,7 @@ def list_properties(grown: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def stored_flag() -> Column:
     """The flag that a page's `properties` show."""
     return props.stored_flag(props.parse(F.col("properties")))

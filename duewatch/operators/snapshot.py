@@ -193,7 +193,8 @@ def rename_canonical(rows: DataFrame) -> DataFrame:
 def conform_types(rows: DataFrame, date_formats: DateFormats = ()) -> DataFrame:
     """Give every snapshot column its type; values that do not fit become null."""
     typed = clean_timestamps(clean_dates(clean_amounts(rows), date_formats), date_formats)
-    return _convert(typed, UUID_COLUMNS + TEXT_COLUMNS, "string", lambda text: text)
+    others = _untyped(typed, UUID_COLUMNS + TEXT_COLUMNS, "string")
+    return typed.withColumns({name: F.col(name).cast("string") for name in others})
 
 
 def clean_amounts(rows: DataFrame) -> DataFrame:
@@ -203,12 +204,12 @@ def clean_amounts(rows: DataFrame) -> DataFrame:
 
 def clean_dates(rows: DataFrame, formats: DateFormats = ()) -> DataFrame:
     """Turn the due date into a calendar day."""
-    return _convert(rows, DAY_COLUMNS, "date", lambda text: parse_day(text, formats))
+    return _convert(rows, DAY_COLUMNS, "date", parse_day, tuple(formats))
 
 
 def clean_timestamps(rows: DataFrame, formats: DateFormats = ()) -> DataFrame:
     """Turn the creation and change times into instants."""
-    return _convert(rows, INSTANT_COLUMNS, "timestamp", lambda text: parse_instant(text, formats))
+    return _convert(rows, INSTANT_COLUMNS, "timestamp", parse_instant, tuple(formats))
 
 
 def split_by_uuid(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -221,7 +222,17 @@ def split_by_uuid(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _convert(
-    rows: DataFrame, names: Sequence[str], target_type: str, parse: Callable[[Column], Column]
+    rows: DataFrame, names: Sequence[str], target_type: str, parse: Callable[..., Column], *options
 ) -> DataFrame:
-    untyped = [name for name, found in rows.dtypes if name in names and found != target_type]
-    return rows.withColumns({name: parse(F.col(name).cast("string")) for name in untyped})
+    untyped = _untyped(rows, names, target_type)
+    return rows.withColumns({name: _parsed(name, parse, *options) for name in untyped})
+
+
+def _untyped(rows: DataFrame, names: Sequence[str], target_type: str) -> list[str]:
+    return [name for name, found in rows.dtypes if name in names and found != target_type]
+
+
+@cache
+def _parsed(name: str, parse: Callable[..., Column], *options) -> Column:
+    """Cached, because these expressions are large and a stream needs them for every delivery."""
+    return parse(F.col(name).cast("string"), *options)
