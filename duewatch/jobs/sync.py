@@ -1,5 +1,6 @@
 """Keeping each company's roster in step with its overdue debt."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,29 @@ class RosterStore:
         self.pages = CompanyStore(Folder(spark, output) / "roster_pages")
 
     def upsert(
-        self, titled: DataFrame, plan: DataFrame, usable: DataFrame, batch_no: int | None = None
+        self,
+        titled: DataFrame,
+        plan: DataFrame,
+        usable: DataFrame,
+        batch_no: int | None = None,
+        announce: Callable[[], object] = lambda: None,
     ) -> DataFrame:
-        """Apply a plan to the `usable` rosters, and return their pages. Others stay as they are."""
-        pages = reconcile.upsert_roster(titled, plan, usable)
-        return run_together(
+        """Apply a plan to the `usable` rosters, and return their pages. Others stay as they are.
+
+        `announce` runs while the rows are written, and they take effect only once it has succeeded.
+        """
+        pages, *_ = run_together(
+            titled.sparkSession,
+            lambda: self.pages.stage(reconcile.upsert_roster(titled, plan, usable), batch_no),
+            lambda: self.metadata.stage(grown_metadata(usable), batch_no),
+            announce,
+        )
+        run_together(
             titled.sparkSession,
-            lambda: self.metadata.replace(usable, grown_metadata(usable), batch_no),
-            lambda: self.pages.replace(usable, pages, batch_no),
-        )[1]
+            lambda: self.pages.commit(usable, batch_no),
+            lambda: self.metadata.commit(usable, batch_no),
+        )
+        return pages
 
 
 def snapshot_store(spark: SparkSession, output: str) -> CompanyStore:
@@ -164,11 +179,14 @@ def _update_rosters(
 ) -> tuple[DataFrame, DataFrame]:
     """Plan, post the requests and store the rosters; return the plan and the stored pages.
 
-    The requests go first, so that no stop can leave a page remembered but never asked for.
+    The requests take effect first, so that no stop can leave a page remembered but never asked for.
     """
     store = RosterStore(titled.sparkSession, output)
     if (stored := store.pages.read()) is not None:
         titled = reconcile.with_created_pages(titled, ensure_column(stored, "run"), debtors, usable)
     plan = materialize(reconcile.plan_upsert(debtors, titled, usable), "plan")
-    post_requests(reconcile.build_requests(plan, usable, "run"), output)
-    return plan, store.upsert(titled, plan, usable)
+
+    def announce() -> None:
+        post_requests(reconcile.build_requests(plan, usable, "run"), output)
+
+    return plan, store.upsert(titled, plan, usable, announce=announce)

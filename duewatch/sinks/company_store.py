@@ -31,13 +31,24 @@ class CompanyStore:
         self, companies: DataFrame, rows: DataFrame, batch_no: int | None = None
     ) -> DataFrame:
         """Make `rows` all there is for `companies`, and return those rows as stored."""
-        batch_no = self._index.log.next_batch() if batch_no is None else batch_no
+        stored = self.stage(rows, batch_no)
+        self.commit(companies, batch_no)
+        return stored
+
+    def stage(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Write the rows of a batch, by default the next. No reader sees them before `commit`."""
+        batch_no = self._number(batch_no)
         partition = (self._rows / f"{BATCH}={batch_no}").path
+        if self._index.log.has(batch_no):
+            return self._rows.spark.read.schema(rows.schema).parquet(partition)
+        return replace_table(rows, partition)
+
+    def commit(self, companies: DataFrame, batch_no: int | None = None) -> None:
+        """Make the staged rows of that batch all there is for `companies`."""
+        batch_no = self._number(batch_no)
         if not self._index.log.has(batch_no):
-            replace_table(rows, partition)
             here = F.lit(batch_no).cast("bigint").alias("stored_in")
             self._index.upsert(batch_no, companies.select("company_id", here))
-        return self._rows.spark.read.schema(rows.schema).parquet(partition)
 
     def companies(self, before: float = inf) -> DataFrame:
         """The companies stored so far, also those stored without rows."""
@@ -45,6 +56,8 @@ class CompanyStore:
 
     def live_batches(self, before: float = inf) -> list[int]:
         """The batches that hold current rows. A retention job may expire all the others."""
+        if self._index.log.last_batch(before) is None:
+            return []
         return sorted(self._index.read(before).agg(F.collect_set("stored_in")).first()[0])
 
     def read(self, before: float = inf) -> DataFrame | None:
@@ -56,3 +69,6 @@ class CompanyStore:
         current = self._index.read(before).withColumnRenamed("stored_in", BATCH)
         rows = skew_join(reader.parquet(*partitions), current, ["company_id", BATCH], "left_semi")
         return rows.drop(BATCH)
+
+    def _number(self, batch_no: int | None) -> int:
+        return self._index.log.next_batch() if batch_no is None else batch_no
