@@ -14,7 +14,6 @@ from duewatch.operators.pacing import (
     SPAN,
     as_spans,
     firings,
-    has_busy_company,
     merge_slots,
     scheduled_refreshes,
 )
@@ -25,6 +24,7 @@ from duewatch.streaming.deliveries import Feed, for_each_delivery
 from duewatch.streaming.reach import Reach
 from duewatch.streaming.steps import Step
 from duewatch.streaming.timeline import RevisedTable, Timeline, instant
+from duewatch.workspace import materialize, scratch_scope
 
 REFRESH_SCHEDULE = timedelta(minutes=2)
 
@@ -45,6 +45,7 @@ class FiringTracker:
         self._open = BatchLog(timeline.output / "open_firings", f"{_FIRINGS}, due boolean")
         self._timeline, self._pacing = timeline, pacing
 
+    @scratch_scope()
     def absorb(
         self, step: Step, revised: DataFrame, spans_since: Callable[[Reach], DataFrame]
     ) -> DataFrame:
@@ -65,12 +66,14 @@ class FiringTracker:
         def beside_touched(fired: DataFrame) -> DataFrame:
             return skew_join(fired, touched.drop("gained"), COMPANY, "left")
 
-        recent = skew_join(spans_since(floor), touched.drop("gained"), COMPANY).drop("since")
+        spans = spans_since(floor)
+        recent = skew_join(spans, touched.drop("gained"), COMPANY).drop("since")
         known = beside_touched(published.union(pending)).where("since IS NOT NULL")
-        restarts = _restart_points(known, touched, recent, floor)
+        # Stored, since each of its uses would otherwise scan the archive and the firings again.
+        restarts = materialize(_restart_points(known, touched, recent, floor), "restarts")
         unaffected = beside_touched(pending).where(~_is_stale()).drop("since")
-        by_day = self._is_crowded(recent, step.newest - floor.earliest)
-        current = self._recompute(recent, restarts, by_day).unionByName(unaffected)
+        by_day = self._is_crowded(restarts, step.newest - floor.earliest)
+        current = self._recompute(spans, restarts, by_day).unionByName(unaffected)
         stale = beside_touched(published).where(_is_stale()).drop("since")
         stored = self._open.append(step.number, self._with_due(current, stale, step))
         return self.fired.revise(step, stale, stored.where("due"))
@@ -86,15 +89,15 @@ class FiringTracker:
         due = F.col("fired_at") <= F.greatest("clock", shared)
         return skew_join(fired, clocks, COMPANY, "left").withColumn("due", due).drop("clock")
 
-    def _is_crowded(self, recent: DataFrame, replayed_micros: float) -> bool:
+    def _is_crowded(self, restarts: DataFrame, replayed_micros: float) -> bool:
         """Whether the cooldown must be split by day. Short replays have too few slots to ask."""
         pacing = self._pacing
         is_long = replayed_micros > SIGNALS_PER_LANE * micros(pacing.debounce)
         binds = pacing.cooldown > pacing.debounce
-        return binds and is_long and has_busy_company(recent, SIGNALS_PER_LANE)
+        return binds and is_long and not restarts.where(F.col("spans") > SIGNALS_PER_LANE).isEmpty()
 
-    def _recompute(self, recent: DataFrame, restarts: DataFrame, by_day: bool) -> DataFrame:
-        replayed = skew_join(recent, restarts, COMPANY).where("first_ts >= restart")
+    def _recompute(self, spans: DataFrame, restarts: DataFrame, by_day: bool) -> DataFrame:
+        replayed = skew_join(spans, restarts, COMPANY).where("first_ts >= restart")
         # A span of no signals that fires just when the last firing did carries its cooldown over.
         cause = shifted("last_fired", -self._pacing.debounce)
         cooling = restarts.where(cause.isNotNull()).select("company_id", cause, cause, F.lit(0))
@@ -115,7 +118,7 @@ def _is_stale() -> Column:
 def _restart_points(
     known: DataFrame, touched: DataFrame, recent: DataFrame, floor: Reach
 ) -> DataFrame:
-    """Per touched company: its first signal to serve anew, and its last firing that stays.
+    """Per touched company: its first signal to serve anew, last firing that stays, and span count.
 
     A company that is never quiet has one burst that began long before `floor`. That `older` part
     is not read again: its size is what the stale firings served, plus what was gained, less what
@@ -135,6 +138,7 @@ def _restart_points(
             restart,
             F.max(F.when(~_is_stale(), F.col("fired_at"))).alias("last_fired"),
             F.min("resumed_at").alias("resumed_at"),
+            F.count("recent").alias("spans"),
             unread.alias("events"),
         )
         .where(F.col("restart").isNotNull())
