@@ -17,11 +17,13 @@ from duewatch.streaming.firings import FiringTracker
 from duewatch.streaming.refresh import RefreshRunner
 from duewatch.streaming.steps import Step
 from duewatch.streaming.timeline import Timeline, instant
+from duewatch.workspace import scratch_scope
 
 _CHANGES = "company_id bigint, path string, crawl_no int, ts timestamp"
 _OBSERVATIONS = f"{_CHANGES}, sha256 string, changed boolean"
 
 
+@scratch_scope()
 def poll_and_refresh(
     manifest: DataFrame,
     listing: DataFrame,
@@ -37,7 +39,7 @@ def poll_and_refresh(
     The baseline is taken at `start`, and each further round `interval` after the one before. A
     round logs its `observations` and stores the fingerprints. Firings that are not due by the last
     round wait for the next call, unless this one is `closing`. `runs`, `snapshots` and the outbox
-    `notices` are kept as by `watch_and_refresh`.
+    `notices` are kept as by `watch_and_refresh`. No intermediate table outlives the call.
     """
     folder = Folder(manifest.sparkSession, output)
     observations = BatchLog(folder / "observations", _OBSERVATIONS)
