@@ -14,7 +14,7 @@ from duewatch.sinks.outbox import post
 from duewatch.sources.files import crawl_files
 from duewatch.sources.tables import read_table, read_tables
 from duewatch.streaming import polling
-from duewatch.workspace import materialize
+from duewatch.workspace import materialize, scratch_scope
 
 # When polling takes its baseline unless a caller names another time. No job reads the clock.
 POLLING_START = datetime(2025, 6, 30, 12, tzinfo=UTC)
@@ -42,8 +42,10 @@ def poll_file_changes(
     With `files`, each call crawls the real files under that folder once.
     """
     manifest, output = read_table(spark, data_dir, "watch_manifest"), output_folder(spark, output)
-    listing = _listing(spark, data_dir, files, jobs.fingerprint_state(spark, output).next_crawl())
-    return jobs.poll_file_changes(manifest, listing, output)
+    crawl_no = jobs.fingerprint_state(spark, output).next_crawl()
+    with scratch_scope():
+        listing = _listing(spark, data_dir, files, crawl_no)
+        return jobs.poll_file_changes(manifest, listing, output)
 
 
 def poll_and_refresh(
@@ -63,9 +65,11 @@ def poll_and_refresh(
     """
     manifest, pages = read_tables(spark, data_dir, "watch_manifest", "api_pages")
     output = output_folder(spark, output)
-    listing = _listing(spark, data_dir, files, jobs.fingerprint_state(spark, output).next_crawl())
     timing = start, poll_interval, pacing, not keep_pending
-    return polling.poll_and_refresh(manifest, listing, pages, output, *timing)
+    crawl_no = jobs.fingerprint_state(spark, output).next_crawl()
+    with scratch_scope():
+        listing = _listing(spark, data_dir, files, crawl_no)
+        return polling.poll_and_refresh(manifest, listing, pages, output, *timing)
 
 
 def manifest_folders(spark: SparkSession, data_dir: str) -> DataFrame:

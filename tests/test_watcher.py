@@ -4,12 +4,10 @@ from hashlib import sha256
 
 import pytest
 
-from duewatch.folders import Folder
 from duewatch.jobs.sync import snapshot_store
 from duewatch.jobs.watcher import fingerprint_state
 from duewatch.operators.observations import content_changes
 from duewatch.plans import watcher, watcher_sql
-from duewatch.workspace import scratch_folder
 from tests.helpers import assert_matches_sql, at, bag, frame, pull, stopped_at_write, write_tables
 
 
@@ -107,7 +105,7 @@ def test_a_diff_replaces_the_state_when_more_of_the_same_crawl_has_landed(spark,
     )
 
 
-def test_editing_a_real_file_causes_one_refresh(spark, tmp_path):
+def test_editing_a_real_file_causes_one_refresh(spark, tmp_path, monkeypatch):
     data_dir = write_tables(manifest(tmp_path, "/a"), api_pages=pull(1, at(0), "Ana"))
     output, file = f"{tmp_path}/output", tmp_path / "a"
 
@@ -115,8 +113,8 @@ def test_editing_a_real_file_causes_one_refresh(spark, tmp_path):
         places = dict(output=output, files=str(tmp_path))
         return watcher.poll_and_refresh(spark, data_dir, **places, start=at(0), keep_pending=True)
 
-    shared = Folder(spark, scratch_folder(spark, "probe").rpartition("/")[0])
-    intermediates = set(shared.names())
+    intermediates = tmp_path / "intermediates"
+    monkeypatch.setattr("duewatch.workspace._shared_folder", lambda spark: str(intermediates))
     file.write_bytes(b"one")
     assert poll().isEmpty()
     file.write_bytes(b"two")
@@ -130,7 +128,7 @@ def test_editing_a_real_file_causes_one_refresh(spark, tmp_path):
     assert bag(spark.read.parquet(f"{output}/notices"), "message") == bag(
         [("Mudança em: a",), ("Atualização detectada",), ("Atualização concluída",)]
     )
-    assert set(shared.names()) == intermediates
+    assert list(intermediates.iterdir()) == []
 
 
 def test_a_rerun_posts_no_notice_twice(spark, odd_dir, tmp_path):
