@@ -16,7 +16,7 @@ from duewatch.llm.similarity_classes import similarity_classes
 from duewatch.operators.joins import skew_join
 
 # Short bands for high recall: a pair at exactly 0.8 shares one with probability 0.9998.
-NEAR_PARAGRAPHS = Resemblance(bands=16, slots_per_band=4, weighted=False, min_words=32)
+NEAR_PARAGRAPHS = Resemblance(bands=16, slots_per_band=4, weighted=False)
 
 _CUT = "text string, n_removed_words bigint, removed_spans array<struct<start: int, end: int>>"
 
@@ -29,7 +29,8 @@ def dedupe_substrings(
     """Remove repeated paragraphs and passages from `text`, and say what went.
 
     A paragraph is a line. Of each class of resembling paragraphs only the first stays, by `doc_id`
-    (null first) and position; paragraphs of fewer than `resemblance.min_words` are not compared.
+    (null first) and position. One that is shorter than a shingle resembles those with the same
+    words. Blank lines are layout, and stay.
     A passage of at least `sliding.passage_words` that a lower id has word for word goes too, from
     its first word to its last, wherever it begins and ends.
 
@@ -67,8 +68,7 @@ def surplus_paragraphs(texts: DataFrame, resemblance: Resemblance = NEAR_PARAGRA
     """The `doc` and `paragraph_no` of each paragraph that goes, and the `keeper` that stays."""
     lines = texts.select(DOC, F.posexplode(F.split("text", "\n")).alias("paragraph_no", "text"))
     units = lines.select(F.struct(DOC, "paragraph_no").alias("unit"), "text")
-    long_enough = F.octet_length("text") >= 2 * resemblance.min_words - 1
-    classes = similarity_classes(units.where(long_enough), resemblance)
+    classes = similarity_classes(units.where(F.col("text").rlike(r"\S")), resemblance)
     keepers = classes.groupBy("component").agg(
         F.min("unit").alias("keeper"), F.count("*").alias("n")
     )

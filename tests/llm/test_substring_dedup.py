@@ -8,7 +8,7 @@ import pytest
 from duewatch.llm.corpus import keyed_texts
 from duewatch.llm.passages import SlidingParagraph, repeated_passages
 from duewatch.llm.substring_dedup import dedupe_substrings
-from tests.llm.corpora import collect_with_clashes, documents, edited, prose
+from tests.llm.corpora import brute_force_classes, collect_with_clashes, documents, edited, prose
 
 PARAGRAPH, PASSAGE, SHORT = prose(1, 100), prose(2, 51), prose(3, 31)
 STEP_ONE = edited(PARAGRAPH, 30, 60)
@@ -42,11 +42,28 @@ def results(spark):
 
 
 def test_of_a_chain_of_resembling_paragraphs_only_the_first_stays(results):
-    assert (results[2].text, results[3].text) == (f"ação\nand\n{SHORT}", "end")
-    assert (results[2].n_removed_paragraphs, results[2].n_removed_words) == (1, 100)
+    assert (results[2].text, results[3].text) == ("ação\nand\n", "end")
+    assert (results[2].n_removed_paragraphs, results[2].n_removed_words) == (2, 131)
     assert (results[5].text, results[10].text) == (f"{prose(12)}\n", "")
 
 
+def test_paragraphs_of_every_length_are_compared_and_blank_lines_stay(spark):
+    originals = [prose(200 + words, words) for words in range(1, 34)]
+    variants = [
+        *originals * 2,
+        *(f"\t{text.replace('b', 'B')} \r" for text in originals),
+        *(edited(text, -1) for text in originals),
+    ]
+    blanks = "\n \t\x0b\x0c\r\n"
+    rows = [(n, f"{text}\n{blanks}") for n, text in enumerate(variants)]
+    found = {row.doc_id: row.text for row in dedupe_substrings(documents(spark, rows)).collect()}
+
+    firsts = brute_force_classes(variants, weighted=False)
+    assert found == {n: text if firsts[n] == n else blanks for n, text in rows}
+    # Another last word leaves a similarity of 0.8 from 13 words on, so 12 edited ones stay.
+    assert len(set(firsts)) == len(originals) + 12
+
+
 @pytest.mark.parametrize("doc_id", [1, 4, 6, 8, 9, None, 11, 121])
 def test_first_holders_and_clean_documents_are_left_alone(results, doc_id):
     row = results[doc_id]
